@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,13 +14,18 @@ from docloom.session import checkpoint_root
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows of metadata. Unlike a parallelized list it needs no task to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def localize(frame: DataFrame) -> DataFrame:
+    """Compute a frame of metadata, such as one row per column, and keep it as a :func:`local_frame`."""
+    return local_frame(frame.sparkSession, frame.collect(), frame.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames with the same columns, paired up so that analysis doesn't grow quadratically."""
     frames = list(frames)
@@ -48,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """:func:`materialize` a frame, and count the rows that meet a SQL condition on the way."""
+    counted = Observation()
+    stored = materialize(frame.observe(counted, F.expr(f"count_if({condition}) AS rows")))
+    return stored, counted.get["rows"]
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Materialize and weigh the small side of a join, and mark it for broadcast only if it fits.
 

@@ -1,7 +1,7 @@
 """Arrow UDFs that read schemaless JSON documents.
 
-Each returns ``struct<reason, list_name, value>``. For a usable document ``reason`` is null and ``value`` holds
-the answer; otherwise ``reason`` says what is wrong, so that one bad document never fails a task.
+Those that take a document return ``struct<reason, list_name, value>``. If it is usable, ``value`` holds the
+answer; otherwise ``reason`` says what is wrong, so that one bad document never fails a task.
 """
 
 from collections.abc import Callable
@@ -76,3 +76,12 @@ def read_nesting(doc: Column | str, tagged: bool = False) -> Column:
 def read_key(doc: Column | str, tagged: bool = False) -> Column:
     """The document's ``_id`` as text; null if it has none that can serve as a key."""
     return _reader("read_key", json_walk.key, pa.string(), tagged)(doc)
+
+
+def read_list_strings(text: Column | str) -> Column:
+    """The strings of a JSON list as a plain array, with null in place of other elements; null for other text."""
+
+    def read_lists(texts: pa.Array) -> pa.Array:
+        return pa.array([json_walk.list_strings(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(read_lists, "array<string>").asNondeterministic()(text)

@@ -1,6 +1,8 @@
 """What the names of columns and export files say about them."""
 
 import re
+from collections.abc import Sequence
+from itertools import count
 
 from docloom.functions.sql_text import literal
 from docloom.functions.text import matches, whole
@@ -44,6 +46,18 @@ def looks_numbered(column_name: str) -> bool:
     return "_" in column_name and re.search(r"\d", column_name) is not None
 
 
+def unique_names(names: Sequence[str]) -> list[str]:
+    """The names with ``_1``, ``_2``, ... added to repeats, ignoring case and sparing the names that exist."""
+    reserved, seen, unique = {name.lower() for name in names}, set(), []
+    for name in names:
+        if name.lower() in seen:
+            name = next(f"{name}_{n}" for n in count(1) if f"{name}_{n}".lower() not in reserved)
+        reserved.add(name.lower())
+        seen.add(name.lower())
+        unique.append(name)
+    return unique
+
+
 def file_name_of(path: str) -> str:
     """The last part of a path."""
     return f"substring_index({path}, '/', -1)"

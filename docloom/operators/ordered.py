@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.frames import aggregate
-from docloom.functions.sql_text import literal
+from docloom.functions.sql_text import let, literal
 
 SAMPLES_PER_SLICE = 20
 SLICES_PER_TASK = 4
@@ -22,6 +22,10 @@ MIN_SLICE_ROWS = 5_000
 # Bounds the sample, the cut points and the broadcast summaries, however many rows there are.
 MAX_SLICES = 8192
 
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group by the SQL ordering ``order``, numbered from 1 in ``rank``.
@@ -65,7 +69,7 @@ class SlicedOrder:
             return cls(keys, by)
 
         group = f"xxhash64({', '.join(keys)})"
-        place = f"struct({group} AS _group, {', '.join(by)})"
+        place = f"struct({', '.join([f'{group} AS _group', *by])})"
         step = max(1, min(SAMPLES_PER_SLICE, total // slices))
         sample = rows.selectExpr(f"{place} AS place").sample(min(1.0, slices * step / total), seed=0)
         sorted_sample = sample.selectExpr("sort_array(collect_list(place)) AS places")
@@ -79,21 +83,26 @@ class SlicedOrder:
         cuts = f"sort_array(from_json({literal(cuts_json)}, {literal(cuts_type)}))"
         strides = ", ".join(str(1 << bit) for bit in reversed(range(len(hot_groups).bit_length())))
         binary_search = f"""aggregate(array({strides}), 0,
-            (passed, stride) -> if(get({cuts}, passed + stride - 1) <= {place}, passed + stride, passed))"""
+            (passed, stride) -> if(get(cuts, passed + stride - 1) <= {place}, passed + stride, passed))"""
         is_hot = f"{group} IN ({', '.join(sorted(set(hot_groups)))})"
-        return cls(keys, by, is_hot, f"if({is_hot}, {binary_search}, 0)")
+        return cls(keys, by, is_hot, f"if({is_hot}, {let('cuts', cuts, binary_search)}, 0)")
 
-    def running_sums(self, rows: DataFrame, **weights: str) -> DataFrame:
-        """Add, under each given name, the sum of a non-null expression up to and including the row."""
-        local = [f"sum({weight}) OVER ({self._window} {_SO_FAR}) AS {name}" for name, weight in weights.items()]
-        summed = self._sliced(rows).selectExpr("*", *local)
-        types = dict(summed.dtypes)
-        return self._across_slices(
-            summed,
-            self._summarize(rows, *(f"sum({weight}) AS {name}" for name, weight in weights.items())),
-            carried={f"_{name}": f"sum({name}) OVER ({self._summary_window} {_EARLIER})" for name in weights},
-            results={name: f"CAST({name} + coalesce(_{name}, 0) AS {types[name]})" for name in weights},
-        )
+    def running_sums(self, rows: DataFrame, with_totals: bool = False, **weights: str) -> DataFrame:
+        """Add, under each given name, the sum of a non-null expression up to and including the row.
+
+        ``with_totals`` also adds the sum over the row's whole group as ``NAME_total``.
+        """
+        local, carried, results = [], {}, {}
+        for name, weight in weights.items():
+            local.append(f"sum({weight}) OVER ({self._window} {_SO_FAR}) AS {name}")
+            carried[f"_{name}"] = f"sum({name}) OVER ({self._summary_window} {_EARLIER})"
+            results[name] = f"{name} + coalesce(_{name}, 0)"
+            if with_totals:
+                local.append(f"sum({weight}) OVER ({self._window} {_WHOLE}) AS {name}_total")
+                carried[f"_{name}_total"] = f"sum({name}) OVER ({self._summary_window} {_WHOLE})"
+                results[f"{name}_total"] = f"coalesce(_{name}_total, {name}_total)"
+        summary = self._summarize(rows, *(f"sum({weight}) AS {name}" for name, weight in weights.items()))
+        return self._across_slices(self._sliced(rows).selectExpr("*", *local), summary, carried, results)
 
     def carry_forward(self, rows: DataFrame, marker: str, name: str) -> DataFrame:
         """Add as ``name`` the greatest ``marker`` up to and including the row, ignoring nulls.
@@ -173,10 +182,6 @@ class SlicedOrder:
         return corrected.drop("_address", "_slice", *carried)
 
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in the order of ``by``. Without keys, number the whole table."""
     if not keys:

@@ -59,12 +59,13 @@ class ExportFolder:
         self.path = path.rstrip("/")
         self.storage = Storage(spark)
         self.log_folder = f"{self.path}/logs"
+        self.metadata_folder = f"{self.path}/metadata"
 
     def table_path(self, collection: str) -> str:
         return table_path(self.path, collection)
 
-    def quarantine_path(self, run_name: str) -> str:
-        return f"{self.path}/quarantine/run={run_name}"
+    def quarantine_path(self, run_name: str, kind: str = "documents") -> str:
+        return f"{self.path}/quarantine/{kind}/run={run_name}"
 
     def start_run(self, run_name: str) -> RunLog:
         """Tidy up after a run that died, and open a fresh log."""

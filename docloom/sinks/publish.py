@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from docloom.session import unique_name
 from docloom.sources.storage import Storage, split_path
+from docloom.sources.tables import read_table
 
 STAGING = "_staging"
 REPLACED = "_replaced"
@@ -43,10 +44,11 @@ def finish_interrupted(storage: Storage, folder: str) -> None:
             storage.move(staged.path, target)
 
 
-def publish_table(rows: DataFrame, target: str) -> None:
-    """Write a Parquet table, replacing an earlier one."""
+def publish_table(rows: DataFrame, target: str) -> DataFrame:
+    """Write a Parquet table, replacing an earlier one, and open it."""
     with publishing(Storage(rows.sparkSession), target) as staged:
         rows.write.parquet(staged)
+    return read_table(rows.sparkSession, target, rows.schema)
 
 
 def publish_text(storage: Storage, target: str, text: str) -> None:

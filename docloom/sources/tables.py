@@ -8,9 +8,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from docloom.functions.names import TABLE_EXTENSION
+from docloom.functions.names import TABLE_EXTENSION, unique_names
 from docloom.session import case_sensitive, run_concurrently
-from docloom.sources.storage import Storage, literal_path
+from docloom.sources.storage import Storage, literal_path, split_path
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +29,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}{TABLE_EXTENSION}"
 
 
+def by_table_name(paths: Iterable[str]) -> dict[str, str]:
+    """Paths by their file name without the extension. Equal names from different folders get a number."""
+    paths = list(dict.fromkeys(path.rstrip("/") for path in paths))
+    return dict(zip(unique_names([split_path(path)[1].removesuffix(TABLE_EXTENSION) for path in paths]), paths))
+
+
 def text_schema(columns: Iterable[str]) -> StructType:
     """The schema of an all-string table."""
     return StructType([StructField(name, StringType()) for name in columns])
