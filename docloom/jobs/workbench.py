@@ -6,9 +6,10 @@ from collections.abc import Collection
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.frames import local_frame
+from docloom.frames import by_position, local_frame
 from docloom.functions.names import unique_names, view_name_of
 from docloom.functions.sql_text import identifier, literal
+from docloom.operators.columns import session_of
 from docloom.session import in_session, sibling_session
 from docloom.sinks.results import Delivery, deliver_csv, deliver_parquet
 from docloom.sources.folders import list_tables
@@ -18,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 10
 
+# As in standard SQL, double quotes enclose names and not strings.
+STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 
 class QueryError(Exception):
     """A query failed. The message says why and which tables there are."""
@@ -36,7 +40,7 @@ class Workbench:
     """
 
     def __init__(self, spark: SparkSession, folder: str, only: Collection[str] | None = None):
-        self.session = sibling_session(spark, {})
+        self.session = sibling_session(spark, STANDARD_SQL)
         self.skipped: dict[str, str] = {}
         paths = self._claim_names(folder, only)
         tables = read_readable(self.session, paths)
@@ -44,13 +48,15 @@ class Workbench:
             in_session(table.toDF(*unique_names(table.columns)), self.session).createTempView(identifier(name))
         self.skipped |= {path: "it can't be read" for name, path in paths.items() if name not in tables}
         self.tables = list(tables)
+        self._scanning_session = session_of(tables) if tables else self.session
 
     def sql(self, text: str) -> DataFrame:
-        """The lazy result of a query."""
+        """The lazy result of a query. Its names are resolved ignoring case, even if its scans have to mind case."""
         try:
-            return self.session.sql(text)
+            result = self.session.sql(text)
         except AnalysisException as error:
             raise QueryError(describe_error(error), self.tables) from error
+        return in_session(by_position(result), self._scanning_session).toDF(*result.columns)
 
     def deliver(self, text: str, path: str, file_format: str) -> Delivery:
         """Run a query and write its whole result as ``csv`` or ``parquet``, replacing an earlier one."""

@@ -111,7 +111,7 @@ class SlicedOrder:
         """
         return self._across_slices(
             self._sliced(rows).selectExpr("*", f"max({marker}) OVER ({self._window} {_SO_FAR}) AS {name}"),
-            self._summarize(rows.where(f"{marker} IS NOT NULL"), f"max({marker}) AS marker"),
+            self._summarize(rows, f"max({marker}) AS marker"),
             carried={"_earlier": f"max(marker) OVER ({self._summary_window} {_EARLIER})"},
             results={name: f"greatest({name}, _earlier)"},
         )

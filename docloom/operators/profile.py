@@ -48,7 +48,7 @@ def first_rows(table: DataFrame, order: Sequence[str], limit: int, skip: int = 0
     Each partition keeps only its own first rows, so the table is neither sorted nor shuffled.
     """
     ranked = table.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS row_no", "*")
-    return ranked.where(f"row_no <= {skip + limit}").where(f"row_no > {skip}")
+    return ranked.limit(skip + limit).where(f"row_no > {skip}")
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS, columns: int | None = None) -> DataFrame:

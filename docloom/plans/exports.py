@@ -134,10 +134,10 @@ def profile_exported_collections(spark: SparkSession, data_dir: str) -> DataFram
     """Export the store and profile every written column, telling missing, empty and stored-null cells apart."""
     folder, results = _export_store(spark, data_dir)
     figures = ("row_count", "null_count", "empty_count", "none_count", "distinct_count")
-    if not (tables := folder.tables(results)):
-        counts = ", ".join(f"{name} bigint" for name in figures)
-        return local_frame(spark, [], f"collection_name string, column_name string, {counts}")
-    return profile.column_profile(tables).selectExpr("table_name AS collection_name", "column_name", *figures)
+    tables = folder.tables(results)
+    columns = profile.column_profile(tables).select("table_name", "column_name", *figures).collect() if tables else []
+    counts = ", ".join(f"{name} bigint" for name in figures)
+    return local_frame(spark, columns, f"collection_name string, column_name string, {counts}")
 
 
 def export_and_relate_collections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Sliced windows, quantiles and joins give what the plain forms give, and split a hot key."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -59,9 +60,10 @@ def test_cut_points_are_constants_in_the_plan(spark):
     assert "from_json" not in plan_of(number_rows(numbers, ["k"], ["id"], "n"))
 
 
-def test_numbering_a_whole_table_has_no_single_partition(spark):
+def test_numbering_a_whole_table_gathers_only_the_slice_totals(spark):
     numbered = number_rows(spark.range(2000).selectExpr("-id AS x"), [], ["x"], "n")
-    assert "SinglePartition" not in plan_of(numbered)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(numbered)):
+        assert re.search(r"HashAggregate\(keys=\[.*_slice", gathered)
     assert_same_rows(numbered, [(n - 2000, n) for n in range(1, 2001)])
 
 
