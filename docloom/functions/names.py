@@ -7,8 +7,8 @@ from itertools import count
 from docloom.functions.sql_text import literal
 from docloom.functions.text import matches, whole
 
-# GROUP_INDEX_SUFFIX with the longest possible GROUP. Leading zeros aren't part of the index.
-NUMBERED_NAME = "(.+)_0*([0-9]+)_(.+)"
+# A numbered name is GROUP_INDEX_SUFFIX with the longest possible GROUP. GROUP_INDEX is its slot.
+NUMBERED_NAME = r"(?s)\A(.+_[0-9]+)_."
 
 PRIMARY_KEY = "_id"
 
@@ -21,24 +21,38 @@ STAMP_MARKER = "_stage1_"
 STAMP = "([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
 
 
-def is_numbered(name: str) -> str:
-    """Whether a flattened name belongs to an item of a repeating group."""
-    return f"({name} RLIKE '(?s)._[0-9]+_.')"
+def slot_of(name: str) -> str:
+    """The item that a flattened name belongs to, as ``gear_0`` for ``gear_0_qty``; ``''`` if it isn't numbered.
 
+    This is the only step that needs a regex. The parts of a name are cut from its slot.
+    """
+    return f"regexp_extract({name}, {literal(NUMBERED_NAME)})"
 
-def group_of(name: str) -> str:
-    """The group of a numbered name; ``''`` for any other name."""
-    return f"regexp_extract({name}, {whole(NUMBERED_NAME)}, 1)"
 
+def group_of(slot: str) -> str:
+    """The repeating group of a slot."""
+    return f"substr({slot}, 1, length({slot}) - length(substring_index({slot}, '_', -1)) - 1)"
 
-def index_of(name: str) -> str:
-    """The index of a numbered name, as digits because a key made of digits may not fit any number type."""
-    return f"regexp_extract({name}, {whole(NUMBERED_NAME)}, 2)"
 
+def digits_of(slot: str) -> str:
+    """A slot's index without any leading zeros. It stays text, as a key made of digits may fit no number type."""
+    return f"trim(LEADING '0' FROM substring_index({slot}, '_', -1))"
 
-def suffix_of(name: str) -> str:
+
+def index_from(digits: str) -> str:
+    """The value of :func:`digits_of`; null if it is too large."""
+    return f"if({digits} = '', 0L, try_cast({digits} AS BIGINT))"
+
+
+def suffix_of(name: str, slot: str) -> str:
     """The part of a numbered name that becomes the column name in the item's row."""
-    return f"regexp_extract({name}, {whole(NUMBERED_NAME)}, 3)"
+    return f"substr({name}, length({slot}) + 2)"
+
+
+def numbered_cells(cells: str) -> str:
+    """The numbered entries of a map of cells, as an array of ``(slot, name, cell)``."""
+    entry = f"struct({slot_of('entry.key')} AS slot, entry.key AS name, entry.value AS cell)"
+    return f"filter(transform(map_entries({cells}), entry -> {entry}), child -> child.slot != '')"
 
 
 def looks_numbered(column_name: str) -> bool:

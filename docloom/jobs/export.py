@@ -176,37 +176,36 @@ class _Run:
         return {name: routes.get(name, SIMPLE) for name in names}
 
     def _stage(self, routes: Mapping[str, str], scratch: str) -> DataFrame:
-        """Decode all documents into folders by ``slot``: 0 for unusable rows, else the collection's place."""
+        """Decode all documents into folders by ``shelf``: 0 for unusable rows, else the collection's place."""
         documents = self.store.spread(self.store.documents(list(routes)))
         staged = flatten.decode(documents, _is_nested(routes), self.store.tagged).selectExpr(
             "* EXCEPT (doc)",
             "if(reason IS NULL, NULL, doc) AS doc",
-            f"if(reason IS NULL, array_position({string_array(routes)}, collection_name), 0) AS slot",
+            f"if(reason IS NULL, array_position({string_array(routes)}, collection_name), 0) AS shelf",
         )
-        staged.write.partitionBy("slot").parquet(scratch)
+        staged.write.partitionBy("shelf").parquet(scratch)
         return read_table(self.store.spark, scratch, staged.schema)
 
     def _write_tables(self, staged: DataFrame, routes: Mapping[str, str]) -> list[ExportResult]:
         spark = self.store.spark
         tallies, layouts = run_together(
-            spark, lambda: _tally(staged), lambda: find_layouts(staged.where("slot > 0"), _is_nested(routes))
+            spark, lambda: _tally(staged), lambda: find_layouts(staged.where("shelf > 0"), _is_nested(routes))
         )
 
-        def write(slot: int, name: str) -> ExportResult:
+        def write(shelf: int, name: str) -> ExportResult:
             tally = tallies.get(name, _NO_DOCUMENTS)
 
             def table() -> DataFrame | None:
-                if tally.first_mixed:
-                    doc_seq, list_name = tally.first_mixed
-                    raise ValueError(f"list {list_name!r} of document {doc_seq} mixes objects with other values")
-                return laid_out(staged.where(f"slot = {slot}"), layouts.get(name, Layout([])))
+                if tally.first_mixed is not None:
+                    raise ValueError(f"a list in document {tally.first_mixed} mixes objects with other values")
+                return laid_out(staged.where(f"shelf = {shelf}"), layouts.get(name, Layout([])))
 
             draft = ExportResult(name, EXPORTED, routes[name], tally.documents, tally.quarantined)
             return write_logged(self.folder, self.log, self.name, draft, table)
 
         def quarantine() -> None:
-            if any(tally.quarantined or tally.first_mixed for tally in tallies.values()):
-                unusable = flatten.rejected(staged.where("slot = 0"))
+            if any(tally.quarantined or tally.first_mixed is not None for tally in tallies.values()):
+                unusable = flatten.rejected(staged.where("shelf = 0"))
                 unusable.write.parquet(self.folder.quarantine_path(self.name), mode="append")
 
         largest_first = sorted(enumerate(routes, 1), key=lambda entry: -tallies.get(entry[1], _NO_DOCUMENTS).documents)
@@ -220,16 +219,10 @@ def _tally(staged: DataFrame) -> dict[str, Row]:
     """Per collection: its documents, its unreadable rows, and the first document that can't be flattened."""
     tallies = aggregate(
         staged,
-        ["collection_name", "reason", "list_name"],
-        "count(*) AS rows",
-        "min(doc_seq) AS doc_seq",
-    )
-    tallies = aggregate(
-        tallies,
         ["collection_name"],
-        f"sum(if(reason IS NULL OR reason = '{MIXED_LIST}', rows, 0)) AS documents",
-        f"sum(if(reason != '{MIXED_LIST}', rows, 0)) AS quarantined",
-        f"min(struct(doc_seq, list_name)) FILTER (WHERE reason = '{MIXED_LIST}') AS first_mixed",
+        f"count_if(reason IS NULL OR reason = '{MIXED_LIST}') AS documents",
+        f"count_if(reason != '{MIXED_LIST}') AS quarantined",
+        f"min(if(reason = '{MIXED_LIST}', doc_seq, NULL)) AS first_mixed",
     )
     return {row.collection_name: row for row in tallies.collect()}
 

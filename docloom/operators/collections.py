@@ -4,6 +4,7 @@
 Only rows whose text is a JSON object count as documents.
 """
 
+from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from docloom.frames import aggregate, local_frame, materialize
 from docloom.functions.documents import read_field_kinds, read_nesting
 from docloom.functions.sql_text import is_one_of, literal
 from docloom.operators.ordered import top_per_group
+from docloom.session import run_together
 
 SIMPLE = "simple"
 NESTED = "nested"
@@ -74,32 +76,33 @@ def field_kinds(documents: DataFrame, tagged: bool = False) -> DataFrame:
 
 def classify_collections(collections: DataFrame, documents: DataFrame, tagged: bool = False) -> DataFrame:
     """Each collection's route by its first documents, beside the route that all its documents would give."""
-    totals = aggregate(
-        _nesting(documents, tagged), ["collection_name"], "count(*) AS documents", "count_if(nested) AS nested_total"
-    )
-    samples = local_frame(
-        documents.sparkSession,
-        [(name, sample.size, sample.nested) for name, sample in sample_nesting(documents, tagged).items()],
-        "collection_name string, sampled bigint, nested_sampled bigint",
-    )
-    counts = collections.select("collection_name").join(totals, "collection_name", "left")
-    return counts.join(samples, "collection_name", "left").fillna(0).selectExpr(
-        "collection_name",
-        "documents",
-        "sampled",
-        "nested_sampled",
-        f"{_route('nested_sampled', 'sampled')} AS route",
-        "nested_total",
-        f"{_route('nested_total', 'documents')} AS full_route",
+    spark = documents.sparkSession
+    counts = aggregate(_nesting(documents, tagged), ["collection_name"], "count(*)", "count_if(nested)")
+    listed, samples, totals = run_together(
+        spark,
+        collections.select("collection_name").collect,
+        lambda: sample_nesting(documents, tagged),
+        lambda: {name: NestingSample(*figures) for name, *figures in counts.collect()},
     )
+    rows = []
+    for (name,) in listed:
+        first, whole = samples.get(name, NestingSample()), totals.get(name, NestingSample())
+        rows.append((name, whole.size, first.size, first.nested, first.route, whole.nested, whole.route))
+    schema = """
+        collection_name string, documents bigint, sampled bigint, nested_sampled bigint, route string,
+        nested_total bigint, full_route string"""
+    return local_frame(spark, rows, schema)
 
 
 class NestingSample(NamedTuple):
-    """How many of a collection's first documents were looked at, how many are nested, and the verdict."""
+    """How many of a collection's documents were looked at, and how many of them are nested."""
 
     size: int = 0
     nested: int = 0
-    route: str = SIMPLE
+
+    @property
+    def route(self) -> str:
+        return NESTED if self.nested * 100 > self.size * NESTED_PERCENT else SIMPLE
 
 
 def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, NestingSample]:
@@ -115,25 +118,26 @@ def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, Nest
         return {}
     end_of = "map(" + ", ".join(f"{literal(name)}, {end}L" for name, end, _ in ends) + ")"
     in_head = f"doc_seq <= {max(end for _, end, _ in ends)}L AND doc_seq <= {end_of}[collection_name]"
-    samples = _first_documents(documents.where(in_head), tagged)
+    samples = _first_documents(_nesting(documents.where(in_head), tagged))
     cut_short = [
         name for name, _, rows in ends if rows == head_size and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
     ]
     if cut_short:
-        samples |= _first_documents(documents.where(is_one_of("collection_name", cut_short)), tagged)
+        decoded = _nesting(documents.where(is_one_of("collection_name", cut_short)), tagged)
+        samples |= _first_documents(top_per_group(decoded, ["collection_name"], "doc_seq", ROUTE_SAMPLE))
     return samples
 
 
-def _first_documents(documents: DataFrame, tagged: bool) -> dict[str, NestingSample]:
-    sample = top_per_group(_nesting(documents, tagged), ["collection_name"], "doc_seq", ROUTE_SAMPLE)
-    measures = ("count(*)", "count_if(nested)", _route("count_if(nested)", "count(*)"))
-    return {name: NestingSample(*rest) for name, *rest in aggregate(sample, ["collection_name"], *measures).collect()}
+def _first_documents(heads: DataFrame) -> dict[str, NestingSample]:
+    """Count in the judged heads of the collections, which are a fixed number of flags each."""
+    samples = defaultdict(NestingSample)
+    for name, _, nested, *_ in sorted(heads.collect()):
+        size, nested_so_far = samples[name]
+        if size < ROUTE_SAMPLE:
+            samples[name] = NestingSample(size + 1, nested_so_far + nested)
+    return dict(samples)
 
 
 def _nesting(documents: DataFrame, tagged: bool) -> DataFrame:
     nested = read_nesting("doc", tagged).getField("value").alias("nested")
     return documents.select("collection_name", "doc_seq", nested).where("nested IS NOT NULL")
-
-
-def _route(nested: str, documents: str) -> str:
-    return f"if({nested} * 100 > {documents} * {NESTED_PERCENT}, '{NESTED}', '{SIMPLE}')"

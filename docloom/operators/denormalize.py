@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from docloom.frames import aggregate, broadcast_if_small
-from docloom.functions.names import group_of, index_of, is_numbered, suffix_of
+from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
 from docloom.functions.sql_text import let, literal, string_array
 from docloom.functions.text import is_blank
 from docloom.operators.layout import Layout, group_layouts
@@ -54,7 +54,8 @@ def restrict(documents: DataFrame, layout: Layout) -> DataFrame:
     """Drop the cells for which a layout that was fixed beforehand has no place."""
     groups, _ = _layout_literals(layout)
     is_parent = f"array_contains({string_array(layout.parent_columns)}, name)"
-    is_child = f"array_contains({groups}[{group_of('name')}], {suffix_of('name')})"
+    in_group = f"array_contains({groups}[{group_of('slot')}], {suffix_of('name', 'slot')})"
+    is_child = let("slot", slot_of("name"), in_group)
     kept = f"map_filter(cells, (name, _) -> {is_parent} OR {is_child})"
     return documents.selectExpr("* EXCEPT (cells)", f"{kept} AS cells")
 
@@ -90,19 +91,20 @@ def fanout(documents: DataFrame) -> DataFrame:
 
     A document gives one row per group of its collection, plus one for each item beyond the first of a group.
     """
-    numbered = f"filter(map_entries(cells), entry -> {is_numbered('entry.key')})"
-    slots = f"""array_distinct(transform({numbered}, entry -> struct(
-        {group_of("entry.key")} AS group_name,
-        if({is_blank("entry.value")}, NULL, {index_of("entry.key")}) AS digits)))"""
+    slots = f"""array_distinct(transform({numbered_cells("cells")}, child -> if(
+        {is_blank("child.cell")},
+        concat({group_of("child.slot")}, '_blank'),
+        concat({group_of("child.slot")}, '_', {digits_of("child.slot")}))))"""
+    groups_in = f"array_distinct(transform({{}}, slot -> {group_of('slot')}))".format
     measured = (
         documents.selectExpr("collection_name", f"{slots} AS slots")
-        .selectExpr("*", "filter(slots, slot -> slot.digits IS NOT NULL).group_name AS items")
-        .selectExpr("*", "size(array_distinct(items)) AS filled_groups")
+        .selectExpr("*", "filter(slots, slot -> NOT endswith(slot, '_blank')) AS items")
+        .selectExpr("*", f"size({groups_in('items')}) AS filled_groups")
         .selectExpr(
             "collection_name",
             "filled_groups",
             "size(items) - filled_groups AS further_items",
-            "explode(array_append(array_distinct(slots.group_name), NULL)) AS group_name",
+            f"explode(array_append({groups_in('slots')}, NULL)) AS group_name",
         )
     )
     # Every document has one row without a group, which carries its figures; the others only name groups.
@@ -129,7 +131,7 @@ def fanout(documents: DataFrame) -> DataFrame:
 def _rows_of_all_collections(documents: DataFrame) -> DataFrame:
     """Denormalized rows as two maps, ``parent`` and ``item``, with each collection's groups joined in."""
     layouts = broadcast_if_small(group_layouts(documents))
-    parent = f"map_filter(cells, (name, _) -> NOT {is_numbered('name')}) AS parent"
+    parent = f"map_filter(cells, (name, _) -> {slot_of('name')} = '') AS parent"
     return _unfold(documents.selectExpr("*", parent).join(layouts, "collection_name", "left"), "groups", "contested")
 
 
@@ -146,18 +148,21 @@ def _unfold(documents: DataFrame, groups: str, contested: str) -> DataFrame:
         map_from_arrays({groups}[absent], array_repeat('', size({groups}[absent]))) AS item))"""
     grouped = let("items", _items(contested), f"concat(items, {fillers})")
     ungrouped = f"array(struct('' AS group_name, {FILLER_INDEX}L AS item_index, map() AS item))"
-    return documents.selectExpr("*", f"inline(if(size({groups}) > 0, {grouped}, {ungrouped}))")
+    rows = documents.selectExpr("*", f"if(size({groups}) > 0, {grouped}, {ungrouped}) AS _rows")
+    # The array is never empty. Exploding it as a column, and outer, lets Spark generate code for that step and
+    # keeps it from computing the array again for a filter.
+    return rows.selectExpr("* EXCEPT (_rows)", "inline_outer(_rows)")
 
 
 def _items(contested: str) -> str:
     """A document's items. Its numbered cells are sorted and cut into runs, which is O(n log n) for long lists."""
-    filled = f"filter(map_entries(cells), entry -> {is_numbered('entry.key')} AND NOT {is_blank('entry.value')})"
-    children = f"""sort_array(transform({filled}, entry -> struct(
-        {group_of("entry.key")} AS group_name,
-        {index_of("entry.key")} AS digits,
-        {suffix_of("entry.key")} AS suffix,
-        array_position({contested}, entry.key) AS precedence,
-        entry.value AS cell)))"""
+    filled = f"filter({numbered_cells('cells')}, child -> NOT {is_blank('child.cell')})"
+    children = f"""sort_array(transform({filled}, child -> struct(
+        {group_of("child.slot")} AS group_name,
+        {digits_of("child.slot")} AS digits,
+        {suffix_of("child.name", "child.slot")} AS suffix,
+        array_position({contested}, child.name) AS precedence,
+        child.cell)))"""
 
     def same(fields: tuple[str, ...], other: str) -> str:
         return " AND ".join(f"child.{name} <=> {other}.{name}" for name in fields)
@@ -170,6 +175,6 @@ def _items(contested: str) -> str:
     places = "sequence(start, coalesce(get(starts, n + 1), size(children)) - 1)"
     item = f"""struct(
         children[start].group_name AS group_name,
-        try_cast(children[start].digits AS BIGINT) AS item_index,
+        {index_from("children[start].digits")} AS item_index,
         map_from_entries(transform({places}, i -> struct(children[i].suffix, children[i].cell))) AS item)"""
     return let("children", winners, let("starts", starts, f"transform(starts, (start, n) -> {item})"))

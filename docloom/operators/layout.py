@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Row
 
 from docloom.frames import aggregate, materialize
-from docloom.functions.names import group_of, index_of, is_numbered, suffix_of
+from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
 from docloom.functions.sql_text import is_one_of
 from docloom.functions.text import is_blank
 from docloom.operators.ordered import number_rows
@@ -77,28 +77,25 @@ def column_layout(documents: DataFrame) -> DataFrame:
 def group_catalog(documents: DataFrame) -> DataFrame:
     """Each collection's repeating groups with their largest index, suffixes and documents.
 
-    A document's names are sorted by group and it is counted at the first of each, which takes the place of
-    a distinct count over document ids.
+    A document emits its numbered names, and once more each of its groups without a name. Counting those
+    takes the place of a distinct count over document ids.
     """
-    numbered = f"filter(map_keys(cells), name -> {is_numbered('name')})"
-    by_group = f"sort_array(transform({numbered}, name -> struct({group_of('name')} AS group_name, name AS name)))"
-    marked = """transform(names, (entry, i) -> struct(
-        entry.group_name AS group_name,
-        entry.name AS name,
-        NOT entry.group_name <=> get(names, i - 1).group_name AS opens_group))"""
-    names = documents.selectExpr("collection_name", f"{by_group} AS names")
+    numbered = documents.selectExpr("collection_name", f"{numbered_cells('cells')} AS children").selectExpr(
+        "collection_name",
+        "children.name AS names",
+        f"transform(children, child -> {group_of('child.slot')}) AS groups",
+    )
+    emitted = "inline(arrays_zip(concat(groups, array_distinct(groups)), names)) AS (group_name, name)"
     per_name = aggregate(
-        names.selectExpr("collection_name", f"inline({marked})"),
-        ["collection_name", "group_name", "name"],
-        "count_if(opens_group) AS documents",
+        numbered.selectExpr("collection_name", emitted), ["collection_name", "group_name", "name"], "count(*) AS rows"
     )
     return aggregate(
-        per_name,
+        per_name.selectExpr("*", f"{slot_of('name')} AS slot"),
         ["collection_name", "group_name"],
-        f"max(try_cast({index_of('name')} AS BIGINT)) AS max_index",
-        "count(*) AS numbered_columns",
-        f"array_join(sort_array(collect_set({suffix_of('name')})), ', ') AS suffixes",
-        "sum(documents) AS documents",
+        f"max({index_from(digits_of('slot'))}) AS max_index",
+        "count(name) AS numbered_columns",
+        f"array_join(sort_array(collect_set({suffix_of('name', 'slot')})), ', ') AS suffixes",
+        "sum(if(name IS NULL, rows, 0)) AS documents",
     )
 
 
@@ -108,12 +105,12 @@ def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
     Indexes are aggregated away, so long lists don't make the result larger. Where the SQL condition
     ``unfold`` is false for a collection, numbered names are ordinary columns.
     """
-    numbered = f"({unfold}) AND {is_numbered('column_name')}"
-    names = name_statistics(documents).selectExpr(
+    names = name_statistics(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
+    names = names.selectExpr(
         "*",
-        f"if({numbered}, {group_of('column_name')}, NULL) AS group_name",
-        f"if({numbered}, {index_of('column_name')}, NULL) AS digits",
-        f"if({numbered}, {suffix_of('column_name')}, column_name) AS field_name",
+        f"if(slot = '', NULL, {group_of('slot')}) AS group_name",
+        f"{digits_of('slot')} AS digits",
+        f"if(slot = '', column_name, {suffix_of('column_name', 'slot')}) AS field_name",
     )
     address = ["collection_name", "group_name", "field_name"]
     common = ["min(first_seen) AS first_seen", "bool_or(filled) AS filled"]

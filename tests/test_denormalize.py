@@ -5,7 +5,7 @@ import random
 import pytest
 
 from docloom.frames import local_frame
-from docloom.functions.names import group_of, index_of, is_numbered, suffix_of
+from docloom.functions.names import digits_of, group_of, index_from, slot_of, suffix_of
 from docloom.operators import denormalize, flatten, layout
 from docloom.sources.stores import DOCUMENTS
 from tests import brute_force
@@ -89,9 +89,9 @@ def test_a_very_long_list(spark):
 def test_names_split_like_the_plain_rule(spark):
     rng = random.Random(3)
     names = {"".join(rng.choices("a_01\n", weights=(3, 4, 2, 2, 1), k=rng.randint(1, 10))) for _ in range(5000)}
-    parts = f"struct({group_of('name')}, CAST({index_of('name')} AS BIGINT), {suffix_of('name')})"
-    frame = local_frame(spark, [(name,) for name in names], "name string")
-    found = frame.selectExpr("name", f"if({is_numbered('name')}, {parts}, NULL)").collect()
+    parts = f"struct({group_of('slot')}, {index_from(digits_of('slot'))}, {suffix_of('name', 'slot')})"
+    frame = local_frame(spark, [(name,) for name in names], "name string").selectExpr("*", f"{slot_of('name')} slot")
+    found = frame.selectExpr("name", f"if(slot = '', NULL, {parts})").collect()
     assert dict(found) == {name: brute_force.split_name(name) for name in names}
 
 
