@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.functions.names import TABLE_EXTENSION
 from docloom.jobs import discover, explore, export, export_typed, folder_reports, refresh, relate
 from docloom.jobs.workbench import QueryError, Workbench
-from docloom.operators import diagram, graphs, listing, logs, search
-from docloom.operators.collections import FILTERS
-from docloom.operators.layout import Layout
+from docloom.operators import denormalize, diagram, flatten, graphs, listing, logs, search
+from docloom.operators.changes import current_documents
+from docloom.operators.collections import FILTERS, field_kinds
+from docloom.operators.layout import Layout, column_layout, group_catalog
 from docloom.session import build_session
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_table
@@ -27,6 +28,21 @@ from docloom.streaming.runner import Stream
 
 SHOWN_ROWS = 100
 
+DOCUMENT_REPORTS = {
+    "kinds": field_kinds,
+    "rejected": lambda documents, tagged: flatten.rejected(flatten.decode(documents, tagged=tagged)),
+    "collisions": flatten.name_collisions,
+    "child-rows": flatten.child_rows,
+}
+
+CELL_REPORTS = {
+    "cells": flatten.cell_rows,
+    "layout": column_layout,
+    "groups": group_catalog,
+    "fanout": denormalize.fanout,
+    "overwrites": denormalize.overwritten_parent_values,
+}
+
 LOG_REPORTS = {
     "counts": logs.tail_counts,
     "tail": lambda lines: logs.classified_tail(lines).orderBy("log_id", "line_no"),
@@ -76,6 +92,16 @@ def _discover(spark: SparkSession, args: Namespace) -> Outcome:
     return discover.find(_store(spark, args), args.search, args.filter)
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> Outcome:
+    """Show what an export would make of the store's documents, and what it would reject or lose."""
+    store = _store(spark, args)
+    names = export.parse_names(args.names) if args.names else store.collection_names()
+    documents = store.spread(store.documents(names))
+    if args.report in DOCUMENT_REPORTS:
+        return DOCUMENT_REPORTS[args.report](documents, store.tagged)
+    return CELL_REPORTS[args.report](flatten.flatten_documents(documents, store.tagged))
+
+
 def _export(spark: SparkSession, args: Namespace) -> Outcome:
     """Export all collections, the named ones, the first three, or those that a search and filter find."""
     store, folder = _store(spark, args), ExportFolder(spark, args.folder)
@@ -100,6 +126,16 @@ def _refresh(spark: SparkSession, args: Namespace) -> Outcome:
     return refresh.refresh_exports(_store(spark, args), changes, ExportFolder(spark, args.folder))
 
 
+def _merge(spark: SparkSession, args: Namespace) -> Outcome:
+    """Keep a table of current documents: load a dump into it, merge changes into it, or both."""
+    table, quarantine = refresh.document_table(spark, f"{args.folder}/table"), f"{args.folder}/quarantine"
+    if args.dump:
+        refresh.load_dump(table, read_table(spark, args.dump, DOCUMENTS), f"{quarantine}/documents")
+    if args.changes:
+        refresh.merge_changes(table, read_table(spark, args.changes, CHANGES), f"{quarantine}/changes")
+    return current_documents(table.read())
+
+
 def _status(spark: SparkSession, args: Namespace) -> Outcome:
     """Compare an export folder with the store's collections."""
     return folder_reports.folder_status(spark, args.folder, _store(spark, args).collection_names())
@@ -116,6 +152,11 @@ def _verify(spark: SparkSession, args: Namespace) -> Outcome:
     return folder_reports.verify_folder(spark, args.folder)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> Outcome:
+    """Set what the run logs say of each collection against its table."""
+    return folder_reports.audit_run(spark, args.folder, ExportFolder(spark, args.folder).log_folder)
+
+
 def _explore(spark: SparkSession, args: Namespace) -> Outcome:
     """Write a report on Parquet tables: previews, column details, statistics and top values."""
     return explore.explore(spark, _table_paths(spark, args.tables), args.report)
@@ -220,6 +261,10 @@ def _parser() -> ArgumentParser:
 
     command(_discover, store, choice)
 
+    option = command(_inspect, store)
+    option("report", choices=[*DOCUMENT_REPORTS, *CELL_REPORTS])
+    option("--names", help="comma-separated collections; all by default")
+
     option = command(_export, store, folder, choice)
     option("--names", help="comma-separated collections")
     option("--trial", action="store_true", help="only the first three collections")
@@ -231,9 +276,16 @@ def _parser() -> ArgumentParser:
     option("--json-column", action="append", default=[], help="a column of JSON objects to flatten")
 
     command(_refresh, store, folder)("--changes", required=True, metavar="PATH", help="Parquet table of changes")
+
+    option = command(_merge)
+    option("folder", help="where the table and its quarantine are kept")
+    option("--dump", metavar="PATH")
+    option("--changes", metavar="PATH")
+
     command(_status, store, folder)
     command(_files)("folders", nargs="+")
     command(_verify, folder)
+    command(_audit, folder)
     command(_explore, tables)("--report", required=True, metavar="FOLDER", help="where to write the report")
 
     option = command(_search)

@@ -19,7 +19,7 @@ from docloom.frames import aggregate, local_frame
 from docloom.functions.json_walk import MIXED_LIST
 from docloom.functions.sql_text import is_one_of, string_array
 from docloom.operators import denormalize, flatten
-from docloom.operators.collections import NESTED, SIMPLE, sample_nesting
+from docloom.operators.collections import HEAD_SIZE, NESTED, ROUTE_SAMPLE, NestingSample, sample_heads, sample_nesting
 from docloom.operators.layout import MAX_TABLE_FIELDS, Layout, find_layouts
 from docloom.session import run_together, unique_name
 from docloom.sinks.export_folder import EXPORTED, FAILED, NOT_FOUND, ExportFolder, ExportResult
@@ -88,6 +88,15 @@ def export_trial(store: DocumentStore, folder: ExportFolder) -> list[ExportResul
     return export_collections(store, folder, store.collection_names()[:TRIAL_COLLECTIONS])
 
 
+def sampled_routes(store: DocumentStore, names: Sequence[str]) -> dict[str, str]:
+    """The route of each collection by its first documents, from the store's shortcut to them where that is enough."""
+    heads = store.heads(names, HEAD_SIZE) if names else None
+    samples = {} if heads is None else sample_heads(heads, store.tagged)
+    if short := [name for name in names if samples.get(name, NestingSample()).size < ROUTE_SAMPLE]:
+        samples |= sample_nesting(store.documents(short), store.tagged)
+    return {name: samples.get(name, NestingSample()).route for name in names}
+
+
 def parse_names(request: str) -> list[str]:
     """The collection names in a comma-separated request."""
     return [name.strip() for name in request.split(",")]
@@ -170,10 +179,8 @@ class _Run:
         return self.export(names[:middle]) + self.export(names[middle:])
 
     def _routes(self, names: Sequence[str]) -> dict[str, str]:
-        open_names = [name for name in names if name not in self.fixed_routes]
-        samples = sample_nesting(self.store.documents(open_names), self.store.tagged) if open_names else {}
-        routes = {name: sample.route for name, sample in samples.items()} | dict(self.fixed_routes)
-        return {name: routes.get(name, SIMPLE) for name in names}
+        routes = sampled_routes(self.store, [name for name in names if name not in self.fixed_routes])
+        return {name: self.fixed_routes.get(name) or routes[name] for name in names}
 
     def _stage(self, routes: Mapping[str, str], scratch: str) -> DataFrame:
         """Decode all documents into folders by ``shelf``: 0 for unusable rows, else the collection's place."""

@@ -5,14 +5,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.frames import by_position, local_frame
-from docloom.functions.names import collection_of, looks_numbered, stamp_of
+from docloom.frames import aggregate, by_position, local_frame
+from docloom.functions.names import TABLE_EXTENSION, collection_of, looks_numbered, stamp_of
 from docloom.functions.rendering import type_name
 from docloom.operators.columns import columns_of
 from docloom.operators.listing import BYTES_PER_MB
+from docloom.operators.logs import collection_attempts
 from docloom.operators.profile import preview
 from docloom.session import run_concurrently
 from docloom.sources.folders import list_tables
+from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Entry, Storage
 from docloom.sources.tables import READ_ERRORS, describe_error, read_table
 
@@ -75,6 +77,26 @@ def verify_folder(spark: SparkSession, folder: str) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
+def audit_run(spark: SparkSession, folder: str, log_folder: str) -> DataFrame:
+    """Each logged collection's latest attempt beside its verified table.
+
+    A collection is ``consistent`` if that attempt completed and its table is all strings and has the logged
+    number of rows. Run logs are named by time, so the latest attempt is in the last log that has one.
+    """
+    lines = read_log_files(spark, log_folder)
+    attempts = collection_attempts(lines).join(lines.select("log_id", "path").distinct(), "log_id")
+    latest = aggregate(attempts, ["collection_name"], "max_by(struct(outcome, records), struct(path, line_no)) AS last")
+    logged = latest.selectExpr("*", f"concat(collection_name, '{TABLE_EXTENSION}') AS file_name")
+    agrees = "if(ok IS NULL, last.records = 0, last.records = row_count AND non_string_columns = 0)"
+    return logged.join(verify_folder(spark, folder), "file_name", "left").selectExpr(
+        "collection_name",
+        "last.outcome",
+        "last.records AS logged_rows",
+        *("row_count", "column_count", "numbered_columns", "null_cells"),
+        f"coalesce({agrees}, false) AS consistent",
+    )
+
+
 def _findings(file: Entry, table: DataFrame) -> tuple:
     columns = columns_of({file.name: table})
     rows, *filled = by_position(table).selectExpr("count(*)", *(f"count({c.value})" for c in columns)).first()

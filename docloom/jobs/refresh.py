@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import materialize
-from docloom.jobs.export import export_collections
+from docloom.jobs.export import export_collections, sampled_routes
 from docloom.operators import changes as versions
-from docloom.operators.collections import NestingSample, sample_nesting
 from docloom.session import run_together, unique_name
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_table
@@ -40,17 +39,15 @@ def refresh_exports(store: DocumentStore, changes: DataFrame, folder: ExportFold
     usable = versions.change_versions(checked)
     changed = {name for (name,) in usable.select("collection_name").distinct().collect()}
     names = [name for name in store.collection_names() if name in changed]
-    dumped = store.documents(names)
-    dump = versions.dump_versions(versions.check_dump(store.spread(dumped), store.tagged))
+    dump = versions.dump_versions(versions.check_dump(store.spread(store.documents(names)), store.tagged))
     current = versions.current_documents(versions.latest_versions(dump.unionByName(usable)))
 
     run_name = unique_name()
-    samples, _ = run_together(
+    routes, _ = run_together(
         store.spark,
-        lambda: sample_nesting(dumped, store.tagged),
+        lambda: sampled_routes(store, names),
         lambda: versions.unusable(checked).write.parquet(folder.quarantine_path(run_name, "changes")),
     )
-    routes = {name: samples.get(name, NestingSample()).route for name in names}
     return export_collections(FrameStore(current, names, store.tagged), folder, routes=routes, run_name=run_name)
 
 

@@ -1,7 +1,7 @@
 """Spark SQL over the tables of an export folder."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.frames import by_position, local_frame
 from docloom.functions.names import unique_names, view_name_of
 from docloom.functions.sql_text import identifier, literal
-from docloom.operators.columns import session_of
 from docloom.session import in_session, sibling_session
 from docloom.sinks.results import Delivery, deliver_csv, deliver_parquet
 from docloom.sources.folders import list_tables
-from docloom.sources.tables import READ_ERRORS, describe_error, read_readable
+from docloom.sources.tables import READ_ERRORS, describe_error, read_readable, text_schema
 
 logger = logging.getLogger(__name__)
 
@@ -48,15 +47,26 @@ class Workbench:
             in_session(table.toDF(*unique_names(table.columns)), self.session).createTempView(identifier(name))
         self.skipped |= {path: "it can't be read" for name, path in paths.items() if name not in tables}
         self.tables = list(tables)
-        self._scanning_session = session_of(tables) if tables else self.session
+        opened_elsewhere = [table.sparkSession for table in tables.values() if table.sparkSession is not self.session]
+        self._result_session = opened_elsewhere[0] if opened_elsewhere else spark
+
+    def expect(self, name: str, columns: Sequence[str]) -> None:
+        """Let queries count on a view and its columns. What the export didn't write is empty or null."""
+        view = local_frame(self.session, [], text_schema(columns))
+        if name in self.tables:
+            view = self.session.table(identifier(name)).unionByName(view, allowMissingColumns=True)
+            self.session.catalog.dropTempView(name)
+        else:
+            self.tables.append(name)
+        view.createTempView(identifier(name))
 
     def sql(self, text: str) -> DataFrame:
-        """The lazy result of a query. Its names are resolved ignoring case, even if its scans have to mind case."""
+        """The lazy result of a query, in the caller's session unless some table has to be scanned minding case."""
         try:
             result = self.session.sql(text)
         except AnalysisException as error:
             raise QueryError(describe_error(error), self.tables) from error
-        return in_session(by_position(result), self._scanning_session).toDF(*result.columns)
+        return in_session(by_position(result), self._result_session).toDF(*result.columns)
 
     def deliver(self, text: str, path: str, file_format: str) -> Delivery:
         """Run a query and write its whole result as ``csv`` or ``parquet``, replacing an earlier one."""

@@ -22,6 +22,9 @@ NESTED = "nested"
 ROUTE_SAMPLE = 100
 NESTED_PERCENT = 10
 
+# How many rows are read for that sample at first, which leaves room for unreadable ones.
+HEAD_SIZE = 2 * ROUTE_SAMPLE
+
 SHOWN_FIELDS = 10
 
 # The filters that a user can put on discovered collections.
@@ -111,16 +114,15 @@ def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, Nest
     A pass over the two key columns finds where each collection's head ends, and that bound prunes the scan of
     the text. A collection whose head holds too few readable documents is then decoded in full.
     """
-    head_size = 2 * ROUTE_SAMPLE
-    heads = top_per_group(documents.select("collection_name", "doc_seq"), ["collection_name"], "doc_seq", head_size)
+    heads = top_per_group(documents.select("collection_name", "doc_seq"), ["collection_name"], "doc_seq", HEAD_SIZE)
     ends = aggregate(heads, ["collection_name"], "max(doc_seq)", "count(*)").collect()
     if not ends:
         return {}
     end_of = "map(" + ", ".join(f"{literal(name)}, {end}L" for name, end, _ in ends) + ")"
     in_head = f"doc_seq <= {max(end for _, end, _ in ends)}L AND doc_seq <= {end_of}[collection_name]"
-    samples = _first_documents(_nesting(documents.where(in_head), tagged))
+    samples = sample_heads(documents.where(in_head), tagged)
     cut_short = [
-        name for name, _, rows in ends if rows == head_size and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
+        name for name, _, rows in ends if rows == HEAD_SIZE and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
     ]
     if cut_short:
         decoded = _nesting(documents.where(is_one_of("collection_name", cut_short)), tagged)
@@ -128,8 +130,12 @@ def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, Nest
     return samples
 
 
+def sample_heads(heads: DataFrame, tagged: bool = False) -> dict[str, NestingSample]:
+    """Judge collections by their first rows, of which ``heads`` holds no more than :data:`HEAD_SIZE` each."""
+    return _first_documents(_nesting(heads, tagged))
+
+
 def _first_documents(heads: DataFrame) -> dict[str, NestingSample]:
-    """Count in the judged heads of the collections, which are a fixed number of flags each."""
     samples = defaultdict(NestingSample)
     for name, _, nested, *_ in sorted(heads.collect()):
         size, nested_so_far = samples[name]

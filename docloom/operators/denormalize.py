@@ -137,7 +137,8 @@ def _rows_of_all_collections(documents: DataFrame) -> DataFrame:
 
 def _layout_literals(layout: Layout) -> tuple[str, str]:
     members = ", ".join(f"{literal(group)}, {string_array(suffixes)}" for group, suffixes in layout.groups.items())
-    return f"CAST(map({members}) AS MAP<STRING, ARRAY<STRING>>)", string_array(layout.contested)
+    contested = "CAST(NULL AS ARRAY<STRING>)" if layout.contested is None else string_array(layout.contested)
+    return f"CAST(map({members}) AS MAP<STRING, ARRAY<STRING>>)", contested
 
 
 def _unfold(documents: DataFrame, groups: str, contested: str) -> DataFrame:
@@ -157,11 +158,12 @@ def _unfold(documents: DataFrame, groups: str, contested: str) -> DataFrame:
 def _items(contested: str) -> str:
     """A document's items. Its numbered cells are sorted and cut into runs, which is O(n log n) for long lists."""
     filled = f"filter({numbered_cells('cells')}, child -> NOT {is_blank('child.cell')})"
-    children = f"""sort_array(transform({filled}, child -> struct(
+    children = f"""sort_array(transform({filled}, (child, place) -> struct(
         {group_of("child.slot")} AS group_name,
         {digits_of("child.slot")} AS digits,
         {suffix_of("child.name", "child.slot")} AS suffix,
         array_position({contested}, child.name) AS precedence,
+        place,
         child.cell)))"""
 
     def same(fields: tuple[str, ...], other: str) -> str:

@@ -25,13 +25,13 @@ class Layout:
     """How the cells of one collection become the rows and columns of a table.
 
     ``groups`` gives the suffixes of each repeating group. ``contested`` lists names that fill the same cell,
-    such as ``a_1_x`` and ``a_01_x``; the later one wins. ``filler_only`` are suffixes that are blank in every
-    document and so appear in filler rows alone.
+    such as ``a_1_x`` and ``a_01_x``; the later one wins. If they aren't known, the later in each document
+    does. ``filler_only`` are suffixes that are blank in every document and so appear in filler rows alone.
     """
 
     parent_columns: Sequence[str]
     groups: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    contested: Sequence[str] = ()
+    contested: Sequence[str] | None = None
     filler_only: frozenset[str] = frozenset()
 
     @property

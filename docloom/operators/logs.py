@@ -11,7 +11,7 @@ from docloom.functions.log_format import LINE_CLASSES, line_class, mentions
 from docloom.functions.sql_text import literal
 from docloom.functions.text import matches, strip, whole
 from docloom.operators.ordered import SlicedOrder, top_per_group
-from docloom.operators.quantiles import exact_quantiles
+from docloom.operators.quantiles import quantiles_of_counts
 
 TAIL_LINES = 500
 
@@ -115,7 +115,7 @@ def collection_health(attempts: DataFrame) -> DataFrame:
         "coalesce(sum(records), 0) AS records",
         "min(if(outcome = 'failed', struct(-attempts, error_text), NULL)).error_text AS top_error",
     )
-    medians = exact_quantiles(counts, ["collection_name"], "duration_ms", "attempts", median_duration_ms=0.5)
+    medians = quantiles_of_counts(counts, ["collection_name"], "duration_ms", "attempts", median_duration_ms=0.5)
     health = totals.join(medians, "collection_name", "left")
     return health.select("collection_name", *OUTCOMES, "records", "median_duration_ms", "top_error")
 
@@ -130,14 +130,14 @@ def _line_order(lines: DataFrame) -> SlicedOrder:
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Every line with the parts of a record. ``logged_at`` is null if it isn't one."""
-    parts = f"if(line RLIKE {literal('^' + RECORD_HEAD)}, split(line, ' - ', 4), NULL) AS parts"
-    return lines.selectExpr("log_id", "line_no", parts).selectExpr(
+    time = "try_cast(replace(substring_index(line, ' - ', 1), ',', '.') AS TIMESTAMP_NTZ)"
+    return lines.selectExpr("*", "split(line, ' - ', 4) AS parts").selectExpr(
         "log_id",
         "line_no",
-        "try_cast(replace(parts[0], ',', '.') AS TIMESTAMP_NTZ) AS logged_at",
-        "parts[1] AS logger",
-        "parts[2] AS log_level",
-        "parts[3] AS message",
+        f"if(line RLIKE {literal('^' + RECORD_HEAD)}, {time}, NULL) AS logged_at",
+        "get(parts, 1) AS logger",
+        "get(parts, 2) AS log_level",
+        "get(parts, 3) AS message",
     )
 
 

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.frames import aggregate, by_position, local_frame, materialize, union_all
@@ -42,13 +42,14 @@ def schema_listing(tables: Tables) -> DataFrame:
     return catalog(session_of(tables), columns_of(tables)).selectExpr("* EXCEPT (column_id)", same_type)
 
 
-def first_rows(table: DataFrame, order: Sequence[str], limit: int, skip: int = 0) -> DataFrame:
-    """A page of a table in the order of the SQL sort keys ``order``, with its place from 1 as ``row_no``.
+def first_rows(table: DataFrame, order: Sequence[Column | str], limit: int, skip: int = 0) -> DataFrame:
+    """A page of a sorted table, with each row's place from 1 as ``row_no``.
 
-    Each partition keeps only its own first rows, so the table is neither sorted nor shuffled.
+    Each partition keeps only its own first rows, so the table is neither sorted nor shuffled. The survivors
+    end up in order in one partition, where their ids are their places.
     """
-    ranked = table.selectExpr(f"row_number() OVER (ORDER BY {', '.join(order)}) AS row_no", "*")
-    return ranked.limit(skip + limit).where(f"row_no > {skip}")
+    top = table.orderBy(*order).limit(skip + limit)
+    return top.selectExpr("monotonically_increasing_id() + 1 AS row_no", "*").where(f"row_no > {skip}")
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS, columns: int | None = None) -> DataFrame:

@@ -11,16 +11,20 @@ from docloom.operators.ordered import SlicedOrder
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1", **shares: float) -> DataFrame:
     """Per group and under each given name, the quantile of ``value``, interpolated between neighbours.
 
-    A row counts ``weight`` times and nulls don't count. Equal values are counted first; running counts over
-    the distinct values then show which of them hold the wanted ranks.
+    A row counts ``weight`` times and nulls don't count.
     """
     values = rows.selectExpr(*keys, f"{value} AS _value", f"{weight} AS _rows").where("_value IS NOT NULL")
     counts = materialize(aggregate(values, [*keys, "_value"], "sum(_rows) AS _rows"))
-    order = SlicedOrder.of(counts, keys, ["_value"])
-    ranked = order.running_sums(counts, with_totals=True, upto="_rows")
+    return quantiles_of_counts(counts, keys, "_value", "_rows", **shares)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], value: str, rows: str, **shares: float) -> DataFrame:
+    """The same from stored counts, with one row per group and value. Running counts show who holds which rank."""
+    counts = counts.where(f"{value} IS NOT NULL")
+    ranked = SlicedOrder.of(counts, keys, [value]).running_sums(counts, with_totals=True, upto=rows)
 
     def holding(rank: str) -> str:
-        return f"max(if({rank} BETWEEN upto - _rows AND upto - 1, _value, NULL))"
+        return f"max(if({rank} BETWEEN upto - {rows} AND upto - 1, {value}, NULL))"
 
     def quantile(share: float) -> str:
         position = f"{share}BD * (upto_total - 1)"

@@ -13,12 +13,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import aggregate, by_position, materialize
+from docloom.frames import aggregate, by_position, local_frame
 from docloom.functions.names import PRIMARY_KEY, REFERENCE_ENDINGS
-from docloom.functions.sql_text import literal
+from docloom.functions.sql_text import is_one_of, literal
 from docloom.functions.text import is_object_id
-from docloom.operators.columns import Pair, TableColumn, Tables, columns_of, for_every_column, pair_catalog, stack
-from docloom.operators.ordered import top_per_group
+from docloom.operators.columns import (
+    Pair,
+    TableColumn,
+    Tables,
+    columns_of,
+    for_every_column,
+    pair_catalog,
+    session_of,
+    stack,
+)
+from docloom.session import run_concurrently
 
 FOREIGN_KEY = "foreign_key"
 COMMON_FIELD = "common_field"
@@ -27,6 +36,7 @@ CONFIDENCE = {FOREIGN_KEY: "high", COMMON_FIELD: "medium"}
 # The quick probe judges columns by this many rows and looks up this many values of each.
 PROBE_SAMPLE_ROWS = 100
 PROBE_VALUES = 10
+PROBE_HEAD_ROWS = 500
 
 IS_CANDIDATE = "is_foreign_key OR is_reference_field"
 
@@ -108,6 +118,16 @@ def key_coverage(tables: Tables) -> DataFrame:
     )
 
 
+def orphaned_references(tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
+    """For each foreign key among the relationships, the references that point nowhere and their rows."""
+    by_name = {(column.table_name, column.name): column for column in columns_of(tables)}
+    pairs = [(by_name[edge[:2]], by_name[edge[2:4]]) for edge in relationships if edge.relationship_type == FOREIGN_KEY]
+    values = _rows_per_column(tables, pairs, "cell != ''").withColumnRenamed("column_id", "from_id")
+    references = values.join(F.broadcast(pair_catalog(values.sparkSession, pairs)), "from_id")
+    orphans = references.where("rows_in[to_id] IS NULL")
+    return orphans.selectExpr("from_table", "from_column", "to_table", "cell", "rows_in[from_id] AS row_count")
+
+
 def common_field_overlap(tables: Tables) -> DataFrame:
     """For same-named columns of two tables: their distinct and shared values, and the rows a join would give."""
     return _compare(tables, _namesake_pairs(columns_of(tables)), "cell IS NOT NULL").selectExpr(
@@ -121,28 +141,25 @@ def common_field_overlap(tables: Tables) -> DataFrame:
 def probe_foreign_keys(tables: Tables) -> DataFrame:
     """A quick look for foreign keys: candidates from each table's first rows, and a few values of each looked up.
 
-    The probe values, a fixed number per column, are broadcast to one scan of the tables' ids.
+    The probe values are a fixed number per column, and reach the scan of the tables' ids as a filter.
     """
-    columns = columns_of(tables)
+    spark, columns = session_of(tables), columns_of(tables)
     pairs = _key_pairs(columns, candidate_ids(column_roles(_samples(tables))), both_directions=False)
-    keys = {column.table_name: column.comparable for column in columns if column.name == PRIMARY_KEY}
-
-    def keyed(column: TableColumn) -> str:
-        return f"struct({keys.get(column.table_name, literal(''))} AS row_key, {column.comparable} AS value)"
-
-    cells = stack(tables, [source for source, _ in pairs], keyed, "struct<row_key string, value string>")
-    values = cells.selectExpr("column_id AS from_id", "cell.*").where("value IS NOT NULL")
-    earliest = aggregate(values, ["from_id", "value"], "min(row_key) AS row_key")
-    probes = materialize(top_per_group(earliest, ["from_id"], "row_key, value", PROBE_VALUES))
-    ids = stack(tables, [target for _, target in pairs]).toDF("to_id", "value").where("value != ''")
-    hits = aggregate(ids.join(F.broadcast(probes), "value"), ["from_id", "to_id"], "size(collect_set(rank)) AS hits")
-    return (
-        pair_catalog(cells.sparkSession, pairs)
-        .join(F.broadcast(aggregate(probes, ["from_id"], "count(*) AS probed")), "from_id", "left")
-        .join(F.broadcast(hits), ["from_id", "to_id"], "left")
-        .fillna(0)
-        .selectExpr("from_table", "from_column", "to_table", "probed", "CAST(hits AS BIGINT)", "hits > 0 AS linked")
-    )
+    sources, targets = (list(dict.fromkeys(pair[side] for pair in pairs)) for side in (0, 1))
+    probes = dict(zip(sources, run_concurrently(spark, lambda source: _probe_values(tables, source), sources)))
+    wanted = {value for values in probes.values() for value in values} - {""}
+
+    def look_up(key: TableColumn) -> set[str]:
+        ids = by_position(tables[key.table_name]).selectExpr(f"{key.comparable} AS id")
+        return {row.id for row in ids.where(is_one_of("id", wanted)).distinct().collect()}
+
+    found = dict(zip(targets, run_concurrently(spark, look_up, targets)))
+    rows = [
+        (source.table_name, source.name, key.table_name, len(probes[source]), len(probes[source] & found[key]))
+        for source, key in pairs
+    ]
+    schema = "from_table string, from_column string, to_table string, probed bigint, hits bigint"
+    return local_frame(spark, rows, schema).selectExpr("*", "hits > 0 AS linked")
 
 
 def _samples(tables: Tables) -> Tables:
@@ -155,6 +172,20 @@ def _samples(tables: Tables) -> Tables:
     return {name: sample(table) for name, table in tables.items()}
 
 
+def _probe_values(tables: Tables, column: TableColumn) -> set[str]:
+    """A column's first distinct values in the order of the table's ids.
+
+    They nearly always lie in its first rows, which take no shuffle to find. Otherwise the column is grouped.
+    """
+    table = tables[column.table_name]
+    key = f"c{table.columns.index(PRIMARY_KEY)}" if PRIMARY_KEY in table.columns else "''"
+    cells = by_position(table).selectExpr(f"{key} AS row_key", f"{column.comparable} AS cell").where("cell IS NOT NULL")
+    head = cells.orderBy("row_key", "cell").take(PROBE_HEAD_ROWS)
+    if len(head) == PROBE_HEAD_ROWS and len({row.cell for row in head}) < PROBE_VALUES:
+        head = aggregate(cells, ["cell"], "min(row_key) AS row_key").orderBy("row_key", "cell").take(PROBE_VALUES)
+    return set(list(dict.fromkeys(row.cell for row in head))[:PROBE_VALUES])
+
+
 def _key_pairs(columns: Sequence[TableColumn], candidates: Collection[int], both_directions: bool) -> list[Pair]:
     keys = [column for column in columns if column.name == PRIMARY_KEY]
     return [
@@ -199,18 +230,19 @@ def _pairs_sharing_a_value(tables: Tables, pairs: Sequence[Pair]) -> dict[int, b
     return dict(aggregate(sets.selectExpr(passed, "non_empty"), ["test[2]"], "bool_or(non_empty)").collect())
 
 
-def _compare(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:
-    """One row per pair with exact figures on the cells for which ``counted`` holds.
-
-    Each value is reduced to its rows per column, a map with at most one entry per column, and every figure
-    is a sum over these maps.
-    """
+def _rows_per_column(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:
+    """One row per column and distinct ``cell``, with ``rows_in``: how often each column of the pairs holds it."""
     columns = [column for pair in pairs for column in pair]
     counts = aggregate(stack(tables, columns).where(counted), ["column_id", "cell"], "count(*) AS rows")
     values = aggregate(counts, ["cell"], "map_from_entries(collect_list(struct(column_id, rows))) AS rows_in")
-    listed = pair_catalog(counts.sparkSession, pairs)
+    return values.selectExpr("*", "explode(map_keys(rows_in)) AS column_id")
+
+
+def _compare(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:
+    """One row per pair with exact figures on the cells for which ``counted`` holds."""
+    listed = pair_catalog(session_of(tables), pairs)
     ends = listed.selectExpr("from_id", "to_id", "explode(array(from_id, to_id)) AS column_id")
-    held = values.selectExpr("rows_in", "explode(map_keys(rows_in)) AS column_id").join(F.broadcast(ends), "column_id")
+    held = _rows_per_column(tables, pairs, counted).join(F.broadcast(ends), "column_id")
     figures = aggregate(
         held.selectExpr("*", "if(column_id = from_id, rows_in[from_id], NULL) AS rows", "rows_in[to_id] AS partners"),
         ["from_id", "to_id"],

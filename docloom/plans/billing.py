@@ -11,11 +11,12 @@ from docloom.frames import aggregate, materialize
 from docloom.functions.documents import read_list_strings
 from docloom.functions.sql_text import identifier
 from docloom.functions.text import as_money, as_quantity, as_time, has_value
+from docloom.operators.cubes import cube_counts, cube_distinct_counts
 from docloom.operators.graphs import find_roots
 from docloom.operators.joins import as_of_join, complete_grid, count_within, lookup_join
 from docloom.operators.ordered import SlicedOrder, top_per_group
 from docloom.operators.profile import first_rows
-from docloom.operators.quantiles import exact_quantiles
+from docloom.operators.quantiles import quantiles_of_counts
 from docloom.plans.inputs import exported
 from docloom.sources.tables import read_table, table_path
 
@@ -169,29 +170,14 @@ def cleaned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, totals and exact medians of the payments for every subset of status, channel and currency."""
     payments = exported(spark, data_dir, "flat_payments", "_id", "status", "channel", "currency", amount=as_money)
-    cell = "struct(grouping_id()::INT % 8 AS grouping_mask, status, channel, currency) AS cell"
-    totals = spark.sql(
-        f"""
-        SELECT {cell}, sum(shares) AS row_count, count(DISTINCT _id) AS payments,
-               sum(amount)::DECIMAL(38, 2) AS total_amount
-        FROM (
-            SELECT status, channel, currency, _id, count(*) AS shares, sum(amount) AS amount
-            FROM {{payments}} GROUP BY ALL
-        )
-        GROUP BY CUBE (status, channel, currency)
-        """,
-        payments=payments,
-    )
-    amounts = spark.sql(
-        f"""
-        SELECT {cell}, amount, sum(shares) AS shares
-        FROM (SELECT status, channel, currency, amount, count(*) AS shares FROM {{payments}} GROUP BY ALL)
-        GROUP BY amount, CUBE (status, channel, currency)
-        """,
-        payments=payments,
+    dimensions = ["status", "channel", "currency"]
+    amounts = materialize(cube_counts(payments, dimensions, "amount"))
+    totals = aggregate(amounts, ["cell"], "sum(rows) AS row_count", "sum(amount * rows) AS total")
+    medians = quantiles_of_counts(amounts, ["cell"], "amount", "rows", median_amount=0.5)
+    distinct = cube_distinct_counts(payments, dimensions, "_id", "payments")
+    return totals.join(distinct, "cell").join(medians, "cell", "left").selectExpr(
+        "cell.*", "row_count", "payments", "CAST(total AS DECIMAL(38, 2)) AS total_amount", "median_amount"
     )
-    medians = exact_quantiles(amounts, ["cell"], "amount", "shares", median_amount=0.5)
-    return totals.join(medians, "cell", "left").selectExpr("cell.*", "* EXCEPT (cell)")
 
 
 def running_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,8 +209,8 @@ def running_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_payments_second_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of payment shares from the largest down, with unreadable amounts last."""
     shares = exported(spark, data_dir, "flat_payments", "_id", "invoice", amount=as_money)
-    page = first_rows(shares, ["amount DESC NULLS LAST", "_id NULLS LAST", "invoice NULLS LAST"], PAGE_SIZE, PAGE_SIZE)
-    return page.withColumn("row_no", F.expr("CAST(row_no AS BIGINT)"))
+    order = [F.desc_nulls_last("amount"), F.asc_nulls_last("_id"), F.asc_nulls_last("invoice")]
+    return first_rows(shares, order, PAGE_SIZE, skip=PAGE_SIZE)
 
 
 def above_average_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,12 +227,13 @@ def account_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = exported(spark, data_dir, "flat_accounts", "tags").where("contains(tags, '[')")
     # Accounts share few different lists, so each is decoded once.
     lists = aggregate(lists, ["tags"], "count(*) AS holders").withColumn("tags", read_list_strings("tags"))
-    uses = lists.selectExpr("holders", "tags", "posexplode(tags) AS (place, tag)").where("tag IS NOT NULL")
+    # A list emits its elements, and then each different one again to count the account once.
+    emitted = "posexplode(concat(tags, array_distinct(tags))) AS (place, tag)"
     return aggregate(
-        uses,
+        lists.selectExpr("holders", "size(tags) AS length", emitted).where("tag IS NOT NULL"),
         ["tag"],
-        "sum(holders) AS uses",
-        "sum(if(array_position(tags, tag) = place + 1, holders, 0)) AS accounts",
+        "sum(if(place < length, holders, 0)) AS uses",
+        "sum(if(place >= length, holders, 0)) AS accounts",
         "sum(if(place = 0, holders, 0)) AS first_uses",
     )
 

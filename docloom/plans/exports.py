@@ -11,12 +11,13 @@ from docloom.functions.text import as_money
 from docloom.jobs.discover import find_and_export
 from docloom.jobs.export import export_collections, export_trial, parse_names, results_table, run_summary
 from docloom.jobs.export_typed import export_typed
+from docloom.jobs.folder_reports import audit_run
 from docloom.jobs.refresh import refresh_exports
 from docloom.jobs.relate import relate_exports
+from docloom.jobs.workbench import Workbench
 from docloom.operators import diagram, graphs, profile
 from docloom.operators.collections import NESTED, SIMPLE
 from docloom.plans import inputs
-from docloom.session import in_session, sibling_session
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sources.tables import read_spread, table_path
 
@@ -72,6 +73,12 @@ def export_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(results_table(spark, results))
 
 
+def export_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store, then set what the run's own log says of each collection against the files in the folder."""
+    folder, _ = _export_store(spark, data_dir)
+    return audit_run(spark, folder.path, folder.log_folder)
+
+
 def export_changed_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current documents of the collections that changed since the dump."""
     folder = inputs.new_export_folder(spark)
@@ -124,10 +131,10 @@ def export_and_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw documents to an answer: export rentals and members, then total the charges by tier in SQL."""
     needed = {"rentals": ("member_id", "kind", "amount"), "members": ("_id", "tier")}
     folder, _ = _export_store(spark, data_dir, list(needed))
-    session = sibling_session(spark, {})
+    workbench = Workbench(spark, folder.path)
     for name, columns in needed.items():
-        in_session(folder.read(name, columns), session).createTempView(name)
-    return in_session(session.sql(CHARGES_BY_TIER), spark)
+        workbench.expect(name, columns)
+    return workbench.sql(CHARGES_BY_TIER)
 
 
 def profile_exported_collections(spark: SparkSession, data_dir: str) -> DataFrame:

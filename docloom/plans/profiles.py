@@ -7,7 +7,7 @@ from docloom.operators import profile, search, sketches
 from docloom.operators.profile import PREVIEW_ROWS, SHOWN_COLUMNS
 from docloom.plans.inputs import ANALYSED_TABLES, BILLING_TABLES
 from docloom.session import scratch_folder
-from docloom.sources.tables import read_table, read_tables, table_path
+from docloom.sources.tables import read_spread, read_table, read_tables, table_path
 
 INVOICE_SEARCH = "refund|déjà|^void"
 COUNTED_SEARCHES = ("none", "DÉJÀ", "^qm", "[0-9],[0-9]")
@@ -28,7 +28,8 @@ def table_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first accounts by id, in their leading columns."""
     accounts = read_table(spark, table_path(data_dir, "flat_accounts"))
-    return profile.first_rows(accounts.select(accounts.columns[:SHOWN_COLUMNS]), ["_id"], PREVIEW_ROWS)
+    page = profile.first_rows(accounts.select(accounts.columns[:SHOWN_COLUMNS]), ["_id"], PREVIEW_ROWS)
+    return page.selectExpr("CAST(row_no AS INT)", "* EXCEPT (row_no)")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each table each of several patterns finds."""
-    return search.match_counts(read_tables(spark, data_dir, (*ANALYSED_TABLES, "documents")), COUNTED_SEARCHES)
+    prose = {"documents": read_spread(spark, table_path(data_dir, "documents"), "doc_id")}
+    return search.match_counts(read_tables(spark, data_dir, ANALYSED_TABLES) | prose, COUNTED_SEARCHES)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def discover_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagram.edges(_analyse(spark, data_dir, scratch_folder(spark, "relationships")))
 
 
+def relationships_both_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the foreign keys from later to earlier tables, so that the order of the tables hides none."""
+    return diagram.edges(_analyse(spark, data_dir, scratch_folder(spark, "relationships"), both_directions=True))
+
+
 def relationship_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis in figures: columns, keys and relationships per table and in total."""
     return diagram.relationship_summary(_analyse(spark, data_dir, scratch_folder(spark, "relationships")))
@@ -42,6 +47,14 @@ def foreign_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return relationships.key_coverage(read_tables(spark, data_dir, ANALYSED_TABLES))
 
 
+def orphaned_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The references that point nowhere, for every foreign key in either direction, so they can be repaired."""
+    tables = read_tables(spark, data_dir, ANALYSED_TABLES)
+    candidates = relationships.candidate_ids(relationships.column_roles(tables))
+    edges = relationships.find_relationships(tables, candidates, both_directions=True)
+    return relationships.orphaned_references(tables, edges)
+
+
 def common_field_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a join on each pair of same-named columns would give, without running it."""
     return relationships.common_field_overlap(read_tables(spark, data_dir, ANALYSED_TABLES))
@@ -52,5 +65,6 @@ def approx_column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.similar_columns(read_tables(spark, data_dir, ANALYSED_TABLES))
 
 
-def _analyse(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    return relate.relate_files(spark, [table_path(data_dir, name) for name in ANALYSED_TABLES], folder)
+def _analyse(spark: SparkSession, data_dir: str, folder: str, both_directions: bool = False) -> DataFrame:
+    paths = [table_path(data_dir, name) for name in ANALYSED_TABLES]
+    return relate.relate_files(spark, paths, folder, both_directions)

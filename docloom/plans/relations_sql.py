@@ -38,6 +38,21 @@ FROM roles
 
 DISCOVER_RELATIONSHIPS = f"{_WITH_ROLES} SELECT * EXCLUDE (place) FROM edges"
 
+_ALL_FOREIGN_KEYS = """
+SELECT DISTINCT a.table_name AS from_table, a.column_name AS from_column, b.table_name AS to_table
+FROM refs a JOIN counts b ON a.cell = b.cell AND a.table_name <> b.table_name AND b.column_name = '_id'
+"""
+
+RELATIONSHIPS_BOTH_WAYS = f"""{DISCOVER_RELATIONSHIPS}
+UNION SELECT *, '_id', 'foreign_key', 'high' FROM ({_ALL_FOREIGN_KEYS})
+"""
+
+ORPHANED_REFERENCES = f"""{_WITH_ROLES}
+SELECT k.*, cell, n AS row_count
+FROM ({_ALL_FOREIGN_KEYS}) k JOIN refs ON table_name = from_table AND column_name = from_column
+WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.table_name = to_table AND c.column_name = '_id' AND c.cell = refs.cell)
+"""
+
 RELATIONSHIP_SUMMARY = f"""{_WITH_ROLES}, outgoing AS (
     SELECT from_table AS table_name, from_column AS column_name, count(*) AS total,
            count_if(relationship_type = 'foreign_key') AS keyed

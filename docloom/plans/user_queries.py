@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom.jobs.workbench import Workbench
 from docloom.plans.inputs import ANALYSED_TABLES, BILLING_TABLES
-from docloom.session import in_session, scratch_folder
+from docloom.session import scratch_folder
 from docloom.sinks.results import read_csv
 from docloom.sources.tables import read_table, text_schema
 
@@ -28,13 +28,13 @@ GROUP BY ALL
 
 def free_text_query(spark: SparkSession, data_dir: str, text: str = ACTIVITY_BY_TIER) -> DataFrame:
     """Any SQL over the billing exports; by default, their documents counted by the tier of the account."""
-    return in_session(Workbench(spark, data_dir, only=BILLING_TABLES).sql(text), spark)
+    return Workbench(spark, data_dir, only=BILLING_TABLES).sql(text)
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records of every exported or typed table, in one query."""
     workbench = Workbench(spark, data_dir, only=(*ANALYSED_TABLES, "work_orders"))
-    return in_session(workbench.sql(workbench.record_counts_sql()), spark)
+    return workbench.sql(workbench.record_counts_sql())
 
 
 def active_accounts_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:

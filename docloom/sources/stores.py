@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.frames import local_frame, union_all
 from docloom.functions.sql_text import is_one_of, literal
 from docloom.session import run_concurrently
-from docloom.sources.lines import read_lines
-from docloom.sources.storage import Storage
+from docloom.sources.lines import read_first_lines, read_lines
+from docloom.sources.storage import Entry, Storage
 from docloom.sources.tables import heavy_tasks, read_table
 
 COLLECTIONS = "collection_name string, list_order int"
@@ -33,6 +33,10 @@ class DocumentStore(ABC):
     def documents(self, names: Sequence[str]) -> DataFrame:
         """The documents of these collections as :data:`DOCUMENTS`; ``doc_seq`` orders each collection."""
 
+    def heads(self, names: Sequence[str], size: int) -> DataFrame | None:
+        """Up to ``size`` documents from the start of each collection, if the store has a shortcut to them."""
+        return None
+
     def spread(self, documents: DataFrame) -> DataFrame:
         """The store's documents, partitioned for decoding all of them."""
         return documents
@@ -81,15 +85,23 @@ class JsonLinesDump(DocumentStore):
     tagged: bool = True
 
     def collection_names(self) -> list[str]:
-        entries = Storage(self.spark).entries(self.folder)
-        return [entry.name for entry in entries if entry.is_folder and not entry.name.startswith((".", "_"))]
+        return [entry.name for entry in self._visible(self.folder) if entry.is_folder]
 
     def documents(self, names: Sequence[str]) -> DataFrame:
-        return _stack(self.spark, run_concurrently(self.spark, self._read, names))
+        return _stack(self.spark, names, self._lines)
+
+    def heads(self, names: Sequence[str], size: int) -> DataFrame:
+        return _stack(self.spark, names, lambda name: self._first_lines(name, size))
+
+    def _lines(self, name: str) -> DataFrame:
+        return read_lines(self.spark, f"{self.folder}/{name}").select("line_seq", "line")
 
-    def _read(self, name: str) -> DataFrame:
-        lines = read_lines(self.spark, [f"{self.folder}/{name}"])
-        return lines.selectExpr("line_seq AS doc_seq", f"{literal(name)} AS collection_name", "line AS doc")
+    def _first_lines(self, name: str, size: int) -> DataFrame:
+        files = [entry.path for entry in self._visible(f"{self.folder}/{name}") if not entry.is_folder]
+        return read_first_lines(self.spark, files[0], size) if files else self._lines(name)
+
+    def _visible(self, folder: str) -> list[Entry]:
+        return [entry for entry in Storage(self.spark).entries(folder) if not entry.name.startswith((".", "_"))]
 
 
 @dataclass
@@ -118,20 +130,33 @@ class LiveStore(DocumentStore):
             return client[self.database].list_collection_names()
 
     def documents(self, names: Sequence[str]) -> DataFrame:
-        return _stack(self.spark, run_concurrently(self.spark, self._read, names))
+        return _stack(self.spark, names, lambda name: _in_scan_order(self.scan(name)))
+
+    def heads(self, names: Sequence[str], size: int) -> DataFrame:
+        return _stack(self.spark, names, lambda name: _in_scan_order(self.scan(name, size)))
 
-    def _read(self, name: str) -> DataFrame:
+    def scan(self, collection: str, limit: int | None = None) -> DataFrame:
+        """A collection, or its first documents, as the one column ``doc``."""
+        stages = [{"$limit": limit}] if limit else []
         options = {
             "connection.uri": self.address,
             "database": self.database,
-            "collection": name,
-            "aggregation.pipeline": json.dumps([{"$project": {"doc": "$$ROOT"}}]),
+            "collection": collection,
+            "aggregation.pipeline": json.dumps([*stages, {"$project": {"doc": "$$ROOT"}}]),
         }
-        documents = self.spark.read.format(self.connector).schema("doc string").options(**options).load()
-        return documents.selectExpr(
-            "monotonically_increasing_id() AS doc_seq", f"{literal(name)} AS collection_name", "doc"
-        )
+        if limit:
+            options["partitioner"] = "com.mongodb.spark.sql.connector.read.partitioner.SinglePartitionPartitioner"
+        return self.spark.read.format(self.connector).schema("doc string").options(**options).load()
+
+
+def _in_scan_order(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("monotonically_increasing_id()", "doc")
+
+
+def _stack(spark: SparkSession, names: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
+    """Collections that ``read`` gives one by one, as sequence numbers and texts, as :data:`DOCUMENTS`."""
 
+    def labelled(name: str) -> DataFrame:
+        return read(name).toDF("doc_seq", "doc").selectExpr("doc_seq", f"{literal(name)} AS collection_name", "doc")
 
-def _stack(spark: SparkSession, collections: Sequence[DataFrame]) -> DataFrame:
-    return union_all(collections) if collections else local_frame(spark, [], DOCUMENTS)
+    return union_all(run_concurrently(spark, labelled, names)) if names else local_frame(spark, [], DOCUMENTS)

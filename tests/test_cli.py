@@ -47,10 +47,17 @@ def test_choosing_what_to_export(run):
     assert run("rows_written", "export-table ~/chosen ~/changes changes --json-column doc") == [1]
 
 
+def test_documents_before_an_export(run):
+    assert run("reason", "inspect rejected --dump ~/dump") == ["mixed_list"]
+    assert run("rows_out", "inspect fanout --dump ~/dump --names hires") == [2]
+    assert run("origin", "merge ~/current --dump ~/dump --changes ~/changes") == ["dump", "dump", "inserted"]
+
+
 def test_reports_on_the_export_folder(run):
     assert run("state", "status --dump ~/dump ~/out") == ["extra", "missing", "processed", "processed", "total"]
     assert run("collection_name", "files ~/out ~") == ["broken", "hires", "members"]
     assert run("ok", "verify ~/out") == [False, True, True]
+    assert run("consistent", "audit ~/out") == [False, True, True]
     assert run("row_count", "explore ~/out --report ~/explored") == [1, 2]
     assert run("qty", "search ~/out/hires.parquet ^2") == ["2"]
     assert run("complete", "logs ~/out/logs") == [True]

@@ -77,6 +77,13 @@ def test_of_two_spellings_of_an_index_the_one_seen_later_in_the_collection_wins(
     assert_same_rows(rows, [("first",), ("wins",), ("stays",)])
 
 
+def test_a_fixed_layout_ignores_other_cells_and_settles_spellings_by_the_document(spark):
+    fixed = layout.Layout(["_id"], {"m": ["h"]})
+    flat = flatten.flatten_documents(documents(spark, {"m_01_h": "z", "m_1_h": "a"}, {"_id": 2, "m_0_x": 1, "k": 1}))
+    rows = denormalize.table_rows(denormalize.restrict(flat, fixed), fixed, with_origin=True)
+    assert_same_rows(rows, [(1, "m", 1, None, "a"), (2, "m", -1, "2", "")])
+
+
 def test_an_index_too_large_for_any_number_still_gives_its_row(spark):
     assert_same_rows(table(spark, {"k": {"9" * 30: {"v": 1}, "9" * 31: {"v": 2}}}), [("1",), ("2",)])
 

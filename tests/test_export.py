@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 from docloom.frames import local_frame
 from docloom.jobs.discover import discover, find
@@ -16,8 +17,8 @@ from docloom.session import scratch_folder
 from docloom.sinks.export_folder import ExportFolder
 from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Storage
-from docloom.sources.stores import FrameStore, JsonLinesDump
-from tests import brute_force
+from docloom.sources.stores import FrameStore, JsonLinesDump, LiveStore
+from tests import brute_force, fake_connector
 from tests.helpers import assert_same_rows, store_of
 from tests.test_denormalize import random_document
 
@@ -201,6 +202,23 @@ def test_an_unreadable_collection_does_not_stop_the_others(spark, folder, tmp_pa
     assert written(folder, "a") == [{"_id": "x", "n": "1"}]
 
 
+def test_dump_files_are_taken_in_the_order_of_their_names(spark, folder, tmp_path):
+    (tmp_path / "dump" / "c").mkdir(parents=True)
+    for name, docs in {"1.json": [FLAT] * 89, "2.json": [NESTED] * 11, "3.json": [FLAT] * 900}.items():
+        (tmp_path / "dump" / "c" / name).write_text("\n".join(map(json.dumps, docs)))
+    (result,) = export_collections(JsonLinesDump(spark, str(tmp_path / "dump")), folder)
+    assert (result.route, result.rows_written) == ("nested", 1011)
+
+
+def test_a_live_store_is_read_through_its_connector(spark, folder):
+    cloudpickle.register_pickle_by_value(fake_connector)
+    spark.dataSource.register(fake_connector.FakeConnector)
+    store = LiveStore(spark, fake_connector.ADDRESS, fake_connector.DATABASE, ["hires", "locked"], "FakeConnector")
+    hires, locked = export_collections(store, folder)
+    assert (hires.route, hires.rows_written, locked.success) == ("nested", fake_connector.DOCUMENTS, False)
+    assert written(folder, "hires")[0] == {"_id": "0" * 24, "qty": "2"}
+
+
 def test_size_filters_are_strict(spark):
     sizes = {"S999": 999, "s1000": 1000, "s10000": 10_000, "s10001": 10_001, "other": 1}
     listed = local_frame(spark, sizes.items(), "collection_name string, size bigint")

@@ -74,7 +74,7 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     tiny_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}
     session = sibling_session(spark, tiny_splits)
-    rows = read_lines(session, [str(tmp_path)]).orderBy("line_seq").collect()
+    rows = read_lines(session, str(tmp_path)).orderBy("line_seq").collect()
     expected = [entry for lines in files.values() for entry in enumerate(lines, 1)]
     assert [(row.line_no, row.line) for row in rows] == expected
     assert [row.line_seq for row in rows] == list(range(1, len(expected) + 1))

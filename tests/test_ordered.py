@@ -1,7 +1,6 @@
 """Sliced windows, quantiles and joins give what the plain forms give, and split a hot key."""
 
 import random
-import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -10,6 +9,7 @@ import pytest
 
 from docloom.frames import local_frame, materialize
 from docloom.operators import joins, ordered
+from docloom.operators.cubes import cube_distinct_counts
 from docloom.operators.ordered import SlicedOrder, number_rows, top_per_group
 from docloom.operators.quantiles import exact_quantiles
 from tests.helpers import assert_same_rows, plan_of
@@ -60,10 +60,9 @@ def test_cut_points_are_constants_in_the_plan(spark):
     assert "from_json" not in plan_of(number_rows(numbers, ["k"], ["id"], "n"))
 
 
-def test_numbering_a_whole_table_gathers_only_the_slice_totals(spark):
+def test_numbering_a_whole_table_has_no_single_partition(spark):
     numbered = number_rows(spark.range(2000).selectExpr("-id AS x"), [], ["x"], "n")
-    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan_of(numbered)):
-        assert re.search(r"HashAggregate\(keys=\[.*_slice", gathered)
+    assert "SinglePartition" not in plan_of(numbered)
     assert_same_rows(numbered, [(n - 2000, n) for n in range(1, 2001)])
 
 
@@ -115,3 +114,9 @@ def test_complete_grid_is_an_equi_join(spark):
     grid = joins.complete_grid(spark.range(7).toDF("a"), spark.range(5).toDF("b"))
     assert "Cartesian" not in plan_of(grid) and "NestedLoop" not in plan_of(grid)
     assert_same_rows(grid, [(a, b) for a in range(7) for b in range(5)])
+
+
+def test_cube_distinct_counts_with_keys_in_one_and_in_several_cells(spark):
+    rows = spark.range(600).selectExpr("if(id < 300, id, -(id DIV 7)) key", "nullif(id % 3, 0) a", "id % 5 b")
+    expected = spark.sql("SELECT grouping_id(), a, b, count(DISTINCT key) FROM {rows} GROUP BY CUBE (a, b)", rows=rows)
+    assert_same_rows(cube_distinct_counts(rows, ["a", "b"], "key", "n").select("cell.*", "n"), expected.collect())

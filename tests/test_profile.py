@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from docloom.frames import local_frame
 from docloom.jobs.explore import explore
@@ -79,7 +80,7 @@ def test_search_ignores_case_but_not_accents_and_finds_nulls(spark):
 
 
 def test_a_page_does_not_sort_the_table(spark):
-    page = profile.first_rows(spark.range(100_000), ["id DESC"], limit=2, skip=5000)
+    page = profile.first_rows(spark.range(100_000), [F.desc("id")], limit=2, skip=5000)
     assert "TakeOrderedAndProject" in plan_of(page)
     assert_same_rows(page, [(5001, 94_999), (5002, 94_998)])
 

@@ -2,6 +2,7 @@
 
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, duck
@@ -28,3 +29,17 @@ def assert_matches_sql(spark, data_dir, query, sql):
 @pytest.mark.parametrize(("query", "sql"), stated_queries(*MODULES))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(spark, data_dir, query, sql)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(data_root, tmp_path_factory):
+    """The sample tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        pq.write_table(pq.read_table(path).slice(0, 0), folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(("query", "sql"), stated_queries(*MODULES))
+def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query, sql):
+    assert_matches_sql(spark, empty_dir, query, sql)

@@ -79,6 +79,14 @@ def test_an_error_names_the_tables_and_keeps_the_earlier_result(spark, folder, t
     assert pq.read_table(path).to_pylist() == [{"a": 1, "A_1": 2}]
 
 
+def test_expected_tables_and_columns_are_there_even_if_the_export_lacks_them(spark, folder):
+    workbench = Workbench(spark, str(folder), only=["audit_log"])
+    workbench.expect("audit_log", ["n", "actor"])
+    workbench.expect("drafts", ["_id"])
+    assert_same_rows(workbench.sql("SELECT n, actor FROM audit_log"), [("space", None)])
+    assert workbench.sql("SELECT _id FROM drafts").isEmpty()
+
+
 def test_unique_names_spare_the_names_that_exist():
     assert unique_names(["a", "A", "a_1", "a"]) == ["a", "A_2", "a_1", "a_3"]
 
