@@ -11,8 +11,7 @@ WHITE_SPACE = (
 # What an export writes for a null that a document stores, as opposed to a key that it lacks.
 STORED_NULL = "None"
 
-# The forms in which exports write ids, money, quantities and times.
-OBJECT_ID = "[0-9a-fA-F]{24}"
+# The forms in which exports write money, quantities and times.
 MONEY = r"-?[0-9]{1,12}(\.[0-9]{1,2})?"
 QUANTITY = "-?[0-9]{1,6}"
 ISO_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{6})?"
@@ -44,8 +43,8 @@ def has_value(cell: str) -> str:
 
 
 def is_object_id(cell: str) -> str:
-    """Whether a cell looks like a document id."""
-    return f"(octet_length({cell}) = 24 AND {matches(cell, OBJECT_ID)})"
+    """Whether a cell looks like a document id, which is 24 hex digits in either case."""
+    return f"(octet_length({cell}) = 24 AND unhex({cell}) IS NOT NULL)"
 
 
 def as_money(cell: str) -> str:

@@ -26,7 +26,7 @@ from docloom.sinks.export_folder import EXPORTED, FAILED, NOT_FOUND, ExportFolde
 from docloom.sinks.run_log import RunLog
 from docloom.sources.storage import temporary_folder
 from docloom.sources.stores import DocumentStore
-from docloom.sources.tables import READ_ERRORS, describe_error, read_table
+from docloom.sources.tables import READ_ERRORS, describe_error, read_table, spread
 
 TRIAL_COLLECTIONS = 3
 
@@ -174,7 +174,7 @@ class _Run:
                 if len(names) == 1:
                     return [_failed(self.log, ExportResult(names[0], FAILED), error)]
             else:
-                return self._write_tables(staged, routes)
+                return self._write_tables(staged, scratch, routes)
         middle = len(names) // 2
         return self.export(names[:middle]) + self.export(names[middle:])
 
@@ -193,7 +193,7 @@ class _Run:
         staged.write.partitionBy("shelf").parquet(scratch)
         return read_table(self.store.spark, scratch, staged.schema)
 
-    def _write_tables(self, staged: DataFrame, routes: Mapping[str, str]) -> list[ExportResult]:
+    def _write_tables(self, staged: DataFrame, scratch: str, routes: Mapping[str, str]) -> list[ExportResult]:
         spark = self.store.spark
         tallies, layouts = run_together(
             spark, lambda: _tally(staged), lambda: find_layouts(staged.where("shelf > 0"), _is_nested(routes))
@@ -205,7 +205,10 @@ class _Run:
             def table() -> DataFrame | None:
                 if tally.first_mixed is not None:
                     raise ValueError(f"a list in document {tally.first_mixed} mixes objects with other values")
-                return laid_out(staged.where(f"shelf = {shelf}"), layouts.get(name, Layout([])))
+                cells, layout = staged.where(f"shelf = {shelf}"), checked(layouts.get(name, Layout([])))
+                if layout.groups:
+                    cells = spread(cells, f"{scratch}/shelf={shelf}", "doc_seq")
+                return laid_out(cells, layout)
 
             draft = ExportResult(name, EXPORTED, routes[name], tally.documents, tally.quarantined)
             return write_logged(self.folder, self.log, self.name, draft, table)

@@ -5,9 +5,10 @@ filler row with the group's suffixes set to ``''``. Groups are stacked, never cr
 a document needs nothing from any other, so documents are unfolded where they are read and never shuffled.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docloom.frames import aggregate, broadcast_if_small
 from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
@@ -17,6 +18,9 @@ from docloom.operators.layout import Layout, group_layouts
 
 FILLER_INDEX = -1
 
+# Spark searches a map anew for every key. For more keys than this, one pass through JSON into a struct is faster.
+MAX_LOOKUPS = 20
+
 
 def table_rows(
     documents: DataFrame, layout: Layout, *, without: Collection[str] = (), with_origin: bool = False
@@ -26,18 +30,12 @@ def table_rows(
     ``with_origin`` puts ``doc_seq``, ``group_name`` and ``item_index`` in front, to tell where a row came from.
     """
     origin = ["doc_seq", "group_name", "item_index"] if with_origin else []
-    parents = {name: f"parent_{place}" for place, name in enumerate(layout.parent_columns)}
-    suffixes = {suffix for group in layout.groups.values() for suffix in group}
-
-    def cell(name: str) -> str:
-        sources = [f"item[{literal(name)}]"] * (name in suffixes) + [parents.get(name, "NULL")]
-        return f"coalesce({', '.join(sources)})"
-
-    rows = documents.selectExpr("*", *(f"cells[{literal(name)}] AS {alias}" for name, alias in parents.items()))
+    rows, parents = _pick(documents, "cells", layout.parent_columns)
     if layout.groups or with_origin:
         rows = _unfold(rows, *_layout_literals(layout))
+    rows, children = _pick(rows, "item", layout.suffixes)
     columns = [name for name in layout.columns if name not in without]
-    cells = [f"{cell(name)} AS cell_{place}" for place, name in enumerate(columns)]
+    cells = [f"coalesce({children.get(name, 'NULL')}, {parents.get(name, 'NULL')})" for name in columns]
     return rows.selectExpr(*origin, *cells).toDF(*origin, *columns)
 
 
@@ -62,21 +60,18 @@ def restrict(documents: DataFrame, layout: Layout) -> DataFrame:
 
 def denormalized_cells(documents: DataFrame) -> DataFrame:
     """One row per cell of the denormalized rows of any number of collections."""
-    inherited = "filter(map_entries(parent), entry -> NOT map_contains_key(item, entry.key))"
-    return _rows_of_all_collections(documents).selectExpr(
-        "doc_seq",
-        "collection_name",
-        "group_name",
-        "item_index",
-        f"inline(concat({inherited}, map_entries(item))) AS (column_name, cell)",
+    cells = _rows_of_all_collections(documents).selectExpr(
+        "*", "posexplode(concat(map_entries(item), map_entries(parent))) AS (place, entry)"
+    )
+    return cells.where("place < size(item) OR item[entry.key] IS NULL").selectExpr(
+        "doc_seq", "collection_name", "group_name", "item_index", "entry.key AS column_name", "entry.value AS cell"
     )
 
 
 def overwritten_parent_values(documents: DataFrame) -> DataFrame:
     """Count the rows in which a child's value or a filler takes the place of a different parent value."""
-    overwrites = _rows_of_all_collections(documents).selectExpr(
-        "*", "explode(map_keys(map_filter(item, (name, cell) -> parent[name] != cell))) AS column_name"
-    )
+    children = _rows_of_all_collections(documents, "inner").selectExpr("*", "explode(item) AS (column_name, cell)")
+    overwrites = children.where("cells[column_name] != cell")
     return aggregate(
         overwrites,
         ["collection_name", "group_name", "column_name"],
@@ -128,11 +123,23 @@ def fanout(documents: DataFrame) -> DataFrame:
     ).selectExpr("*", "rows_out / documents AS fanout")
 
 
-def _rows_of_all_collections(documents: DataFrame) -> DataFrame:
-    """Denormalized rows as two maps, ``parent`` and ``item``, with each collection's groups joined in."""
-    layouts = broadcast_if_small(group_layouts(documents))
-    parent = f"map_filter(cells, (name, _) -> {slot_of('name')} = '') AS parent"
-    return _unfold(documents.selectExpr("*", parent).join(layouts, "collection_name", "left"), "groups", "contested")
+def _rows_of_all_collections(documents: DataFrame, how: str = "left") -> DataFrame:
+    """Denormalized rows as the maps ``parent`` and ``item``. An inner join leaves out collections without groups."""
+    with_layout = documents.join(broadcast_if_small(group_layouts(documents)), "collection_name", how)
+    parent = f"if(groups IS NULL, cells, map_filter(cells, (name, _) -> {slot_of('name')} = '')) AS parent"
+    return _unfold(with_layout.selectExpr("*", parent), "groups", "contested")
+
+
+def _pick(rows: DataFrame, cells: str, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Take the named cells out of a map column. Returns the rows and, by name, the expression that reads each."""
+    if len(names) <= MAX_LOOKUPS:
+        aliases = {name: f"{cells}_{place}" for place, name in enumerate(names)}
+        return rows.selectExpr("*", *(f"{cells}[{literal(name)}] AS {aliases[name]}" for name in names)), aliases
+    named = literal(StructType([StructField(name, StringType()) for name in names]).json())
+    record = f"from_json(to_json({cells}), {named}, map('mode', 'FAILFAST', 'maxStringLen', '{2**31 - 1}'))"
+    positional = ", ".join(f"c{place}: STRING" for place in range(len(names)))
+    picked = rows.selectExpr("*", f"CAST({record} AS STRUCT<{positional}>) AS {cells}_record")
+    return picked, {name: f"{cells}_record.c{place}" for place, name in enumerate(names)}
 
 
 def _layout_literals(layout: Layout) -> tuple[str, str]:

@@ -34,37 +34,21 @@ class Layout:
     contested: Sequence[str] | None = None
     filler_only: frozenset[str] = frozenset()
 
+    @property
+    def suffixes(self) -> list[str]:
+        """The suffixes of all groups, each once."""
+        return list(dict.fromkeys(suffix for group in self.groups.values() for suffix in group))
+
     @property
     def columns(self) -> list[str]:
         """The parent columns, then the suffixes that aren't among them."""
-        suffixes = (suffix for group in self.groups.values() for suffix in group)
-        return list(dict.fromkeys([*self.parent_columns, *suffixes]))
-
-
-def name_statistics(documents: DataFrame) -> DataFrame:
-    """Per collection and flattened name: where it is first seen, its documents, and whether any fills it."""
-    cells = documents.selectExpr("collection_name", "doc_seq", "posexplode(cells) AS (place, column_name, cell)")
-    # Grouping by place as well keeps the large aggregate on fixed-width values, which Spark hashes
-    # where the minimum of a struct would make it sort every cell.
-    per_place = aggregate(
-        cells,
-        ["collection_name", "column_name", "place"],
-        "min(doc_seq) AS doc_seq",
-        "count(*) AS documents",
-        f"bool_or(NOT {is_blank('cell')}) AS filled",
-    )
-    return aggregate(
-        per_place,
-        ["collection_name", "column_name"],
-        "min(struct(doc_seq, place)) AS first_seen",
-        "sum(documents) AS documents",
-        "bool_or(filled) AS filled",
-    )
+        return list(dict.fromkeys([*self.parent_columns, *self.suffixes]))
 
 
 def column_layout(documents: DataFrame) -> DataFrame:
     """Each collection's flattened columns in first-seen order, with the number of documents that have them."""
-    names = materialize(name_statistics(documents))
+    measures = ("min(first_seen) AS first_seen", "sum(documents) AS documents")
+    names = materialize(aggregate(_sightings(documents), ["collection_name", "column_name"], *measures))
     return number_rows(names, ["collection_name"], ["first_seen"], "column_order").selectExpr(
         "collection_name",
         "column_name",
@@ -105,7 +89,7 @@ def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
     Indexes are aggregated away, so long lists don't make the result larger. Where the SQL condition
     ``unfold`` is false for a collection, numbered names are ordinary columns.
     """
-    names = name_statistics(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
+    names = _sightings(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
     names = names.selectExpr(
         "*",
         f"if(slot = '', NULL, {group_of('slot')}) AS group_name",
@@ -116,7 +100,7 @@ def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
     common = ["min(first_seen) AS first_seen", "bool_or(filled) AS filled"]
     spellings = "collect_list(struct(first_seen, column_name)) AS spellings"
     per_index = aggregate(names, [*address, "digits"], *common, spellings)
-    contested = "flatten(collect_list(if(size(spellings) > 1, spellings, NULL))) AS contested"
+    contested = "flatten(collect_list(if(size(array_distinct(spellings.column_name)) > 1, spellings, NULL))) AS contested"
     return aggregate(per_index, address, *common, contested)
 
 
@@ -132,7 +116,7 @@ def group_layouts(documents: DataFrame) -> DataFrame:
         per_group,
         ["collection_name"],
         "map_from_entries(collect_list(struct(group_name, suffixes))) AS groups",
-        "sort_array(flatten(collect_list(contested))).column_name AS contested",
+        "array_distinct(sort_array(flatten(collect_list(contested))).column_name) AS contested",
     )
 
 
@@ -155,15 +139,32 @@ def find_layouts(
     return {name: _layout(fields) for name, fields in by_collection.items()} | dict.fromkeys(too_wide)
 
 
+def _sightings(documents: DataFrame) -> DataFrame:
+    """Per collection, name and place in a document: when first seen, in how many documents, and if ever filled.
+
+    Grouping by place as well keeps this large aggregate on fixed-width values, which Spark hashes, where the
+    minimum of a struct would make it sort every cell.
+    """
+    cells = documents.selectExpr("collection_name", "doc_seq", "posexplode(cells) AS (place, column_name, cell)")
+    return aggregate(
+        cells,
+        ["collection_name", "column_name", "place"],
+        "struct(min(doc_seq) AS doc_seq, place) AS first_seen",
+        "count(*) AS documents",
+        f"bool_or(NOT {is_blank('cell')}) AS filled",
+    )
+
+
 def _layout(fields: Sequence[Row]) -> Layout:
     groups = defaultdict(list)
     for row in fields:
         groups[row.group_name].append(row.field_name)
     parent_columns = groups.pop(None, [])
+    spellings = sorted(spelling for row in fields for spelling in row.contested)
     certain = {row.field_name for row in fields if row.filled or row.group_name is None}
     return Layout(
         parent_columns,
         dict(groups),
-        contested=[name for _, name in sorted(spelling for row in fields for spelling in row.contested)],
+        contested=list(dict.fromkeys(name for _, name in spellings)),
         filler_only=frozenset(row.field_name for row in fields) - certain,
     )

@@ -186,6 +186,6 @@ def number_rows(rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: s
     """Number the rows of each group from 1 in the order of ``by``. Without keys, number the whole table."""
     if not keys:
         # One key for all rows. A plain literal would be folded away and leave windows without partitions.
-        keyed = rows.selectExpr("*", f"0 * hash({by[0]}) AS _table")
+        keyed = rows.selectExpr("*", f"hash({by[0]}) & 0 AS _table")
         return number_rows(keyed, ["_table"], by, name).drop("_table")
     return SlicedOrder.of(rows, keys, by).running_sums(rows, **{name: "1"})

@@ -85,12 +85,17 @@ def heavy_tasks(spark: SparkSession, path: str) -> int | None:
     return tasks if tasks > 1 + size // SMALLEST_SPLIT_BYTES else None
 
 
-def read_spread(spark: SparkSession, path: str, key: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a table for CPU-heavy work on each row, spreading a small one over the cores by ``key``."""
-    table, tasks = read_table(spark, path, schema), heavy_tasks(spark, path)
+def spread(table: DataFrame, path: str, key: str) -> DataFrame:
+    """The table stored at ``path``, ready for CPU-heavy work on each row: a small one is spread by ``key``."""
+    tasks = heavy_tasks(table.sparkSession, path)
     return table.repartition(tasks, key) if tasks else table
 
 
+def read_spread(spark: SparkSession, path: str, key: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a table and :func:`spread` it."""
+    return spread(read_table(spark, path, schema), path, key)
+
+
 def describe_error(error: Exception) -> str:
     """One line about an error, without the stack trace that Spark's messages carry."""
     message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)

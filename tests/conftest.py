@@ -8,9 +8,9 @@ from docloom.session import build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session that retries a task once. Its zone has daylight saving, so that depending on it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

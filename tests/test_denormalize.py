@@ -88,6 +88,19 @@ def test_an_index_too_large_for_any_number_still_gives_its_row(spark):
     assert_same_rows(table(spark, {"k": {"9" * 30: {"v": 1}, "9" * 31: {"v": 2}}}), [("1",), ("2",)])
 
 
+def test_a_wide_collection_with_odd_names(spark):
+    rng = random.Random(8)
+    keys = [f"{key}{letter}" for key in ODD_KEYS for letter in "xX"] + [""]
+
+    def record():
+        return {key: rng.choice([*ODD_VALUES, '"\\\x00🚜']) for key in rng.sample(keys, 25)}
+
+    docs = [record() | {"list": [record(), record()]} for _ in range(10)] + [{}]
+    rows = table(spark, *docs)
+    assert plan_of(rows).count("from_json") == 2
+    assert_same_rows(rows, brute_force.project(brute_force.export(docs, "nested"), rows.columns))
+
+
 def test_a_very_long_list(spark):
     rows = table(spark, {"_id": 1, "a": [{"n": n} for n in range(30_000)]})
     assert_same_rows(rows, [("1", str(n)) for n in range(30_000)])

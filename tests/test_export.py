@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from docloom.frames import local_frame
 from docloom.jobs.discover import discover, find
@@ -167,6 +167,20 @@ def test_a_run_that_dies_between_the_two_renames_is_completed_by_the_next(spark,
     assert written(folder, "a") == [{"new": "1"}]
 
 
+def test_tasks_that_die_half_way_and_run_again_lose_and_double_nothing(spark, folder):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    rows = spark.range(0, 900, 1, 3).selectExpr("id doc_seq", "'c' collection_name", f"'{json.dumps(NESTED)}' doc")
+    flaky = rows.mapInArrow(die_on_the_first_attempt, rows.schema)
+    (result,) = export_collections(FrameStore(flaky, ["c"]), folder)
+    assert (result.documents, result.rows_written, len(written(folder, "c"))) == (900, 1800, 1800)
+    result = export_typed(flaky, folder, "typed")
+    assert (result.rows_written, result.filled_cells, len(written(folder, "typed"))) == (900, 2700, 900)
+
+
 def test_staged_cells_are_removed(spark, folder):
     scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
     before = set(scratch.glob("cells-*"))

@@ -1,7 +1,9 @@
 """Every query that has a statement in DuckDB SQL returns the same columns and rows."""
 
+import random
 from importlib import import_module
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,3 +45,41 @@ def empty_dir(data_root, tmp_path_factory):
 @pytest.mark.parametrize(("query", "sql"), stated_queries(*MODULES))
 def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query, sql):
     assert_matches_sql(spark, empty_dir, query, sql)
+
+
+# Damaged cells, made up for the test.
+DAMAGED_CELLS = [
+    *(None, "", " ", "None", "PRO", "card", "paid", "a@b@ Host ", "\N{FULLWIDTH LATIN SMALL LETTER A}", "🚜", "a" * 24),
+    *("12.5\n", " 12", "+1", "1.", ".5", "1e3", "-0.00", "999999999999.99", "1.005", "١٢", "600.06", "-999999"),
+    *("2024-02-30T00:00:00", "2024-01-01T24:00:00", "2024-06-30T23:59:60", "2024-01-01T00:00:00.5"),
+    *("2024-03-10T02:30:00", "2024-03-09T02:30:00.000001", "2024-01-01T00:00:00Z", "0001-01-01T00:00:00"),
+    *('["a", "a", ["a"], 1]', '[1, "a"]', '{"a": ["b"]}', '["a"] x', "['a']"),
+]
+
+
+@pytest.fixture(scope="module")
+def damaged_dir(data_root, tmp_path_factory):
+    """The billing exports with a fifth of their cells damaged, and log lines and paths cut at random places."""
+    folder, rng = tmp_path_factory.mktemp("damaged"), random.Random(13)
+
+    def damage(table, column, cell):
+        if table.startswith("flat_") and column != "_id" and rng.random() < 0.2:
+            return rng.choice(DAMAGED_CELLS)
+        same_for_copies = random.Random(str(cell))
+        if column in ("line", "path") and cell and same_for_copies.random() < 0.3:
+            cut = same_for_copies.randrange(len(cell))
+            return cell[:cut] + (same_for_copies.choice("-_/. ") + cell[cut:] if column == "path" else "")
+        return cell
+
+    for path in (data_root / "sf0.001").glob("*.parquet"):
+        table = pq.read_table(path)
+        if path.stem.startswith(("flat_", "run_log", "export_files")):
+            rows = [{name: damage(path.stem, name, cell) for name, cell in row.items()} for row in table.to_pylist()]
+            table = pa.Table.from_pylist(rows, table.schema)
+        pq.write_table(table, folder / path.name)
+    return str(folder)
+
+
+@pytest.mark.parametrize(("query", "sql"), stated_queries("billing", "monitoring", "profiles", "relations"))
+def test_query_matches_its_sql_on_damaged_tables(spark, damaged_dir, query, sql):
+    assert_matches_sql(spark, damaged_dir, query, sql)
