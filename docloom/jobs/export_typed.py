@@ -33,8 +33,9 @@ def export_typed(rows: DataFrame, folder: ExportFolder, name: str, json_columns:
 
 
 def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame | None:
-    documents = _as_collection(typed.flatten_rows(typed.parse_json_columns(rows, json_columns)), "")
-    return laid_out(documents, find_layouts(documents).get("", Layout([])))
+    parsed = typed.parse_json_columns(rows, json_columns)
+    layouts = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), ""))
+    return laid_out(typed.flatten_rows(parsed), layouts.get("", Layout([])))
 
 
 def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ last value) comes from a summary with one row per slice.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ MIN_SLICE_ROWS = 5_000
 # Bounds the sample, the cut points and the broadcast summaries, however many rows there are.
 MAX_SLICES = 8192
 
+# How many rows of one group a top-k may leave for its last step.
+MAX_SURVIVORS = 200_000
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -30,16 +34,20 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group by the SQL ordering ``order``, numbered from 1 in ``rank``.
 
-    Up to a threshold Spark applies the limit in each input partition before it shuffles. Beyond that the
-    groups are salted for a first cut, so a hot group never reaches one task whole.
+    Up to a threshold Spark applies the limit in each input partition before it shuffles. Beyond that, or with
+    so many partitions that their survivors would still swamp a task, the groups are salted for a first cut.
     """
 
     def first_rows(frame: DataFrame, *group: str) -> DataFrame:
         place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
         return frame.selectExpr("*", place).where(f"{rank} <= {limit}")
 
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salted = rows.selectExpr("*", "spark_partition_id() AS _salt")
+    settings = rows.sparkSession.conf
+    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    limited_early = limit <= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if not limited_early or limit * tasks > MAX_SURVIVORS:
+        salts = math.isqrt(tasks) if limited_early else tasks
+        salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
         rows = first_rows(salted, *keys, "_salt").drop(rank, "_salt")
     return first_rows(rows, *keys)
 

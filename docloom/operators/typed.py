@@ -14,8 +14,12 @@ from docloom.functions.rendering import cell_text, json_text
 from docloom.functions.sql_text import identifier, let, literal
 
 _OBJECTS = (T.StructType, T.MapType)
+_MAY_BE_BLANK = (T.StringType, T.BinaryType, T.VariantType)
 _NO_CELLS = "CAST(array() AS ARRAY<STRUCT<key: STRING, value: STRING>>)"
 
+# The expressions for a value's flattened name and for the value, and its type.
+_Member = tuple[str, str, T.DataType]
+
 
 def is_nested(schema: T.StructType) -> bool:
     """Whether some column is an object or a list of objects."""
@@ -44,10 +48,13 @@ def stringify_columns(rows: DataFrame, keys: Mapping[str, Sequence[str]] | None
     return by_position(rows).selectExpr(*cells).toDF(*sources)
 
 
-def flatten_rows(rows: DataFrame) -> DataFrame:
-    """Each row as the ``cells`` that the same JSON document would give, with nulls taken as missing keys."""
+def flatten_rows(rows: DataFrame, outline: bool = False) -> DataFrame:
+    """Each row as the ``cells`` that the same JSON document would give, with nulls taken as missing keys.
+
+    An ``outline`` is enough to find a layout: it has the same names and blanks, but renders no values.
+    """
     members = [(literal(field.name), f"c{position}", field.dataType) for position, field in enumerate(rows.schema)]
-    entries = f"filter({_member_entries(members, 0)}, entry -> entry.value IS NOT NULL)"
+    entries = _entries([leaf for member in members for leaf in _through_structs(*member)], outline, 0)
     if _names_may_collide(rows.schema):
         entries = _keep_last(entries)
     return by_position(rows).selectExpr(f"map_from_entries({entries}) AS cells")
@@ -57,35 +64,39 @@ def _lists_objects(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, _OBJECTS)
 
 
-def _member_entries(members: Sequence[tuple[str, str, T.DataType]], depth: int) -> str:
-    return f"concat({', '.join(_entries(*member, depth) for member in members)})" if members else _NO_CELLS
+def _through_structs(name: str, value: str, data_type: T.DataType) -> list[_Member]:
+    """A value itself or, for a struct, all that lies in it and isn't a struct."""
+    if not isinstance(data_type, T.StructType):
+        return [(name, value, data_type)]
+    fields = (
+        (f"concat({name}, {literal('_' + field.name)})", f"{value}.{identifier(field.name)}", field.dataType)
+        for field in data_type
+    )
+    return [leaf for field in fields for leaf in _through_structs(*field)]
 
 
-def _entries(name: str, value: str, data_type: T.DataType, depth: int) -> str:
-    """The ``(key, value)`` cells under one value as an array that is never null. Missing cells have null text."""
+def _entries(members: Sequence[_Member], outline: bool, depth: int) -> str:
+    """The ``(key, value)`` cells under some values that aren't structs, as an array that is never null."""
     element, index = f"element_{depth}", f"index_{depth}"
 
-    def one_cell(text: str) -> str:
-        return f"array(named_struct('key', {name}, 'value', {text}))"
+    def repeated(name: str, elements: str, step: str, value: str, data_type: T.DataType) -> str:
+        inner = _entries(_through_structs(f"concat({name}, '_', {step})", value, data_type), outline, depth + 1)
+        return f"flatten(transform({elements}, ({element}, {index}) -> {inner}))"
 
-    def below(part: str) -> str:
-        return f"concat({name}, '_', {part})"
-
-    if isinstance(data_type, T.StructType):
-        members = [(below(literal(f.name)), f"{value}.{identifier(f.name)}", f.dataType) for f in data_type]
-        return _member_entries(members, depth)
-    if isinstance(data_type, T.MapType):
-        key = cell_text(f"{element}.key", data_type.keyType)
-        inner = _entries(below(key), f"{element}.value", data_type.valueType, depth + 1)
-        return f"coalesce(flatten(transform(map_entries({value}), {element} -> {inner})), {_NO_CELLS})"
-    if _lists_objects(data_type):
-        inner = _entries(below(f"CAST({index} AS STRING)"), element, data_type.elementType, depth + 1)
-        numbered = f"flatten(transform({value}, ({element}, {index}) -> {inner}))"
-        empty_or_missing = one_cell(f"if({value} IS NULL, NULL, '[]')")
-        return f"if(size({value}) > 0, {numbered}, {empty_or_missing})"
-    if isinstance(data_type, T.ArrayType):
-        return one_cell(f"if({value} IS NULL, NULL, {json_text(value, data_type)})")
-    return one_cell(cell_text(value, data_type))
+    def present(name: str, value: str, data_type: T.DataType) -> str:
+        one_cell = "array(named_struct('key', {}, 'value', {}))".format
+        if isinstance(data_type, T.MapType):
+            key = cell_text(f"{element}.key", data_type.keyType)
+            return repeated(name, f"map_entries({value})", key, f"{element}.value", data_type.valueType)
+        if _lists_objects(data_type):
+            numbered = repeated(name, value, f"CAST({index} AS STRING)", element, data_type.elementType)
+            return f"if(size({value}) > 0, {numbered}, {one_cell(name, literal('[]'))})"
+        if outline and not isinstance(data_type, _MAY_BE_BLANK):
+            return one_cell(name, literal("?"))
+        return one_cell(name, (json_text if isinstance(data_type, T.ArrayType) else cell_text)(value, data_type))
+
+    arrays = [f"if({value} IS NULL, {_NO_CELLS}, {present(name, value, kind)})" for name, value, kind in members]
+    return f"concat({', '.join(arrays)})" if arrays else _NO_CELLS
 
 
 def _name_patterns(data_type: T.DataType, prefix: str = "") -> Iterator[str]:

@@ -20,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in batches of this size, so that a stop loses little work.
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -45,11 +48,16 @@ class Stream:
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows."""
-        chosen = self.spark.conf.getAll
-        session = sibling_session(self.spark, {key: chosen.get(key, value) for key, value in STATE_SETTINGS.items()})
-        reader = session.readStream.schema(schema)
+        context, chosen = self.spark.sparkContext, self.spark.conf.getAll
+        defaults = dict(STATE_SETTINGS)
+        if context.master.startswith("local"):
+            # Every shuffle partition opens a state store of its own, and adaptive execution can't merge those.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        reader = sibling_session(self.spark, defaults | chosen).readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", context.defaultParallelism * BATCH_BYTES_PER_CORE)
         # As a pattern the source may also be a single file; as a plain path it would have to be a folder.
         folder, name = map(literal_path, split_path(self.source))
         return reader.parquet(f"{folder}/{{{name}}}")

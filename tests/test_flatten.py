@@ -3,11 +3,21 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from docloom.functions import json_walk
 from docloom.operators import flatten
+from tests import brute_force
 from tests.helpers import assert_same_rows, documents, plan_of
 
+KEYS = st.text("ab_01", max_size=3)
+VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=3),
+    lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner) | st.lists(st.dictionaries(KEYS, inner)),
+    max_leaves=12,
+)
+
 
 def cells(spark, text, convert=flatten.flatten_documents, **options):
     rows = flatten.cell_rows(convert(documents(spark, text), **options)).collect()
@@ -26,6 +36,17 @@ def test_cells_keep_the_order_of_the_text(spark):
     ]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.dictionaries(KEYS, VALUES, max_size=4))
+def test_any_document_flattens_like_the_plain_rule(document):
+    text = json.dumps(document, indent=1)
+    try:
+        found = list(json_walk.cells(json_walk.decoder()(text), flatten=True).items())
+    except json_walk.Rejected as rejection:
+        found = rejection.args
+    assert found == (brute_force.rejection(text) or list(brute_force.flat(document).items()))
+
+
 def test_numbers_get_their_shortest_text(spark):
     text = '{"a": 1.50, "b": 1E16, "c": 0.00001, "d": -0.0, "e": 123456789012345678901234567890, "f": 1e2}'
     expected = ["1.5", "1e+16", "1e-05", "-0.0", "123456789012345678901234567890", "100.0"]
