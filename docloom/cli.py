@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom.functions.names import TABLE_EXTENSION
 from docloom.jobs import discover, explore, export, export_typed, folder_reports, refresh, relate
+from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.workbench import QueryError, Workbench
 from docloom.operators import denormalize, diagram, flatten, graphs, listing, logs, search
 from docloom.operators.changes import current_documents
@@ -68,9 +69,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(error, file=sys.stderr)
         return 1
     if isinstance(outcome, list):
-        results = export.results_table(spark, outcome)
+        results = results_table(spark, outcome)
         _present(results.drop("place"), args)
-        export.run_summary(results).show(truncate=False)
+        run_summary(results).show(truncate=False)
         return int(not all(result.success for result in outcome))
     if outcome is not None:
         _present(outcome, args)

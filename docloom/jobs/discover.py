@@ -9,8 +9,7 @@ from docloom.frames import local_frame
 from docloom.jobs.export import export_collections
 from docloom.operators.collections import profile_collections, selection
 from docloom.sinks.export_folder import ExportFolder, ExportResult
-from docloom.sources.stores import DocumentStore
-from docloom.sources.tables import READ_ERRORS, describe_error
+from docloom.sources.stores import DocumentStore, isolating_failures
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +22,15 @@ PROFILES = (
 def discover(store: DocumentStore, names: Sequence[str] | None = None) -> DataFrame:
     """One row per collection, in the store's order. One that can't be read has zeros and an ``error``."""
     names = store.collection_names() if names is None else names
-    profiles = {profile[0]: profile for profile in _profiles(store, names)}
+    profiles = {}
+
+    def profile(some: Sequence[str]) -> None:
+        found = profile_collections(_name_frame(store, some), store.spread(store.documents(some)), store.tagged)
+        profiles.update({row.collection_name: (*row, None) for row in found.collect()})
+
+    for name, error in isolating_failures(profile, names).items():
+        logger.warning("Collection %s can't be read: %s", name, error)
+        profiles[name] = (name, 0, 0, False, "", error)
     return local_frame(store.spark, [profiles[name] for name in names], PROFILES)
 
 
@@ -41,21 +48,5 @@ def find_and_export(
     return export_collections(store, folder, [profile.collection_name for profile in chosen])
 
 
-def _profiles(store: DocumentStore, names: Sequence[str]) -> list[tuple]:
-    """Profile collections in one pass. If that fails, halve them until the bad ones stand alone."""
-    if not names:
-        return []
-    try:
-        documents = store.spread(store.documents(names))
-        profiles = profile_collections(_name_frame(store, names), documents, store.tagged)
-        return [(*profile, None) for profile in profiles.collect()]
-    except READ_ERRORS as error:
-        if len(names) == 1:
-            logger.warning("Collection %s can't be read: %s", names[0], describe_error(error))
-            return [(names[0], 0, 0, False, "", describe_error(error))]
-    middle = len(names) // 2
-    return _profiles(store, names[:middle]) + _profiles(store, names[middle:])
-
-
 def _name_frame(store: DocumentStore, names: Sequence[str]) -> DataFrame:
     return local_frame(store.spark, [(name,) for name in names], "collection_name string")

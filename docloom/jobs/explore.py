@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import local_frame, localize
 from docloom.functions.names import collection_of, file_name_of, stamp_of
+from docloom.functions.sizes import BYTES_PER_MB
 from docloom.operators import profile
-from docloom.operators.listing import BYTES_PER_MB
 from docloom.session import run_together
 from docloom.sinks.publish import publishing
 from docloom.sources.storage import Storage

@@ -3,48 +3,33 @@
 However many collections are asked for, their documents are read and decoded once:
 
 1. The first documents of each collection decide its route, simple or nested.
-2. One pass decodes all documents into cells and stages them in shared scratch space, one folder per collection.
+2. One pass decodes all documents into cells and stages them in shared scratch space, one shelf per collection.
 3. One aggregation over the staged names finds every collection's columns and repeating groups.
-4. Each table is written from its own folder by a job without a shuffle. These jobs run side by side, and one
-   that fails doesn't stop the others.
+4. Each table is written straight from its shelf. These jobs run side by side, and one that fails doesn't stop
+   the others.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 
-from docloom.frames import aggregate, local_frame
+from docloom.frames import aggregate
 from docloom.functions.json_walk import MIXED_LIST
 from docloom.functions.sql_text import is_one_of, string_array
+from docloom.jobs.export_run import ExportRun
 from docloom.operators import denormalize, flatten
 from docloom.operators.collections import HEAD_SIZE, NESTED, ROUTE_SAMPLE, NestingSample, sample_heads, sample_nesting
-from docloom.operators.layout import MAX_TABLE_FIELDS, Layout, find_layouts
-from docloom.session import run_together, unique_name
-from docloom.sinks.export_folder import EXPORTED, FAILED, NOT_FOUND, ExportFolder, ExportResult
-from docloom.sinks.run_log import RunLog
-from docloom.sources.storage import temporary_folder
-from docloom.sources.stores import DocumentStore
-from docloom.sources.tables import READ_ERRORS, describe_error, read_table, spread
+from docloom.operators.layout import Layouts, find_layouts
+from docloom.session import run_concurrently, run_together
+from docloom.sinks.export_folder import EXPORTED, FAILED, ExportFolder, ExportResult
+from docloom.sources.storage import Storage, temporary_folder
+from docloom.sources.stores import DocumentStore, isolating_failures
+from docloom.sources.tables import read_table, spread
 
 TRIAL_COLLECTIONS = 3
 
-_RESULT_COLUMNS = {
-    "collection_name": "string",
-    "outcome": "string",
-    "route": "string",
-    "success": "boolean",
-    "documents": "bigint",
-    "quarantined": "bigint",
-    "rows_written": "bigint",
-    "columns_written": "int",
-    "filled_cells": "bigint",
-    "size_bytes": "bigint",
-    "written_by": "string",
-    "error": "string",
-}
-
 
 def export_collections(
     store: DocumentStore,
@@ -61,26 +46,21 @@ def export_collections(
     fails and keeps its earlier table. ``routes`` overrides the sampled route of the collections it names.
     With ``resume``, collections that already have a whole table are left as they are.
     """
-    listed = store.collection_names()
-    requested = listed if names is None else list(dict.fromkeys(names))
-    run_name = run_name or unique_name()
-    results = {}
-    with folder.start_run(run_name) as log:
-        log.info(f"Starting export of collections: {requested}")
+    listed = dict.fromkeys(store.collection_names())
+    requested = list(listed if names is None else dict.fromkeys(names))
+    with ExportRun(folder, run_name) as run:
+        run.log.info(f"Starting export of collections: {requested}")
         for name in requested:
             if name not in listed:
-                log.not_found(name)
-                results[name] = ExportResult(name, NOT_FOUND)
+                run.not_found(name)
             elif resume and (earlier := folder.manifest(name)):
-                log.info(f"Keeping the table of {name} from run {earlier.written_by}")
-                results[name] = earlier
+                run.keep(earlier)
             else:
-                log.started(name)
-        if pending := [name for name in requested if name not in results]:
-            run = _Run(store, folder, log, run_name, routes or {})
-            results |= {result.collection_name: result for result in run.export(pending)}
-        log.finished(sum(result.success for result in results.values()), len(results))
-    return [results[name] for name in requested]
+                run.log.started(name)
+        pending = [name for name in requested if name not in run.results]
+        for name, error in isolating_failures(partial(_export_together, store, run, routes or {}), pending).items():
+            run.fail(ExportResult(name, FAILED), error)
+    return [run.results[name] for name in requested]
 
 
 def export_trial(store: DocumentStore, folder: ExportFolder) -> list[ExportResult]:
@@ -88,6 +68,11 @@ def export_trial(store: DocumentStore, folder: ExportFolder) -> list[ExportResul
     return export_collections(store, folder, store.collection_names()[:TRIAL_COLLECTIONS])
 
 
+def parse_names(request: str) -> list[str]:
+    """The collection names in a comma-separated request."""
+    return [name.strip() for name in request.split(",")]
+
+
 def sampled_routes(store: DocumentStore, names: Sequence[str]) -> dict[str, str]:
     """The route of each collection by its first documents, from the store's shortcut to them where that is enough."""
     heads = store.heads(names, HEAD_SIZE) if names else None
@@ -97,145 +82,69 @@ def sampled_routes(store: DocumentStore, names: Sequence[str]) -> dict[str, str]
     return {name: samples.get(name, NestingSample()).route for name in names}
 
 
-def parse_names(request: str) -> list[str]:
-    """The collection names in a comma-separated request."""
-    return [name.strip() for name in request.split(",")]
+class _Tally(NamedTuple):
+    """A collection's documents, its unreadable rows, and the first document that can't be flattened."""
 
+    documents: int = 0
+    quarantined: int = 0
+    first_mixed: int | None = None
 
-def results_table(spark: SparkSession, results: Sequence[ExportResult]) -> DataFrame:
-    """The results as rows, with their ``place`` in the run."""
-    rows = [(*(getattr(result, name) for name in _RESULT_COLUMNS), place) for place, result in enumerate(results, 1)]
-    columns = ", ".join(f"{name} {kind}" for name, kind in _RESULT_COLUMNS.items())
-    return local_frame(spark, rows, f"{columns}, place int")
-
-
-def run_summary(results: DataFrame) -> DataFrame:
-    """One row that sums up a :func:`results_table`."""
-    return results.selectExpr(
-        "count(*) AS total",
-        "count_if(success) AS successful",
-        "count_if(NOT success) AS failed",
-        "try_divide(100 * count_if(success), count(*)) AS success_rate",
-        """array_join(sort_array(collect_list(struct(place, collection_name)) FILTER (WHERE NOT success))
-            .collection_name, ', ') AS failed_names""",
-        "coalesce(sum(rows_written), 0) AS rows_written",
-    )
-
-
-def checked(layout: Layout | None) -> Layout:
-    """The layout that was found for a collection, unless the collection is too wide for a table."""
-    if layout is None:
-        raise ValueError(f"it has more than {MAX_TABLE_FIELDS:,} fields; split it into child rows instead")
-    return layout
-
-
-def laid_out(documents: DataFrame, layout: Layout | None) -> DataFrame | None:
-    """The table of a collection's cells under the layout found for it; ``None`` if it has no columns."""
-    if not checked(layout).columns:
-        return None
-    return denormalize.table_rows(documents, layout, without=denormalize.unused_columns(documents, layout))
-
-
-def write_logged(
-    folder: ExportFolder, log: RunLog, run_name: str, draft: ExportResult, table: Callable[[], DataFrame | None]
-) -> ExportResult:
-    """Build and publish one collection's table and log the outcome. A failure is returned, not raised."""
-    try:
-        rows = table()
-        result = draft if rows is None else folder.write_table(rows, replace(draft, written_by=run_name))
-    except (*READ_ERRORS, ValueError) as error:
-        return _failed(log, draft, error)
-    log.completed(result.collection_name, result.documents, result.rows_written, result.size_bytes)
-    return result
-
-
-def _failed(log: RunLog, draft: ExportResult, error: Exception) -> ExportResult:
-    log.failed(draft.collection_name, describe_error(error))
-    return replace(draft, outcome=FAILED, error=describe_error(error))
-
-
-@dataclass
-class _Run:
-    """The steps of one export run."""
-
-    store: DocumentStore
-    folder: ExportFolder
-    log: RunLog
-    name: str
-    fixed_routes: Mapping[str, str]
-
-    def export(self, names: Sequence[str]) -> list[ExportResult]:
-        """Export collections in a shared pass. If their source fails, halve them until the bad ones stand alone."""
-        with temporary_folder(self.store.spark, "cells") as scratch:
-            try:
-                routes = self._routes(names)
-                staged = self._stage(routes, scratch)
-            except READ_ERRORS as error:
-                if len(names) == 1:
-                    return [_failed(self.log, ExportResult(names[0], FAILED), error)]
-            else:
-                return self._write_tables(staged, scratch, routes)
-        middle = len(names) // 2
-        return self.export(names[:middle]) + self.export(names[middle:])
-
-    def _routes(self, names: Sequence[str]) -> dict[str, str]:
-        routes = sampled_routes(self.store, [name for name in names if name not in self.fixed_routes])
-        return {name: self.fixed_routes.get(name) or routes[name] for name in names}
-
-    def _stage(self, routes: Mapping[str, str], scratch: str) -> DataFrame:
-        """Decode all documents into folders by ``shelf``: 0 for unusable rows, else the collection's place."""
-        documents = self.store.spread(self.store.documents(list(routes)))
-        staged = flatten.decode(documents, _is_nested(routes), self.store.tagged).selectExpr(
+
+class _Shelves:
+    """Decoded documents staged in ``folder``. Shelf 0 has the unusable rows, and each collection has the next."""
+
+    def __init__(self, store: DocumentStore, routes: Mapping[str, str], folder: str):
+        self._folder, self._names = folder, list(routes)
+        self._is_nested = is_one_of("collection_name", [name for name in routes if routes[name] == NESTED])
+        decoded = flatten.decode(store.spread(store.documents(self._names)), self._is_nested, store.tagged).selectExpr(
             "* EXCEPT (doc)",
             "if(reason IS NULL, NULL, doc) AS doc",
-            f"if(reason IS NULL, array_position({string_array(routes)}, collection_name), 0) AS shelf",
+            f"if(reason IS NULL, array_position({string_array(self._names)}, collection_name), 0) AS shelf",
         )
-        staged.write.partitionBy("shelf").parquet(scratch)
-        return read_table(self.store.spark, scratch, staged.schema)
-
-    def _write_tables(self, staged: DataFrame, scratch: str, routes: Mapping[str, str]) -> list[ExportResult]:
-        spark = self.store.spark
-        tallies, layouts = run_together(
-            spark, lambda: _tally(staged), lambda: find_layouts(staged.where("shelf > 0"), _is_nested(routes))
+        decoded.write.partitionBy("shelf").parquet(folder)
+        self._staged = read_table(store.spark, folder, decoded.schema)
+
+    def tallies(self) -> dict[str, _Tally]:
+        counts = aggregate(
+            self._staged,
+            ["collection_name"],
+            f"count_if(reason IS NULL OR reason = '{MIXED_LIST}')",
+            f"count_if(reason != '{MIXED_LIST}')",
+            f"min(if(reason = '{MIXED_LIST}', doc_seq, NULL))",
         )
+        return {name: _Tally(*figures) for name, *figures in counts.collect()}
+
+    def layouts(self) -> Layouts:
+        return find_layouts(self._staged.where("shelf > 0"), self._is_nested)
+
+    def quarantine(self, path: str) -> None:
+        if Storage(self._staged.sparkSession).exists(f"{self._folder}/shelf=0"):
+            flatten.rejected(self._staged.where("shelf = 0")).write.parquet(path, mode="append")
+
+    def table(self, name: str, layouts: Layouts) -> DataFrame | None:
+        shelf, layout = self._names.index(name) + 1, layouts.of(name)
+        cells = self._staged.where(f"shelf = {shelf}")
+        if layout.groups:
+            cells = spread(cells, f"{self._folder}/shelf={shelf}", "doc_seq")
+        return denormalize.exact_table(cells, layout)
+
+
+def _export_together(store: DocumentStore, run: ExportRun, chosen: Mapping[str, str], names: Sequence[str]) -> None:
+    """Export collections in one shared pass. An error that escapes comes before any of their tables is written."""
+    routes = sampled_routes(store, [name for name in names if name not in chosen])
+    routes |= {name: chosen[name] for name in names if name in chosen}
+    with temporary_folder(store.spark, "cells") as scratch:
+        shelves = _Shelves(store, routes, scratch)
+        quarantine = partial(shelves.quarantine, run.folder.quarantine_path(run.name))
+        layouts, tallies, _ = run_together(store.spark, shelves.layouts, shelves.tallies, quarantine)
+        tallies = {name: tallies.get(name, _Tally()) for name in names}
+
+        def write(name: str) -> None:
+            documents, quarantined, first_mixed = tallies[name]
+            draft = ExportResult(name, EXPORTED, routes[name], documents, quarantined)
+            if first_mixed is None:
+                run.write(draft, partial(shelves.table, name, layouts))
+            else:
+                run.fail(draft, f"a list in document {first_mixed} mixes objects with other values")
 
-        def write(shelf: int, name: str) -> ExportResult:
-            tally = tallies.get(name, _NO_DOCUMENTS)
-
-            def table() -> DataFrame | None:
-                if tally.first_mixed is not None:
-                    raise ValueError(f"a list in document {tally.first_mixed} mixes objects with other values")
-                cells, layout = staged.where(f"shelf = {shelf}"), checked(layouts.get(name, Layout([])))
-                if layout.groups:
-                    cells = spread(cells, f"{scratch}/shelf={shelf}", "doc_seq")
-                return laid_out(cells, layout)
-
-            draft = ExportResult(name, EXPORTED, routes[name], tally.documents, tally.quarantined)
-            return write_logged(self.folder, self.log, self.name, draft, table)
-
-        def quarantine() -> None:
-            if any(tally.quarantined or tally.first_mixed is not None for tally in tallies.values()):
-                unusable = flatten.rejected(staged.where("shelf = 0"))
-                unusable.write.parquet(self.folder.quarantine_path(self.name), mode="append")
-
-        largest_first = sorted(enumerate(routes, 1), key=lambda entry: -tallies.get(entry[1], _NO_DOCUMENTS).documents)
-        return run_together(spark, *(partial(write, *entry) for entry in largest_first), quarantine)[:-1]
-
-
-_NO_DOCUMENTS = Row(documents=0, quarantined=0, first_mixed=None)
-
-
-def _tally(staged: DataFrame) -> dict[str, Row]:
-    """Per collection: its documents, its unreadable rows, and the first document that can't be flattened."""
-    tallies = aggregate(
-        staged,
-        ["collection_name"],
-        f"count_if(reason IS NULL OR reason = '{MIXED_LIST}') AS documents",
-        f"count_if(reason != '{MIXED_LIST}') AS quarantined",
-        f"min(if(reason = '{MIXED_LIST}', doc_seq, NULL)) AS first_mixed",
-    )
-    return {row.collection_name: row for row in tallies.collect()}
-
-
-def _is_nested(routes: Mapping[str, str]) -> str:
-    return is_one_of("collection_name", [name for name, route in routes.items() if route == NESTED])
+        run_concurrently(store.spark, write, sorted(names, key=lambda name: -tallies[name].documents))

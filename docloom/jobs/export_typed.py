@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from docloom.frames import union_all
 from docloom.functions.sql_text import identifier, literal
-from docloom.jobs.export import checked, laid_out, write_logged
-from docloom.operators import typed
+from docloom.jobs.export_run import ExportRun
+from docloom.operators import denormalize, typed
 from docloom.operators.collections import NESTED, SIMPLE
-from docloom.operators.layout import Layout, find_layouts
-from docloom.session import unique_name
+from docloom.operators.layout import find_layouts
 from docloom.sinks.export_folder import EXPORTED, ExportFolder, ExportResult
 
 
@@ -21,33 +20,26 @@ def export_typed(rows: DataFrame, folder: ExportFolder, name: str, json_columns:
     keeps its rows and columns. ``json_columns`` hold JSON objects as text and are flattened in place; in a
     flat table their lists stay numbered columns.
     """
-    run_name = unique_name()
-    route = NESTED if typed.is_nested(rows.schema) else SIMPLE
-    build = _denormalized if route == NESTED else _stringified
-    with folder.start_run(run_name) as log:
-        log.started(name)
-        draft = ExportResult(name, EXPORTED, route, documents=rows.count())
-        result = write_logged(folder, log, run_name, draft, lambda: build(rows, json_columns))
-        log.finished(int(result.success), 1)
-    return result
+    route, build = (NESTED, _denormalized) if typed.is_nested(rows.schema) else (SIMPLE, _stringified)
+    with ExportRun(folder) as run:
+        run.log.started(name)
+        run.write(ExportResult(name, EXPORTED, route, documents=rows.count()), lambda: build(rows, json_columns))
+    return run.results[name]
 
 
 def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame | None:
     parsed = typed.parse_json_columns(rows, json_columns)
-    layouts = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), ""))
-    return laid_out(typed.flatten_rows(parsed), layouts.get("", Layout([])))
+    layout = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), "rows")).of("rows")
+    return denormalize.exact_table(typed.flatten_rows(parsed), layout)
 
 
 def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:
     if not json_columns:
         return typed.stringify_columns(rows)
     parsed = typed.parse_json_columns(rows, json_columns)
-    objects = union_all(
-        _as_collection(parsed.selectExpr(f"{identifier(column)} AS cells"), column) for column in json_columns
-    )
-    layouts = find_layouts(objects, unfold="false")
-    names = {column: checked(layouts.get(column, Layout([]))).columns for column in json_columns}
-    return typed.stringify_columns(parsed, names)
+    objects = (_as_collection(parsed.selectExpr(f"{identifier(column)} AS cells"), column) for column in json_columns)
+    layouts = find_layouts(union_all(objects), unfold="false")
+    return typed.stringify_columns(parsed, {column: layouts.of(column).columns for column in json_columns})
 
 
 def _as_collection(cells: DataFrame, name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.frames import aggregate, by_position, local_frame
 from docloom.functions.names import TABLE_EXTENSION, collection_of, looks_numbered, stamp_of
 from docloom.functions.rendering import type_name
+from docloom.functions.sizes import BYTES_PER_MB
 from docloom.operators.columns import columns_of
-from docloom.operators.listing import BYTES_PER_MB
 from docloom.operators.logs import collection_attempts
 from docloom.operators.profile import preview
 from docloom.session import run_concurrently

@@ -39,13 +39,18 @@ def table_rows(
     return rows.selectExpr(*origin, *cells).toDF(*origin, *columns)
 
 
-def unused_columns(documents: DataFrame, layout: Layout) -> set[str]:
-    """The layout's columns that no row fills: suffixes that are always blank, in groups that need no filler."""
-    if not layout.filler_only:
-        return set()
-    fillers = _unfold(documents, *_layout_literals(layout)).where(f"item_index = {FILLER_INDEX}")
-    padded_groups = fillers.select("group_name").distinct().collect()
-    return set(layout.filler_only).difference(*(layout.groups[row.group_name] for row in padded_groups))
+def exact_table(documents: DataFrame, layout: Layout) -> DataFrame | None:
+    """The table with just the columns that some row fills; ``None`` if there are none.
+
+    A suffix that is always blank appears only in fillers. Only if there is one does it take a job to see which
+    groups need a filler.
+    """
+    unused = set(layout.filler_only)
+    if unused:
+        fillers = _unfold(documents, *_layout_literals(layout)).where(f"item_index = {FILLER_INDEX}")
+        for (group,) in fillers.select("group_name").distinct().collect():
+            unused -= set(layout.groups[group])
+    return table_rows(documents, layout, without=unused) if layout.columns else None
 
 
 def restrict(documents: DataFrame, layout: Layout) -> DataFrame:
@@ -86,21 +91,19 @@ def fanout(documents: DataFrame) -> DataFrame:
 
     A document gives one row per group of its collection, plus one for each item beyond the first of a group.
     """
-    slots = f"""array_distinct(transform({numbered_cells("cells")}, child -> if(
-        {is_blank("child.cell")},
-        concat({group_of("child.slot")}, '_blank'),
-        concat({group_of("child.slot")}, '_', {digits_of("child.slot")}))))"""
-    groups_in = f"array_distinct(transform({{}}, slot -> {group_of('slot')}))".format
+    group = group_of("child.slot")
+    item = f"concat({group}, '_', {digits_of('child.slot')})"
     measured = (
-        documents.selectExpr("collection_name", f"{slots} AS slots")
-        .selectExpr("*", "filter(slots, slot -> NOT endswith(slot, '_blank')) AS items")
-        .selectExpr("*", f"size({groups_in('items')}) AS filled_groups")
+        documents.selectExpr("collection_name", f"{numbered_cells('cells')} AS numbered")
+        .selectExpr("*", f"filter(numbered, child -> NOT {is_blank('child.cell')}) AS filled")
+        .selectExpr("*", f"size(array_distinct(transform(filled, child -> {group}))) AS filled_groups")
         .selectExpr(
             "collection_name",
             "filled_groups",
-            "size(items) - filled_groups AS further_items",
-            f"explode(array_append({groups_in('slots')}, NULL)) AS group_name",
+            f"size(array_distinct(transform(filled, child -> {item}))) - filled_groups AS further_items",
+            f"array_distinct(transform(numbered, child -> {group})) AS groups",
         )
+        .selectExpr("*", "explode(array_append(groups, NULL)) AS group_name")
     )
     # Every document has one row without a group, which carries its figures; the others only name groups.
     per_group = aggregate(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from docloom.frames import aggregate, materialize
+from docloom.frames import aggregate, materialize_and_count
 from docloom.operators.ordered import SlicedOrder
 
 
@@ -50,8 +50,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, fields
     moments = rows.select(key, time).dropna().selectExpr("*", "true AS _asks", "NULL AS _version")
     changes = versions.dropna(subset=[key, *fields]).selectExpr(key, fields[0], "false", f"struct({', '.join(fields)})")
     timeline = aggregate(moments.union(changes), [key, time], "bool_or(_asks) AS _asks", "max(_version) AS _version")
-    timeline = materialize(timeline)
-    answered = SlicedOrder.of(timeline, [key], [time]).carry_forward(timeline, "_version", "_in_force")
+    timeline, total = materialize_and_count(timeline)
+    answered = SlicedOrder.of(timeline, [key], [time], total=total).carry_forward(timeline, "_version", "_in_force")
     answers = answered.where("_asks").select(key, time, "_in_force.*")
     return rows.join(answers, [key, time], "left")
 
@@ -63,7 +63,7 @@ def count_within(rows: DataFrame, events: DataFrame, key: str, time: str, span:
     """
     ends = f"inline(array(struct({time} AS _at, -1 AS _sign), struct({time} + {span} AS _at, 1 AS _sign)))"
     bounds = rows.selectExpr(key, "struct(*) AS _row", "0 AS _event", ends)
-    timeline = materialize(bounds.union(events.selectExpr(key, "NULL", "1", time, "0")))
-    order = SlicedOrder.of(timeline, [key], ["_at", "_event", "_row"])
+    timeline, total = materialize_and_count(bounds.union(events.selectExpr(key, "NULL", "1", time, "0")))
+    order = SlicedOrder.of(timeline, [key], ["_at", "_event", "_row"], total=total)
     counted = order.running_sums(timeline, events_so_far="_event").where("_event = 0")
     return aggregate(counted, ["_row"], f"sum(_sign * events_so_far) AS {name}").select("_row.*", name)

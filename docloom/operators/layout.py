@@ -45,6 +45,20 @@ class Layout:
         return list(dict.fromkeys([*self.parent_columns, *self.suffixes]))
 
 
+@dataclass(frozen=True)
+class Layouts:
+    """The layouts that were found for some collections, and the collections that have too many fields for one."""
+
+    found: Mapping[str, Layout]
+    too_wide: Sequence[str]
+
+    def of(self, collection: str) -> Layout:
+        """A collection's layout, which is empty if it has no cells."""
+        if collection in self.too_wide:
+            raise ValueError("it has too many different fields for one table; export it as child rows instead")
+        return self.found.get(collection, Layout([]))
+
+
 def column_layout(documents: DataFrame) -> DataFrame:
     """Each collection's flattened columns in first-seen order, with the number of documents that have them."""
     measures = ("min(first_seen) AS first_seen", "sum(documents) AS documents")
@@ -100,8 +114,8 @@ def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
     common = ["min(first_seen) AS first_seen", "bool_or(filled) AS filled"]
     spellings = "collect_list(struct(first_seen, column_name)) AS spellings"
     per_index = aggregate(names, [*address, "digits"], *common, spellings)
-    contested = "flatten(collect_list(if(size(array_distinct(spellings.column_name)) > 1, spellings, NULL))) AS contested"
-    return aggregate(per_index, address, *common, contested)
+    rivals = "if(size(array_distinct(spellings.column_name)) > 1, spellings, NULL)"
+    return aggregate(per_index, address, *common, f"flatten(collect_list({rivals})) AS contested")
 
 
 def group_layouts(documents: DataFrame) -> DataFrame:
@@ -120,10 +134,8 @@ def group_layouts(documents: DataFrame) -> DataFrame:
     )
 
 
-def find_layouts(
-    documents: DataFrame, unfold: str = "true", max_fields: int = MAX_TABLE_FIELDS
-) -> dict[str, Layout | None]:
-    """The layout of each collection that has cells; ``None`` for one with more than ``max_fields`` fields."""
+def find_layouts(documents: DataFrame, unfold: str = "true", max_fields: int = MAX_TABLE_FIELDS) -> Layouts:
+    """The layout of each collection. The fields of one that has more than ``max_fields`` are never collected."""
     fields = table_fields(documents, unfold)
     too_wide = []
     rows = fields.limit(max_fields + 1).collect()
@@ -136,7 +148,7 @@ def find_layouts(
     by_collection = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.first_seen, row.field_name)):
         by_collection[row.collection_name].append(row)
-    return {name: _layout(fields) for name, fields in by_collection.items()} | dict.fromkeys(too_wide)
+    return Layouts({name: _layout(own) for name, own in by_collection.items()}, too_wide)
 
 
 def _sightings(documents: DataFrame) -> DataFrame:

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 
 from docloom.frames import aggregate
 from docloom.functions.names import collection_of, file_name_of, is_table_file, lies_in, stamp_of, view_name_of
+from docloom.functions.sizes import BYTES_PER_KB, BYTES_PER_MB
 from docloom.functions.sql_text import literal
 from docloom.operators.joins import lookup_join
 from docloom.operators.ordered import number_rows
 
-BYTES_PER_KB = 1024
-BYTES_PER_MB = 1024 * 1024
-
 
 def table_files(listing: DataFrame, *folders: str) -> DataFrame:
     """The exported tables that lie directly in one of the folders, with their ``file_name``."""

@@ -66,10 +66,20 @@ class SlicedOrder:
     slice_number: str = "0"
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], slices: int | None = None) -> "SlicedOrder":
-        """Choose cut points from a sample of ``rows``, which may be any cheap stand-in for the real input."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        by: Sequence[str],
+        slices: int | None = None,
+        total: int | None = None,
+    ) -> "SlicedOrder":
+        """Choose cut points from a sample of ``rows``, which may be any cheap stand-in for the real input.
+
+        ``total`` is their number, if it is known already.
+        """
         keys, by = tuple(keys), tuple(by)
-        total = rows.count()
+        total = rows.count() if total is None else total
         if slices is None:
             tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             slices = min(tasks * SLICES_PER_TASK, total // MIN_SLICE_ROWS, MAX_SLICES)
@@ -78,22 +88,11 @@ class SlicedOrder:
 
         group = f"xxhash64({', '.join(keys)})"
         place = f"struct({', '.join([f'{group} AS _group', *by])})"
-        step = max(1, min(SAMPLES_PER_SLICE, total // slices))
-        sample = rows.selectExpr(f"{place} AS place").sample(min(1.0, slices * step / total), seed=0)
-        sorted_sample = sample.selectExpr("sort_array(collect_list(place)) AS places")
-        fills_a_slice = f"i % {step} = 0 AND cut._group = get(places, i - {step})._group"
-        cuts_json = sorted_sample.selectExpr(f"to_json(filter(places, (cut, i) -> {fills_a_slice}))").first()[0]
-        hot_groups = [f"{cut['_group']}L" for cut in json.loads(cuts_json)]
-        if not hot_groups:
+        cuts, cut_groups = _cut_points(rows.selectExpr(f"{place} AS place"), total, slices)
+        if not cut_groups:
             return cls(keys, by)
-
-        cuts_type = sorted_sample.schema["places"].dataType.simpleString()
-        cuts = f"sort_array(from_json({literal(cuts_json)}, {literal(cuts_type)}))"
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(len(hot_groups).bit_length())))
-        binary_search = f"""aggregate(array({strides}), 0,
-            (passed, stride) -> if(get(cuts, passed + stride - 1) <= {place}, passed + stride, passed))"""
-        is_hot = f"{group} IN ({', '.join(sorted(set(hot_groups)))})"
-        return cls(keys, by, is_hot, f"if({is_hot}, {let('cuts', cuts, binary_search)}, 0)")
+        is_hot = f"{group} IN ({', '.join(f'{hot}L' for hot in sorted(set(cut_groups)))})"
+        return cls(keys, by, is_hot, f"if({is_hot}, {_cuts_passed(cuts, len(cut_groups), place)}, 0)")
 
     def running_sums(self, rows: DataFrame, with_totals: bool = False, **weights: str) -> DataFrame:
         """Add, under each given name, the sum of a non-null expression up to and including the row.
@@ -190,6 +189,27 @@ class SlicedOrder:
         return corrected.drop("_address", "_slice", *carried)
 
 
+def _cut_points(places: DataFrame, total: int, slices: int) -> tuple[str, list[int]]:
+    """A constant sorted array of the places at which to cut, and the group of each.
+
+    Every so many places of a sorted sample there is a cut, unless the group changed since the one before.
+    """
+    step = max(1, min(SAMPLES_PER_SLICE, total // slices))
+    sample = places.sample(min(1.0, slices * step / total), seed=0)
+    sample = sample.selectExpr("sort_array(collect_list(place)) AS places")
+    fills_a_slice = f"i % {step} = 0 AND cut._group = get(places, i - {step})._group"
+    cuts = sample.selectExpr(f"to_json(filter(places, (cut, i) -> {fills_a_slice}))").first()[0]
+    constant = f"sort_array(from_json({literal(cuts)}, {literal(sample.schema[0].dataType.simpleString())}))"
+    return constant, [cut["_group"] for cut in json.loads(cuts)]
+
+
+def _cuts_passed(cuts: str, size: int, place: str) -> str:
+    """How many of the sorted cuts lie at or before a place, by binary search."""
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
+    step = f"(passed, stride) -> if(get(cuts, passed + stride - 1) <= {place}, passed + stride, passed)"
+    return let("cuts", cuts, f"aggregate(array({strides}), 0, {step})")
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in the order of ``by``. Without keys, number the whole table."""
     if not keys:

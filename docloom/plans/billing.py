@@ -7,7 +7,7 @@ rows, to one task, the report uses an operator that splits it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.frames import aggregate, materialize
+from docloom.frames import aggregate, materialize, materialize_and_count
 from docloom.functions.documents import read_list_strings
 from docloom.functions.sql_text import identifier
 from docloom.functions.text import as_money, as_quantity, as_time, has_value
@@ -184,15 +184,16 @@ def running_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's payments in time order with their neighbours, running and moving totals, and rank by amount."""
     shares = exported(spark, data_dir, "flat_payments", "_id", "account_id", paid_at=as_time, amount=as_money)
     shares = shares.where(has_value("account_id")).dropna()
-    payments = materialize(aggregate(shares, ["account_id", "_id AS payment_id", "paid_at"], "sum(amount) AS amount"))
+    payments = aggregate(shares, ["account_id", "_id AS payment_id", "paid_at"], "sum(amount) AS amount")
+    payments, total = materialize_and_count(payments)
 
-    in_time = SlicedOrder.of(payments, ["account_id"], ["paid_at", "payment_id"])
+    in_time = SlicedOrder.of(payments, ["account_id"], ["paid_at", "payment_id"], total=total)
     running = in_time.running_sums(payments, payment_no="1", running_total="amount")
     running = in_time.neighbours(running, "amount", previous_amount=-1, next_amount=1, before_previous=-2)
 
     falling = payments.selectExpr("account_id", "-amount AS negated")
     sizes = aggregate(falling, ["account_id", "negated"], "count(*) AS ties")
-    ranks = SlicedOrder.of(falling, ["account_id"], ["negated"]).running_sums(sizes, at_least="ties")
+    ranks = SlicedOrder.of(falling, ["account_id"], ["negated"], total=total).running_sums(sizes, at_least="ties")
     ranks = ranks.selectExpr("account_id", "-negated AS amount", "at_least - ties + 1 AS amount_rank")
 
     def money(value: str, name: str | None = None) -> str:

@@ -9,7 +9,8 @@ from docloom.frames import local_frame, union_all
 from docloom.functions.sql_text import literal
 from docloom.functions.text import as_money
 from docloom.jobs.discover import find_and_export
-from docloom.jobs.export import export_collections, export_trial, parse_names, results_table, run_summary
+from docloom.jobs.export import export_collections, export_trial, parse_names
+from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.export_typed import export_typed
 from docloom.jobs.folder_reports import audit_run
 from docloom.jobs.refresh import refresh_exports

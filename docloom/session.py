@@ -16,11 +16,15 @@ Result = TypeVar("Result")
 # How many Spark jobs one call keeps in flight, so that small tables fill the cores that large ones leave idle.
 CONCURRENT_JOBS = 8
 
+# An export compiles code for every table, more than Spark's default cache holds. It stages a file per input split
+# and collection, so the splits grow once there would be too many of them.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.files.maxPartitionNum": "100000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docloom.frames import by_position, local_frame
 from docloom.functions.sql_text import identifier
 from docloom.session import case_sensitive, in_session
-from docloom.sinks.publish import finish_interrupted, publishing
+from docloom.sinks.publish import finish_interrupted, publishing, retire
 from docloom.sinks.run_log import RunLog
 from docloom.sources.storage import Storage
 from docloom.sources.tables import read_table, table_path, text_schema
@@ -102,6 +102,11 @@ class ExportFolder:
             self.storage.write_text(f"{staged}/{MANIFEST}", json.dumps(asdict(result), indent=2))
         return result
 
+    def retire_table(self, collection: str) -> None:
+        """Set aside the earlier table of a collection that no longer has cells, so that it isn't taken as current."""
+        if self.manifest(collection):
+            retire(self.storage, self.table_path(collection))
+
     def read(self, collection: str, columns: Sequence[str]) -> DataFrame:
         """These columns of a collection's table, null where it has none. Without a table there are no rows."""
         manifest = self.manifest(collection)

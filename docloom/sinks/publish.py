@@ -21,9 +21,7 @@ REPLACED = "_replaced"
 @contextmanager
 def publishing(storage: Storage, target: str) -> Iterator[str]:
     """Yield a path to write to. If the block ends well, what it wrote becomes ``target``."""
-    folder, name = split_path(target)
-    version = f"{unique_name()}-{name}"
-    staged, replaced = f"{folder}/{STAGING}/{version}", f"{folder}/{REPLACED}/{version}"
+    staged, replaced = _new_version(target)
     yield staged
     if not storage.exists(target):
         storage.move(staged, target)
@@ -36,6 +34,12 @@ def publishing(storage: Storage, target: str) -> Iterator[str]:
             storage.move(replaced, target)
 
 
+def retire(storage: Storage, target: str) -> None:
+    """Keep ``target``, if it exists, as an earlier version without putting anything in its place."""
+    if storage.exists(target):
+        storage.move(target, _new_version(target)[1])
+
+
 def finish_interrupted(storage: Storage, folder: str) -> None:
     """Complete any replacement in ``folder`` whose process died between its two renames."""
     for staged in storage.entries(f"{folder}/{STAGING}"):
@@ -55,3 +59,10 @@ def publish_text(storage: Storage, target: str, text: str) -> None:
     """Write a small text file, replacing an earlier one."""
     with publishing(storage, target) as staged:
         storage.write_text(staged, text)
+
+
+def _new_version(target: str) -> tuple[str, str]:
+    """Where a new version of ``target`` is staged, and where the version that it replaces is kept."""
+    folder, name = split_path(target)
+    version = f"{unique_name()}-{name}"
+    return f"{folder}/{STAGING}/{version}", f"{folder}/{REPLACED}/{version}"

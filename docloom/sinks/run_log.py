@@ -6,12 +6,11 @@ import time
 from collections.abc import Iterable
 
 from docloom.functions import log_format
+from docloom.functions.sizes import BYTES_PER_MB
 from docloom.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
 
-BYTES_PER_MB = 1024 * 1024
-
 
 class RunLog:
     """A text file of its own for one run, written as the run goes. Lines also go to Python's logging."""

@@ -1,15 +1,19 @@
 """File operations on any file system that Spark can reach."""
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from docloom.session import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -103,4 +107,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield folder
     finally:
         system, location = Storage(spark)._locate(folder)
-        system.delete(location, True)
+        try:
+            system.delete(location, True)
+        except Py4JJavaError:
+            logger.warning("Could not remove the scratch folder %s", folder)

@@ -12,7 +12,7 @@ from docloom.functions.sql_text import is_one_of, literal
 from docloom.session import run_concurrently
 from docloom.sources.lines import read_first_lines, read_lines
 from docloom.sources.storage import Entry, Storage
-from docloom.sources.tables import heavy_tasks, read_table
+from docloom.sources.tables import READ_ERRORS, describe_error, heavy_tasks, read_table
 
 COLLECTIONS = "collection_name string, list_order int"
 DOCUMENTS = "doc_seq bigint, collection_name string, doc string"
@@ -149,6 +149,22 @@ class LiveStore(DocumentStore):
         return self.spark.read.format(self.connector).schema("doc string").options(**options).load()
 
 
+def isolating_failures(work: Callable[[Sequence[str]], None], names: Sequence[str]) -> dict[str, str]:
+    """Do ``work`` on all collections at once. Where reading fails, halve them until the bad ones stand alone.
+
+    Returns the error of each collection that couldn't be read.
+    """
+    try:
+        if names:
+            work(names)
+        return {}
+    except READ_ERRORS as error:
+        if len(names) == 1:
+            return {names[0]: describe_error(error)}
+    middle = len(names) // 2
+    return isolating_failures(work, names[:middle]) | isolating_failures(work, names[middle:])
+
+
 def _in_scan_order(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("monotonically_increasing_id()", "doc")
 

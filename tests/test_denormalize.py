@@ -17,8 +17,7 @@ ODD_VALUES = ["x", "y", "", " \t", "\xa0", "None", None, True, 7, 1.5, [], [1, "
 
 def table(spark, *docs):
     flat = flatten.flatten_documents(documents(spark, *docs))
-    found = layout.find_layouts(flat)["c"]
-    return denormalize.table_rows(flat, found, without=denormalize.unused_columns(flat, found))
+    return denormalize.exact_table(flat, layout.find_layouts(flat).of("c"))
 
 
 def random_document(rng, depth=0):
@@ -124,7 +123,9 @@ def test_the_table_is_built_without_a_shuffle_or_a_join(spark):
 def test_a_collection_with_too_many_fields_has_no_layout(spark):
     rows = document_rows({"wide": [{f"k{n}": 1} for n in range(9)], "long": [{"a": [{"n": n} for n in range(50)]}]})
     layouts = layout.find_layouts(flatten.flatten_documents(local_frame(spark, rows, DOCUMENTS)), max_fields=5)
-    assert layouts == {"wide": None, "long": layout.Layout([], {"a": ["n"]}, [])}
+    assert layouts.found == {"long": layout.Layout([], {"a": ["n"]}, [])}
+    with pytest.raises(ValueError, match="too many"):
+        layouts.of("wide")
 
 
 @pytest.mark.parametrize(

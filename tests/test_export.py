@@ -10,7 +10,8 @@ from pyspark import TaskContext, cloudpickle
 
 from docloom.frames import local_frame
 from docloom.jobs.discover import discover, find
-from docloom.jobs.export import export_collections, export_trial, results_table, run_summary
+from docloom.jobs.export import export_collections, export_trial
+from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.export_typed import export_typed
 from docloom.operators import logs
 from docloom.session import scratch_folder
@@ -127,6 +128,13 @@ def test_a_rerun_replaces_tables_but_a_failed_collection_keeps_its_own(spark, fo
     assert pq.read_table(kept).to_pylist() == [{"_id": "1"}]
 
 
+def test_a_collection_that_has_become_empty_no_longer_shows_its_old_rows(spark, folder):
+    export_collections(store_of(spark, {"a": [FLAT]}), folder)
+    export_collections(store_of(spark, {"a": []}), folder)
+    assert folder.read("a", ["_id"]).isEmpty()
+    assert len(list(Path(folder.path, "_replaced").iterdir())) == 1
+
+
 def test_a_restart_finishes_what_a_stopped_run_left(spark, folder, monkeypatch):
     store = store_of(spark, {"a": [FLAT], "b": [NESTED], "c": [FLAT]})
     write_text = Storage.write_text
