@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.functions.names import TABLE_EXTENSION
-from docloom.jobs import discover, explore, export, export_typed, folder_reports, refresh, relate
+from docloom.jobs import discover, explore, export, export_typed, folder_reports, refresh, relate, run_logs
 from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.workbench import QueryError, Workbench
 from docloom.operators import denormalize, diagram, flatten, graphs, listing, logs, search
@@ -170,8 +170,8 @@ def _search(spark: SparkSession, args: Namespace) -> Outcome:
 
 def _relate(spark: SparkSession, args: Namespace) -> Outcome:
     """Find the relationships between tables and save them as metadata and a diagram."""
-    metadata = relate.relate_files(spark, _table_paths(spark, args.tables), args.metadata, args.both_directions)
-    return diagram.edges(metadata)
+    options = relate.Options(args.both_directions, args.sample_rows)
+    return diagram.edges(relate.relate_files(spark, _table_paths(spark, args.tables), args.metadata, options))
 
 
 def _diagram(spark: SparkSession, args: Namespace) -> Outcome:
@@ -202,6 +202,11 @@ def _logs(spark: SparkSession, args: Namespace) -> Outcome:
     return LOG_REPORTS[args.report](lines)
 
 
+def _ship_logs(spark: SparkSession, args: Namespace) -> Outcome:
+    """Hand the new lines of a folder of run logs to the log streams."""
+    return run_logs.ship_logs(spark, args.source, args.inbox)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> Outcome:
     """Run a streaming job on a folder of arriving Parquet files."""
     stream = Stream(spark, args.source, args.folder, args.every, args.files_per_batch)
@@ -297,6 +302,7 @@ def _parser() -> ArgumentParser:
     option = command(_relate, tables)
     option("--metadata", required=True, metavar="FOLDER", help="where to save the metadata and the diagram")
     option("--both-directions", action="store_true", help="also look for keys from later to earlier tables")
+    option("--sample-rows", type=int, help="profile only this many rows of each table")
 
     option = command(_diagram)
     option("metadata", help="the folder with the saved metadata")
@@ -311,6 +317,10 @@ def _parser() -> ArgumentParser:
     option("source")
     option("--report", choices=LOG_REPORTS, default="counts")
 
+    option = command(_ship_logs)
+    option("source", help="the folder of text logs")
+    option("inbox", help="the folder that the log streams read")
+
     option = command(_stream)
     option("job", choices=("export", "changes", "fields", "log-classes", "progress"))
     option("source", help="the folder in which files arrive")

@@ -5,6 +5,7 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -12,7 +13,7 @@ from docloom.frames import local_frame, localize
 from docloom.functions.sql_text import literal
 from docloom.operators.columns import Tables
 from docloom.operators.diagram import METADATA, diagram_lines
-from docloom.operators.profile import column_profile
+from docloom.operators.profile import column_profile, samples
 from docloom.operators.relationships import COMMON_FIELD, FOREIGN_KEY, candidate_ids, find_relationships, with_roles
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_text
@@ -25,10 +26,17 @@ METADATA_FILE = "relationships.json"
 DIAGRAM_FILE = "diagram.mmd"
 
 
-def relate_files(spark: SparkSession, paths: Sequence[str], folder: str, both_directions: bool = False) -> DataFrame:
+class Options(NamedTuple):
+    """Whether keys may also point at earlier tables, and whether to profile only each table's first rows."""
+
+    both_directions: bool = False
+    sample_rows: int | None = None
+
+
+def relate_files(spark: SparkSession, paths: Sequence[str], folder: str, options: Options = Options()) -> DataFrame:
     """Analyse the given files in order and save the outcome in ``folder``. An unreadable file is left out."""
     named_paths = by_table_name(paths)
-    return relate(spark, read_readable(spark, named_paths), named_paths, folder, both_directions)
+    return relate(spark, read_readable(spark, named_paths), named_paths, folder, options)
 
 
 def relate_exports(exports: ExportFolder, results: Sequence[ExportResult]) -> DataFrame:
@@ -38,14 +46,15 @@ def relate_exports(exports: ExportFolder, results: Sequence[ExportResult]) -> Da
 
 
 def relate(
-    spark: SparkSession, tables: Tables, paths: Mapping[str, str], folder: str, both_directions: bool = False
+    spark: SparkSession, tables: Tables, paths: Mapping[str, str], folder: str, options: Options = Options()
 ) -> DataFrame:
     """Profile and relate tables, replace the metadata and diagram in ``folder``, and return the metadata."""
     columns, relationships = [], []
     if tables:
-        roles = localize(with_roles(column_profile(tables)))
+        profiled = tables if options.sample_rows is None else samples(tables, options.sample_rows)
+        roles = localize(with_roles(column_profile(profiled)))
         columns = sorted(roles.collect(), key=lambda column: column.column_id)
-        relationships = find_relationships(tables, candidate_ids(roles), both_directions)
+        relationships = find_relationships(tables, candidate_ids(roles), options.both_directions)
     kinds = Counter(relationship.relationship_type for relationship in relationships)
     document = {
         "tables": {name: _table(name, paths[name], [c for c in columns if c.table_name == name]) for name in tables},

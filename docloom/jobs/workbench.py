@@ -19,7 +19,10 @@ logger = logging.getLogger(__name__)
 SAMPLE_ROWS = 10
 
 # As in standard SQL, double quotes enclose names and not strings.
-STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+STANDARD_SQL = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+}
 
 
 class QueryError(Exception):

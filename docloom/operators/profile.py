@@ -58,6 +58,16 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS, columns: int | None = No
     return by_position(table).select(*(f"c{place}" for place in range(len(shown)))).limit(rows).toDF(*shown)
 
 
+def samples(tables: Tables, rows: int) -> Tables:
+    """Each table's first rows in the order of all its columns, which doesn't depend on how it is stored."""
+
+    def sample(table: DataFrame) -> DataFrame:
+        cells = by_position(table)
+        return cells.orderBy(*cells.columns).limit(rows).toDF(*table.columns)
+
+    return {name: sample(table) for name, table in tables.items()}
+
+
 def column_profile(tables: Tables) -> DataFrame:
     """Per column its nulls, exact distinct values, and cells that are empty, stored nulls or look like ids.
 

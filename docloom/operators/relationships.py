@@ -27,6 +27,7 @@ from docloom.operators.columns import (
     session_of,
     stack,
 )
+from docloom.operators.profile import samples
 from docloom.session import run_concurrently
 
 FOREIGN_KEY = "foreign_key"
@@ -144,7 +145,8 @@ def probe_foreign_keys(tables: Tables) -> DataFrame:
     The probe values are a fixed number per column, and reach the scan of the tables' ids as a filter.
     """
     spark, columns = session_of(tables), columns_of(tables)
-    pairs = _key_pairs(columns, candidate_ids(column_roles(_samples(tables))), both_directions=False)
+    candidates = candidate_ids(column_roles(samples(tables, PROBE_SAMPLE_ROWS)))
+    pairs = _key_pairs(columns, candidates, both_directions=False)
     sources, targets = (list(dict.fromkeys(pair[side] for pair in pairs)) for side in (0, 1))
     probes = dict(zip(sources, run_concurrently(spark, lambda source: _probe_values(tables, source), sources)))
     wanted = {value for values in probes.values() for value in values} - {""}
@@ -162,16 +164,6 @@ def probe_foreign_keys(tables: Tables) -> DataFrame:
     return local_frame(spark, rows, schema).selectExpr("*", "hits > 0 AS linked")
 
 
-def _samples(tables: Tables) -> Tables:
-    """Each table's first rows in the order of all its columns."""
-
-    def sample(table: DataFrame) -> DataFrame:
-        cells = by_position(table)
-        return cells.orderBy(*cells.columns).limit(PROBE_SAMPLE_ROWS).toDF(*table.columns)
-
-    return {name: sample(table) for name, table in tables.items()}
-
-
 def _probe_values(tables: Tables, column: TableColumn) -> set[str]:
     """A column's first distinct values in the order of the table's ids.
 

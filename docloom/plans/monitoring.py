@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.jobs.run_logs import write_run_events
 from docloom.operators import listing, logs
 from docloom.plans import inputs
 from docloom.session import scratch_folder
-from docloom.sinks.publish import publish_table
 
 # The layout of the listed working folder.
 BASE_FOLDER = "parquet_exports"
@@ -46,8 +46,7 @@ def log_tail_classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs as a stored table of run events."""
-    records = logs.log_records(inputs.log_lines(spark, data_dir))
-    return publish_table(records, f"{scratch_folder(spark, 'logs')}/run_events")
+    return write_run_events(inputs.log_lines(spark, data_dir), f"{scratch_folder(spark, 'logs')}/run_events")
 
 
 def log_collection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

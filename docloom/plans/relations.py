@@ -67,4 +67,4 @@ def approx_column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _analyse(spark: SparkSession, data_dir: str, folder: str, both_directions: bool = False) -> DataFrame:
     paths = [table_path(data_dir, name) for name in ANALYSED_TABLES]
-    return relate.relate_files(spark, paths, folder, both_directions)
+    return relate.relate_files(spark, paths, folder, relate.Options(both_directions))

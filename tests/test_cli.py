@@ -66,6 +66,7 @@ def test_reports_on_the_export_folder(run):
 
 def test_relationships(run):
     assert run("from_column", "relate ~/out --metadata ~/meta") == ["member"]
+    assert run("to_table", "relate ~/out --metadata ~/sampled --sample-rows 1 --both-directions") == ["members"]
     assert "erDiagram" in run("line", "diagram ~/meta")
     assert run("total_relationships", "diagram ~/meta --view summary") == [0, 1, 1]
     assert run("hops", "diagram ~/meta --view paths") == [1, 1]
@@ -83,3 +84,13 @@ def test_streams(run):
     layout = json.dumps({"parent_columns": ["_id"], "groups": {"gear": ["qty"]}})
     assert run("qty", "stream export ~/dump ~/streamed --collection hires --layout", layout) == ["1", "2"]
     assert run("is_new", "stream fields ~/changes ~/fields --dump ~/dump") == [False, True]
+
+
+def test_following_a_growing_text_log(spark, work, run):
+    (work / "live").mkdir()
+    for line, finished in [("Starting Stage1 for collection: a", False), ("Stage1 processing complete", True)]:
+        with (work / "live" / "run.log").open("a") as log:
+            print(line, file=log)
+        assert main(["ship-logs", f"{work}/live", f"{work}/inbox"], spark) == 0
+        assert run("finished", "stream progress ~/inbox ~/progress") == [finished]
+    assert pq.read_table(work / "inbox").num_rows == 2

@@ -11,6 +11,7 @@ import pytest
 from docloom.functions.names import unique_names
 from docloom.jobs.workbench import QueryError, Workbench
 from docloom.plans.inputs import BILLING_TABLES
+from docloom.session import sibling_session
 from docloom.sinks.results import read_csv
 from tests.helpers import assert_same_rows, duck, plan_of
 
@@ -57,6 +58,20 @@ def test_filters_and_columns_reach_the_scan(billing):
     assert "ReadSchema: struct<_id:string,status:string>" in plan
 
 
+def test_a_hot_key_in_a_users_join_is_split(spark, tmp_path):
+    spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "id").write.parquet(f"{tmp_path}/a.parquet")
+    spark.range(60_000).toDF("k").write.parquet(f"{tmp_path}/b.parquet")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    result = Workbench(sibling_session(spark, as_if_large), str(tmp_path)).sql("SELECT * FROM a JOIN b ON a.k = b.k")
+    assert len(result.collect()) == 60_000
+    assert "skew=true" in plan_of(result)
+
+
 def test_views_have_clean_names_and_none_replaces_another(spark, folder):
     workbench = Workbench(spark, str(folder))
     assert workbench.tables == ["Reviews", "audit_log", "system.views"]
