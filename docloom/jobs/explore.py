@@ -38,7 +38,7 @@ def explore(spark: SparkSession, paths: Sequence[str], report_folder: str) -> Da
             return run_together(
                 spark,
                 lambda: write("summary", profile.table_summary(tables, columns).join(files, "table_name")),
-                lambda: write("columns", columns.drop("column_id").coalesce(1)),
+                lambda: write("columns", columns.drop("column_id")),
                 lambda: write("top_values", profile.top_values(tables, {row.column_id for row in few_valued})),
             )[0]
 

@@ -48,7 +48,7 @@ def first_rows(table: DataFrame, order: Sequence[Column | str], limit: int, skip
     Each partition keeps only its own first rows, so the table is neither sorted nor shuffled. The survivors
     end up in order in one partition, where their ids are their places.
     """
-    top = table.orderBy(*order).limit(skip + limit)
+    top = table.orderBy(*order).limit(skip + limit).coalesce(1)
     return top.selectExpr("monotonically_increasing_id() + 1 AS row_no", "*").where(f"row_no > {skip}")
 
 

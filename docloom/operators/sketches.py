@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from docloom.frames import aggregate, materialize
+from docloom.frames import aggregate, broadcast_if_small
 from docloom.functions.text import has_value
 from docloom.operators.columns import (
     PAIR_NAMES,
@@ -16,8 +16,9 @@ from docloom.operators.columns import (
 )
 from docloom.operators.profile import QUARTILES, numeric_cells
 
-# 2^14 entries give distinct counts and similarities a standard error under one percent.
-SKETCH_BITS = 14
+# Sketches with 2 to these powers of entries have a standard error under one percent.
+DISTINCT_BITS = 14
+SIMILARITY_BITS = 13
 
 # The inverse of the rank error of estimated quartiles.
 RANK_ACCURACY = 1000
@@ -35,7 +36,7 @@ def distinct_estimates(tables: Tables) -> DataFrame:
         stack(tables, columns, hashed, "bigint"),
         ["column_id"],
         "count(cell) AS non_null_count",
-        f"hll_sketch_estimate(hll_sketch_agg(cell, {SKETCH_BITS})) AS distinct_estimate",
+        f"hll_sketch_estimate(hll_sketch_agg(cell, {DISTINCT_BITS})) AS distinct_estimate",
     )
     estimates = for_every_column(columns, measures).fillna(0)
     return estimates.select("table_name", "column_name", "non_null_count", "distinct_estimate")
@@ -88,10 +89,11 @@ def similar_columns(tables: Tables, min_similarity: float = 0.15) -> DataFrame:
     """
     columns = [column for column in columns_of(tables) if column.is_text]
     cells = stack(tables, columns).where(has_value("cell"))
-    sketches = materialize(aggregate(cells, ["column_id"], f"theta_sketch_agg(xxhash64(cell), {SKETCH_BITS})"))
+    sketch = f"theta_sketch_agg(xxhash64(cell), {SIMILARITY_BITS}) AS sketch"
+    sketches = broadcast_if_small(aggregate(cells, ["column_id"], sketch))
     pairs = [(earlier, later) for earlier in columns for later in columns if earlier.table_order < later.table_order]
     shared = "theta_sketch_estimate(theta_intersection(from_sketch, to_sketch))"
-    either = f"theta_sketch_estimate(theta_union(from_sketch, to_sketch, {SKETCH_BITS}))"
+    either = f"theta_sketch_estimate(theta_union(from_sketch, to_sketch, {SIMILARITY_BITS}))"
     return (
         pair_catalog(cells.sparkSession, pairs)
         .join(sketches.toDF("from_id", "from_sketch"), "from_id")

@@ -91,6 +91,13 @@ def test_outcomes_quarantine_and_log(spark, folder):
     )
 
 
+def test_the_log_can_be_read_while_the_run_goes_on(folder):
+    with folder.start_run("now") as log:
+        log.started("a")
+        assert Path(folder.log_folder, "run_now.log").read_text().endswith(" - INFO - Processing collection: a\n")
+    assert Path(folder.log_folder, "run_now.log").read_text().endswith("Starting Stage1 for collection: a\n")
+
+
 def test_simple_route_keeps_numbered_keys_and_mixed_lists(spark, folder):
     export_collections(store_of(spark, {"c": [{"bay_2_label": "x"}, {}, MIXED]}), folder, routes={"c": "simple"})
     assert sorted(written(folder, "c"), key=str) == [{"a": "[{'n': 1}, 5]"}, {"bay_2_label": "x"}, {}]

@@ -16,6 +16,7 @@ from docloom.operators import profile, search, sketches
 from docloom.plans import profiles, relations
 from docloom.plans.inputs import ANALYSED_TABLES, BILLING_TABLES
 from docloom.plans.profiles_sql import WITH_CELLS
+from docloom.session import sibling_session
 from tests.helpers import assert_same_rows, duck, plan_of
 
 
@@ -85,6 +86,12 @@ def test_a_page_does_not_sort_the_table(spark):
     assert_same_rows(page, [(5001, 94_999), (5002, 94_998)])
 
 
+def test_a_page_of_a_table_that_is_known_to_be_short(spark):
+    session = sibling_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    page = profile.first_rows(session.range(40), [F.desc("id")], limit=100)
+    assert_same_rows(page, [(place, 40 - place) for place in range(1, 41)])
+
+
 def test_report_on_tables_with_nested_types_and_case_twins(spark, tmp_path):
     twins = pa.table({"rating": ["1", "1", None], "Rating": [2, 2, 5], "tags": [["a"], ["a"], []]})
     pq.write_table(twins, tmp_path / "reviews_stage1_20240102_030405.parquet")

@@ -29,6 +29,10 @@ PORTABLE_QUERIES = [
     "SELECT country FROM flat_accounts EXCEPT ALL SELECT country FROM flat_invoices WHERE status = 'void'",
     "SELECT _id FROM flat_accounts a WHERE NOT EXISTS (SELECT 1 FROM flat_payments WHERE account_id = a._id)",
     "WITH t AS (SELECT try_cast(quantity AS DOUBLE) AS q FROM flat_invoices) SELECT sum(q) FROM t WHERE q < 100",
+    """WITH RECURSIVE below(_id, depth) AS (
+        SELECT _id, 0 FROM flat_accounts WHERE parent_id IS NULL
+        UNION ALL SELECT a._id, depth + 1 FROM flat_accounts a JOIN below ON parent_id = below._id WHERE depth < 3
+    ) SELECT * FROM below""",
 ]
 
 
@@ -52,6 +56,12 @@ def test_portable_query(billing, data_root, text):
     assert_same_rows(billing.sql(text), duck(str(data_root / "sf0.01")).sql(text).fetchall())
 
 
+def test_order_is_kept_and_statements_last_for_later_queries(billing):
+    assert billing.sql("CREATE TEMP VIEW ids AS SELECT _id FROM flat_accounts").collect() == []
+    ids = [row._id for row in billing.sql("SELECT * FROM ids ORDER BY _id DESC").collect()]
+    assert ids and ids == sorted(ids, reverse=True)
+
+
 def test_filters_and_columns_reach_the_scan(billing):
     plan = plan_of(billing.sql("SELECT _id FROM flat_invoices WHERE status = 'void'"))
     assert "EqualTo(status,void)" in plan
