@@ -1,6 +1,7 @@
 """Safe pieces of Spark SQL text."""
 
 from collections.abc import Iterable
+from itertools import batched, chain
 
 
 def literal(text: str) -> str:
@@ -25,6 +26,18 @@ def is_one_of(value: str, texts: Iterable[str]) -> str:
     return f"{value} IN ({choices})" if choices else "false"
 
 
+def may_be_in_ranges(value: str, ranges: Iterable[tuple[int, int]], tests: int = 32) -> str:
+    """A test that a Parquet scan can push down and that holds at least within some closed ranges.
+
+    To stay short however many ranges there are, it rules out only the widest gaps between them.
+    """
+    starts, ends = map(sorted, zip(*ranges))
+    gaps = [(end, start) for end, start in zip(ends, starts[1:]) if end < start]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: tests - 1]
+    bounds = sorted([starts[0], *chain(*widest), ends[-1]])
+    return "(" + " OR ".join(f"({value} >= {low}L AND {value} <= {high}L)" for low, high in batched(bounds, 2)) + ")"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and offer it to ``body`` as ``name``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from docloom.frames import aggregate, local_frame, materialize
 from docloom.functions.documents import read_field_kinds, read_nesting
-from docloom.functions.sql_text import is_one_of, literal
+from docloom.functions.sql_text import is_one_of, literal, may_be_in_ranges
 from docloom.operators.ordered import top_per_group
 from docloom.session import run_together
 
@@ -80,15 +80,16 @@ def field_kinds(documents: DataFrame, tagged: bool = False) -> DataFrame:
 def classify_collections(collections: DataFrame, documents: DataFrame, tagged: bool = False) -> DataFrame:
     """Each collection's route by its first documents, beside the route that all its documents would give."""
     spark = documents.sparkSession
+    listed = [row.collection_name for row in collections.collect()]
+    documents = documents.where(is_one_of("collection_name", listed))
     counts = aggregate(_nesting(documents, tagged), ["collection_name"], "count(*)", "count_if(nested)")
-    listed, samples, totals = run_together(
+    samples, totals = run_together(
         spark,
-        collections.select("collection_name").collect,
         lambda: sample_nesting(documents, tagged),
         lambda: {name: NestingSample(*figures) for name, *figures in counts.collect()},
     )
     rows = []
-    for (name,) in listed:
+    for name in listed:
         first, whole = samples.get(name, NestingSample()), totals.get(name, NestingSample())
         rows.append((name, whole.size, first.size, first.nested, first.route, whole.nested, whole.route))
     schema = """
@@ -111,18 +112,18 @@ class NestingSample(NamedTuple):
 def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, NestingSample]:
     """Judge each collection by its first documents, decoding little more than those.
 
-    A pass over the two key columns finds where each collection's head ends, and that bound prunes the scan of
+    A pass over the two key columns finds where each collection's head lies, and those bounds prune the scan of
     the text. A collection whose head holds too few readable documents is then decoded in full.
     """
     heads = top_per_group(documents.select("collection_name", "doc_seq"), ["collection_name"], "doc_seq", HEAD_SIZE)
-    ends = aggregate(heads, ["collection_name"], "max(doc_seq)", "count(*)").collect()
-    if not ends:
+    spans = aggregate(heads, ["collection_name"], "min(doc_seq)", "max(doc_seq)", "count(*)").collect()
+    if not spans:
         return {}
-    end_of = "map(" + ", ".join(f"{literal(name)}, {end}L" for name, end, _ in ends) + ")"
-    in_head = f"doc_seq <= {max(end for _, end, _ in ends)}L AND doc_seq <= {end_of}[collection_name]"
-    samples = sample_heads(documents.where(in_head), tagged)
+    near_a_head = may_be_in_ranges("doc_seq", [(start, end) for _, start, end, _ in spans])
+    end_of = "map(" + ", ".join(f"{literal(name)}, {end}L" for name, _, end, _ in spans) + ")"
+    samples = sample_heads(documents.where(f"{near_a_head} AND doc_seq <= {end_of}[collection_name]"), tagged)
     cut_short = [
-        name for name, _, rows in ends if rows == HEAD_SIZE and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
+        name for name, *_, rows in spans if rows == HEAD_SIZE and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
     ]
     if cut_short:
         decoded = _nesting(documents.where(is_one_of("collection_name", cut_short)), tagged)

@@ -18,11 +18,12 @@ def cube_counts(rows: DataFrame, dimensions: Sequence[str], value: str) -> DataF
 
 
 def cube_distinct_counts(rows: DataFrame, dimensions: Sequence[str], key: str, name: str) -> DataFrame:
-    """Per cell, the exact number of distinct values of the non-null ``key``.
+    """Per cell, the exact number of distinct non-null values of ``key``.
 
     A key whose rows agree in all dimensions, as the rows of one document do, lies in one cell of each subset,
     so counts of such keys simply add up. Only the other keys are made distinct in every subset.
     """
+    rows = rows.where(f"{key} IS NOT NULL")
     place = f"struct({', '.join(dimensions)})"
     keys = aggregate(rows, [key], f"min({place}) AS lowest", f"max({place}) AS highest")
     settled = aggregate(keys.where("lowest = highest").select("lowest.*"), dimensions, "count(*) AS keys")

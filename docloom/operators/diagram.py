@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from docloom.operators.relationships import COMMON_FIELD, FOREIGN_KEY
 
+# The fields of the saved JSON document.
 METADATA = """
     tables map<string, struct<
         name string,

@@ -119,7 +119,10 @@ def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
 
 
 def group_layouts(documents: DataFrame) -> DataFrame:
-    """One row per collection that has groups: ``groups`` and ``contested`` as in :class:`Layout`."""
+    """One row per collection that has groups: ``groups`` and ``contested`` as in :class:`Layout`.
+
+    A row holds a collection's schema, which is no larger than the filler rows of one of its documents.
+    """
     per_group = aggregate(
         table_fields(documents).where("group_name IS NOT NULL"),
         ["collection_name", "group_name"],

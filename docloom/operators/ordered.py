@@ -129,23 +129,25 @@ class SlicedOrder:
         The rows of a group must not tie in ``by``.
         """
         reach = max(map(abs, offsets.values()))
+        behind = f"ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING"
+        ahead = f"ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
         local = self._sliced(rows).selectExpr(
             "*",
             *(f"lead({column}, {offset}) OVER ({self._window}) AS {name}" for name, offset in offsets.items()),
-            f"CAST(count(*) OVER ({self._window} ROWS BETWEEN {reach} PRECEDING AND 1 PRECEDING) AS INT) AS _behind",
-            f"CAST(count(*) OVER ({self._window} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING) AS INT) AS _ahead",
+            f"CAST(count(*) OVER ({self._window} {behind}) AS INT) AS _behind",
+            f"CAST(count(*) OVER ({self._window} {ahead}) AS INT) AS _ahead",
         )
+        # A row too close to the edge of its slice takes the neighbour from the ends of the slices nearby.
+        carried = {
+            "_earlier": f"flatten(collect_list(ends) OVER ({self._summary_window} {behind}))",
+            "_later": f"flatten(collect_list(ends) OVER ({self._summary_window} {ahead}))",
+        }
         results = {
             name: f"if(_ahead < {offset}, try_element_at(_later, {offset} - _ahead), {name})"
             if offset > 0
             else f"if(_behind < {-offset}, try_element_at(_earlier, {offset} + _behind), {name})"
             for name, offset in offsets.items()
         }
-        nearby = f"flatten(collect_list(ends) OVER ({self._summary_window} ROWS BETWEEN {{}}))".format
-        carried = {
-            "_earlier": nearby(f"{reach} PRECEDING AND 1 PRECEDING"),
-            "_later": nearby(f"1 FOLLOWING AND {reach} FOLLOWING"),
-        }
         ends = self._slice_ends(rows, column, reach)
         return self._across_slices(local, ends, carried, results).drop("_behind", "_ahead")
 

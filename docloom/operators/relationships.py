@@ -212,14 +212,16 @@ def _pairs_sharing_a_value(tables: Tables, pairs: Sequence[Pair]) -> dict[int, b
         f"bit_or(if(column_id DIV 64 = {word}, shiftleft(1L, column_id), 0L))" for word in range(len(bits) // 64 + 1)
     )
     holders = aggregate(stack(tables, renumbered).where("cell IS NOT NULL"), ["cell"], f"array({words}) AS holders")
+    sets = holders.selectExpr("holders", "cell != '' AS non_empty").distinct()
 
     def holds(bit: str) -> str:
         return f"getbit(holders[CAST({bit} DIV 64 AS INT)], {bit} % 64) = 1"
 
-    tests = ", ".join(f"array({bits[source]}, {bits[target]}, {place})" for place, (source, target) in enumerate(pairs))
-    passed = f"explode(filter(array({tests}), test -> {holds('test[0]')} AND {holds('test[1]')})) AS test"
-    sets = holders.selectExpr("holders", "cell != '' AS non_empty").distinct()
-    return dict(aggregate(sets.selectExpr(passed, "non_empty"), ["test[2]"], "bool_or(non_empty)").collect())
+    wanted = [(bits[source], bits[target], place) for place, (source, target) in enumerate(pairs)]
+    tests = F.broadcast(local_frame(sets.sparkSession, wanted, "source int, target int, place int"))
+    members = sets.selectExpr("*", f"explode(sequence(0, {len(bits) - 1})) AS source").where(holds("source"))
+    passed = members.join(tests, "source").where(holds("target"))
+    return dict(aggregate(passed, ["place"], "bool_or(non_empty)").collect())
 
 
 def _rows_per_column(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:

@@ -79,12 +79,14 @@ def _entries(members: Sequence[_Member], outline: bool, depth: int) -> str:
     """The ``(key, value)`` cells under some values that aren't structs, as an array that is never null."""
     element, index = f"element_{depth}", f"index_{depth}"
 
+    def one_cell(name: str, text: str) -> str:
+        return f"array(named_struct('key', {name}, 'value', {text}))"
+
     def repeated(name: str, elements: str, step: str, value: str, data_type: T.DataType) -> str:
         inner = _entries(_through_structs(f"concat({name}, '_', {step})", value, data_type), outline, depth + 1)
         return f"flatten(transform({elements}, ({element}, {index}) -> {inner}))"
 
     def present(name: str, value: str, data_type: T.DataType) -> str:
-        one_cell = "array(named_struct('key', {}, 'value', {}))".format
         if isinstance(data_type, T.MapType):
             key = cell_text(f"{element}.key", data_type.keyType)
             return repeated(name, f"map_entries({value})", key, f"{element}.value", data_type.valueType)

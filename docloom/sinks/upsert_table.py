@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import aggregate, broadcast_if_small, local_frame, union_all
-from docloom.sinks.publish import publish_table
+from docloom.sinks.publish import publish_table, retire
 from docloom.sources.storage import Storage
 from docloom.sources.tables import read_table
 
@@ -28,7 +28,7 @@ class UpsertTable:
 
     Each upsert has a rising version number and is published as one immutable folder ``part-FIRST-LAST``, so
     repeating a version changes nothing. Reading merges the parts. Parts that were folded into a later one stay
-    behind for readers that still use them; :meth:`superseded` lists them for the owner's retention rules.
+    in place for readers that still use them, until the next fold sets them aside as replaced.
     """
 
     spark: SparkSession
@@ -48,7 +48,9 @@ class UpsertTable:
         version = current + 1 if version is None else version
         if version <= current:
             return False
-        folded = self._parts_to_fold(parts)
+        if folded := self._parts_to_fold(parts):
+            for superseded in set(self._stored_parts()) - set(parts):
+                retire(Storage(self.spark), superseded.path)
         merged = self._reduce([rows, *map(self._read_part, folded)])
         publish_table(merged, f"{self.path}/part-{folded[0].first if folded else version:012d}-{version:012d}")
         return True
@@ -63,11 +65,6 @@ class UpsertTable:
         merged = self._reduce([oldest.join(touched, list(self.keys), "left_semi"), newer])
         return oldest.join(touched, list(self.keys), "left_anti").unionByName(merged)
 
-    def superseded(self) -> list[str]:
-        """The folders that :meth:`read` no longer needs."""
-        live = self._live_parts()
-        return [part.path for part in self._stored_parts() if part not in live]
-
     def _reduce(self, frames: Sequence[DataFrame]) -> DataFrame:
         return aggregate(union_all(frames), self.keys, *self.merge)
 

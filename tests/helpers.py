@@ -3,13 +3,18 @@
 import json
 import math
 from collections.abc import Iterable
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from docloom.frames import local_frame
-from docloom.sources.stores import DOCUMENTS, FrameStore
+from docloom.sources.stores import CHANGES, DOCUMENTS, FrameStore
+
+# Keys and values that are awkward to flatten, for random documents.
+ODD_KEYS = ["a", "b", "A", "_id", "a_b", "0", "1", "01", "a_1", "1_b", "b_0_a", "", "_", "é. y", "x\ny", "${a}", "'`\\"]
+ODD_VALUES = ["x", "y", "", " \t", "\xa0", "None", None, True, 7, 1.5, [], [1, "é"], {}]
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: Iterable) -> None:
@@ -62,6 +67,23 @@ def store_of(spark, collections: dict[str, list]) -> FrameStore:
     return FrameStore(local_frame(spark, document_rows(collections), DOCUMENTS), list(collections))
 
 
+def changes(spark, *rows):
+    """Changes given as ``(change_id, collection, key, op, doc)``."""
+    return local_frame(spark, [(row[0], datetime(2025, 1, 1), *row[1:]) for row in rows], CHANGES)
+
+
+def random_document(rng, depth=0):
+    def value():
+        kind = rng.random() if depth < 2 else 1
+        if kind < 0.2:
+            return random_document(rng, depth + 1)
+        if kind < 0.4:
+            return [random_document(rng, depth + 1) for _ in range(rng.randint(1, 3))]
+        return rng.choice(ODD_VALUES)
+
+    return {key: value() for key in rng.sample(ODD_KEYS, rng.randint(0, 3))}
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -6,8 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docloom.cli import main
-from tests.helpers import store_of
-from tests.test_streaming import changes
+from tests.helpers import changes, store_of
 
 MEMBER = "a" * 24
 

@@ -9,10 +9,7 @@ from docloom.functions.names import digits_of, group_of, index_from, slot_of, su
 from docloom.operators import denormalize, flatten, layout
 from docloom.sources.stores import DOCUMENTS
 from tests import brute_force
-from tests.helpers import assert_same_rows, document_rows, documents, plan_of
-
-ODD_KEYS = ["a", "b", "A", "_id", "a_b", "0", "1", "01", "a_1", "1_b", "b_0_a", "", "_", "é. y", "x\ny", "${a}", "'`\\"]
-ODD_VALUES = ["x", "y", "", " \t", "\xa0", "None", None, True, 7, 1.5, [], [1, "é"], {}]
+from tests.helpers import ODD_KEYS, ODD_VALUES, assert_same_rows, document_rows, documents, plan_of, random_document
 
 
 def table(spark, *docs):
@@ -20,18 +17,6 @@ def table(spark, *docs):
     return denormalize.exact_table(flat, layout.find_layouts(flat).of("c"))
 
 
-def random_document(rng, depth=0):
-    def value():
-        kind = rng.random() if depth < 2 else 1
-        if kind < 0.2:
-            return random_document(rng, depth + 1)
-        if kind < 0.4:
-            return [random_document(rng, depth + 1) for _ in range(rng.randint(1, 3))]
-        return rng.choice(ODD_VALUES)
-
-    return {key: value() for key in rng.sample(ODD_KEYS, rng.randint(0, 3))}
-
-
 @pytest.fixture(scope="module")
 def random_dump():
     rng = random.Random(7)

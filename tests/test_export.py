@@ -10,7 +10,7 @@ from pyspark import TaskContext, cloudpickle
 
 from docloom.frames import local_frame
 from docloom.jobs.discover import discover, find
-from docloom.jobs.export import export_collections, export_trial
+from docloom.jobs.export import export_collections, export_trial, sampled_routes
 from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.export_typed import export_typed
 from docloom.operators import logs
@@ -20,8 +20,7 @@ from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Storage
 from docloom.sources.stores import FrameStore, JsonLinesDump, LiveStore
 from tests import brute_force, fake_connector
-from tests.helpers import assert_same_rows, store_of
-from tests.test_denormalize import random_document
+from tests.helpers import assert_same_rows, random_document, store_of
 
 FLAT, NESTED, MIXED = {"_id": 1}, {"_id": 2, "a": [{"n": 1}, {"n": 2}]}, {"a": [{"n": 1}, 5]}
 
@@ -60,6 +59,12 @@ def test_route_needs_more_than_a_tenth_of_the_first_hundred_readable_documents(s
     assert routes == ["simple", "nested", "nested", "nested", "simple"]
 
 
+def test_routes_of_many_collections_that_follow_one_another_in_the_dump(spark):
+    collections = {f"c{n}": [FLAT] * (89 + n % 2) + [NESTED] * (120 + n) for n in range(50)}
+    routes = sampled_routes(store_of(spark, collections), list(collections))
+    assert list(routes.values()) == ["nested", "simple"] * 25
+
+
 def test_outcomes_quarantine_and_log(spark, folder):
     store = store_of(spark, {"good": [NESTED, None, "[]"], "bad": [NESTED, MIXED], "empty": [], "hollow": [{}, {}]})
     results = export_collections(store, folder, ["good", "ghost", "bad", "empty", "hollow", "good"])

@@ -4,7 +4,6 @@ The unreadable documents are made up for the tests.
 """
 
 import random
-from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,10 +19,9 @@ from docloom.sinks import upsert_table
 from docloom.sinks.export_folder import ExportFolder
 from docloom.sinks.upsert_table import UpsertTable
 from docloom.sources.storage import Storage
-from docloom.sources.stores import CHANGES
 from docloom.streaming import documents, logs
 from docloom.streaming.runner import Stream
-from tests.helpers import assert_same_rows, store_of
+from tests.helpers import assert_same_rows, changes, store_of
 
 JOBS = {
     "log classes": ("run_log", lambda stream, _: logs.start_class_counts(stream), logs.class_counts),
@@ -42,11 +40,6 @@ JOBS = {
 }
 
 
-def changes(spark, *rows):
-    """Changes given as ``(change_id, collection, key, op, doc)``."""
-    return local_frame(spark, [(row[0], datetime(2025, 1, 1), *row[1:]) for row in rows], CHANGES)
-
-
 @pytest.mark.parametrize("job", JOBS)
 def test_shuffled_repeated_and_interrupted_input_gives_the_same_table(spark, data_root, tmp_path, monkeypatch, job):
     data_dir, (table, start, result) = str(data_root / "sf0.001"), JOBS[job]
@@ -100,9 +93,10 @@ def test_small_upserts_are_folded_without_rewriting_the_large_part(spark, tmp_pa
         assert not table.upsert(rows, version)
 
     assert_same_rows(table.read(), [(k, 7 if k == 0 else 1) for k in range(-6, 20_000)])
-    live = sorted(set(map(str, tmp_path.glob("part-*"))) - set(table.superseded()))
-    assert len(live) <= 3
-    assert live[0].endswith("part-000000000000-000000000000")
+    in_place = {path.name for path in tmp_path.glob("part-*")}
+    assert {name for name in in_place if name.startswith("part-000000000000")} == {"part-000000000000-000000000000"}
+    assert len(in_place) <= 5
+    assert len(in_place) + len(list(tmp_path.glob("_replaced/*"))) == 7
 
 
 def test_merging_the_same_changes_again_alters_nothing(spark, tmp_path):
