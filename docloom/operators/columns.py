@@ -102,9 +102,11 @@ def stack(
     for table_name, members in groupby(in_order, key=lambda column: column.table_name):
         ids, cells = zip(*((str(column.column_id), cell(column)) for column in members))
         table = in_session(by_position(tables[table_name]), spark)
-        exploded = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (place, cell)")
-        stacks.append(exploded.selectExpr(f"array({', '.join(ids)})[place] AS column_id", "cell"))
-    return union_all(stacks) if stacks else local_frame(spark, [], f"column_id int, cell {cell_type}")
+        stacks.append(table.selectExpr(f"array({', '.join(ids)}) AS ids", f"array({', '.join(cells)}) AS cells"))
+    if not stacks:
+        return local_frame(spark, [], f"column_id int, cell {cell_type}")
+    exploded = union_all(stacks).selectExpr("ids", "posexplode_outer(cells) AS (place, cell)")
+    return exploded.selectExpr("ids[place] AS column_id", "cell")
 
 
 def for_every_column(columns: Sequence[TableColumn], measures: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ class ExportFolder:
         columns = rows.columns
         counts = Observation()
         filled = ", ".join(f"count(c{position})" for position in range(len(columns)))
-        measured = in_session(by_position(rows), self._session_for(columns, columns)).observe(
+        measured = in_session(by_position(rows), self._session_minding_case(_has_twins(columns))).observe(
             counts, F.expr("count(*) AS rows"), F.expr(f"array({filled}) AS filled")
         )
         with publishing(self.storage, self.table_path(result.collection_name)) as staged:
@@ -112,18 +112,23 @@ class ExportFolder:
         manifest = self.manifest(collection)
         if manifest is None:
             return local_frame(self.spark, [], ", ".join(f"{identifier(name)} string" for name in columns))
-        session = self._session_for(columns, manifest.columns)
+        session = self._session_minding_case(_has_twins(columns, manifest.columns))
         return read_table(session, self.table_path(collection), text_schema(columns))
 
     def tables(self, results: Sequence[ExportResult]) -> dict[str, DataFrame]:
         """The whole tables of those results that have one, by collection."""
-        written = [result for result in results if result.columns]
-        return {result.collection_name: self.read(result.collection_name, result.columns) for result in written}
+        columns = {result.collection_name: result.columns for result in results if result.columns}
+        session = self._session_minding_case(any(_has_twins(own) for own in columns.values()))
+        return {name: read_table(session, self.table_path(name), text_schema(own)) for name, own in columns.items()}
 
-    def _session_for(self, wanted: Sequence[str], stored: Sequence[str]) -> SparkSession:
-        """The folder's session, unless a wanted name could be taken for another that differs only in case."""
-        spellings = Counter(name.lower() for name in {*wanted, *stored})
-        return case_sensitive(self.spark) if any(spellings[name.lower()] > 1 for name in wanted) else self.spark
+    def _session_minding_case(self, needed: bool) -> SparkSession:
+        return case_sensitive(self.spark) if needed else self.spark
+
+
+def _has_twins(wanted: Sequence[str], stored: Sequence[str] = ()) -> bool:
+    """Whether a wanted name could be taken for another, wanted or stored, that differs only in case."""
+    spellings = Counter(name.lower() for name in {*wanted, *stored})
+    return any(spellings[name.lower()] > 1 for name in wanted)
 
 
 def _is_file_name(collection: str) -> bool:
