@@ -30,6 +30,13 @@ from docloom.sources.tables import read_table, spread
 
 TRIAL_COLLECTIONS = 3
 
+# Staged cells are only ever read whole, so statistics and a dictionary of their values would be wasted effort.
+STAGING_OPTIONS = {
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "parquet.enable.dictionary#cells.key_value.value": "false",
+}
+
 
 def export_collections(
     store: DocumentStore,
@@ -101,7 +108,7 @@ class _Shelves:
             "if(reason IS NULL, NULL, doc) AS doc",
             f"if(reason IS NULL, array_position({string_array(self._names)}, collection_name), 0) AS shelf",
         )
-        decoded.write.partitionBy("shelf").parquet(folder)
+        decoded.write.options(**STAGING_OPTIONS).partitionBy("shelf").parquet(folder)
         self._staged = read_table(store.spark, folder, decoded.schema)
 
     def tallies(self) -> dict[str, _Tally]:
