@@ -61,10 +61,15 @@ class Storage:
             found.append(Entry(f"{folder.rstrip('/')}/{name}", name, status.isDirectory(), modified_at))
         return sorted(found, key=lambda entry: entry.name)
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """The bytes and the number of files at or under a path."""
+        system, location = self._locate(path)
+        summary = system.getContentSummary(location)
+        return summary.getLength(), summary.getFileCount()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything under a folder."""
-        system, location = self._locate(path)
-        return system.getContentSummary(location).getLength()
+        return self.extent(path)[0]
 
     def read_text(self, path: str) -> str:
         """The content of a small metadata file."""

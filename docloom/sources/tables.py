@@ -78,11 +78,11 @@ def read_readable(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Da
 def heavy_tasks(spark: SparkSession, path: str) -> int | None:
     """Over how many tasks to spread CPU-heavy work on a small table; ``None`` where the scan is good as it is.
 
-    A table large enough to give every core a split of its own is never shuffled for this.
+    Spreading has to at least double the tasks, so a table with enough bytes or files is never shuffled for it.
     """
-    size, cores = Storage(spark).size(path), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // HEAVY_TASK_BYTES)
-    return tasks if tasks > 1 + size // SMALLEST_SPLIT_BYTES else None
+    size, files = Storage(spark).extent(path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // HEAVY_TASK_BYTES)
+    return tasks if tasks >= 2 * max(files, 1 + size // SMALLEST_SPLIT_BYTES) else None
 
 
 def spread(table: DataFrame, path: str, key: str) -> DataFrame:

@@ -19,8 +19,9 @@ from docloom.sinks.export_folder import ExportFolder
 from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Storage
 from docloom.sources.stores import FrameStore, JsonLinesDump, LiveStore
+from docloom.sources.tables import read_spread
 from tests import brute_force, fake_connector
-from tests.helpers import assert_same_rows, random_document, store_of
+from tests.helpers import assert_same_rows, plan_of, random_document, store_of
 
 FLAT, NESTED, MIXED = {"_id": 1}, {"_id": 2, "a": [{"n": 1}, {"n": 2}]}, {"a": [{"n": 1}, 5]}
 
@@ -208,6 +209,14 @@ def test_staged_cells_are_removed(spark, folder):
     assert set(scratch.glob("cells-*")) <= before
 
 
+def test_only_a_table_with_too_few_splits_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores + 1):
+        spark.range(0, 50_000, 1, files).selectExpr("id", "md5(string(id)) text").write.parquet(f"{tmp_path}/{files}")
+        plan = plan_of(read_spread(spark, f"{tmp_path}/{files}", "id"))
+        assert ("Exchange" in plan) == (files == 1 and cores >= 4)
+
+
 def test_trial_of_an_empty_store(spark, folder):
     summary = run_summary(results_table(spark, export_trial(store_of(spark, {}), folder)))
     assert_same_rows(summary, [(0, 0, 0, None, "", 0)])
