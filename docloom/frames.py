@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docloom.session import checkpoint_root
+from docloom.session import checkpoint_root, scratch_folder
 
 # The most that a measured table may weigh, as JSON text, to be sent to every executor.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -53,6 +53,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def rewrite(frame: DataFrame) -> DataFrame:
+    """Store a frame as a scratch table. Unlike a checkpoint, that gives Spark its true size instead of an estimate."""
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """:func:`materialize` a frame, and count the rows that meet a SQL condition on the way."""
     counted = Observation()

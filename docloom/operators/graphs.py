@@ -4,7 +4,10 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from docloom.frames import aggregate, materialize_and_count, union_all
+from docloom.frames import aggregate, materialize_and_count, rewrite, union_all
+
+# Spark squares its size estimate at every self-join and keeps it across checkpoints, until planning crawls.
+STEPS_PER_REWRITE = 8
 
 
 def join_paths(edges: DataFrame) -> DataFrame:
@@ -37,19 +40,20 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     ancestor has found, which doubles its reach: a chain of a million takes twenty steps. Nodes that have their
     root stop climbing, and once a step settles none, the rest can only be in or below a loop.
     """
-    start = nodes.selectExpr(f"{key} AS node", f"{key} AS top", "0L AS depth", f"{parent} AS next")
-    state, climbing = materialize_and_count(start, "next IS NOT NULL")
-    settled = []
-    while climbing:
+    state = nodes.selectExpr(f"{key} AS node", f"{key} AS top", "0L AS depth", f"{parent} AS next")
+    settled, climbing = [], None
+    for step in count(1):
         known = union_all([*settled, state]).selectExpr("node AS next", "struct(top, depth, next) AS above")
         settled.append(state.where("next IS NULL"))
         climbed = state.where("next IS NOT NULL").join(known, "next", "left").selectExpr(
             "node", "coalesce(above.top, top) AS top", "depth + coalesce(above.depth + 1, 0) AS depth", "above.next"
         )
         state, still_climbing = materialize_and_count(climbed, "next IS NOT NULL")
-        if still_climbing == climbing:
+        if still_climbing in (0, climbing):
             break
         climbing = still_climbing
+        if step % STEPS_PER_REWRITE == 0:
+            state, settled = rewrite(union_all([*settled, state])), []
     return union_all([*settled, state]).selectExpr(
         f"node AS {key}",
         "if(next IS NULL, top, NULL) AS root_id",
