@@ -77,6 +77,16 @@ def test_trial_run(spark, data_dir):
     assert_same_rows(exports.export_trial_run(spark, data_dir), expected)
 
 
+def test_audit_of_a_run(spark, data_dir):
+    expected = []
+    for name, rows in tables_of(data_dir).items():
+        size, width, filled = figures(rows)
+        logged = ("failed", None) if rows is None else ("completed", size)
+        found = (size, width, size * width - filled) if rows else (None, None, None)
+        expected.append((name, *logged, *found, rows is not None))
+    assert_same_rows(exports.export_run_audit(spark, data_dir).drop("numbered_columns"), expected)
+
+
 def test_simple_and_nested_route(spark, data_dir):
     docs = dump_of(data_dir).documents
     audit, rentals = export(docs["audit-log"], "simple"), export(docs["rentals"], "nested")
