@@ -23,6 +23,7 @@ logger = logging.getLogger(__name__)
 SAMPLE_ROWS = 3
 SAMPLE_COLUMNS = 5
 NAMED_NULL_COLUMNS = 5
+NAMED_NUMBERED_COLUMNS = 10
 
 
 def folder_status(spark: SparkSession, folder: str, expected: Sequence[str]) -> DataFrame:
@@ -63,7 +64,7 @@ def folder_status(spark: SparkSession, folder: str, expected: Sequence[str]) ->
 def verify_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: whether it can be read, its shape, and what doesn't belong in a finished export.
 
-    Each column that isn't a string is warned of, and a corner of each table is logged.
+    Each column that isn't a string is warned of. Numbered columns and a corner of each table are logged.
     """
     checked = _inspect(spark, folder, _findings)
     readable = sum(findings is not None for _, findings in checked)
@@ -104,13 +105,15 @@ def _findings(file: Entry, table: DataFrame) -> tuple:
     typed = [column for column in columns if not column.is_text]
     for column in typed:
         logger.warning("%s: column %s is %s, not a string", file.name, column.name, type_name(column.data_type))
+    if numbered := list(filter(looks_numbered, table.columns)):
+        logger.info("%s has numbered columns such as %s", file.name, ", ".join(numbered[:NAMED_NUMBERED_COLUMNS]))
     corner = preview(table, SAMPLE_ROWS, SAMPLE_COLUMNS).collect()
     logger.info("%s begins:\n%s", file.name, "\n".join(str(row.asDict()) for row in corner))
     return (
         rows,
         len(columns),
         len(typed),
-        sum(map(looks_numbered, table.columns)),
+        len(numbered),
         rows * len(columns) - sum(filled),
         ", ".join(with_nulls[:NAMED_NULL_COLUMNS]),
     )

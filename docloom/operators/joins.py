@@ -14,7 +14,7 @@ from docloom.operators.ordered import SlicedOrder
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table that has one row per key, salting the keys that a sample shows to be hot.
+    """Join rows to a table that has few rows per key, salting the keys that a sample shows to be hot.
 
     Adaptive execution can't split a hot key when the table is an aggregate on that same key. The salt is the
     row's input partition, which is the same on a retry and also spreads identical rows.

@@ -78,7 +78,7 @@ def country_category_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     products = exported(spark, data_dir, "flat_products", "_id", "category").dropna().distinct()
     entries = exported(spark, data_dir, "flat_invoices", "_id", "country", "product_id")
     sales = aggregate(
-        entries.join(products.toDF("product_id", "category"), "product_id"),
+        lookup_join(entries.where("product_id IS NOT NULL"), products.toDF("product_id", "category"), ["product_id"]),
         ["country", "category"],
         "count(*) AS entry_rows",
         "count(DISTINCT _id) AS invoices",
