@@ -67,11 +67,11 @@ def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
     return stored, counted.get["rows"]
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize and weigh the small side of a join, and mark it for broadcast only if it fits.
 
     A heavier side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     stored = materialize(frame)
     weight = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if weight <= limit_bytes else stored.hint("merge")
+    return F.broadcast(stored) if weight <= BROADCAST_LIMIT_BYTES else stored.hint("merge")
