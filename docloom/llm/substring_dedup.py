@@ -178,7 +178,8 @@ def _spans_by_shard(passages: DataFrame, demand: DataFrame, min_words: int, shar
 
     def by_lane(rows: DataFrame, lane: str):
         laned = rows.join(lanes, "shard").selectExpr("shard", "doc", "twin", "start", "text", f"{lane} AS lane")
-        return laned.repartition(shuffle_tasks(rows), "shard", "lane").groupBy("shard", "lane")
+        # Both sides stem from one table, and Spark tells their columns apart only once they are named anew.
+        return laned.toDF(*laned.columns).repartition(shuffle_tasks(rows), "shard", "lane").groupBy("shard", "lane")
 
     lanes = demand.selectExpr("shard", f"ceil(demand / {sharding.visitor_words}) AS lanes")
     reference = by_lane(_reference(passages), "explode(sequence(0, lanes - 1))")
