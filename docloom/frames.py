@@ -67,11 +67,20 @@ def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
     return stored, counted.get["rows"]
 
 
+def may_broadcast(weight_bytes: int) -> bool:
+    """Whether a table of this measured weight may be sent to every executor."""
+    return weight_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def weigh(frame: DataFrame) -> tuple[int, int]:
+    """A frame's number of rows, and their bytes as JSON text."""
+    return frame.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize and weigh the small side of a join, and mark it for broadcast only if it fits.
 
     A heavier side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     stored = materialize(frame)
-    weight = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(stored) if weight <= BROADCAST_LIMIT_BYTES else stored.hint("merge")
+    return F.broadcast(stored) if may_broadcast(weigh(stored)[1]) else stored.hint("merge")

@@ -21,7 +21,7 @@ from docloom.functions.sql_text import is_one_of, string_array
 from docloom.jobs.export_run import ExportRun
 from docloom.operators import denormalize, flatten
 from docloom.operators.collections import HEAD_SIZE, NESTED, ROUTE_SAMPLE, NestingSample, sample_heads, sample_nesting
-from docloom.operators.layout import Layouts, find_layouts
+from docloom.operators.layout import FoundLayout, find_layouts
 from docloom.session import run_concurrently, run_together
 from docloom.sinks.export_folder import EXPORTED, FAILED, ExportFolder, ExportResult
 from docloom.sources.storage import Storage, temporary_folder
@@ -121,15 +121,15 @@ class _Shelves:
         )
         return {name: _Tally(*figures) for name, *figures in counts.collect()}
 
-    def layouts(self) -> Layouts:
+    def layouts(self) -> Mapping[str, FoundLayout]:
         return find_layouts(self._staged.where("shelf > 0"), self._is_nested)
 
     def quarantine(self, path: str) -> None:
         if Storage(self._staged.sparkSession).exists(f"{self._folder}/shelf=0"):
             flatten.rejected(self._staged.where("shelf = 0")).write.parquet(path, mode="append")
 
-    def table(self, name: str, layouts: Layouts) -> DataFrame | None:
-        shelf, layout = self._names.index(name) + 1, layouts.of(name)
+    def table(self, name: str, layouts: Mapping[str, FoundLayout]) -> DataFrame | None:
+        shelf, layout = self._names.index(name) + 1, layouts[name]
         cells = self._staged.where(f"shelf = {shelf}")
         if layout.groups:
             cells = spread(cells, f"{self._folder}/shelf={shelf}", "doc_seq")

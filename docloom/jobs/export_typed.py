@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from docloom.frames import union_all
+from docloom.frames import materialize, union_all
 from docloom.functions.sql_text import identifier, literal
 from docloom.jobs.export_run import ExportRun
 from docloom.operators import denormalize, typed
@@ -28,18 +28,23 @@ def export_typed(rows: DataFrame, folder: ExportFolder, name: str, json_columns:
 
 
 def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame | None:
-    parsed = typed.parse_json_columns(rows, json_columns)
-    layout = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), "rows")).of("rows")
-    return denormalize.exact_table(typed.flatten_rows(parsed), layout)
+    parsed = _parsed(rows, json_columns)
+    layout = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), "rows"))["rows"]
+    return denormalize.exact_table(_as_collection(typed.flatten_rows(parsed), "rows"), layout)
 
 
 def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:
     if not json_columns:
         return typed.stringify_columns(rows)
-    parsed = typed.parse_json_columns(rows, json_columns)
+    parsed = _parsed(rows, json_columns)
     objects = (_as_collection(parsed.selectExpr(f"{identifier(column)} AS cells"), column) for column in json_columns)
     layouts = find_layouts(union_all(objects), unfold="false")
-    return typed.stringify_columns(parsed, {column: layouts.of(column).columns for column in json_columns})
+    return typed.stringify_columns(parsed, {column: layouts[column].parent_columns for column in json_columns})
+
+
+def _parsed(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:
+    """Decoded JSON is stored, as it is read both for the layout and for the table."""
+    return materialize(typed.parse_json_columns(rows, json_columns)) if json_columns else rows
 
 
 def _as_collection(cells: DataFrame, name: str) -> DataFrame:

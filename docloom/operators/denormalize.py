@@ -2,65 +2,63 @@
 
 A document gives, for each group of its collection, one row per index that holds a non-blank cell, or else one
 filler row with the group's suffixes set to ``''``. Groups are stacked, never crossed. Once the groups are known
-a document needs nothing from any other, so documents are unfolded where they are read and never shuffled.
+a document needs nothing from any other. They are a table that is weighed and broadcast, so documents are unfolded
+where they are read; only groups too heavy for that are joined with salted keys.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
 
-from docloom.frames import aggregate, broadcast_if_small
+from docloom.frames import aggregate, rewrite
 from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
 from docloom.functions.sql_text import let, literal, string_array
 from docloom.functions.text import is_blank
-from docloom.operators.layout import Layout, group_layouts
+from docloom.operators.joins import Lookup
+from docloom.operators.layout import FoundLayout, Layout, flattened_names, group_table, suffix_table, table_fields
 
 FILLER_INDEX = -1
 
-# Spark searches a map anew for every key. For more keys than this, one pass through JSON into a struct is faster.
-MAX_LOOKUPS = 20
+_ITEM = ("digits", "group_name")
+_CELL = ("suffix", *_ITEM)
 
 
-def table_rows(
-    documents: DataFrame, layout: Layout, *, without: Collection[str] = (), with_origin: bool = False
-) -> DataFrame:
-    """The all-string table of one collection's flattened documents, less the columns in ``without``.
+def table_rows(documents: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of flattened documents in a fixed layout, after their ``doc_seq``, ``group_name`` and ``item_index``.
 
-    ``with_origin`` puts ``doc_seq``, ``group_name`` and ``item_index`` in front, to tell where a row came from.
+    Cells for which the layout has no place are ignored. Of two names for one cell, the later in the document wins.
     """
-    origin = ["doc_seq", "group_name", "item_index"] if with_origin else []
-    rows, parents = _pick(documents, "cells", layout.parent_columns)
-    if layout.groups or with_origin:
-        rows = _unfold(rows, *_layout_literals(layout))
-    rows, children = _pick(rows, "item", layout.suffixes)
-    columns = [name for name in layout.columns if name not in without]
-    cells = [f"coalesce({children.get(name, 'NULL')}, {parents.get(name, 'NULL')})" for name in columns]
-    return rows.selectExpr(*origin, *cells).toDF(*origin, *columns)
+    members = ", ".join(f"{literal(group)}, {string_array(suffixes)}" for group, suffixes in layout.groups.items())
+    groups = f"CAST(map({members}) AS MAP<STRING, ARRAY<STRING>>)"
+    has_place = f"array_contains({groups}[child.group_name], child.suffix)"
+    rows = documents.selectExpr(
+        "doc_seq",
+        f"{_in_order('cells', layout.parent_columns)} AS parent",
+        f"filter({_children()}, child -> {has_place}) AS children",
+    )
+    each_group = f"inline(array_append(map_entries({groups}), NULL)) AS (group_name, suffixes)"
+    rows = _unfold(_with_items(rows).selectExpr("*", each_group), str(bool(layout.groups)))
+    return _as_table(rows, layout.parent_columns, layout.suffixes, ["doc_seq", "group_name", "item_index"])
 
 
-def exact_table(documents: DataFrame, layout: Layout) -> DataFrame | None:
-    """The table with just the columns that some row fills; ``None`` if there are none.
+def exact_table(documents: DataFrame, layout: FoundLayout) -> DataFrame | None:
+    """The all-string table of one collection, with just the columns that some row fills; ``None`` if there are none.
 
     A suffix that is always blank appears only in fillers. Only if there is one does it take a job to see which
     groups need a filler.
     """
+    parent = f"{_in_order('cells', layout.parent_columns)} AS parent"
+    if layout.groups is None:
+        return _as_table(documents.selectExpr(parent), layout.parent_columns) if layout.parent_columns else None
+    rows = documents.selectExpr("collection_name", parent, f"{_children()} AS children")
+    if layout.padded:
+        rows = _without_outranked(rows, documents)
+    rows = _unfold(layout.groups.join(_with_items(rows), ["collection_name"]))
     unused = set(layout.filler_only)
     if unused:
-        fillers = _unfold(documents, *_layout_literals(layout)).where(f"item_index = {FILLER_INDEX}")
-        for (group,) in fillers.select("group_name").distinct().collect():
-            unused -= set(layout.groups[group])
-    return table_rows(documents, layout, without=unused) if layout.columns else None
-
-
-def restrict(documents: DataFrame, layout: Layout) -> DataFrame:
-    """Drop the cells for which a layout that was fixed beforehand has no place."""
-    groups, _ = _layout_literals(layout)
-    is_parent = f"array_contains({string_array(layout.parent_columns)}, name)"
-    in_group = f"array_contains({groups}[{group_of('slot')}], {suffix_of('name', 'slot')})"
-    is_child = let("slot", slot_of("name"), in_group)
-    kept = f"map_filter(cells, (name, _) -> {is_parent} OR {is_child})"
-    return documents.selectExpr("* EXCEPT (cells)", f"{kept} AS cells")
+        filled = rows.where(f"item_index = {FILLER_INDEX}").selectExpr("explode(map_keys(item))").distinct()
+        unused -= {name for (name,) in filled.collect()}
+    return _as_table(rows, layout.parent_columns, [name for name in layout.suffixes if name not in unused])
 
 
 def denormalized_cells(documents: DataFrame) -> DataFrame:
@@ -76,7 +74,7 @@ def denormalized_cells(documents: DataFrame) -> DataFrame:
 def overwritten_parent_values(documents: DataFrame) -> DataFrame:
     """Count the rows in which a child's value or a filler takes the place of a different parent value."""
     children = _rows_of_all_collections(documents, "inner").selectExpr("*", "explode(item) AS (column_name, cell)")
-    overwrites = children.where("cells[column_name] != cell")
+    overwrites = children.where("parent[column_name] != cell")
     return aggregate(
         overwrites,
         ["collection_name", "group_name", "column_name"],
@@ -127,66 +125,112 @@ def fanout(documents: DataFrame) -> DataFrame:
 
 
 def _rows_of_all_collections(documents: DataFrame, how: str = "left") -> DataFrame:
-    """Denormalized rows as the maps ``parent`` and ``item``. An inner join leaves out collections without groups."""
-    with_layout = documents.join(broadcast_if_small(group_layouts(documents)), "collection_name", how)
-    parent = f"if(groups IS NULL, cells, map_filter(cells, (name, _) -> {slot_of('name')} = '')) AS parent"
-    return _unfold(with_layout.selectExpr("*", parent), "groups", "contested")
+    """Denormalized rows as the maps ``parent`` and ``item``. An inner join leaves out collections without groups.
+
+    The documents are stored first, so that they are decoded once.
+    """
+    documents = rewrite(documents)
+    groups = Lookup.of(group_table(table_fields(documents).where("group_name IS NOT NULL")))
+    rows = documents.selectExpr("*", f"{_children()} AS children")
+    if not (padded := groups.table.where("padded AND group_name IS NULL").select("collection_name")).isEmpty():
+        rows = _without_outranked(rows, groups._replace(table=padded).join(documents, ["collection_name"]))
+    suffixes = groups._replace(table=suffix_table(groups.table).selectExpr("*", "true AS grouped"))
+    parent = f"map_filter(cells, (name, _) -> {slot_of('name')} = '') AS parent"
+    rows = _with_items(rows.selectExpr("doc_seq", "collection_name", parent, "children"))
+    return _unfold(suffixes.join(rows, ["collection_name"], how), "grouped")
 
 
-def _pick(rows: DataFrame, cells: str, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Take the named cells out of a map column. Returns the rows and, by name, the expression that reads each."""
-    if len(names) <= MAX_LOOKUPS:
-        aliases = {name: f"{cells}_{place}" for place, name in enumerate(names)}
-        return rows.selectExpr("*", *(f"{cells}[{literal(name)}] AS {aliases[name]}" for name in names)), aliases
-    named = literal(StructType([StructField(name, StringType()) for name in names]).json())
-    record = f"from_json(to_json({cells}), {named}, map('mode', 'FAILFAST', 'maxStringLen', '{2**31 - 1}'))"
-    positional = ", ".join(f"c{place}: STRING" for place in range(len(names)))
-    picked = rows.selectExpr("*", f"CAST({record} AS STRUCT<{positional}>) AS {cells}_record")
-    return picked, {name: f"{cells}_record.c{place}" for place, name in enumerate(names)}
+def _in_order(cells: str, names: Sequence[str]) -> str:
+    """The values that a map has for ``names``, as an array. Spark would search the map anew for each lookup."""
+    wanted = f"map_from_arrays({string_array(names)}, array_repeat(0, {len(names)}))"
+    return f"slice(map_values(map_zip_with({wanted}, {cells}, (name, _, cell) -> cell)), 1, {len(names)})"
 
 
-def _layout_literals(layout: Layout) -> tuple[str, str]:
-    members = ", ".join(f"{literal(group)}, {string_array(suffixes)}" for group, suffixes in layout.groups.items())
-    contested = "CAST(NULL AS ARRAY<STRING>)" if layout.contested is None else string_array(layout.contested)
-    return f"CAST(map({members}) AS MAP<STRING, ARRAY<STRING>>)", contested
-
-
-def _unfold(documents: DataFrame, groups: str, contested: str) -> DataFrame:
-    """One row per item and filler, with ``group_name``, ``item_index`` and ``item``, a map from suffix to cell."""
-    fillers = f"""transform(array_except(map_keys({groups}), items.group_name), absent -> struct(
-        absent AS group_name,
-        {FILLER_INDEX}L AS item_index,
-        map_from_arrays({groups}[absent], array_repeat('', size({groups}[absent]))) AS item))"""
-    grouped = let("items", _items(contested), f"concat(items, {fillers})")
-    ungrouped = f"array(struct('' AS group_name, {FILLER_INDEX}L AS item_index, map() AS item))"
-    rows = documents.selectExpr("*", f"if(size({groups}) > 0, {grouped}, {ungrouped}) AS _rows")
-    # The array is never empty. Exploding it as a column, and outer, lets Spark generate code for that step and
-    # keeps it from computing the array again for a filter.
-    return rows.selectExpr("* EXCEPT (_rows)", "inline_outer(_rows)")
+def _as_table(
+    rows: DataFrame, parent_columns: Sequence[str], suffixes: Sequence[str] = (), origin: Sequence[str] = ()
+) -> DataFrame:
+    """Spread the array ``parent`` and the map ``item`` over columns. A child's cell comes before its parent's."""
+    sources = {name: f"parent[{place}]" for place, name in enumerate(parent_columns)}
+    if suffixes:
+        rows = rows.selectExpr(*origin, "parent", f"{_in_order('item', suffixes)} AS child")
+        sources |= {name: f"coalesce(child[{place}], {sources.get(name, 'NULL')})" for place, name in enumerate(suffixes)}
+    return rows.selectExpr(*origin, *sources.values()).toDF(*origin, *sources)
 
 
-def _items(contested: str) -> str:
-    """A document's items. Its numbered cells are sorted and cut into runs, which is O(n log n) for long lists."""
+def _children() -> str:
+    """A document's numbered cells that aren't blank, sorted so that those of an item, and rivals, lie together."""
     filled = f"filter({numbered_cells('cells')}, child -> NOT {is_blank('child.cell')})"
-    children = f"""sort_array(transform({filled}, (child, place) -> struct(
+    return f"""sort_array(transform({filled}, (child, place) -> struct(
         {group_of("child.slot")} AS group_name,
         {digits_of("child.slot")} AS digits,
         {suffix_of("child.name", "child.slot")} AS suffix,
-        array_position({contested}, child.name) AS precedence,
         place,
+        child.name,
         child.cell)))"""
 
-    def same(fields: tuple[str, ...], other: str) -> str:
-        return " AND ".join(f"child.{name} <=> {other}.{name}" for name in fields)
 
-    outranked = same(("suffix", "digits", "group_name"), "get(ranked, i + 1)")
-    settled = f"if(size({contested}) = 0, ranked, filter(ranked, (child, i) -> NOT ({outranked})))"
-    winners = let("ranked", children, settled)
-    continues_item = same(("digits", "group_name"), "get(children, i - 1)")
-    starts = f"array_remove(transform(children, (child, i) -> if({continues_item}, -1, i)), -1)"
-    places = "sequence(start, coalesce(get(starts, n + 1), size(children)) - 1)"
+def _same(fields: Sequence[str], other: str) -> str:
+    return "(" + " AND ".join(f"child.{name} <=> {other}.{name}" for name in fields) + ")"
+
+
+def _without_outranked(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Where ``children`` are rivals for one cell, keep the one whose name ``documents`` first show latest.
+
+    Documents with the same rivals share a verdict, so only the distinct lists of rivals are ranked.
+    """
+    is_rival = f"{_same(_CELL, 'get(children, i - 1)')} OR {_same(_CELL, 'get(children, i + 1)')}"
+    rivals = f"filter(children, (child, i) -> {is_rival})"
+    contest = f"sha2(to_json({rivals}.name), 256) AS contest"
+    entrants = documents.selectExpr("collection_name", f"{_children()} AS children")
+    entrants = entrants.selectExpr("collection_name", contest, f"{rivals} AS rivals")
+    entrants = entrants.selectExpr("collection_name", "contest", "inline_outer(rivals)").drop("place", "cell").distinct()
+    names = flattened_names(documents).withColumnRenamed("column_name", "name")
+    ranked = "sort_array(collect_list(struct(first_seen, name))).name"
+    per_cell = aggregate(
+        entrants.join(names, ["collection_name", "name"]),
+        ["collection_name", "contest", *_CELL],
+        f"slice({ranked}, 1, CAST(count(*) - 1 AS INT)) AS losers",
+    )
+    verdicts = Lookup.of(aggregate(per_cell, ["collection_name", "contest"], "flatten(collect_list(losers)) AS losers"))
+    if not verdicts.weight:
+        return rows
+    judged = verdicts.join(rows.selectExpr("*", contest), ["collection_name", "contest"], "left")
+    winners = "if(losers IS NULL, children, filter(children, child -> NOT array_contains(losers, child.name)))"
+    return judged.selectExpr("* EXCEPT (children, contest, losers)", f"{winners} AS children")
+
+
+def _with_items(rows: DataFrame) -> DataFrame:
+    """Cut the sorted ``children`` into ``items``, and note their groups. Of rivals that are left, the last wins."""
+    winners = f"filter(children, (child, i) -> NOT {_same(_CELL, 'get(children, i + 1)')})"
+    starts = f"array_remove(transform(winners, (child, i) -> if({_same(_ITEM, 'get(winners, i - 1)')}, -1, i)), -1)"
+    places = "sequence(start, coalesce(get(starts, n + 1), size(winners)) - 1)"
     item = f"""struct(
-        children[start].group_name AS group_name,
-        {index_from("children[start].digits")} AS item_index,
-        map_from_entries(transform({places}, i -> struct(children[i].suffix, children[i].cell))) AS item)"""
-    return let("children", winners, let("starts", starts, f"transform(starts, (start, n) -> {item})"))
+        winners[start].group_name AS group_name,
+        {index_from("winners[start].digits")} AS item_index,
+        map_from_entries(transform({places}, i -> struct(winners[i].suffix, winners[i].cell))) AS item)"""
+    items = let("winners", winners, let("starts", starts, f"transform(starts, (start, n) -> {item})"))
+    rows = rows.selectExpr("* EXCEPT (children)", f"{items} AS items")
+    return rows.selectExpr("*", "transform(items, item -> hash(item.group_name)) AS group_hashes")
+
+
+def _unfold(rows: DataFrame, grouped: str = "true") -> DataFrame:
+    """One row per item and filler, with ``group_name``, ``item_index`` and ``item``, a map from suffix to cell.
+
+    A document comes once with each group and its ``suffixes``, which gives a filler unless it has an item of that
+    group, and once with a null group, which gives its items. Hashes make the search for a group's item quick.
+    """
+    first_alike = "CAST(array_position(group_hashes, hash(group_name)) AS INT)"
+    has_item = f"""CASE {first_alike} WHEN 0 THEN false ELSE
+        items[{first_alike} - 1].group_name = group_name OR array_contains(items.group_name, group_name) END"""
+
+    def filler(group: str, cells: str) -> str:
+        return f"array(struct({group} AS group_name, {FILLER_INDEX}L AS item_index, {cells} AS item))"
+
+    made = f"""CASE
+        WHEN group_name IS NULL THEN if({grouped}, items, {filler("''", "map()")})
+        ELSE {filler("group_name", "map_from_arrays(suffixes, array_repeat('', size(suffixes)))")} END"""
+    needed = rows.where(f"if(group_name IS NULL, size(items) > 0 OR NOT {grouped} <=> true, NOT {has_item})")
+    # The array is never empty. Exploding it as a column, and outer, lets Spark generate code for that step and
+    # keeps it from computing the array again for a filter.
+    needed = needed.selectExpr("* EXCEPT (items, group_hashes, group_name, suffixes)", f"{made} AS _rows")
+    return needed.selectExpr("* EXCEPT (_rows)", "inline_outer(_rows)")

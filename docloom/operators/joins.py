@@ -6,10 +6,12 @@ answer is read off in order, so their work is a sort.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docloom.frames import aggregate, materialize_and_count
+from docloom.frames import aggregate, materialize, materialize_and_count, may_broadcast, weigh
 from docloom.operators.ordered import SlicedOrder
 
 
@@ -28,6 +30,24 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class Lookup(NamedTuple):
+    """A stored table that many rows with few different keys are joined to, and its weight in bytes."""
+
+    table: DataFrame
+    weight: int
+
+    @classmethod
+    def of(cls, table: DataFrame) -> "Lookup":
+        stored = materialize(table)
+        return cls(stored, weigh(stored)[1])
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Broadcast the table if it is light, and otherwise salt the hot keys of the rows."""
+        if may_broadcast(self.weight):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return lookup_join(rows, self.table.hint("merge"), keys, how)
+
+
 def complete_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """Every cell of a report whose two axes are given as distinct values.
 

@@ -12,27 +12,21 @@ from pyspark.sql import DataFrame, Row
 
 from docloom.frames import aggregate, materialize
 from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
-from docloom.functions.sql_text import is_one_of
+from docloom.functions.sql_text import literal
 from docloom.functions.text import is_blank
+from docloom.operators.joins import Lookup
 from docloom.operators.ordered import number_rows
 
-# Documents that use data as keys can have endless names. Such a collection can't be one wide table.
-MAX_TABLE_FIELDS = 20_000
+# What a name is taken to weigh in a broadcast, besides its own bytes.
+_NAME_OVERHEAD = 48
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How the cells of one collection become the rows and columns of a table.
-
-    ``groups`` gives the suffixes of each repeating group. ``contested`` lists names that fill the same cell,
-    such as ``a_1_x`` and ``a_01_x``; the later one wins. If they aren't known, the later in each document
-    does. ``filler_only`` are suffixes that are blank in every document and so appear in filler rows alone.
-    """
+    """A layout that a user fixes beforehand: the parent columns, and the suffixes of each repeating group."""
 
     parent_columns: Sequence[str]
     groups: Mapping[str, Sequence[str]] = field(default_factory=dict)
-    contested: Sequence[str] | None = None
-    filler_only: frozenset[str] = frozenset()
 
     @property
     def suffixes(self) -> list[str]:
@@ -46,23 +40,26 @@ class Layout:
 
 
 @dataclass(frozen=True)
-class Layouts:
-    """The layouts that were found for some collections, and the collections that have too many fields for one."""
+class FoundLayout:
+    """The layout that a collection's documents add up to. Only the names of its columns are held here.
 
-    found: Mapping[str, Layout]
-    too_wide: Sequence[str]
+    A list in a list makes a group per position, so the ``groups`` stay a table, as in :func:`suffix_table`.
+    ``filler_only`` are suffixes that are blank in every document and so appear in filler rows alone. Only if
+    some index is ``padded`` with zeros can two names, such as ``a_1_x`` and ``a_01_x``, fill the same cell.
+    """
 
-    def of(self, collection: str) -> Layout:
-        """A collection's layout, which is empty if it has no cells."""
-        if collection in self.too_wide:
-            raise ValueError("it has too many different fields for one table; export it as child rows instead")
-        return self.found.get(collection, Layout([]))
+    parent_columns: Sequence[str] = ()
+    suffixes: Sequence[str] = ()
+    filler_only: frozenset[str] = frozenset()
+    groups: Lookup | None = None
+    group_count: int = 0
+    numbered_columns: int = 0
+    padded: bool = False
 
 
 def column_layout(documents: DataFrame) -> DataFrame:
     """Each collection's flattened columns in first-seen order, with the number of documents that have them."""
-    measures = ("min(first_seen) AS first_seen", "sum(documents) AS documents")
-    names = materialize(aggregate(_sightings(documents), ["collection_name", "column_name"], *measures))
+    names = materialize(flattened_names(documents).drop("filled"))
     return number_rows(names, ["collection_name"], ["first_seen"], "column_order").selectExpr(
         "collection_name",
         "column_name",
@@ -97,89 +94,98 @@ def group_catalog(documents: DataFrame) -> DataFrame:
     )
 
 
-def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
-    """One row per parent column and per suffix of a group; ``group_name`` is null for a parent column.
+def flattened_names(documents: DataFrame) -> DataFrame:
+    """Per collection and ``column_name``: where it is ``first_seen``, in how many ``documents``, and if ever ``filled``.
 
-    Indexes are aggregated away, so long lists don't make the result larger. Where the SQL condition
-    ``unfold`` is false for a collection, numbered names are ordinary columns.
+    Grouping by the place in a document first keeps the large aggregate on fixed-width values, which Spark hashes,
+    where the minimum of a struct would make it sort every cell.
     """
-    names = _sightings(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
-    names = names.selectExpr(
-        "*",
-        f"if(slot = '', NULL, {group_of('slot')}) AS group_name",
-        f"{digits_of('slot')} AS digits",
-        f"if(slot = '', column_name, {suffix_of('column_name', 'slot')}) AS field_name",
+    cells = documents.selectExpr("collection_name", "doc_seq", "posexplode(cells) AS (place, column_name, cell)")
+    sightings = aggregate(
+        cells,
+        ["collection_name", "column_name", "place"],
+        "struct(min(doc_seq) AS doc_seq, place) AS first_seen",
+        "count(*) AS documents",
+        f"bool_or(NOT {is_blank('cell')}) AS filled",
     )
-    address = ["collection_name", "group_name", "field_name"]
-    common = ["min(first_seen) AS first_seen", "bool_or(filled) AS filled"]
-    spellings = "collect_list(struct(first_seen, column_name)) AS spellings"
-    per_index = aggregate(names, [*address, "digits"], *common, spellings)
-    rivals = "if(size(array_distinct(spellings.column_name)) > 1, spellings, NULL)"
-    return aggregate(per_index, address, *common, f"flatten(collect_list({rivals})) AS contested")
+    measures = "min(first_seen) AS first_seen", "sum(documents) AS documents", "bool_or(filled) AS filled"
+    return aggregate(sightings, ["collection_name", "column_name"], *measures)
 
 
-def group_layouts(documents: DataFrame) -> DataFrame:
-    """One row per collection that has groups: ``groups`` and ``contested`` as in :class:`Layout`.
+def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
+    """One row per parent column and per suffix of a group; ``group_name`` is null for a parent column.
 
-    A row holds a collection's schema, which is no larger than the filler rows of one of its documents.
+    Indexes are aggregated away, so long lists don't make the result larger. Where the SQL condition
+    ``unfold`` is false for a collection, numbered names are ordinary columns.
     """
-    per_group = aggregate(
-        table_fields(documents).where("group_name IS NOT NULL"),
-        ["collection_name", "group_name"],
-        "collect_list(field_name) AS suffixes",
-        "flatten(collect_list(contested)) AS contested",
-    )
+    names = flattened_names(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
     return aggregate(
-        per_group,
-        ["collection_name"],
-        "map_from_entries(collect_list(struct(group_name, suffixes))) AS groups",
-        "array_distinct(sort_array(flatten(collect_list(contested))).column_name) AS contested",
+        names,
+        [
+            "collection_name",
+            f"if(slot = '', NULL, {group_of('slot')}) AS group_name",
+            f"if(slot = '', column_name, {suffix_of('column_name', 'slot')}) AS field_name",
+        ],
+        "min(first_seen) AS first_seen",
+        "bool_or(filled) AS filled",
+        "count_if(slot != '') AS numbered_columns",
+        "bool_or(substring_index(slot, '_', -1) LIKE '0_%') AS padded",
     )
 
 
-def find_layouts(documents: DataFrame, unfold: str = "true", max_fields: int = MAX_TABLE_FIELDS) -> Layouts:
-    """The layout of each collection. The fields of one that has more than ``max_fields`` are never collected."""
-    fields = table_fields(documents, unfold)
-    too_wide = []
-    rows = fields.limit(max_fields + 1).collect()
-    if len(rows) > max_fields:
-        fields = materialize(fields)
-        sizes = fields.groupBy("collection_name").count()
-        too_wide = [row.collection_name for row in sizes.where(f"count > {max_fields}").collect()]
-        rows = fields.where(f"NOT {is_one_of('collection_name', too_wide)}").collect()
+def group_table(fields: DataFrame) -> DataFrame:
+    """One row per group with its ``fields`` in first-seen order, from some :func:`table_fields`.
 
-    by_collection = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.first_seen, row.field_name)):
-        by_collection[row.collection_name].append(row)
-    return Layouts({name: _layout(own) for name, own in by_collection.items()}, too_wide)
-
-
-def _sightings(documents: DataFrame) -> DataFrame:
-    """Per collection, name and place in a document: when first seen, in how many documents, and if ever filled.
-
-    Grouping by place as well keeps this large aggregate on fixed-width values, which Spark hashes, where the
-    minimum of a struct would make it sort every cell.
+    Each collection has one more row, whose ``group_name`` is null. It holds the parent columns, the collection's
+    total of ``numbered_columns``, and whether any index is ``padded`` with zeros.
     """
-    cells = documents.selectExpr("collection_name", "doc_seq", "posexplode(cells) AS (place, column_name, cell)")
+    own_and_collection = "stack(2, group_name, struct(first_seen, field_name, filled), NULL, NULL) AS (name, field)"
     return aggregate(
-        cells,
-        ["collection_name", "column_name", "place"],
-        "struct(min(doc_seq) AS doc_seq, place) AS first_seen",
-        "count(*) AS documents",
-        f"bool_or(NOT {is_blank('cell')}) AS filled",
+        fields.selectExpr("collection_name", "numbered_columns", "padded", own_and_collection),
+        ["collection_name", "name AS group_name"],
+        "sort_array(collect_list(field)) AS fields",
+        "sum(numbered_columns) AS numbered_columns",
+        "bool_or(padded) AS padded",
     )
 
 
-def _layout(fields: Sequence[Row]) -> Layout:
-    groups = defaultdict(list)
-    for row in fields:
-        groups[row.group_name].append(row.field_name)
-    parent_columns = groups.pop(None, [])
-    spellings = sorted(spelling for row in fields for spelling in row.contested)
-    certain = {row.field_name for row in fields if row.filled or row.group_name is None}
-    return Layout(
-        parent_columns,
-        dict(groups),
-        contested=list(dict.fromkeys(name for _, name in spellings)),
-        filler_only=frozenset(row.field_name for row in fields) - certain,
+def suffix_table(groups: DataFrame) -> DataFrame:
+    """What unfolding needs of a :func:`group_table`: the ``suffixes`` of each group, and none for the collection."""
+    return groups.selectExpr("collection_name", "group_name", "if(group_name IS NULL, NULL, fields.field_name) suffixes")
+
+
+def find_layouts(documents: DataFrame, unfold: str = "true") -> Mapping[str, FoundLayout]:
+    """The layout of each collection, which is empty for one without cells. One row per column is collected."""
+    groups = materialize(group_table(table_fields(documents, unfold)))
+    group_weight = "if(place = 0, octet_length(collection_name) + octet_length(group_name), 0)"
+    columns = aggregate(
+        groups.selectExpr("*", "get(fields, 0).first_seen AS group_seen", "posexplode_outer(fields) AS (place, field)"),
+        ["collection_name", "group_name IS NULL AS is_parent", "field.field_name AS name"],
+        "min(struct(group_seen, field.first_seen)) AS first_seen",
+        "bool_or(field.filled) AS filled",
+        "count_if(place = 0) AS groups",
+        f"sum({_NAME_OVERHEAD} + octet_length(field.field_name) + {group_weight}) AS weight",
+        "max(numbered_columns) AS numbered_columns",
+        "bool_or(padded) AS padded",
+    )
+    by_collection = defaultdict(list)
+    for row in columns.collect():
+        by_collection[row.collection_name].append(row)
+    suffixes = suffix_table(groups)
+    return defaultdict(FoundLayout, {name: _layout(name, own, suffixes) for name, own in by_collection.items()})
+
+
+def _layout(collection: str, rows: Sequence[Row], suffixes: DataFrame) -> FoundLayout:
+    columns = sorted((row for row in rows if row.name is not None), key=lambda row: (row.first_seen, row.name))
+    parents, children = [row.name for row in columns if row.is_parent], [row for row in columns if not row.is_parent]
+    if not children:
+        return FoundLayout(parents)
+    return FoundLayout(
+        parents,
+        suffixes=[row.name for row in children],
+        filler_only=frozenset(row.name for row in children if not row.filled) - set(parents),
+        groups=Lookup(suffixes.where(f"collection_name = {literal(collection)}"), sum(row.weight for row in children)),
+        group_count=sum(row.groups for row in children),
+        numbered_columns=max(row.numbered_columns for row in rows),
+        padded=any(row.padded for row in children),
     )

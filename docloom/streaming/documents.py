@@ -25,8 +25,7 @@ def start_export(stream: Stream, collection: str, layout: Layout) -> StreamingQu
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with kept(flatten.decode(batch)) as decoded:
-            documents = denormalize.restrict(flatten.accepted(decoded), layout)
-            rows = denormalize.table_rows(documents, layout, with_origin=True)
+            rows = denormalize.table_rows(flatten.accepted(decoded), layout)
             run_together(
                 batch.sparkSession,
                 lambda: append_batch(rows, stream.table_path, batch_id),

@@ -14,7 +14,7 @@ from tests.helpers import ODD_KEYS, ODD_VALUES, assert_same_rows, document_rows,
 
 def table(spark, *docs):
     flat = flatten.flatten_documents(documents(spark, *docs))
-    return denormalize.exact_table(flat, layout.find_layouts(flat).of("c"))
+    return denormalize.exact_table(flat, layout.find_layouts(flat)["c"])
 
 
 @pytest.fixture(scope="module")
@@ -64,7 +64,7 @@ def test_of_two_spellings_of_an_index_the_one_seen_later_in_the_collection_wins(
 def test_a_fixed_layout_ignores_other_cells_and_settles_spellings_by_the_document(spark):
     fixed = layout.Layout(["_id"], {"m": ["h"]})
     flat = flatten.flatten_documents(documents(spark, {"m_01_h": "z", "m_1_h": "a"}, {"_id": 2, "m_0_x": 1, "k": 1}))
-    rows = denormalize.table_rows(denormalize.restrict(flat, fixed), fixed, with_origin=True)
+    rows = denormalize.table_rows(flat, fixed)
     assert_same_rows(rows, [(1, "m", 1, None, "a"), (2, "m", -1, "2", "")])
 
 
@@ -81,7 +81,6 @@ def test_a_wide_collection_with_odd_names(spark):
 
     docs = [record() | {"list": [record(), record()]} for _ in range(10)] + [{}]
     rows = table(spark, *docs)
-    assert plan_of(rows).count("from_json") == 2
     assert_same_rows(rows, brute_force.project(brute_force.export(docs, "nested"), rows.columns))
 
 
@@ -99,18 +98,30 @@ def test_names_split_like_the_plain_rule(spark):
     assert dict(found) == {name: brute_force.split_name(name) for name in names}
 
 
-def test_the_table_is_built_without_a_shuffle_or_a_join(spark):
-    plan = plan_of(table(spark, {"a": [{"n": 1}]}))
-    assert "Exchange" not in plan
-    assert "Join" not in plan
+def test_documents_are_not_shuffled_and_groups_are_no_part_of_the_plan(spark):
+    plan = plan_of(table(spark, {"some_list": [{"n": 1}]}))
+    assert "hashpartitioning" not in plan
+    assert "some_list" not in plan
 
 
-def test_a_collection_with_too_many_fields_has_no_layout(spark):
-    rows = document_rows({"wide": [{f"k{n}": 1} for n in range(9)], "long": [{"a": [{"n": n} for n in range(50)]}]})
-    layouts = layout.find_layouts(flatten.flatten_documents(local_frame(spark, rows, DOCUMENTS)), max_fields=5)
-    assert layouts.found == {"long": layout.Layout([], {"a": ["n"]}, [])}
-    with pytest.raises(ValueError, match="too many"):
-        layouts.of("wide")
+def test_thousands_of_groups_make_a_narrow_table(spark):
+    parts = [{f"f{n}": n for n in range(10)}]
+    rows = table(spark, {"_id": 1, "a": [{"parts": parts}] * 2001}, {"_id": 2})
+    assert rows.columns == ["_id", *parts[0]]
+    assert_same_rows(rows, [("1", *"0123456789"), ("2", *[""] * 10)] * 2001)
+
+
+@pytest.mark.parametrize("width", [20, 21, 500])
+def test_any_key_survives_at_any_width(spark, width):
+    cells = {"_corrupt_record": "kept", "k" * 60_000: "long"} | {f"k{n}": str(n) for n in range(width - 2)}
+    for document in cells, {"list": [cells]}:
+        assert [row.asDict() for row in table(spark, document).collect()] == [cells]
+
+
+def test_a_layout_counts_its_groups_and_numbered_columns(spark):
+    flat = flatten.flatten_documents(documents(spark, {"a": [{"n": 1, "b": [{"m": 1}]}, {"n": 2}]}, {"a_01_n": 3}))
+    found = layout.find_layouts(flat)["c"]
+    assert (found.parent_columns, found.suffixes, found.group_count, found.numbered_columns) == ([], ["n", "m"], 2, 4)
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,12 @@
 """Size checks before a broadcast, and the shared scratch space."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from docloom import frames
-from docloom.operators import denormalize, flatten
+from docloom.operators import denormalize, flatten, layout, ordered
 from docloom.session import checkpoint_root
 from docloom.sinks.upsert_table import UpsertTable
 from tests.helpers import assert_same_rows, documents, plan_of
@@ -24,6 +25,16 @@ def test_layouts_are_broadcast_only_if_they_fit(spark, fits):
     assert_same_rows(cells, [(1, "c", "a", 0, "n", "1"), (2, "c", "a", -1, "n", "")])
 
 
+def test_a_hot_collection_is_salted_where_its_groups_are_too_heavy_to_broadcast(spark, fits, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 10)
+    docs = [{"a_01_n": "first"}, *[{"a_1_n": "wins", "a_01_n": "loses"}, {"b": [{"m": 1}]}] * 200]
+    flat = frames.materialize(flatten.flatten_documents(documents(spark, *docs)))
+    rows = denormalize.exact_table(flat, layout.find_layouts(flat)["c"])
+    assert all("_salt" in keys for keys in re.findall("hashpartitioning.*", plan_of(rows)))
+    assert ("hashpartitioning" in plan_of(rows)) != fits
+    assert_same_rows(rows, [("first", None), (None, ""), *[("wins", None), (None, ""), ("", None), (None, "1")] * 200])
+
+
 def test_upserted_keys_are_broadcast_only_if_they_fit(spark, tmp_path, fits):
     table = UpsertTable(spark, str(tmp_path), "k bigint, n bigint", ["k"], ["sum(n) AS n"])
     for start in (0, 1):
