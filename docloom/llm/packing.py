@@ -64,7 +64,7 @@ def pack_documents(
     tokenized = docs.select(
         F.struct(*map(column, keys)).alias("key"),
         column(source).cast("string").alias("source"),
-        token_ids(column(text), vocabulary, id_type).alias("ids"),
+        token_ids(docs.sparkSession, column(text), vocabulary, id_type).alias("ids"),
     )
     size, draw = f"length(ids) DIV {id_type.itemsize} AS doc_tokens", f"xxhash64({int(seed)}, key, ids) AS draw"
     tokens = store(tokenized.selectExpr("*", size, draw))

@@ -33,7 +33,7 @@ def held_out() -> Column:
 
 def word_vocabulary() -> Vocabulary:
     """The tokenizer for packing: a public BPE vocabulary with word ends, and id 1 after each document."""
-    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, wordwise=True)
+    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, wordwise=True, marks=".,;:!?")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

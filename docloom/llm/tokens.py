@@ -1,7 +1,8 @@
 """Turning texts into token ids with a ready-made tokenizer."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -9,17 +10,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docloom.llm.batches import list_array, offsets_of, portions
+from docloom.llm.batches import list_array, offsets_of, portions, utf8_texts
 
-# A task forgets the ids of the words it has met once there are more of them than this.
+# A worker forgets the later half of the words it has met once there are more of them than this.
 REMEMBERED_WORDS = 1_000_000
 
-_PORTION_BYTES = 4 << 20
-_TEXTS_PER_CALL = 4096
+_PORTION_BYTES = 8 << 20
+_TEXTS_PER_CALL = 512
+
+# A word that hardly any text holds, and whose id therefore shows where other words end.
+_SEPARATOR = "\x01"
 
 
 @dataclass(frozen=True)
@@ -27,17 +31,19 @@ class Vocabulary:
     """The JSON ``definition`` of a tokenizer of the ``tokenizers`` library, and the id that ends a document.
 
     Set ``wordwise`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-    encoded once per task, which gives the same ids several times faster.
+    encoded once per worker, which gives the same ids several times faster. Fewer words are distinct if ``marks``
+    names the ASCII punctuation that such a tokenizer always cuts from a letter before it.
     """
 
     definition: str
     end_id: int
     wordwise: bool = False
+    marks: str = ""
 
     @classmethod
-    def from_file(cls, name: str, end_id: int, *, folder: str | None = None, wordwise: bool = False) -> "Vocabulary":
+    def from_file(cls, name: str, end_id: int, *, folder: str | None = None, **traits) -> "Vocabulary":
         """Load a file of ``folder``, by default ``$TOKENIZER_DIR``. Executors don't need the file."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, wordwise)
+        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text("utf-8"), end_id, **traits)
 
     def id_type(self) -> np.dtype:
         """The smallest unsigned little-endian type that holds every id."""
@@ -45,13 +51,16 @@ class Vocabulary:
         return np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
 
-def token_ids(text: Column, vocabulary: Vocabulary, id_type: np.dtype) -> Column:
+def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary, id_type: np.dtype) -> Column:
     """The ids of a whole text and then the end id, as the bytes of an array of ``id_type``. Null is an empty text."""
+    # Each worker process keeps its own copy of a broadcast value from one task to the next.
+    per_worker = spark.sparkContext.broadcast([])
 
-    def tokenize(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary, id_type)
-        for texts in columns:
-            yield pa.concat_arrays([encoder.documents(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
+    def tokenize(texts: pa.Array) -> pa.Array:
+        if not per_worker.value:
+            per_worker.value.append(_Encoder(vocabulary, id_type))
+        (encoder,) = per_worker.value
+        return pa.concat_arrays([encoder.documents(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
 
     return F.arrow_udf(tokenize, "binary")(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -62,8 +71,17 @@ def binary_array(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(ids)])
 
 
+def _set_apart(texts: pa.Array, marks: str) -> pa.Array:
+    """The texts with a space between each ASCII letter and a mark that follows it."""
+    data = np.frombuffer(b"".join(utf8_texts(texts)), np.uint8)
+    at = np.flatnonzero(np.any([data[1:] == mark for mark in marks.encode("ascii")], axis=0)) + 1
+    at = at[np.isin(data[at - 1], list(string.ascii_letters.encode()))]
+    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    return binary_array(offsets + np.searchsorted(at, offsets), np.insert(data, at, ord(" "))).view(pa.string())
+
+
 class _Encoder:
-    """A task's tokenizer, with the words that it has encoded so far."""
+    """A worker's tokenizer, with the words that it has encoded so far."""
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype):
         # Spark runs a task on every core already.
@@ -72,34 +90,41 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        (self._separator,) = self._ids_of([_SEPARATOR])
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._one_by_one([])
 
     def documents(self, texts: pa.Array) -> pa.Array:
-        lists = self._by_words(texts) if self._vocabulary.wordwise else self._encode(texts)
+        lists = self._by_words(texts) if self._vocabulary.wordwise else self._in_calls(self._one_by_one, texts)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         ids = np.insert(lists.values.to_numpy(), offsets[1:], self._vocabulary.end_id)
         return binary_array(offsets + np.arange(len(offsets)), ids)
 
     def _by_words(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
+        known = len(self._words) if len(self._words) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
+        split = pc.ascii_split_whitespace(_set_apart(texts.cast(pa.string()), self._vocabulary.marks))
         # Values are numbered as they first appear, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, split.values]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words[:known], split.values]).dictionary_encode()
         self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        per_word = self._ids.take(numbered.indices[known:])
+        self._word_ids = pa.concat_arrays([self._word_ids[:known], self._in_calls(self._as_one, self._words[known:])])
+        per_word = self._word_ids.take(numbered.indices[known:])
         return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        sizes, ids = [], [np.empty(0, self._id_type)]
-        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL):
-            encoded = [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            sizes += map(len, encoded)
-            ids.append(np.fromiter(chain.from_iterable(encoded), self._id_type))
-        return list_array(offsets_of(sizes), np.concatenate(ids))
+    def _in_calls(self, encode: Callable[[Sequence[str]], pa.Array], texts: pa.Array) -> pa.Array:
+        calls = batched(texts.to_numpy(zero_copy_only=False), _TEXTS_PER_CALL)
+        return pa.concat_arrays([self._word_ids[:0], *map(encode, calls)])
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._encode(self._words)
+    def _as_one(self, words: Sequence[str]) -> pa.Array:
+        """Encode words as one text, which is cheaper, provided that the separators alone have the separator's id."""
+        ids = np.array(self._ids_of([f" {_SEPARATOR} ".join([*words, ""])])[0], self._id_type)
+        ends = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else ()
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return list_array(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _one_by_one(self, texts: Sequence[str]) -> pa.Array:
+        encoded = self._ids_of(texts)
+        return list_array(offsets_of(list(map(len, encoded))), np.fromiter(chain.from_iterable(encoded), self._id_type))
+
+    def _ids_of(self, texts: Sequence[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
