@@ -18,7 +18,7 @@ from docloom.llm.sharding import assign_shards, equal_shards, shard_of
 from docloom.llm.simhash import simhash_groups
 from docloom.llm.substring_dedup import remove_repeats
 from docloom.llm.tokens import Vocabulary
-from docloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from docloom.llm.toxicity import ToxicityModel, confirmed_examples, score_toxicity, train_toxicity
 from docloom.sources.tables import read_spread, read_table, table_path
 
 SHARDS = 8
@@ -44,7 +44,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     docs = _table(spark, data_dir, "documents").where(~held_out()).select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").where(~held_out())
     prior = labels.selectExpr("coalesce(avg(int(toxic = 1)), 0)").first()[0]
-    return train_toxicity(docs.join(labels.where("toxic = 1"), "doc_id", "semi"), docs, prior)
+    return train_toxicity(confirmed_examples(docs, labels.where("toxic = 1")), docs, prior)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import local_frame
+from docloom.frames import broadcast_if_small, local_frame
 from docloom.llm.features import Featurizer, SparseRows, featurized
-from docloom.operators.ordered import top_per_group
+from docloom.llm.frames import store
 
 
 def training_sample(
@@ -22,8 +22,11 @@ def training_sample(
     drawn = examples.where("label IS NOT NULL AND text != ''").withColumn(
         "draw", F.xxhash64(F.lit(seed), "label", "text")
     )
-    distinct = drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct()
-    in_turn = top_per_group(distinct, ["label"], "draw", max_texts).orderBy("rank", "draw").limit(max_texts)
+    distinct = store(drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct())
+    # Draws are uniform, so a draw and its label's size tell a text's turn closely enough, without ranking any label.
+    turn = F.col("count") * (0.5 + F.col("draw") / 2.0**64)
+    sized = distinct.join(broadcast_if_small(distinct.groupBy("label").count()), "label")
+    in_turn = sized.where(turn <= 2 * max_texts).orderBy(turn, "draw").limit(max_texts)
     chosen, room = [], max_bytes
     for row in in_turn.collect():
         if row.size <= room:

@@ -61,6 +61,18 @@ class ToxicityModel:
         return F.arrow_udf(toxicity, "double").asNondeterministic()(text.cast("string"))
 
 
+def confirmed_examples(
+    docs: DataFrame, confirmed: DataFrame, key: str = "doc_id", training: PuTraining = PuTraining()
+) -> DataFrame:
+    """The documents whose ``key`` is among the ``confirmed`` ones, as many as the training sample can hold.
+
+    The keys are sampled before the join, which bounds their broadcast and spares the texts a shuffle.
+    """
+    draw = F.xxhash64(F.lit(training.seed), column(key))
+    keys = confirmed.select(column(key)).distinct().orderBy(draw).limit(training.max_texts)
+    return docs.join(F.broadcast(keys), key, "semi")
+
+
 def train_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, *, text: str = "text", training: PuTraining = PuTraining()
 ) -> ToxicityModel:
