@@ -36,15 +36,20 @@ SPELLINGS = {
 }
 
 # These patterns apply to lower-case text in which every line follows a line feed. A copyright line has a sign, a year
-# or a placeholder for one, which tells it from a sentence that was wrapped just before the word "copyright".
+# or a placeholder for one, which tells it from a sentence that was wrapped just before the word "copyright". A list
+# number opens a paragraph or follows the end of a clause, wherever the lines break.
 _LINE_START = r"\n[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT = r"(?:©|c\) *+\d{4}|copyright[ :]*+(?:©|\(c\)|\d{4}|[<\[{]y))[^\n]*+"
-_RIGHTS_RESERVED = rf"(?:{_LINE_START}all rights reserved)?"
-_LIST_NUMBER = r"(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}\)) (?= *+\p{L})"
-_NOT_WORDING = rf"{_LINE_START}(?:{_COPYRIGHT}{_RIGHTS_RESERVED}|{_LIST_NUMBER})"
-_OWNER = r"copyright([^\p{L}\p{N}]++)owner"
-_BLANK_LINE = r"\n[ \t]*+(?=\n)"
-_PUNCTUATION = r"[^a-z0-9\n\f\p{L}\p{N}]++"
+_COPYRIGHT = r"(?:©|c\) *+\d{4}|copyright[ :]*+(?:©|\(c\)|\d{4}|[<\[{]y))[^\n\f]*+"
+_CLAUSE_END = r"(?:[:.;]\s(?<=\p{L}{2}.\s)|\f)[^\p{L}\p{N}]*+"
+
+# What is rewritten, in order: blank lines, copyright lines, list numbers, one synonym, and punctuation with spaces.
+_REWRITES = {
+    r"\n[ \t]*+(?=\n)": "\f",
+    rf"{_LINE_START}{_COPYRIGHT}(?:{_LINE_START}all rights reserved)?": "\n",
+    rf"({_CLAUSE_END})(?:\d\d?[.)]|[a-z]\)|[ivx]++\))(?=\s)": "$1",
+    r"copyright([^\p{L}\p{N}]++)owner": "copyright$1holder",
+    r"[^a-z0-9\n\f\p{L}\p{N}]++": "",
+}
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -110,9 +115,9 @@ def _canonical_lines(text: Column) -> Column:
     text = F.concat(F.lit("\n"), F.lower(F.coalesce(text.cast("string"), F.lit(""))))
     for variant, standard in {"\r\n": "\n", "\r": "\n", **SPELLINGS}.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    for pattern, replacement in (_BLANK_LINE, "\f"), (_NOT_WORDING, "\n"), (_OWNER, "copyright$1holder"):
+    for pattern, replacement in _REWRITES.items():
         text = F.regexp_replace(text, pattern, replacement)
-    return F.regexp_replace(text, _PUNCTUATION, "")
+    return text
 
 
 def _digest(lines: Column) -> Column:
