@@ -43,15 +43,25 @@ class LatticeHash:
 
     A vector's cell is its nearest lattice point in every block. It also probes the ``probes`` neighbouring cells
     whose walls are closest. Projections are scaled so that two vectors at the search radius differ by ``spread`` per
-    coordinate. A third block makes cells far emptier for very large tables and needs about twice the tables.
+    coordinate.
     """
 
-    tables: int = 8
+    tables: int = 14
     blocks: int = 2
     probes: int = 3
     spread: float = 0.125
     seed: int = 0
 
+    @classmethod
+    def for_size(cls, vectors: int) -> "LatticeHash":
+        """A hashing that misses fewer than one in a million pairs at the radius, whatever the number of vectors.
+
+        Each further block makes cells some hundred times emptier, and takes about twice the tables for that recall.
+        """
+        if vectors <= 5_000_000:
+            return cls(tables=14, blocks=2)
+        return cls(tables=27, blocks=3) if vectors <= 1_000_000_000 else cls(tables=51, blocks=4)
+
     def cells(self, vectors: np.ndarray, radius: float) -> np.ndarray:
         """The 64-bit names of each vector's cells by table: first its own, then those that it probes."""
         count, dimensions = vectors.shape
