@@ -20,6 +20,10 @@ TABLE_EXTENSION = ".parquet"
 STAMP_MARKER = "_stage1_"
 STAMP = "([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
 
+# A collection's slashes, colons, NULs and leading dot are percent-escaped in its file name, and so is what would be
+# mistaken for such an escape.
+_ESCAPES = "00|25|2E|2F|3A"
+
 
 def slot_of(name: str) -> str:
     """The item that a flattened name belongs to, as ``gear_0`` for ``gear_0_qty``; ``''`` if it isn't numbered.
@@ -72,6 +76,16 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return unique
 
 
+def escape_name(collection: str) -> str:
+    """A collection's name as that of a visible file which stays inside its folder."""
+    return re.sub(rf"[/:\0]|\A\.|%(?={_ESCAPES})", lambda mark: f"%{ord(mark[0]):02X}", collection)
+
+
+def unescape_name(file_name: str) -> str:
+    """Undo :func:`escape_name`."""
+    return re.sub(f"%({_ESCAPES})", lambda escape: chr(int(escape[1], 16)), file_name)
+
+
 def file_name_of(path: str) -> str:
     """The last part of a path."""
     return f"substring_index({path}, '/', -1)"

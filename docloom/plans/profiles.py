@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.jobs.convert import convert_tables
 from docloom.jobs.explore import explore
 from docloom.operators import profile, search, sketches
 from docloom.operators.profile import PREVIEW_ROWS, SHOWN_COLUMNS
@@ -20,6 +21,12 @@ def explore_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("path", "size_mb", "collection_name", "stamp")
 
 
+def convert_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the billing exports with inferred types, and return what became of each column."""
+    paths = [table_path(data_dir, name) for name in BILLING_TABLES]
+    return convert_tables(spark, paths, scratch_folder(spark, "typed"))
+
+
 def table_schema_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of each table."""
     return profile.schema_listing(read_tables(spark, data_dir, ANALYSED_TABLES))

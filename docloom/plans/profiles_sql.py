@@ -1,6 +1,6 @@
 """The exact profiles and searches in DuckDB SQL."""
 
-from docloom.plans.inputs import ANALYSED_TABLES
+from docloom.plans.inputs import ANALYSED_TABLES, BILLING_TABLES
 from docloom.plans.profiles import COUNTED_SEARCHES, INVOICE_SEARCH
 
 
@@ -98,3 +98,30 @@ SEARCH_MATCH_COUNTS = "\nUNION ALL\n".join(
     for table, columns in _TEXT_COLUMNS.items()
     for pattern in COUNTED_SEARCHES
 )
+
+CONVERT_EXPORT_TYPES = rf"""{WITH_CELLS}, tested AS (
+    SELECT table_name, column_name, nullif(nullif(cell, ''), 'None') AS value,
+           value IN ('True', 'False') AS is_boolean,
+           if(regexp_full_match(value, '-?[0-9]{{1,18}}(\.[0-9]{{1,6}})?'), value, NULL)::DECIMAL(24, 6) AS n,
+           if(contains(value, '.'), NULL, n) AS whole,
+           if(regexp_full_match(value, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{{6}})?')
+              AND value >= '0001', try_cast(value AS TIMESTAMP), NULL) AS moment
+    FROM cells
+), judged AS (
+    SELECT table_name, column_name, row_count, null_count AS nulls, count(value) AS value_count,
+           list_filter([
+               {{name: 'BOOLEAN', fit: count(*) FILTER (is_boolean), total: NULL}},
+               {{name: 'BIGINT', fit: count(whole), total: sum(whole)}},
+               {{name: 'DECIMAL(24,6)', fit: count(n), total: sum(n)}},
+               {{name: 'TIMESTAMP', fit: count(moment), total: NULL}}
+           ], lambda t: t.fit > 0 AND t.fit >= 0.95 * count(value) AND column_name <> '_id')[1] AS chosen,
+           min(moment) AS first_time, max(moment) AS last_time
+    FROM profile LEFT JOIN tested USING (table_name, column_name) WHERE table_name IN {BILLING_TABLES}
+    GROUP BY table_name, column_name, row_count, null_count
+)
+SELECT table_name, column_name, coalesce(chosen.name, 'VARCHAR') AS column_type, value_count,
+       coalesce(value_count - chosen.fit, 0) AS rejected_cells, coalesce(row_count - chosen.fit, nulls) AS null_count,
+       chosen.total AS number_total, if(column_type = 'TIMESTAMP', first_time, NULL) AS earliest,
+       if(column_type = 'TIMESTAMP', last_time, NULL) AS latest
+FROM judged
+"""

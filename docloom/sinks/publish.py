@@ -11,12 +11,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from docloom.session import unique_name
-from docloom.sources.storage import Storage, split_path
+from docloom.sources.storage import REPLACED, STAGING, Storage, split_path
 from docloom.sources.tables import read_table
 
-STAGING = "_staging"
-REPLACED = "_replaced"
-
 
 @contextmanager
 def publishing(storage: Storage, target: str) -> Iterator[str]:
@@ -42,10 +39,8 @@ def retire(storage: Storage, target: str) -> None:
 
 def finish_interrupted(storage: Storage, folder: str) -> None:
     """Complete any replacement in ``folder`` whose process died between its two renames."""
-    for staged in storage.entries(f"{folder}/{STAGING}"):
-        target = f"{folder}/{staged.name.partition('-')[2]}"
-        if storage.exists(f"{folder}/{REPLACED}/{staged.name}") and not storage.exists(target):
-            storage.move(staged.path, target)
+    for name, earlier in {entry.name: entry for entry in storage.half_replaced(folder)}.items():
+        storage.move(f"{folder}/{STAGING}/{split_path(earlier.path)[1]}", f"{folder}/{name}")
 
 
 def publish_table(rows: DataFrame, target: str) -> DataFrame:

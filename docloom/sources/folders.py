@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import local_frame
 from docloom.functions.names import TABLE_EXTENSION
+from docloom.session import run_concurrently
 from docloom.sources.storage import Entry, Storage
 
 LISTING = "path string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 def list_tables(spark: SparkSession, *folders: str) -> list[Entry]:
-    """The visible ``*.parquet`` files and folders directly in the given folders, each once, by path."""
-    storage = Storage(spark)
-    entries = {entry.path: entry for folder in folders for entry in storage.entries(folder)}
+    """The visible ``*.parquet`` files and folders directly in the given folders, each once, by folder and name.
+
+    A table that is just being replaced is listed at its earlier version.
+    """
+    storage, entries = Storage(spark), {}
+    for folder in folders:
+        found = [*storage.entries(folder), *storage.half_replaced(folder)]
+        entries |= {f"{folder.rstrip('/')}/{entry.name}": entry for entry in found}
     return [
         entry
         for _, entry in sorted(entries.items())
@@ -20,9 +26,31 @@ def list_tables(spark: SparkSession, *folders: str) -> list[Entry]:
     ]
 
 
+def table_paths(spark: SparkSession, *paths: str) -> list[str]:
+    """The given tables, where a path that isn't a table stands for all tables in that folder."""
+    tables = []
+    for path in paths:
+        tables += [path] if is_table(path) else [entry.path for entry in list_tables(spark, path)]
+    return tables
+
+
+def is_table(path: str) -> bool:
+    """Whether a path is named like a Parquet table."""
+    return path.rstrip("/").endswith(TABLE_EXTENSION)
+
+
+def list_logs(spark: SparkSession, folder: str) -> list[Entry]:
+    """The ``*.log`` files directly in a folder, by name; none if it doesn't exist."""
+    return [entry for entry in Storage(spark).entries(folder) if entry.name.endswith(".log") and not entry.is_folder]
+
+
 def folder_listing(spark: SparkSession, *folders: str) -> DataFrame:
     """What lies directly in the given folders as :data:`LISTING`. A table that is a folder counts as one file."""
     storage = Storage(spark)
+
+    def describe(file: Entry) -> tuple:
+        return file.path, storage.size(file.path) if file.is_folder else file.size_bytes, file.modified_at
+
     entries = {entry.path: entry for folder in folders for entry in storage.entries(folder)}
     files = [entry for entry in entries.values() if not entry.is_folder or entry.name.endswith(TABLE_EXTENSION)]
-    return local_frame(spark, [(file.path, storage.size(file.path), file.modified_at) for file in files], LISTING)
+    return local_frame(spark, run_concurrently(spark, describe, files), LISTING)

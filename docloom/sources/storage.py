@@ -4,7 +4,7 @@ import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -14,15 +14,21 @@ from docloom.session import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Beside published output lie a folder for what is being written and one for what has been replaced. An entry of
+# either is named VERSION-NAME.
+STAGING = "_staging"
+REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder in a listing. ``modified_at`` is in UTC."""
+    """A file or folder in a listing. ``modified_at`` is in UTC, and only a file has ``size_bytes``."""
 
     path: str
     name: str
     is_folder: bool
     modified_at: datetime
+    size_bytes: int
 
 
 def literal_path(path: str) -> str:
@@ -36,6 +42,12 @@ def split_path(path: str) -> tuple[str, str]:
     return (folder if slash else "."), name
 
 
+def published_name(path: str) -> str:
+    """The name of a path, or for a replaced version the name that it had."""
+    folder, name = split_path(path)
+    return name.partition("-")[2] if split_path(folder)[1] == REPLACED else name
+
+
 class Storage:
     """The Hadoop file systems of a session, with paths as strings."""
 
@@ -58,9 +70,17 @@ class Storage:
         for status in system.listStatus(location) if system.exists(location) else ():
             name = status.getPath().getName()
             modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
-            found.append(Entry(f"{folder.rstrip('/')}/{name}", name, status.isDirectory(), modified_at))
+            path = f"{folder.rstrip('/')}/{name}"
+            found.append(Entry(path, name, status.isDirectory(), modified_at, status.getLen()))
         return sorted(found, key=lambda entry: entry.name)
 
+    def half_replaced(self, folder: str) -> list[Entry]:
+        """The earlier versions, under their own names, of what is missing because its successor is yet to arrive."""
+        versions = {entry.name for entry in self.entries(f"{folder}/{STAGING}")}
+        missing = {version for version in versions if not self.exists(f"{folder}/{version.partition('-')[2]}")}
+        earlier = self.entries(f"{folder}/{REPLACED}") if missing else []
+        return [replace(entry, name=published_name(entry.path)) for entry in earlier if entry.name in missing]
+
     def extent(self, path: str) -> tuple[int, int]:
         """The bytes and the number of files at or under a path."""
         system, location = self._locate(path)

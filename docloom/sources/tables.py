@@ -1,16 +1,17 @@
 """Reading Parquet tables."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from docloom.frames import by_position
 from docloom.functions.names import TABLE_EXTENSION, unique_names
-from docloom.session import case_sensitive, run_concurrently
-from docloom.sources.storage import Storage, literal_path, split_path
+from docloom.session import Result, case_sensitive, run_concurrently
+from docloom.sources.storage import Storage, literal_path, published_name
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,7 @@ def table_path(folder: str, name: str) -> str:
 def by_table_name(paths: Iterable[str]) -> dict[str, str]:
     """Paths by their file name without the extension. Equal names from different folders get a number."""
     paths = list(dict.fromkeys(path.rstrip("/") for path in paths))
-    return dict(zip(unique_names([split_path(path)[1].removesuffix(TABLE_EXTENSION) for path in paths]), paths))
+    return dict(zip(unique_names([published_name(path).removesuffix(TABLE_EXTENSION) for path in paths]), paths))
 
 
 def text_schema(columns: Iterable[str]) -> StructType:
@@ -61,12 +62,18 @@ def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
     return dict(zip(names, run_concurrently(spark, lambda name: read_table(spark, table_path(folder, name)), names)))
 
 
-def read_readable(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Open tables by name and path. One that can't be read is warned of and left out."""
+def read_readable(spark: SparkSession, paths: Mapping[str, str], thorough: bool = False) -> dict[str, DataFrame]:
+    """Open tables by name and path. One that can't be read is warned of and left out.
+
+    That is judged by its schema or, if ``thorough``, by reading all its cells.
+    """
 
     def try_read(path: str) -> DataFrame | None:
         try:
-            return read_table(spark, path)
+            table = read_table(spark, path)
+            if thorough:
+                by_position(table).write.format("noop").mode("append").save()
+            return table
         except READ_ERRORS as error:
             logger.warning("Skipping %s, which can't be read: %s", path, describe_error(error))
             return None
@@ -75,6 +82,20 @@ def read_readable(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, Da
     return {name: table for name, table in tables if table is not None}
 
 
+def on_readable(
+    spark: SparkSession, paths: Mapping[str, str], work: Callable[[dict[str, DataFrame]], Result]
+) -> Result:
+    """Do ``work`` on the tables that can be read. Damage behind a sound footer is only looked for once it fails."""
+    tables = read_readable(spark, paths)
+    try:
+        return work(tables)
+    except READ_ERRORS:
+        sound = read_readable(spark, {name: paths[name] for name in tables}, thorough=True)
+        if len(sound) == len(tables):
+            raise
+    return work(sound)
+
+
 def heavy_tasks(spark: SparkSession, path: str) -> int | None:
     """Over how many tasks to spread CPU-heavy work on a small table; ``None`` where the scan is good as it is.
 
