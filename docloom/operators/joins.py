@@ -66,9 +66,32 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, time: str, fields
 
     The first field is when a version takes effect, and the others break ties towards the greatest. A version
     with a null field doesn't count. A row without a time or without a version by then gets nulls.
+
+    Versions that weigh little are broadcast, and the rows are not shuffled at all.
     """
+    versions = materialize(versions.select(key, *fields).dropna())
+    count, weight = weigh(versions)
+    if may_broadcast(weight):
+        return _as_of_by_search(rows, versions, key, time, fields, count)
+    return _as_of_by_timeline(rows, versions, key, time, fields)
+
+
+def _as_of_by_search(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, fields: Sequence[str], count: int
+) -> DataFrame:
+    """Each row searches its key's sorted versions. The binary search is unrolled, so that Spark generates its code."""
+    histories = aggregate(versions, [key], f"sort_array(collect_list(struct({', '.join(fields)}))) AS _history")
+    searching = rows.join(F.broadcast(histories), key, "left").withColumn("_passed", F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
+        step = f"if(get(_history, _passed + {stride - 1}).{fields[0]} <= {time}, _passed + {stride}, _passed)"
+        searching = searching.withColumn("_passed", F.expr(step))
+    in_force = (f"get(_history, _passed - 1).{field} AS {field}" for field in fields)
+    return searching.selectExpr(key, time, f"* EXCEPT ({key}, {time}, _history, _passed)", *in_force)
+
+
+def _as_of_by_timeline(rows: DataFrame, versions: DataFrame, key: str, time: str, fields: Sequence[str]) -> DataFrame:
     moments = rows.select(key, time).dropna().selectExpr("*", "true AS _asks", "NULL AS _version")
-    changes = versions.dropna(subset=[key, *fields]).selectExpr(key, fields[0], "false", f"struct({', '.join(fields)})")
+    changes = versions.selectExpr(key, fields[0], "false", f"struct({', '.join(fields)})")
     timeline = aggregate(moments.union(changes), [key, time], "bool_or(_asks) AS _asks", "max(_version) AS _version")
     timeline, total = materialize_and_count(timeline)
     answered = SlicedOrder.of(timeline, [key], [time], total=total).carry_forward(timeline, "_version", "_in_force")

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
+from docloom import frames
 from docloom.frames import local_frame, materialize
 from docloom.operators import joins, ordered
 from docloom.operators.cubes import cube_distinct_counts
@@ -89,7 +90,9 @@ def test_lookup_join_equals_a_plain_join(rows, how):
     assert_same_rows(result, rows.join(table, "k", how).collect())
 
 
-def test_as_of_join_equals_a_search(rows):
+@pytest.mark.parametrize("limit", [frames.BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "timeline"])
+def test_as_of_join_equals_a_search(rows, monkeypatch, limit):
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", limit)
     versions = rows.where("id % 10 = 0").selectExpr("k", "t AS since", "v AS price")
     known = versions.dropna().collect()
 
@@ -98,6 +101,7 @@ def test_as_of_join_equals_a_search(rows):
         return max(earlier, default=(None, None))
 
     result = joins.as_of_join(rows, versions, "k", "t", ["since", "price"])
+    assert ("hashpartitioning" in plan_of(result).partition("BroadcastExchange")[0]) == (limit == 0)
     assert_same_rows(result.select("id", "since", "price"), [(row.id, *in_force(row)) for row in rows.collect()])
 
 
