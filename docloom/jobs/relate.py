@@ -18,7 +18,7 @@ from docloom.operators.relationships import COMMON_FIELD, FOREIGN_KEY, candidate
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_text
 from docloom.sources.storage import Storage
-from docloom.sources.tables import READ_ERRORS, by_table_name, describe_error, read_readable
+from docloom.sources.tables import READ_ERRORS, by_table_name, describe_error, on_readable
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class Options(NamedTuple):
 def relate_files(spark: SparkSession, paths: Sequence[str], folder: str, options: Options = Options()) -> DataFrame:
     """Analyse the given files in order and save the outcome in ``folder``. An unreadable file is left out."""
     named_paths = by_table_name(paths)
-    return relate(spark, read_readable(spark, named_paths), named_paths, folder, options)
+    return on_readable(spark, named_paths, lambda tables: relate(spark, tables, named_paths, folder, options))
 
 
 def relate_exports(exports: ExportFolder, results: Sequence[ExportResult]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keys and relationships between tables, found from their column names and values.
 
 No two tables are ever joined. The columns in question are stacked and grouped by value, which counts equal
-cells before the shuffle and answers all pairs of columns at once.
+cells before the shuffle and answers all pairs of columns at once. The lists of pairs grow with the square of the
+columns, so they are broadcast only while they are known to be small.
 """
 
 from collections import defaultdict
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import aggregate, by_position, local_frame
+from docloom.frames import aggregate, by_position, local_frame, may_broadcast
 from docloom.functions.names import PRIMARY_KEY, REFERENCE_ENDINGS
 from docloom.functions.sql_text import is_one_of, literal
 from docloom.functions.text import is_object_id
@@ -41,6 +42,9 @@ PROBE_HEAD_ROWS = 500
 
 IS_CANDIDATE = "is_foreign_key OR is_reference_field"
 
+# What the figures of one pair of columns weigh.
+_FIGURES_BYTES = 100
+
 
 class Relationship(NamedTuple):
     """An edge from a column of one table to a column of another."""
@@ -120,13 +124,18 @@ def key_coverage(tables: Tables) -> DataFrame:
 
 
 def orphaned_references(tables: Tables, relationships: Sequence[Relationship]) -> DataFrame:
-    """For each foreign key among the relationships, the references that point nowhere and their rows."""
+    """For each column that is a foreign key, the references that none of its ``to_tables`` has, and their rows."""
     by_name = {(column.table_name, column.name): column for column in columns_of(tables)}
     pairs = [(by_name[edge[:2]], by_name[edge[2:4]]) for edge in relationships if edge.relationship_type == FOREIGN_KEY]
-    values = _rows_per_column(tables, pairs, "cell != ''").withColumnRenamed("column_id", "from_id")
-    references = values.join(F.broadcast(pair_catalog(values.sparkSession, pairs)), "from_id")
-    orphans = references.where("rows_in[to_id] IS NULL")
-    return orphans.selectExpr("from_table", "from_column", "to_table", "cell", "rows_in[from_id] AS row_count")
+    targets = aggregate(
+        pair_catalog(session_of(tables), pairs),
+        ["from_id AS column_id", "from_table", "from_column"],
+        "collect_list(to_id) AS to_ids",
+        "array_join(sort_array(collect_list(to_table)), ', ') AS to_tables",
+    )
+    references = _rows_per_column(tables, pairs, "cell != ''").join(targets, "column_id")
+    orphans = references.where("NOT arrays_overlap(map_keys(rows_in), to_ids)")
+    return orphans.selectExpr("from_table", "from_column", "to_tables", "cell", "rows_in[column_id] AS row_count")
 
 
 def common_field_overlap(tables: Tables) -> DataFrame:
@@ -218,7 +227,7 @@ def _pairs_sharing_a_value(tables: Tables, pairs: Sequence[Pair]) -> dict[int, b
         return f"getbit(holders[CAST({bit} DIV 64 AS INT)], {bit} % 64) = 1"
 
     wanted = [(bits[source], bits[target], place) for place, (source, target) in enumerate(pairs)]
-    tests = F.broadcast(local_frame(sets.sparkSession, wanted, "source int, target int, place int"))
+    tests = local_frame(sets.sparkSession, wanted, "source int, target int, place int")
     members = sets.selectExpr("*", f"explode(sequence(0, {len(bits) - 1})) AS source").where(holds("source"))
     passed = members.join(tests, "source").where(holds("target"))
     return dict(aggregate(passed, ["place"], "bool_or(non_empty)").collect())
@@ -236,7 +245,7 @@ def _compare(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:
     """One row per pair with exact figures on the cells for which ``counted`` holds."""
     listed = pair_catalog(session_of(tables), pairs)
     ends = listed.selectExpr("from_id", "to_id", "explode(array(from_id, to_id)) AS column_id")
-    held = _rows_per_column(tables, pairs, counted).join(F.broadcast(ends), "column_id")
+    held = _rows_per_column(tables, pairs, counted).join(ends, "column_id")
     figures = aggregate(
         held.selectExpr("*", "if(column_id = from_id, rows_in[from_id], NULL) AS rows", "rows_in[to_id] AS partners"),
         ["from_id", "to_id"],
@@ -246,4 +255,6 @@ def _compare(tables: Tables, pairs: Sequence[Pair], counted: str) -> DataFrame:
         "sum(rows * partners) AS join_rows",
         "sum(if(partners IS NULL, rows, 0)) AS orphan_rows",
     )
-    return listed.join(F.broadcast(figures), ["from_id", "to_id"], "left").fillna(0)
+    if may_broadcast(len(pairs) * _FIGURES_BYTES):
+        figures = F.broadcast(figures)
+    return listed.join(figures, ["from_id", "to_id"], "left").fillna(0)

@@ -48,9 +48,11 @@ UNION SELECT *, '_id', 'foreign_key', 'high' FROM ({_ALL_FOREIGN_KEYS})
 """
 
 ORPHANED_REFERENCES = f"""{_WITH_ROLES}
-SELECT k.*, cell, n AS row_count
-FROM ({_ALL_FOREIGN_KEYS}) k JOIN refs ON table_name = from_table AND column_name = from_column
-WHERE NOT EXISTS (SELECT 1 FROM counts c WHERE c.table_name = to_table AND c.column_name = '_id' AND c.cell = refs.cell)
+SELECT from_table, from_column, string_agg(to_table, ', ' ORDER BY to_table) AS to_tables, r.cell, r.n AS row_count
+FROM ({_ALL_FOREIGN_KEYS}) k
+JOIN refs r ON r.table_name = from_table AND r.column_name = from_column
+LEFT JOIN counts c ON c.table_name = to_table AND c.column_name = '_id' AND c.cell = r.cell
+GROUP BY from_table, from_column, r.cell, r.n HAVING count(c.cell) = 0
 """
 
 RELATIONSHIP_SUMMARY = f"""{_WITH_ROLES}, outgoing AS (

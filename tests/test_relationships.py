@@ -50,6 +50,16 @@ def test_keys_to_earlier_tables_are_found_only_on_request(spark):
     assert found(tables, both_directions=True) == [("children", "parentId", "parents", "_id", "foreign_key")]
 
 
+def test_an_orphan_is_absent_from_all_targets_of_its_column(spark):
+    tables = {
+        "cars": table(spark, owner_id=["u", "f", "f", "gone", "gone", "", None]),
+        "users": table(spark, _id=["u"]),
+        "firms": table(spark, _id=["f"]),
+    }
+    orphans = relationships.orphaned_references(tables, relationships.find_relationships(tables, {0}))
+    assert_same_rows(orphans, [("cars", "owner_id", "firms, users", "gone", 2)])
+
+
 def test_more_columns_than_bits_in_a_word(spark):
     rng = random.Random(2)
     names = ["_id", *(f"k{n}" for n in range(40)), *(f"r{n}_id" for n in range(15))]
