@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.functions.names import TABLE_EXTENSION
+from docloom.functions.json_walk import BASIC_TAGS, CANONICAL_TAGS
 from docloom.jobs import discover, explore, export, export_typed, folder_reports, refresh, relate, run_logs
+from docloom.jobs.compare import compare_folders
+from docloom.jobs.convert import convert_tables
 from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.workbench import QueryError, Workbench
 from docloom.operators import denormalize, diagram, flatten, graphs, listing, logs, search
@@ -19,7 +21,7 @@ from docloom.operators.layout import Layout, column_layout, group_catalog
 from docloom.session import build_session
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_table
-from docloom.sources.folders import folder_listing, list_tables
+from docloom.sources.folders import folder_listing, is_table, table_paths
 from docloom.sources.lines import LOG_LINES, read_log_files
 from docloom.sources.stores import CHANGES, DOCUMENTS, DocumentStore, JsonLinesDump, LiveStore, parquet_dump
 from docloom.sources.tables import read_table
@@ -31,7 +33,7 @@ SHOWN_ROWS = 100
 
 DOCUMENT_REPORTS = {
     "kinds": field_kinds,
-    "rejected": lambda documents, tagged: flatten.rejected(flatten.decode(documents, tagged=tagged)),
+    "rejected": lambda documents, tags: flatten.rejected(flatten.decode(documents, tags=tags)),
     "collisions": flatten.name_collisions,
     "child-rows": flatten.child_rows,
 }
@@ -49,6 +51,7 @@ LOG_REPORTS = {
     "tail": lambda lines: logs.classified_tail(lines).orderBy("log_id", "line_no"),
     "records": logs.log_records,
     "attempts": logs.collection_attempts,
+    "routes": logs.collection_routes,
     "health": lambda lines: logs.collection_health(logs.collection_attempts(lines)),
 }
 
@@ -85,7 +88,8 @@ def _present(report: DataFrame, args: Namespace) -> None:
 def _store(spark: SparkSession, args: Namespace) -> DocumentStore:
     if args.dump:
         return parquet_dump(spark, args.dump, args.listed)
-    return JsonLinesDump(spark, args.json_lines) if args.json_lines else LiveStore(spark, *args.live)
+    tags = CANONICAL_TAGS if args.canonical else BASIC_TAGS
+    return JsonLinesDump(spark, args.json_lines, tags) if args.json_lines else LiveStore(spark, *args.live, tags=tags)
 
 
 def _discover(spark: SparkSession, args: Namespace) -> Outcome:
@@ -99,8 +103,8 @@ def _inspect(spark: SparkSession, args: Namespace) -> Outcome:
     names = export.parse_names(args.names) if args.names else store.collection_names()
     documents = store.spread(store.documents(names))
     if args.report in DOCUMENT_REPORTS:
-        return DOCUMENT_REPORTS[args.report](documents, store.tagged)
-    return CELL_REPORTS[args.report](flatten.flatten_documents(documents, store.tagged))
+        return DOCUMENT_REPORTS[args.report](documents, store.tags)
+    return CELL_REPORTS[args.report](flatten.flatten_documents(documents, store.tags))
 
 
 def _export(spark: SparkSession, args: Namespace) -> Outcome:
@@ -159,19 +163,35 @@ def _audit(spark: SparkSession, args: Namespace) -> Outcome:
 
 
 def _explore(spark: SparkSession, args: Namespace) -> Outcome:
-    """Write a report on Parquet tables: previews, column details, statistics and top values."""
-    return explore.explore(spark, _table_paths(spark, args.tables), args.report)
+    """Write a report on Parquet tables: previews, types, column details, statistics, top values and matches."""
+    paths = table_paths(spark, *args.tables)
+    if args.search is None:
+        return explore.explore(spark, paths, args.report)
+    return explore.explore_and_search(spark, paths, args.report, explore.Search(args.search, args.column))
 
 
 def _search(spark: SparkSession, args: Namespace) -> Outcome:
     """Find the rows of a table in which any text column matches a regular expression."""
-    return search.search_rows(read_table(spark, args.table), args.pattern, args.column)
+    table = read_table(spark, args.table)
+    found = search.search_rows(table, args.pattern, args.column)
+    print(f"{found.count():,} rows of {table.count():,} match.")
+    return found
+
+
+def _compare(spark: SparkSession, args: Namespace) -> Outcome:
+    """Show which rows and columns each table has gained and lost from one export folder to another."""
+    return compare_folders(spark, args.earlier, args.later, args.report)
+
+
+def _convert(spark: SparkSession, args: Namespace) -> Outcome:
+    """Give all-string tables the types that their values have, and quarantine the cells that don't fit."""
+    return convert_tables(spark, table_paths(spark, *args.tables), args.target)
 
 
 def _relate(spark: SparkSession, args: Namespace) -> Outcome:
     """Find the relationships between tables and save them as metadata and a diagram."""
     options = relate.Options(args.both_directions, args.sample_rows)
-    return diagram.edges(relate.relate_files(spark, _table_paths(spark, args.tables), args.metadata, options))
+    return diagram.edges(relate.relate_files(spark, table_paths(spark, *args.tables), args.metadata, options))
 
 
 def _diagram(spark: SparkSession, args: Namespace) -> Outcome:
@@ -193,12 +213,17 @@ def _sql(spark: SparkSession, args: Namespace) -> Outcome:
     targets = {file_format: path for file_format in ("csv", "parquet") if (path := getattr(args, file_format))}
     for file_format, path in targets.items():
         workbench.deliver(text, path, file_format)
-    return None if targets else workbench.sql(text)
+    if not targets:
+        with workbench.explaining_errors():
+            _present(workbench.sql(text), args)
+    return None
 
 
 def _logs(spark: SparkSession, args: Namespace) -> Outcome:
     """Report on a folder of run logs, or on a Parquet table of their lines."""
-    lines = read_table(spark, args.source, LOG_LINES) if _is_table(args.source) else read_log_files(spark, args.source)
+    if args.report == "files":
+        return run_logs.log_files(spark, args.source).orderBy("file_name")
+    lines = read_table(spark, args.source, LOG_LINES) if is_table(args.source) else read_log_files(spark, args.source)
     return LOG_REPORTS[args.report](lines)
 
 
@@ -230,18 +255,6 @@ def _stream(spark: SparkSession, args: Namespace) -> Outcome:
     return result(stream)
 
 
-def _table_paths(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    """The given tables, where a path that isn't a table stands for all tables in that folder."""
-    tables = []
-    for path in paths:
-        tables += [path] if _is_table(path) else [entry.path for entry in list_tables(spark, path)]
-    return tables
-
-
-def _is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(TABLE_EXTENSION)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="docloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -260,6 +273,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--json-lines", metavar="FOLDER", help="one subfolder of JSON-lines files per collection")
     source.add_argument("--live", nargs=2, metavar=("ADDRESS", "DATABASE"), help="a running document store")
     store.add_argument("--listed", metavar="PATH", help="with --dump: Parquet table that lists the collections")
+    store.add_argument("--canonical", action="store_true", help="integers, doubles and bytes carry type tags too")
     folder.add_argument("folder", help="the export folder")
     choice.add_argument("--search", default="", help="text that a collection's name must contain")
     choice.add_argument("--filter", choices=FILTERS, default="all")
@@ -292,7 +306,18 @@ def _parser() -> ArgumentParser:
     command(_files)("folders", nargs="+")
     command(_verify, folder)
     command(_audit, folder)
-    command(_explore, tables)("--report", required=True, metavar="FOLDER", help="where to write the report")
+
+    option = command(_compare)
+    option("earlier", help="an export folder")
+    option("later", help="its successor")
+    option("--report", required=True, metavar="FOLDER", help="where to write the added and removed rows")
+
+    command(_convert, tables)("--target", required=True, metavar="FOLDER", help="where to write the typed tables")
+
+    option = command(_explore, tables)
+    option("--report", required=True, metavar="FOLDER", help="where to write the report")
+    option("--search", metavar="PATTERN", help="also deliver and count the rows that match a regular expression")
+    option("--column", action="append", help="a column to search; all by default")
 
     option = command(_search)
     option("table")
@@ -315,7 +340,7 @@ def _parser() -> ArgumentParser:
 
     option = command(_logs)
     option("source")
-    option("--report", choices=LOG_REPORTS, default="counts")
+    option("--report", choices=[*LOG_REPORTS, "files"], default="counts")
 
     option = command(_ship_logs)
     option("source", help="the folder of text logs")

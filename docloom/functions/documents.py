@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from docloom.functions import json_walk
+from docloom.functions.json_walk import Tags
 
 cloudpickle.register_pickle_by_value(json_walk)
 
@@ -23,18 +24,21 @@ def _text_records(*fields: str) -> pa.DataType:
     return pa.list_(pa.struct([(field, pa.string()) for field in fields]))
 
 
-def _reader(name: str, read: Callable[..., object], value_type: pa.DataType, tagged: bool) -> Callable[..., Column]:
+def _reader(name: str, read: Callable[..., object], value_type: pa.DataType, tags: Tags) -> Callable[..., Column]:
     """A UDF that decodes its first argument and hands the document and any further arguments to ``read``."""
     result_type = pa.struct([("reason", pa.string()), ("list_name", pa.string()), ("value", value_type)])
 
     def read_batch(*columns: pa.Array) -> pa.Array:
-        decode = json_walk.decoder(tagged)
+        decode = json_walk.decoder(tags)
         results = []
-        for text, *arguments in zip(*(column.to_numpy(zero_copy_only=False) for column in columns)):
-            try:
-                results.append((None, None, read(decode(text), *arguments)))
-            except json_walk.Rejected as rejection:
-                results.append((*rejection.args, None))
+        with json_walk.integers_of_any_length():
+            for text, *arguments in zip(*(column.to_numpy(zero_copy_only=False) for column in columns)):
+                try:
+                    results.append((None, None, read(decode(text), *arguments)))
+                except json_walk.Rejected as rejection:
+                    results.append((*rejection.args, None))
+                except RecursionError:
+                    results.append((json_walk.TOO_DEEP, None, None))
         try:
             return pa.array(results, result_type)
         except UnicodeEncodeError:
@@ -46,36 +50,47 @@ def _reader(name: str, read: Callable[..., object], value_type: pa.DataType, tag
     return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()
 
 
-def read_cells(doc: Column | str, flatten: Column, tagged: bool = False) -> Column:
+def read_cells(doc: Column | str, flatten: Column, tags: Tags = ()) -> Column:
     """Text cells as a map in document order: flattened where ``flatten`` holds, else one per top-level key."""
-    return _reader("read_cells", json_walk.cells, _TEXT_MAP, tagged)(doc, flatten)
+    return _reader("read_cells", json_walk.cells, _TEXT_MAP, tags)(doc, flatten)
 
 
-def read_leaves(doc: Column | str, tagged: bool = False) -> Column:
+def read_keyed_cells(doc: Column | str, flatten: Column, tags: Tags = ()) -> Column:
+    """The document's ``key`` with its ``cells``, or with the ``mixed_list`` that keeps it from having any."""
+    keyed = pa.struct([("key", pa.string()), ("mixed_list", pa.string()), ("cells", _TEXT_MAP)])
+    return _reader("read_keyed_cells", json_walk.keyed_cells, keyed, tags)(doc, flatten)
+
+
+def is_document(doc: Column | str, tags: Tags = ()) -> Column:
+    """Whether the text is a JSON object, as a plain boolean."""
+    return _reader("is_document", bool, pa.bool_(), tags)(doc).getField("reason").isNull()
+
+
+def read_leaves(doc: Column | str, tags: Tags = ()) -> Column:
     """Flattened ``(column_name, cell)`` pairs in document order, before equal names are settled."""
     pairs = _text_records("column_name", "cell")
-    return _reader("read_leaves", lambda document: list(json_walk.leaves(document)), pairs, tagged)(doc)
+    return _reader("read_leaves", lambda document: list(json_walk.leaves(document)), pairs, tags)(doc)
 
 
-def read_child_cells(doc: Column | str, tagged: bool = False) -> Column:
+def read_child_cells(doc: Column | str, tags: Tags = ()) -> Column:
     """Every value with the list it lies in and its position there."""
     records = _text_records("child_table", "item_path", "column_name", "cell")
-    return _reader("read_child_cells", json_walk.child_cells, records, tagged)(doc)
+    return _reader("read_child_cells", json_walk.child_cells, records, tags)(doc)
 
 
-def read_field_kinds(doc: Column | str, tagged: bool = False) -> Column:
+def read_field_kinds(doc: Column | str, tags: Tags = ()) -> Column:
     """A map from top-level key to JSON kind, in document order."""
-    return _reader("read_field_kinds", json_walk.field_kinds, _TEXT_MAP, tagged)(doc)
+    return _reader("read_field_kinds", json_walk.field_kinds, _TEXT_MAP, tags)(doc)
 
 
-def read_nesting(doc: Column | str, tagged: bool = False) -> Column:
+def read_nesting(doc: Column | str, tags: Tags = ()) -> Column:
     """Whether the document needs flattening."""
-    return _reader("read_nesting", json_walk.needs_flattening, pa.bool_(), tagged)(doc)
+    return _reader("read_nesting", json_walk.needs_flattening, pa.bool_(), tags)(doc)
 
 
-def read_key(doc: Column | str, tagged: bool = False) -> Column:
+def read_key(doc: Column | str, tags: Tags = ()) -> Column:
     """The document's ``_id`` as text; null if it has none that can serve as a key."""
-    return _reader("read_key", json_walk.key, pa.string(), tagged)(doc)
+    return _reader("read_key", json_walk.key, pa.string(), tags)(doc)
 
 
 def read_list_strings(text: Column | str) -> Column:

@@ -11,6 +11,12 @@ COMPLETED = "Completed Stage1 for collection"
 FAILED = "Error in Stage1 for collection"
 RUN_COMPLETE = "Stage1 processing complete"
 
+# The messages that tell which route a collection takes and how its groups unfold.
+ANALYSED = "Collection analysis: {}/{} docs have nested data ({}%)"
+ROUTED = "Taking the {} route"
+UNFOLDING = "Denormalizing {} groups with {} numbered columns"
+UNFOLDED = "Denormalization complete: {} → {} rows"
+
 # The words that put a line in a class. The first class that applies wins.
 LINE_CLASSES = {
     "info": ("INFO",),

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame
 
 from docloom.frames import local_frame
 from docloom.jobs.export import export_collections
-from docloom.operators.collections import profile_collections, selection
+from docloom.operators.collections import NO_DOCUMENTS, PROFILES, profile_collections, selection
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sources.stores import DocumentStore, isolating_failures
 
 logger = logging.getLogger(__name__)
 
-PROFILES = (
-    "collection_name string, document_count bigint, field_count int, has_nested_data boolean, first_fields string, "
-    "error string"
-)
-
 
 def discover(store: DocumentStore, names: Sequence[str] | None = None) -> DataFrame:
     """One row per collection, in the store's order. One that can't be read has zeros and an ``error``."""
@@ -25,13 +20,13 @@ def discover(store: DocumentStore, names: Sequence[str] | None = None) -> DataFr
     profiles = {}
 
     def profile(some: Sequence[str]) -> None:
-        found = profile_collections(_name_frame(store, some), store.spread(store.documents(some)), store.tagged)
+        found = profile_collections(_name_frame(store, some), store.spread(store.documents(some)), store.tags)
         profiles.update({row.collection_name: (*row, None) for row in found.collect()})
 
     for name, error in isolating_failures(profile, names).items():
         logger.warning("Collection %s can't be read: %s", name, error)
-        profiles[name] = (name, 0, 0, False, "", error)
-    return local_frame(store.spark, [profiles[name] for name in names], PROFILES)
+        profiles[name] = (name, *NO_DOCUMENTS, error)
+    return local_frame(store.spark, [profiles[name] for name in names], f"{PROFILES}, error string")
 
 
 def find(store: DocumentStore, search_term: str = "", filter_name: str = "all") -> DataFrame:

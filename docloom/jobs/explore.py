@@ -2,29 +2,52 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import local_frame, localize
 from docloom.functions.names import collection_of, file_name_of, stamp_of
 from docloom.functions.sizes import BYTES_PER_MB
+from docloom.functions.sql_text import identifier
 from docloom.operators import profile
+from docloom.operators.columns import Tables
+from docloom.operators.search import column_matches, search_rows
 from docloom.session import run_together
 from docloom.sinks.publish import publishing
 from docloom.sources.storage import Storage
-from docloom.sources.tables import by_table_name, read_readable, read_table, table_path
+from docloom.sources.tables import by_table_name, on_readable, read_table, read_tables, table_path
 
 
-def explore(spark: SparkSession, paths: Sequence[str], report_folder: str) -> DataFrame:
-    """Write a report on the tables, replacing an earlier one, and return its summary.
+class Search(NamedTuple):
+    """A regular expression, and the columns in which to look for it where a table has them; all by default."""
 
-    The report has the Parquet tables ``summary`` (file, shape, null share, duplicate rows), ``columns`` (type,
-    nulls, distinct values), ``numeric_statistics``, ``top_values``, and one per table under ``previews``.
+    pattern: str
+    columns: Sequence[str] | None = None
+
+
+def explore(spark: SparkSession, paths: Sequence[str], report_folder: str, search: Search | None = None) -> DataFrame:
+    """Write a report on the tables, replacing an earlier one, and return its summary. Unreadable ones are left out.
+
+    The report has the Parquet tables ``summary`` (file, shape, null share, duplicate rows), ``types`` (each column's
+    type and how many share it), ``columns`` (nulls, distinct values), ``numeric_statistics``, ``top_values``, and one
+    per table under ``previews``. A search adds ``match_counts``, and all matching rows under ``matches``.
     """
     named_paths = by_table_name(paths)
-    tables = read_readable(spark, named_paths)
-    storage = Storage(spark)
+    return on_readable(spark, named_paths, partial(_report, spark, named_paths, report_folder, search))
+
 
+def explore_and_search(spark: SparkSession, paths: Sequence[str], report_folder: str, search: Search) -> DataFrame:
+    """Write the report with a search, and return from it each column's type and matches."""
+    explore(spark, paths, report_folder, search)
+    types, counts = read_tables(spark, report_folder, ["types", "match_counts"]).values()
+    return types.drop("column_order").join(counts, ["table_name", "column_name"], "left")
+
+
+def _report(
+    spark: SparkSession, named_paths: dict[str, str], report_folder: str, search: Search | None, tables: Tables
+) -> DataFrame:
+    storage = Storage(spark)
     with publishing(storage, report_folder) as staged:
 
         def write(name: str, rows: DataFrame) -> DataFrame:
@@ -45,12 +68,25 @@ def explore(spark: SparkSession, paths: Sequence[str], report_folder: str) -> Da
         summary, *_ = run_together(
             spark,
             from_column_profile,
+            lambda: write("types", profile.schema_listing(tables)),
             lambda: write("numeric_statistics", profile.numeric_statistics(tables)),
             *(partial(write, f"previews/{name}", profile.preview(table)) for name, table in tables.items()),
+            *(partial(write, *found) for found in (_search_results(tables, search).items() if search else ())),
         )
     return read_table(spark, table_path(report_folder, "summary"), summary.schema)
 
 
+def _search_results(tables: Tables, search: Search) -> dict[str, DataFrame]:
+    if search.columns:
+        tables = {
+            name: table.select(*map(identifier, chosen))
+            for name, table in tables.items()
+            if (chosen := [column for column in search.columns if column in table.columns])
+        }
+    matches = {f"matches/{name}": search_rows(table, search.pattern) for name, table in tables.items()}
+    return {"match_counts": column_matches(tables, search.pattern), **matches}
+
+
 def _file_overview(spark: SparkSession, storage: Storage, paths: dict[str, str]) -> DataFrame:
     rows = [(name, path, storage.size(path) / BYTES_PER_MB) for name, path in paths.items()]
     file_name = file_name_of("path")

@@ -3,7 +3,8 @@
 However many collections are asked for, their documents are read and decoded once:
 
 1. The first documents of each collection decide its route, simple or nested.
-2. One pass decodes all documents into cells and stages them in shared scratch space, one shelf per collection.
+2. One pass decodes all documents into cells and stages them in shared scratch space, one shelf per collection. If the
+   store can't be read, the collections are halved into smaller passes until the bad ones stand alone.
 3. One aggregation over the staged names finds every collection's columns and repeating groups.
 4. Each table is written straight from its shelf. These jobs run side by side, and one that fails doesn't stop
    the others.
@@ -22,11 +23,12 @@ from docloom.jobs.export_run import ExportRun
 from docloom.operators import denormalize, flatten
 from docloom.operators.collections import HEAD_SIZE, NESTED, ROUTE_SAMPLE, NestingSample, sample_heads, sample_nesting
 from docloom.operators.layout import FoundLayout, find_layouts
-from docloom.session import run_concurrently, run_together
+from docloom.session import run_concurrently, run_together, unique_name
 from docloom.sinks.export_folder import EXPORTED, FAILED, ExportFolder, ExportResult
+from docloom.sinks.publish import publish_table
 from docloom.sources.storage import Storage, temporary_folder
 from docloom.sources.stores import DocumentStore, isolating_failures
-from docloom.sources.tables import read_table, spread
+from docloom.sources.tables import READ_ERRORS, describe_error, read_table, spread
 
 TRIAL_COLLECTIONS = 3
 
@@ -38,6 +40,18 @@ STAGING_OPTIONS = {
 }
 
 
+class Decoding:
+    """Which documents an export takes: all that the store has."""
+
+    def decode(self, store: DocumentStore, names: Sequence[str], is_nested: str) -> DataFrame:
+        """The documents of some collections, decoded as by :func:`docloom.operators.flatten.decode`."""
+        return flatten.decode(store.spread(store.documents(names)), is_nested, store.tags)
+
+    def choose(self, staged: DataFrame) -> DataFrame:
+        """Those of the decoded and stored rows that count."""
+        return staged
+
+
 def export_collections(
     store: DocumentStore,
     folder: ExportFolder,
@@ -46,6 +60,7 @@ def export_collections(
     routes: Mapping[str, str] | None = None,
     resume: bool = False,
     run_name: str | None = None,
+    decoding: Decoding = Decoding(),
 ) -> list[ExportResult]:
     """Export the named collections, or all, and return one result per distinct name in the order asked.
 
@@ -65,8 +80,16 @@ def export_collections(
             else:
                 run.log.started(name)
         pending = [name for name in requested if name not in run.results]
-        for name, error in isolating_failures(partial(_export_together, store, run, routes or {}), pending).items():
-            run.fail(ExportResult(name, FAILED), error)
+        with temporary_folder(store.spark, "cells") as scratch:
+            passes = []
+
+            def stage(some: Sequence[str]) -> None:
+                passes.append(_Shelves(store, decoding, some, routes or {}, f"{scratch}/{unique_name()}"))
+
+            for name, error in isolating_failures(stage, pending).items():
+                run.fail(ExportResult(name, FAILED), error)
+            for number, shelves in enumerate(passes, 1):
+                _write_tables(run, shelves, f"{folder.quarantine_path(run.name)}/pass={number}")
     return [run.results[name] for name in requested]
 
 
@@ -80,13 +103,13 @@ def parse_names(request: str) -> list[str]:
     return [name.strip() for name in request.split(",")]
 
 
-def sampled_routes(store: DocumentStore, names: Sequence[str]) -> dict[str, str]:
-    """The route of each collection by its first documents, from the store's shortcut to them where that is enough."""
+def sample_collections(store: DocumentStore, names: Sequence[str]) -> dict[str, NestingSample]:
+    """The nesting of each collection's first documents, from the store's shortcut to them where that is enough."""
     heads = store.heads(names, HEAD_SIZE) if names else None
-    samples = {} if heads is None else sample_heads(heads, store.tagged)
+    samples = {} if heads is None else sample_heads(heads, store.tags)
     if short := [name for name in names if samples.get(name, NestingSample()).size < ROUTE_SAMPLE]:
-        samples |= sample_nesting(store.documents(short), store.tagged)
-    return {name: samples.get(name, NestingSample()).route for name in names}
+        samples |= sample_nesting(store.documents(short), store.tags)
+    return {name: samples.get(name, NestingSample()) for name in names}
 
 
 class _Tally(NamedTuple):
@@ -100,16 +123,21 @@ class _Tally(NamedTuple):
 class _Shelves:
     """Decoded documents staged in ``folder``. Shelf 0 has the unusable rows, and each collection has the next."""
 
-    def __init__(self, store: DocumentStore, routes: Mapping[str, str], folder: str):
-        self._folder, self._names = folder, list(routes)
-        self._is_nested = is_one_of("collection_name", [name for name in routes if routes[name] == NESTED])
-        decoded = flatten.decode(store.spread(store.documents(self._names)), self._is_nested, store.tagged).selectExpr(
+    def __init__(
+        self, store: DocumentStore, decoding: Decoding, names: Sequence[str], routes: Mapping[str, str], folder: str
+    ):
+        self._folder, self._names = folder, list(names)
+        samples = sample_collections(store, [name for name in names if name not in routes])
+        self.routes = {name: routes.get(name) or samples[name] for name in names}
+        nested = [name for name in names if (routes.get(name) or samples[name].route) == NESTED]
+        self._is_nested = is_one_of("collection_name", nested)
+        decoded = decoding.decode(store, names, self._is_nested).selectExpr(
             "* EXCEPT (doc)",
             "if(reason IS NULL, NULL, doc) AS doc",
-            f"if(reason IS NULL, array_position({string_array(self._names)}, collection_name), 0) AS shelf",
+            f"if(reason IS NULL, array_position({string_array(names)}, collection_name), 0) AS shelf",
         )
         decoded.write.options(**STAGING_OPTIONS).partitionBy("shelf").parquet(folder)
-        self._staged = read_table(store.spark, folder, decoded.schema)
+        self._staged = decoding.choose(read_table(store.spark, folder, decoded.schema))
 
     def tallies(self) -> dict[str, _Tally]:
         counts = aggregate(
@@ -126,32 +154,34 @@ class _Shelves:
 
     def quarantine(self, path: str) -> None:
         if Storage(self._staged.sparkSession).exists(f"{self._folder}/shelf=0"):
-            flatten.rejected(self._staged.where("shelf = 0")).write.parquet(path, mode="append")
+            publish_table(flatten.rejected(self._staged.where("shelf = 0")), path)
 
-    def table(self, name: str, layouts: Mapping[str, FoundLayout]) -> DataFrame | None:
-        shelf, layout = self._names.index(name) + 1, layouts[name]
+    def table(self, name: str, layout: FoundLayout) -> tuple[DataFrame | None, FoundLayout]:
+        shelf = self._names.index(name) + 1
         cells = self._staged.where(f"shelf = {shelf}")
         if layout.groups:
             cells = spread(cells, f"{self._folder}/shelf={shelf}", "doc_seq")
-        return denormalize.exact_table(cells, layout)
-
-
-def _export_together(store: DocumentStore, run: ExportRun, chosen: Mapping[str, str], names: Sequence[str]) -> None:
-    """Export collections in one shared pass. An error that escapes comes before any of their tables is written."""
-    routes = sampled_routes(store, [name for name in names if name not in chosen])
-    routes |= {name: chosen[name] for name in names if name in chosen}
-    with temporary_folder(store.spark, "cells") as scratch:
-        shelves = _Shelves(store, routes, scratch)
-        quarantine = partial(shelves.quarantine, run.folder.quarantine_path(run.name))
-        layouts, tallies, _ = run_together(store.spark, shelves.layouts, shelves.tallies, quarantine)
-        tallies = {name: tallies.get(name, _Tally()) for name in names}
-
-        def write(name: str) -> None:
-            documents, quarantined, first_mixed = tallies[name]
-            draft = ExportResult(name, EXPORTED, routes[name], documents, quarantined)
-            if first_mixed is None:
-                run.write(draft, partial(shelves.table, name, layouts))
-            else:
-                run.fail(draft, f"a list in document {first_mixed} mixes objects with other values")
-
-        run_concurrently(store.spark, write, sorted(names, key=lambda name: -tallies[name].documents))
+        return denormalize.exact_table(cells, layout), layout
+
+
+def _write_tables(run: ExportRun, shelves: _Shelves, quarantine_path: str) -> None:
+    """Finish the collections of one pass. Nothing here reads the store, so no error makes the pass run again."""
+    spark, routes = run.folder.spark, {name: run.route(name, choice) for name, choice in shelves.routes.items()}
+    try:
+        steps = shelves.layouts, shelves.tallies, partial(shelves.quarantine, quarantine_path)
+        layouts, tallies, _ = run_together(spark, *steps)
+    except READ_ERRORS as error:
+        for name, route in routes.items():
+            run.fail(ExportResult(name, FAILED, route), describe_error(error))
+        return
+    tallies = {name: tallies.get(name, _Tally()) for name in routes}
+
+    def write(name: str) -> None:
+        documents, quarantined, first_mixed = tallies[name]
+        draft = ExportResult(name, EXPORTED, routes[name], documents, quarantined, rejected_doc_seq=first_mixed)
+        if first_mixed is None:
+            run.write(draft, partial(shelves.table, name, layouts[name]))
+        else:
+            run.fail(draft, f"a list in document {first_mixed} mixes objects with other values")
+
+    run_concurrently(spark, write, sorted(routes, key=lambda name: -tallies[name].documents))

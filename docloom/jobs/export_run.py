@@ -6,6 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import local_frame
+from docloom.functions import log_format
+from docloom.operators.collections import NestingSample
+from docloom.operators.layout import FoundLayout
 from docloom.session import unique_name
 from docloom.sinks.export_folder import FAILED, NOT_FOUND, ExportFolder, ExportResult
 from docloom.sources.tables import READ_ERRORS, describe_error
@@ -43,18 +46,32 @@ class ExportRun:
             if error_type is None:
                 self.log.finished(sum(result.success for result in self.results.values()), len(self.results))
 
-    def write(self, draft: ExportResult, build: Callable[[], DataFrame | None]) -> None:
+    def route(self, collection: str, choice: str | NestingSample) -> str:
+        """Log and return a started collection's route, which is either given or follows from a sample."""
+        if isinstance(choice, NestingSample):
+            if choice.size:
+                percent = f"{100 * choice.nested / choice.size:.1f}"
+                self.log.info(log_format.ANALYSED.format(choice.nested, choice.size, percent), collection)
+            choice = choice.route
+        self.log.info(log_format.ROUTED.format(choice), collection)
+        return choice
+
+    def write(self, draft: ExportResult, build: Callable[[], tuple[DataFrame | None, FoundLayout]]) -> None:
         """Build and publish a started collection's table, or see that it has none. A failure stays with it."""
+        name = draft.collection_name
         try:
-            rows = build()
+            rows, layout = build()
             if rows is None:
-                self.folder.retire_table(draft.collection_name)
+                self.folder.retire_table(name)
             result = draft if rows is None else self.folder.write_table(rows, replace(draft, written_by=self.name))
         except (*READ_ERRORS, ValueError) as error:
             self.fail(draft, describe_error(error))
-        else:
-            self.log.completed(result.collection_name, result.documents, result.rows_written, result.size_bytes)
-            self.results[result.collection_name] = result
+            return
+        if layout.group_count:
+            self.log.info(log_format.UNFOLDING.format(layout.group_count, layout.numbered_columns), name)
+            self.log.info(log_format.UNFOLDED.format(result.documents, result.rows_written), name)
+        self.log.completed(name, result.documents, result.rows_written, result.size_bytes)
+        self.results[name] = result
 
     def fail(self, draft: ExportResult, error: str) -> None:
         """End a started collection without touching its table."""

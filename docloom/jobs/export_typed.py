@@ -9,7 +9,7 @@ from docloom.functions.sql_text import identifier, literal
 from docloom.jobs.export_run import ExportRun
 from docloom.operators import denormalize, typed
 from docloom.operators.collections import NESTED, SIMPLE
-from docloom.operators.layout import find_layouts
+from docloom.operators.layout import FoundLayout, find_layouts
 from docloom.sinks.export_folder import EXPORTED, ExportFolder, ExportResult
 
 
@@ -23,23 +23,25 @@ def export_typed(rows: DataFrame, folder: ExportFolder, name: str, json_columns:
     route, build = (NESTED, _denormalized) if typed.is_nested(rows.schema) else (SIMPLE, _stringified)
     with ExportRun(folder) as run:
         run.log.started(name)
+        run.route(name, route)
         run.write(ExportResult(name, EXPORTED, route, documents=rows.count()), lambda: build(rows, json_columns))
     return run.results[name]
 
 
-def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame | None:
+def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> tuple[DataFrame | None, FoundLayout]:
     parsed = _parsed(rows, json_columns)
     layout = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), "rows"))["rows"]
-    return denormalize.exact_table(_as_collection(typed.flatten_rows(parsed), "rows"), layout)
+    return denormalize.exact_table(_as_collection(typed.flatten_rows(parsed), "rows"), layout), layout
 
 
-def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:
+def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> tuple[DataFrame, FoundLayout]:
     if not json_columns:
-        return typed.stringify_columns(rows)
+        return typed.stringify_columns(rows), FoundLayout()
     parsed = _parsed(rows, json_columns)
     objects = (_as_collection(parsed.selectExpr(f"{identifier(column)} AS cells"), column) for column in json_columns)
     layouts = find_layouts(union_all(objects), unfold="false")
-    return typed.stringify_columns(parsed, {column: layouts[column].parent_columns for column in json_columns})
+    keys = {column: layouts[column].parent_columns for column in json_columns}
+    return typed.stringify_columns(parsed, keys), FoundLayout()
 
 
 def _parsed(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:

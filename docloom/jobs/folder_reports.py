@@ -6,14 +6,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import aggregate, by_position, local_frame
-from docloom.functions.names import TABLE_EXTENSION, collection_of, looks_numbered, stamp_of
+from docloom.functions.names import TABLE_EXTENSION, collection_of, looks_numbered, stamp_of, unescape_name
 from docloom.functions.rendering import type_name
 from docloom.functions.sizes import BYTES_PER_MB
 from docloom.operators.columns import columns_of
 from docloom.operators.logs import collection_attempts
 from docloom.operators.profile import preview
 from docloom.session import run_concurrently
-from docloom.sources.folders import list_tables
+from docloom.sinks.export_folder import ExportFolder
+from docloom.sources.folders import list_logs, list_tables
 from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Entry, Storage
 from docloom.sources.tables import READ_ERRORS, describe_error, read_table
@@ -29,7 +30,8 @@ NAMED_NUMBERED_COLUMNS = 10
 def folder_status(spark: SparkSession, folder: str, expected: Sequence[str]) -> DataFrame:
     """One row per file, one per expected collection without a file, and a row ``TOTAL`` with the completion rate.
 
-    Rows are counted from Parquet metadata. An unreadable file shows zeros.
+    Rows are counted from Parquet metadata. An unreadable file shows zeros. The folder's log files follow by name,
+    in the state ``log`` and with their sizes.
     """
     storage = Storage(spark)
 
@@ -38,7 +40,7 @@ def folder_status(spark: SparkSession, folder: str, expected: Sequence[str]) ->
 
     files = local_frame(
         spark,
-        [(name, *(figures or (0, 0, 0.0))) for name, figures in _inspect(spark, folder, shape)],
+        [(unescape_name(name), *(figures or (0, 0, 0.0))) for name, figures in _inspect(spark, folder, shape)],
         "file_name string, row_count bigint, column_count int, size_mb double",
     ).selectExpr(
         f"{collection_of('file_name')} AS collection_name",
@@ -58,7 +60,11 @@ def folder_status(spark: SparkSession, folder: str, expected: Sequence[str]) ->
         "coalesce(sum(size_mb), 0) AS size_mb",
         f"try_divide(100 * count(DISTINCT collection_name), {len(set(expected))}) AS completion_rate",
     )
-    return report.unionByName(total, allowMissingColumns=True)
+    logs = list_logs(spark, ExportFolder(spark, folder).log_folder)
+    sizes = [(log.name, "log", log.size_bytes / BYTES_PER_MB) for log in logs]
+    for more in total, local_frame(spark, sizes, "collection_name string, state string, size_mb double"):
+        report = report.unionByName(more, allowMissingColumns=True)
+    return report
 
 
 def verify_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +95,9 @@ def audit_run(spark: SparkSession, folder: str, log_folder: str) -> DataFrame:
     latest = aggregate(attempts, ["collection_name"], "max_by(struct(outcome, records), struct(path, line_no)) AS last")
     logged = latest.selectExpr("*", f"concat(collection_name, '{TABLE_EXTENSION}') AS file_name")
     agrees = "if(ok IS NULL, last.records = 0, last.records = row_count AND non_string_columns = 0)"
-    return logged.join(verify_folder(spark, folder), "file_name", "left").selectExpr(
+    verified = verify_folder(spark, folder)
+    tables = local_frame(spark, [(unescape_name(name), *rest) for name, *rest in verified.collect()], verified.schema)
+    return logged.join(tables, "file_name", "left").selectExpr(
         "collection_name",
         "last.outcome",
         "last.records AS logged_rows",

@@ -1,15 +1,22 @@
 """Apply the changes made since a dump: to a table of current documents, and to the exported tables."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.frames import materialize
-from docloom.jobs.export import export_collections, sampled_routes
+from docloom.frames import materialize, rewrite
+from docloom.functions.json_walk import Tags
+from docloom.functions.sql_text import is_one_of
+from docloom.jobs.export import Decoding, export_collections
 from docloom.operators import changes as versions
+from docloom.operators import flatten
 from docloom.session import run_together, unique_name
 from docloom.sinks.export_folder import ExportFolder, ExportResult
 from docloom.sinks.publish import publish_table
 from docloom.sinks.upsert_table import UpsertTable
-from docloom.sources.stores import DocumentStore, FrameStore
+from docloom.sources.stores import DocumentStore
 
 
 def document_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -17,41 +24,55 @@ def document_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, versions.VERSIONS, versions.VERSION_KEYS, versions.LATEST_VERSION)
 
 
-def load_dump(table: UpsertTable, documents: DataFrame, quarantine_path: str, tagged: bool = False) -> None:
+def load_dump(table: UpsertTable, documents: DataFrame, quarantine_path: str, tags: Tags = ()) -> None:
     """Put a dump into the document table. Of documents with the same ``_id`` the last one counts."""
-    checked = materialize(versions.check_dump(documents, tagged))
-    _store(table, versions.dump_versions(checked), checked, quarantine_path)
+    checked = rewrite(versions.check_dump(documents, tags))
+    run_together(
+        table.spark,
+        lambda: table.upsert(versions.latest_of_dump(versions.dump_versions(checked)), reduced=True),
+        partial(publish_table, versions.unusable(checked), quarantine_path),
+    )
 
 
 def merge_changes(table: UpsertTable, changes: DataFrame, quarantine_path: str) -> None:
     """Merge inserts, replaces and deletes into the document table. Merging them again alters nothing."""
     checked = materialize(versions.check_changes(changes))
-    _store(table, versions.change_versions(checked), checked, quarantine_path)
+    run_together(
+        table.spark,
+        partial(table.upsert, versions.change_versions(checked)),
+        partial(publish_table, versions.unusable(checked), quarantine_path),
+    )
 
 
 def refresh_exports(store: DocumentStore, changes: DataFrame, folder: ExportFolder) -> list[ExportResult]:
     """Export anew the collections that have a usable change, and leave the other tables untouched.
 
     A collection keeps the route that the dump gave it. Its whole table is rebuilt, because one change that
-    brings a new group adds a filler row to every other document.
+    brings a new group adds a filler row to every other document. Dumped rows that are unreadable or have no
+    usable ``_id`` are quarantined and counted.
     """
-    checked = materialize(versions.check_changes(changes))
-    usable = versions.change_versions(checked)
-    changed = {name for (name,) in usable.select("collection_name").distinct().collect()}
-    names = [name for name in store.collection_names() if name in changed]
-    dump = versions.dump_versions(versions.check_dump(store.spread(store.documents(names)), store.tagged))
-    current = versions.current_documents(versions.latest_versions(dump.unionByName(usable)))
-
-    run_name = unique_name()
-    routes, _ = run_together(
+    checked, run_name = materialize(versions.check_changes(changes)), unique_name()
+    latest, _ = run_together(
         store.spark,
-        lambda: sampled_routes(store, names),
-        lambda: versions.unusable(checked).write.parquet(folder.quarantine_path(run_name, "changes")),
+        lambda: materialize(versions.latest_versions(versions.change_versions(checked))),
+        partial(publish_table, versions.unusable(checked), folder.quarantine_path(run_name, "changes")),
     )
-    return export_collections(FrameStore(current, names, store.tagged), folder, routes=routes, run_name=run_name)
+    changed = {name for (name,) in latest.select("collection_name").distinct().collect()}
+    names = [name for name in store.collection_names() if name in changed]
+    return export_collections(store, folder, names, run_name=run_name, decoding=_AfterChanges(latest))
 
 
-def _store(table: UpsertTable, usable: DataFrame, checked: DataFrame, quarantine_path: str) -> None:
-    run_together(
-        table.spark, lambda: table.upsert(usable), lambda: publish_table(versions.unusable(checked), quarantine_path)
-    )
+@dataclass(frozen=True)
+class _AfterChanges(Decoding):
+    """Takes the documents that remain after the ``latest`` change of each key, decoding the dump only once."""
+
+    latest: DataFrame
+
+    def decode(self, store: DocumentStore, names: Sequence[str], is_nested: str) -> DataFrame:
+        dumped = versions.decode_dump(store.spread(store.documents(names)), is_nested, store.tags)
+        upserts = self.latest.where(f"doc IS NOT NULL AND {is_one_of('collection_name', names)}")
+        changed = upserts.selectExpr(f"{versions.AFTER_THE_DUMP} AS doc_seq", "collection_name", "doc")
+        return dumped.unionByName(flatten.decode(changed, is_nested, store.tags), allowMissingColumns=True)
+
+    def choose(self, staged: DataFrame) -> DataFrame:
+        return versions.without_superseded(staged, self.latest)

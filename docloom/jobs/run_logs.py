@@ -2,9 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.frames import aggregate, local_frame
+from docloom.functions.names import file_name_of
+from docloom.functions.sizes import BYTES_PER_KB
 from docloom.operators.logs import log_records
 from docloom.sinks.publish import publish_table
-from docloom.sources.lines import LOG_LINES, read_log_files
+from docloom.sources.folders import list_logs
+from docloom.sources.lines import LOG_LINES, read_log_files, scan_lines
 from docloom.sources.storage import Storage
 from docloom.sources.tables import read_table
 
@@ -18,9 +22,25 @@ def ship_logs(spark: SparkSession, log_folder: str, inbox: str) -> None:
     """Add the lines that ``inbox`` doesn't have yet to it, as Parquet files for the log streams to pick up.
 
     A file stream reads each file once, so it can't follow a text log that is still growing. Running this now
-    and then does. A line that is shipped twice, as by two calls at the same time, still counts once.
+    and then does. A line waits until its line break is written. One that is shipped twice, as by two calls at the
+    same time, still counts once.
     """
-    lines = read_log_files(spark, log_folder).drop("path")
+    lines = read_log_files(spark, log_folder).where("is_whole").drop("path", "is_whole")
     if Storage(spark).exists(inbox):
         lines = lines.join(read_table(spark, inbox, LOG_LINES), ["log_id", "line_no"], "left_anti")
     lines.write.parquet(inbox, mode="append")
+
+
+def log_files(spark: SparkSession, log_folder: str) -> DataFrame:
+    """Each log file of a folder with its size, its number of lines and the last of them; none without the folder.
+
+    Spark reads no file whose name starts with a dot or an underscore, so such a file's lines are null.
+    """
+    files = list_logs(spark, log_folder)
+    sizes = [(file.name, file.size_bytes / BYTES_PER_KB) for file in files]
+    measures = "count(*) AS lines", "max_by(line, struct(split_start, row_id)) AS last_line"
+    contents = aggregate(scan_lines(spark, [file.path for file in files]), ["path"], *measures)
+    named = contents.selectExpr("*", f"url_decode(replace({file_name_of('path')}, '+', '%2B')) AS file_name")
+    found = local_frame(spark, sizes, "file_name string, size_kb double").join(named, "file_name", "left")
+    line_count = "if(size_kb = 0, coalesce(lines, 0), lines) AS line_count"
+    return found.selectExpr("file_name", "size_kb", line_count, "last_line")

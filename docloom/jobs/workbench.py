@@ -1,7 +1,8 @@
 """Spark SQL over the tables of an export folder."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -74,8 +75,14 @@ class Workbench:
     def deliver(self, text: str, path: str, file_format: str) -> Delivery:
         """Run a query and write its whole result as ``csv`` or ``parquet``, replacing an earlier one."""
         write = {"csv": deliver_csv, "parquet": deliver_parquet}[file_format]
-        try:
+        with self.explaining_errors():
             return write(self.sql(text), path)
+
+    @contextmanager
+    def explaining_errors(self) -> Iterator[None]:
+        """Turn what goes wrong while a result is computed, such as a bad cast, into a :class:`QueryError`."""
+        try:
+            yield
         except READ_ERRORS as error:
             raise QueryError(describe_error(error), self.tables) from error
 

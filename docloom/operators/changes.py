@@ -6,15 +6,22 @@ combined before the shuffle. A delete stays as a version, which keeps an older c
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from docloom.frames import aggregate
-from docloom.functions.documents import read_key
+from docloom.frames import aggregate, broadcast_if_small
+from docloom.functions.documents import read_key, read_keyed_cells
+from docloom.functions.json_walk import MIXED_LIST, Tags
 
 VERSIONS = (
     "collection_name string, doc_key string, dump_seq bigint, change_id bigint, changed_at timestamp_ntz, doc string"
 )
 VERSION_KEYS = ("collection_name", "doc_key")
 
+NO_KEY = "no_key"
+
+# The ``doc_seq`` of a document that follows all dumped ones, in the order of its change.
+AFTER_THE_DUMP = "shiftleft(1L, 62) | change_id"
+
 # How the versions of one key reduce to one. Any change is later than the dump, and ``doc`` is null for a delete.
 LATEST_VERSION = (
     "max(dump_seq) AS dump_seq",
@@ -24,12 +31,24 @@ LATEST_VERSION = (
 )
 
 
-def check_dump(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def check_dump(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """Add ``doc_key``, and a ``reason`` to rows that aren't objects with a string or integer ``_id``."""
-    return documents.withColumn("_key", read_key("doc", tagged)).selectExpr(
+    return documents.withColumn("_key", read_key("doc", tags)).selectExpr(
         "* EXCEPT (_key)",
         "_key.value AS doc_key",
-        "coalesce(_key.reason, if(_key.value IS NULL, 'no_key', NULL)) AS reason",
+        f"coalesce(_key.reason, if(_key.value IS NULL, '{NO_KEY}', NULL)) AS reason",
+    )
+
+
+def decode_dump(documents: DataFrame, flatten: str, tags: Tags = ()) -> DataFrame:
+    """Check a dump and decode it into ``cells`` in one pass. A document with a mixed list still has its key."""
+    reason = f"CASE WHEN _read.value.key IS NULL THEN '{NO_KEY}' WHEN _read.value.cells IS NULL THEN '{MIXED_LIST}' END"
+    return documents.withColumn("_read", read_keyed_cells("doc", F.expr(flatten), tags)).selectExpr(
+        "* EXCEPT (_read)",
+        "_read.value.key AS doc_key",
+        f"coalesce(_read.reason, {reason}) AS reason",
+        "_read.value.mixed_list AS list_name",
+        "_read.value.cells",
     )
 
 
@@ -74,13 +93,28 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return aggregate(versions, VERSION_KEYS, *LATEST_VERSION)
 
 
+def latest_of_dump(versions: DataFrame) -> DataFrame:
+    """One version per key of a stored dump. Only the texts of the keys that it repeats are shuffled."""
+    keys = list(VERSION_KEYS)
+    repeated = broadcast_if_small(versions.groupBy(keys).count().where("count > 1").select(keys))
+    return versions.join(repeated, keys, "anti").unionByName(latest_versions(versions.join(repeated, keys, "semi")))
+
+
+def without_superseded(stored: DataFrame, changed_keys: DataFrame) -> DataFrame:
+    """The stored rows less those whose key comes again in ``doc_seq`` or has changed. Only keys are grouped."""
+    keys = list(VERSION_KEYS)
+    places = stored.select(*keys, "doc_seq").dropna().union(changed_keys.selectExpr(*keys, f"{2**63 - 1}L"))
+    last = aggregate(places, keys, "max(doc_seq) AS last_seq", "count(*) AS versions").where("versions > 1")
+    judged = stored.join(broadcast_if_small(last.drop("versions")), keys, "left")
+    return judged.where("doc_seq = coalesce(last_seq, doc_seq)").drop("last_seq")
+
+
 def current_documents(latest: DataFrame) -> DataFrame:
     """The documents that aren't deleted, with their ``origin``.
 
     In ``doc_seq`` a dumped document keeps its place, and inserted ones follow in the order of their changes.
     """
     origin = "CASE WHEN change_id IS NULL THEN 'dump' WHEN dump_seq IS NULL THEN 'inserted' ELSE 'replaced' END"
-    after_the_dump = "shiftleft(1L, 62) | change_id"
     return latest.where("doc IS NOT NULL").selectExpr(
-        f"coalesce(dump_seq, {after_the_dump}) AS doc_seq", *VERSION_KEYS, f"{origin} AS origin", "doc"
+        f"coalesce(dump_seq, {AFTER_THE_DUMP}) AS doc_seq", *VERSION_KEYS, f"{origin} AS origin", "doc"
     )

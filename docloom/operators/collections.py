@@ -8,9 +8,11 @@ from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docloom.frames import aggregate, local_frame, materialize
-from docloom.functions.documents import read_field_kinds, read_nesting
+from docloom.functions.documents import is_document, read_field_kinds, read_nesting
+from docloom.functions.json_walk import Tags
 from docloom.functions.sql_text import is_one_of, literal, may_be_in_ranges
 from docloom.operators.ordered import top_per_group
 from docloom.session import run_together
@@ -27,6 +29,9 @@ HEAD_SIZE = 2 * ROUTE_SAMPLE
 
 SHOWN_FIELDS = 10
 
+PROFILES = "collection_name string, document_count long, field_count int, has_nested_data boolean, first_fields string"
+NO_DOCUMENTS = (0, 0, False, "")
+
 # The filters that a user can put on discovered collections.
 FILTERS = {
     "all": "true",
@@ -37,26 +42,26 @@ FILTERS = {
 }
 
 
-def profile_collections(collections: DataFrame, documents: DataFrame, tagged: bool = False) -> DataFrame:
-    """Each collection's document count, and the fields of its first document and whether it has containers."""
-    kinds = documents.withColumn("kinds", read_field_kinds("doc", tagged).getField("value")).where("kinds IS NOT NULL")
-    outline = f"""struct(
-        size(kinds) AS field_count,
-        arrays_overlap(map_values(kinds), array('object', 'list')) AS has_nested_data,
-        array_join(slice(map_keys(kinds), 1, {SHOWN_FIELDS}), ', ') AS first_fields)"""
-    found = aggregate(
-        kinds.selectExpr("collection_name", "doc_seq", f"{outline} AS outline"),
-        ["collection_name"],
-        "count(*) AS documents",
-        "min_by(outline, doc_seq) AS first",
-    )
-    return collections.join(found, "collection_name", "left").selectExpr(
+def profile_collections(collections: DataFrame, documents: DataFrame, tags: Tags = ()) -> DataFrame:
+    """Each collection's document count, and the fields of its first document and whether it has containers.
+
+    All rows are only checked and counted. The first document of each collection is then fetched by its place.
+    """
+    counted = aggregate(documents.where(is_document("doc", tags)), ["collection_name"], "count(*)", "min(doc_seq)")
+    found = {name: (count, first) for name, count, first in counted.collect()}
+    places = {first for _, first in found.values()}
+    candidates = documents.where(F.col("doc_seq").isin(places)).select("collection_name", "doc_seq", "doc")
+    first_of = "map(" + ", ".join(f"{literal(name)}, {first}L" for name, (_, first) in found.items()) + ")"
+    firsts = candidates.where(f"doc_seq = CAST({first_of} AS MAP<STRING, BIGINT>)[collection_name]")
+    outlined = firsts.withColumn("kinds", read_field_kinds("doc", tags).getField("value")).selectExpr(
         "collection_name",
-        "coalesce(documents, 0) AS document_count",
-        "coalesce(first.field_count, 0) AS field_count",
-        "coalesce(first.has_nested_data, false) AS has_nested_data",
-        "coalesce(first.first_fields, '') AS first_fields",
+        "size(kinds)",
+        "arrays_overlap(map_values(kinds), array('object', 'list'))",
+        f"array_join(slice(map_keys(kinds), 1, {SHOWN_FIELDS}), ', ')",
     )
+    profiles = {name: (found[name][0], *outline) for name, *outline in outlined.collect()}
+    rows = [(name, *profiles.get(name, NO_DOCUMENTS)) for (name,) in collections.select("collection_name").collect()]
+    return local_frame(documents.sparkSession, rows, PROFILES)
 
 
 def selection(search_term: str, filter_name: str) -> str:
@@ -64,12 +69,12 @@ def selection(search_term: str, filter_name: str) -> str:
     return f"contains(lower(collection_name), lower({literal(search_term)})) AND {FILTERS[filter_name]}"
 
 
-def field_kinds(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def field_kinds(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """How many of a collection's documents have each top-level key with each JSON kind, and their share.
 
     Every document also emits one row without a key, so the totals come from the same decoding pass.
     """
-    kinds = documents.withColumn("kinds", read_field_kinds("doc", tagged).getField("value"))
+    kinds = documents.withColumn("kinds", read_field_kinds("doc", tags).getField("value"))
     fields = kinds.selectExpr("collection_name", "inline(array_append(map_entries(kinds), NULL)) AS (field_name, kind)")
     counts = materialize(aggregate(fields, ["collection_name", "field_name", "kind"], "count(*) AS documents"))
     totals = counts.where("kind IS NULL").selectExpr("collection_name", "documents AS total")
@@ -77,15 +82,15 @@ def field_kinds(documents: DataFrame, tagged: bool = False) -> DataFrame:
     return shares.selectExpr("* EXCEPT (total)", "documents / total AS share")
 
 
-def classify_collections(collections: DataFrame, documents: DataFrame, tagged: bool = False) -> DataFrame:
+def classify_collections(collections: DataFrame, documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """Each collection's route by its first documents, beside the route that all its documents would give."""
     spark = documents.sparkSession
     listed = [row.collection_name for row in collections.collect()]
     documents = documents.where(is_one_of("collection_name", listed))
-    counts = aggregate(_nesting(documents, tagged), ["collection_name"], "count(*)", "count_if(nested)")
+    counts = aggregate(_nesting(documents, tags), ["collection_name"], "count(*)", "count_if(nested)")
     samples, totals = run_together(
         spark,
-        lambda: sample_nesting(documents, tagged),
+        lambda: sample_nesting(documents, tags),
         lambda: {name: NestingSample(*figures) for name, *figures in counts.collect()},
     )
     rows = []
@@ -109,7 +114,7 @@ class NestingSample(NamedTuple):
         return NESTED if self.nested * 100 > self.size * NESTED_PERCENT else SIMPLE
 
 
-def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, NestingSample]:
+def sample_nesting(documents: DataFrame, tags: Tags = ()) -> dict[str, NestingSample]:
     """Judge each collection by its first documents, decoding little more than those.
 
     A pass over the two key columns finds where each collection's head lies, and those bounds prune the scan of
@@ -121,19 +126,19 @@ def sample_nesting(documents: DataFrame, tagged: bool = False) -> dict[str, Nest
         return {}
     near_a_head = may_be_in_ranges("doc_seq", [(start, end) for _, start, end, _ in spans])
     end_of = "map(" + ", ".join(f"{literal(name)}, {end}L" for name, _, end, _ in spans) + ")"
-    samples = sample_heads(documents.where(f"{near_a_head} AND doc_seq <= {end_of}[collection_name]"), tagged)
+    samples = sample_heads(documents.where(f"{near_a_head} AND doc_seq <= {end_of}[collection_name]"), tags)
     cut_short = [
         name for name, *_, rows in spans if rows == HEAD_SIZE and samples.get(name, NestingSample()).size < ROUTE_SAMPLE
     ]
     if cut_short:
-        decoded = _nesting(documents.where(is_one_of("collection_name", cut_short)), tagged)
+        decoded = _nesting(documents.where(is_one_of("collection_name", cut_short)), tags)
         samples |= _first_documents(top_per_group(decoded, ["collection_name"], "doc_seq", ROUTE_SAMPLE))
     return samples
 
 
-def sample_heads(heads: DataFrame, tagged: bool = False) -> dict[str, NestingSample]:
+def sample_heads(heads: DataFrame, tags: Tags = ()) -> dict[str, NestingSample]:
     """Judge collections by their first rows, of which ``heads`` holds no more than :data:`HEAD_SIZE` each."""
-    return _first_documents(_nesting(heads, tagged))
+    return _first_documents(_nesting(heads, tags))
 
 
 def _first_documents(heads: DataFrame) -> dict[str, NestingSample]:
@@ -145,6 +150,6 @@ def _first_documents(heads: DataFrame) -> dict[str, NestingSample]:
     return dict(samples)
 
 
-def _nesting(documents: DataFrame, tagged: bool) -> DataFrame:
-    nested = read_nesting("doc", tagged).getField("value").alias("nested")
+def _nesting(documents: DataFrame, tags: Tags) -> DataFrame:
+    nested = read_nesting("doc", tags).getField("value").alias("nested")
     return documents.select("collection_name", "doc_seq", nested).where("nested IS NOT NULL")

@@ -153,7 +153,8 @@ def _as_table(
     sources = {name: f"parent[{place}]" for place, name in enumerate(parent_columns)}
     if suffixes:
         rows = rows.selectExpr(*origin, "parent", f"{_in_order('item', suffixes)} AS child")
-        sources |= {name: f"coalesce(child[{place}], {sources.get(name, 'NULL')})" for place, name in enumerate(suffixes)}
+        for place, name in enumerate(suffixes):
+            sources[name] = f"coalesce(child[{place}], {sources.get(name, 'NULL')})"
     return rows.selectExpr(*origin, *sources.values()).toDF(*origin, *sources)
 
 
@@ -183,11 +184,11 @@ def _without_outranked(rows: DataFrame, documents: DataFrame) -> DataFrame:
     contest = f"sha2(to_json({rivals}.name), 256) AS contest"
     entrants = documents.selectExpr("collection_name", f"{_children()} AS children")
     entrants = entrants.selectExpr("collection_name", contest, f"{rivals} AS rivals")
-    entrants = entrants.selectExpr("collection_name", "contest", "inline_outer(rivals)").drop("place", "cell").distinct()
+    entrants = entrants.selectExpr("collection_name", "contest", "inline_outer(rivals)").drop("place", "cell")
     names = flattened_names(documents).withColumnRenamed("column_name", "name")
     ranked = "sort_array(collect_list(struct(first_seen, name))).name"
     per_cell = aggregate(
-        entrants.join(names, ["collection_name", "name"]),
+        entrants.distinct().join(names, ["collection_name", "name"]),
         ["collection_name", "contest", *_CELL],
         f"slice({ranked}, 1, CAST(count(*) - 1 AS INT)) AS losers",
     )

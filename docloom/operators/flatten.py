@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from docloom.frames import aggregate
 from docloom.functions.documents import read_cells, read_child_cells, read_leaves
+from docloom.functions.json_walk import Tags
 
 
-def decode(documents: DataFrame, flatten: str = "true", tagged: bool = False) -> DataFrame:
+def decode(documents: DataFrame, flatten: str = "true", tags: Tags = ()) -> DataFrame:
     """Add ``cells`` to every row, or ``reason`` and ``list_name`` where a document can't be used.
 
     ``flatten`` is a SQL condition. Where it is false, each top-level key gives one cell.
     """
-    decoded = documents.withColumn("_decoded", read_cells("doc", F.expr(flatten), tagged))
+    decoded = documents.withColumn("_decoded", read_cells("doc", F.expr(flatten), tags))
     return decoded.selectExpr("*", "_decoded.reason", "_decoded.list_name", "_decoded.value AS cells").drop("_decoded")
 
 
@@ -30,14 +31,14 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select("doc_seq", "collection_name", "reason", "list_name", "doc")
 
 
-def flatten_documents(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def flatten_documents(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """Join nested keys with ``_`` and number the elements of lists of objects, as in ``gear_0_qty``."""
-    return accepted(decode(documents, "true", tagged))
+    return accepted(decode(documents, "true", tags))
 
 
-def stringify_documents(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def stringify_documents(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """Turn each top-level value into text, writing lists and objects as Python literals."""
-    return accepted(decode(documents, "false", tagged))
+    return accepted(decode(documents, "false", tags))
 
 
 def cell_rows(documents: DataFrame) -> DataFrame:
@@ -45,18 +46,18 @@ def cell_rows(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("* EXCEPT (cells)", "explode(cells) AS (column_name, cell)")
 
 
-def child_rows(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def child_rows(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """One row per value, addressed by its list and its position, so that nothing is overwritten or padded."""
-    records = read_child_cells("doc", tagged).getField("value")
+    records = read_child_cells("doc", tags).getField("value")
     return documents.select("doc_seq", "collection_name", F.inline(records))
 
 
-def name_collisions(documents: DataFrame, tagged: bool = False) -> DataFrame:
+def name_collisions(documents: DataFrame, tags: Tags = ()) -> DataFrame:
     """The names that several paths of one document flatten to, with the first value and the one that is kept.
 
     Only documents that have a collision are exploded and shuffled.
     """
-    leaves = documents.withColumn("leaves", read_leaves("doc", tagged).getField("value"))
+    leaves = documents.withColumn("leaves", read_leaves("doc", tags).getField("value"))
     colliding = leaves.where("size(array_distinct(leaves.column_name)) < size(leaves)")
     return aggregate(
         colliding.selectExpr("doc_seq", "collection_name", "posexplode(leaves) AS (place, leaf)"),

@@ -95,7 +95,7 @@ def group_catalog(documents: DataFrame) -> DataFrame:
 
 
 def flattened_names(documents: DataFrame) -> DataFrame:
-    """Per collection and ``column_name``: where it is ``first_seen``, in how many ``documents``, and if ever ``filled``.
+    """Per collection and ``column_name``: where it is ``first_seen``, its ``documents``, and if ever ``filled``.
 
     Grouping by the place in a document first keeps the large aggregate on fixed-width values, which Spark hashes,
     where the minimum of a struct would make it sort every cell.
@@ -151,7 +151,8 @@ def group_table(fields: DataFrame) -> DataFrame:
 
 def suffix_table(groups: DataFrame) -> DataFrame:
     """What unfolding needs of a :func:`group_table`: the ``suffixes`` of each group, and none for the collection."""
-    return groups.selectExpr("collection_name", "group_name", "if(group_name IS NULL, NULL, fields.field_name) suffixes")
+    suffixes = "if(group_name IS NULL, NULL, fields.field_name) AS suffixes"
+    return groups.selectExpr("collection_name", "group_name", suffixes)
 
 
 def find_layouts(documents: DataFrame, unfold: str = "true") -> Mapping[str, FoundLayout]:

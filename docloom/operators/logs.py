@@ -3,6 +3,8 @@
 A log that was never cleared can be a large share of all lines, so no step gathers a log in one task.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 
 from docloom.frames import aggregate, materialize
@@ -66,13 +68,7 @@ def collection_attempts(lines: DataFrame) -> DataFrame:
     An attempt runs from a start record to the log's next one. The first completion or error of the same
     collection within it decides.
     """
-    started = literal(f"{log_format.STARTED}: ")
-    wording = (log_format.STARTED, log_format.COMPLETED, log_format.FAILED, "not found in database")
-    records = _parse(lines.where(mentions("line", *wording))).where("logged_at IS NOT NULL")
-    records = records.select("log_id", "line_no", "logged_at", "message").distinct()
-    start = f"struct(line_no, logged_at, {_after(started)} AS name)"
-    placed = _line_order(lines).carry_forward(records, f"if(startswith(message, {started}), {start}, NULL)", "start")
-
+    placed = _after_starts(lines, log_format.COMPLETED, log_format.FAILED, "not found in database")
     figures = _after(f"concat({literal(log_format.COMPLETED + ': ')}, start.name)")
     error_text = _after(f"concat({literal(log_format.FAILED + ': ')}, start.name, ': ')")
     events = placed.selectExpr("*", f"{figures} AS figures", f"{error_text} AS error_text").selectExpr(
@@ -99,6 +95,28 @@ def collection_attempts(lines: DataFrame) -> DataFrame:
     return attempts.select("log_id", "line_no", "verdict.*")
 
 
+def collection_routes(lines: DataFrame) -> DataFrame:
+    """Per attempt that logs a route: the sample behind it and how its groups unfolded, null where that isn't logged."""
+    figures = {
+        "route": (log_format.ROUTED, 1),
+        "nested_sampled": (log_format.ANALYSED, 1),
+        "sampled": (log_format.ANALYSED, 2),
+        "group_count": (log_format.UNFOLDING, 1),
+        "numbered_columns": (log_format.UNFOLDING, 2),
+        "rows_in": (log_format.UNFOLDED, 1),
+        "rows_out": (log_format.UNFOLDED, 2),
+    }
+
+    def logged(name: str, wording: str, place: int) -> str:
+        pattern = "([^ /]+)".join(map(re.escape, wording.split("{}")))
+        found = f"max(nullif(regexp_extract(message, {whole(pattern)}, {place}), ''))"
+        return f"try_cast({found} AS {'STRING' if name == 'route' else 'BIGINT'}) AS {name}"
+
+    records = _after_starts(lines, *{wording.partition("{")[0] for wording, _ in figures.values()})
+    attempt = ["log_id", "start.line_no", "start.name AS collection_name"]
+    return aggregate(records, attempt, *(logged(name, *at) for name, at in figures.items())).where("route IS NOT NULL")
+
+
 def collection_health(attempts: DataFrame) -> DataFrame:
     """Per collection over all its attempts: outcomes, records, median duration and the most frequent error."""
     counts = aggregate(
@@ -120,6 +138,15 @@ def collection_health(attempts: DataFrame) -> DataFrame:
     return health.select("collection_name", *OUTCOMES, "records", "median_duration_ms", "top_error")
 
 
+def _after_starts(lines: DataFrame, *wording: str) -> DataFrame:
+    """The start records and those that mention some wording, each with the latest ``start`` of its log so far."""
+    started = literal(f"{log_format.STARTED}: ")
+    records = _parse(lines.where(mentions("line", log_format.STARTED, *wording))).where("logged_at IS NOT NULL")
+    records = records.select("log_id", "line_no", "logged_at", "message").distinct()
+    start = f"struct(line_no, logged_at, {_after(started)} AS name)"
+    return _line_order(lines).carry_forward(records, f"if(startswith(message, {started}), {start}, NULL)", "start")
+
+
 def _tail(lines: DataFrame, size: int) -> DataFrame:
     return top_per_group(lines.distinct(), ["log_id"], "line_no DESC", size).drop("rank")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
 from docloom.frames import by_position, union_all
-from docloom.functions.sql_text import identifier, literal
+from docloom.functions.sql_text import identifier, literal, string_array
 from docloom.functions.text import STORED_NULL
 from docloom.operators.columns import Tables, session_of
 from docloom.session import in_session
@@ -34,8 +34,29 @@ def match_counts(tables: Tables, patterns: Sequence[str]) -> DataFrame:
     return union_all(count(name, table) for name, table in tables.items())
 
 
+def column_matches(tables: Tables, pattern: str) -> DataFrame:
+    """Per column its matching cells, or null if it isn't text, with the table's matching rows and all its rows."""
+    spark = session_of(tables)
+
+    def count(name: str, table: DataFrame) -> DataFrame:
+        counts = {place: f"count_if({test})" for place, test in _cell_tests(table, pattern).items()}
+        totals = in_session(by_position(table), spark).selectExpr(
+            f"array({', '.join(counts.get(place, 'bigint(NULL)') for place in range(len(table.columns)))}) AS cells",
+            f"count_if({_any_cell_matches(table, pattern)}) AS matching_rows",
+            "count(*) AS total_rows",
+        )
+        per_column = f"inline(arrays_zip({string_array(table.columns)}, cells)) AS (column_name, matching_cells)"
+        return totals.selectExpr(f"{literal(name)} AS table_name", per_column, "matching_rows", "total_rows")
+
+    return union_all(count(name, table) for name, table in tables.items())
+
+
 def _any_cell_matches(table: DataFrame, pattern: str) -> str:
-    """A null cell is searched as ``None``, the way it is shown."""
+    return " OR ".join(_cell_tests(table, pattern).values()) or "false"
+
+
+def _cell_tests(table: DataFrame, pattern: str) -> dict[int, str]:
+    """The test of each text column, by its place. A null cell is searched as ``None``, the way it is shown."""
     regex = literal(f"(?iu){pattern}")
     places = [place for place, field in enumerate(table.schema) if isinstance(field.dataType, StringType)]
-    return " OR ".join(f"coalesce(c{place}, {literal(STORED_NULL)}) RLIKE {regex}" for place in places) or "false"
+    return {place: f"coalesce(c{place}, {literal(STORED_NULL)}) RLIKE {regex}" for place in places}

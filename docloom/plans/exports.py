@@ -16,10 +16,11 @@ from docloom.jobs.folder_reports import audit_run
 from docloom.jobs.refresh import refresh_exports
 from docloom.jobs.relate import relate_exports
 from docloom.jobs.workbench import Workbench
-from docloom.operators import diagram, graphs, profile
+from docloom.operators import diagram, graphs, logs, profile
 from docloom.operators.collections import NESTED, SIMPLE
 from docloom.plans import inputs
-from docloom.sinks.export_folder import ExportFolder, ExportResult
+from docloom.sinks.export_folder import ExportFolder, ExportResult, raise_on_error
+from docloom.sources.lines import read_log_files
 from docloom.sources.tables import read_spread, table_path
 
 NAMED_REQUEST = " rentals, page layouts ,webhooks,reviews,Reviews,drafts,rentals,tmp_import"
@@ -70,7 +71,7 @@ def export_named_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_trial_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first three collections and sum up the run."""
-    results = export_trial(inputs.store(spark, data_dir), inputs.new_export_folder(spark))
+    results = raise_on_error(export_trial(inputs.store(spark, data_dir), inputs.new_export_folder(spark)))
     return run_summary(results_table(spark, results))
 
 
@@ -80,10 +81,16 @@ def export_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_run(spark, folder.path, folder.log_folder)
 
 
+def export_route_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the store, and tell from the log alone which route each collection took, why, and how it unfolded."""
+    folder, _ = _export_store(spark, data_dir)
+    return logs.collection_routes(read_log_files(spark, folder.log_folder)).drop("log_id", "line_no")
+
+
 def export_changed_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current documents of the collections that changed since the dump."""
     folder = inputs.new_export_folder(spark)
-    results = refresh_exports(inputs.store(spark, data_dir), inputs.changes(spark, data_dir), folder)
+    results = raise_on_error(refresh_exports(inputs.store(spark, data_dir), inputs.changes(spark, data_dir), folder))
     return results_table(spark, results).select("collection_name", "route", "success", "documents", *_TABLE_FIGURES)
 
 
@@ -103,7 +110,7 @@ def find_and_export_collections(spark: SparkSession, data_dir: str) -> DataFrame
     results = find_and_export(inputs.store(spark, data_dir), folder, search_term="LE", filter_name="nested")
     rows = union_all(
         folder.read(name, TELEMETRY_COLUMNS).selectExpr(f"{literal(name)} AS collection_name", "*")
-        for name in [result.collection_name for result in results] or [""]
+        for name in [result.collection_name for result in raise_on_error(results)] or [""]
     )
     return rows.withColumnsRenamed({"assetId": "asset_id", "at": "read_at"})
 
@@ -162,12 +169,13 @@ def _export_store(
     spark: SparkSession, data_dir: str, names: Sequence[str] | None = None
 ) -> tuple[ExportFolder, list[ExportResult]]:
     folder = inputs.new_export_folder(spark)
-    return folder, export_collections(inputs.store(spark, data_dir), folder, names)
+    return folder, raise_on_error(export_collections(inputs.store(spark, data_dir), folder, names))
 
 
 def _export_by_route(spark: SparkSession, data_dir: str, name: str, route: str, columns: Sequence[str]) -> DataFrame:
     folder = inputs.new_export_folder(spark)
-    export_collections(replace(inputs.store(spark, data_dir), names=[name]), folder, routes={name: route})
+    store = replace(inputs.store(spark, data_dir), names=[name])
+    raise_on_error(export_collections(store, folder, routes={name: route}))
     return folder.read(name, columns)
 
 
@@ -181,7 +189,5 @@ def _export_typed(
 ) -> DataFrame:
     folder = inputs.new_export_folder(spark)
     rows = read_spread(spark, table_path(data_dir, table), key)
-    result = export_typed(rows, folder, table, json_columns)
-    if not result.success:
-        raise RuntimeError(f"The export of {table} failed: {result.error}")
+    raise_on_error([export_typed(rows, folder, table, json_columns)])
     return folder.read(table, columns or rows.columns)

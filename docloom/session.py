@@ -1,5 +1,7 @@
 """Sessions, shared scratch space and running Spark jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -75,10 +77,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if root is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="docloom-"))
+        context.setCheckpointDir(root or _local_scratch())
     return root or context.getCheckpointDir()
 
 
+def _local_scratch() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="docloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder in shared scratch space that doesn't exist yet."""
     return f"{checkpoint_root(spark).rstrip('/')}/docloom/{purpose}-{unique_name()}"

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.frames import by_position, local_frame
+from docloom.functions.names import escape_name
 from docloom.functions.sql_text import identifier
 from docloom.session import case_sensitive, in_session
 from docloom.sinks.publish import finish_interrupted, publishing, retire
 from docloom.sinks.run_log import RunLog
-from docloom.sources.storage import Storage
+from docloom.sources.storage import Storage, split_path
 from docloom.sources.tables import read_table, table_path, text_schema
 
 EXPORTED = "exported"
@@ -25,7 +26,10 @@ MANIFEST = "_export.json"
 
 @dataclass(frozen=True)
 class ExportResult:
-    """How the export of one collection ended. ``written_by`` names the run that wrote its table, if it has one."""
+    """How the export of one collection ended. ``written_by`` names the run that wrote its table, if it has one.
+
+    ``rejected_doc_seq`` is the first document that can't be flattened, if that is why the collection failed.
+    """
 
     collection_name: str
     outcome: str
@@ -38,6 +42,7 @@ class ExportResult:
     size_bytes: int = 0
     written_by: str | None = None
     error: str | None = None
+    rejected_doc_seq: int | None = None
 
     @property
     def success(self) -> bool:
@@ -48,6 +53,18 @@ class ExportResult:
         return len(self.columns)
 
 
+class ExportError(Exception):
+    """A collection failed for a reason that doesn't lie in its documents."""
+
+
+def raise_on_error(results: list[ExportResult]) -> list[ExportResult]:
+    """The results, for a caller that goes on to read the tables and would take a missing one for an empty one."""
+    for result in results:
+        if result.outcome == FAILED and result.rejected_doc_seq is None:
+            raise ExportError(f"The export of {result.collection_name} failed: {result.error}")
+    return results
+
+
 class ExportFolder:
     """``COLLECTION.parquet`` tables, each with a manifest that arrives in the same rename as its rows.
 
@@ -62,7 +79,7 @@ class ExportFolder:
         self.metadata_folder = f"{self.path}/metadata"
 
     def table_path(self, collection: str) -> str:
-        return table_path(self.path, collection)
+        return table_path(self.path, escape_name(collection))
 
     def quarantine_path(self, run_name: str, kind: str = "documents") -> str:
         return f"{self.path}/quarantine/{kind}/run={run_name}"
@@ -70,19 +87,19 @@ class ExportFolder:
     def start_run(self, run_name: str) -> RunLog:
         """Tidy up after a run that died, and open a fresh log."""
         finish_interrupted(self.storage, self.path)
-        return RunLog(self.storage, f"{self.log_folder}/run_{run_name}.log")
+        return RunLog(self.storage, f"{self.log_folder}/run_{run_name}")
 
     def manifest(self, collection: str) -> ExportResult | None:
         """The result of the export that wrote the collection's table; ``None`` without a whole table."""
-        path = f"{self.table_path(collection)}/{MANIFEST}"
-        if not (_is_file_name(collection) and self.storage.exists(path)):
+        path = f"{self._readable_path(collection)}/{MANIFEST}"
+        if not self.storage.exists(path):
             return None
         return ExportResult(**json.loads(self.storage.read_text(path)))
 
     def write_table(self, rows: DataFrame, result: ExportResult) -> ExportResult:
         """Publish a collection's table, and return the result with figures measured during the write."""
-        if not _is_file_name(result.collection_name):
-            raise ValueError("its name can't be used as a file name")
+        if not result.collection_name:
+            raise ValueError("a table needs a name")
         columns = rows.columns
         counts = Observation()
         filled = ", ".join(f"count(c{position})" for position in range(len(columns)))
@@ -113,13 +130,19 @@ class ExportFolder:
         if manifest is None:
             return local_frame(self.spark, [], ", ".join(f"{identifier(name)} string" for name in columns))
         session = self._session_minding_case(_has_twins(columns, manifest.columns))
-        return read_table(session, self.table_path(collection), text_schema(columns))
+        return read_table(session, self._readable_path(collection), text_schema(columns))
 
     def tables(self, results: Sequence[ExportResult]) -> dict[str, DataFrame]:
         """The whole tables of those results that have one, by collection."""
         columns = {result.collection_name: result.columns for result in results if result.columns}
         session = self._session_minding_case(any(_has_twins(own) for own in columns.values()))
-        return {name: read_table(session, self.table_path(name), text_schema(own)) for name, own in columns.items()}
+        return {name: read_table(session, self._readable_path(name), text_schema(own)) for name, own in columns.items()}
+
+    def _readable_path(self, collection: str) -> str:
+        """The table's path or, between the two renames that replace it, that of its earlier version."""
+        path = self.table_path(collection)
+        earlier = [] if self.storage.exists(path) else self.storage.half_replaced(self.path)
+        return {entry.name: entry.path for entry in earlier}.get(split_path(path)[1], path)
 
     def _session_minding_case(self, needed: bool) -> SparkSession:
         return case_sensitive(self.spark) if needed else self.spark
@@ -129,8 +152,3 @@ def _has_twins(wanted: Sequence[str], stored: Sequence[str] = ()) -> bool:
     """Whether a wanted name could be taken for another, wanted or stored, that differs only in case."""
     spellings = Counter(name.lower() for name in {*wanted, *stored})
     return any(spellings[name.lower()] > 1 for name in wanted)
-
-
-def _is_file_name(collection: str) -> bool:
-    """Whether a name stays inside the folder and gives a visible file."""
-    return collection != "" and not collection.startswith(".") and not any(mark in collection for mark in "/:\0")

@@ -3,7 +3,7 @@
 import logging
 import threading
 import time
-from collections.abc import Iterable
+from contextlib import ExitStack
 
 from docloom.functions import log_format
 from docloom.functions.sizes import BYTES_PER_MB
@@ -13,61 +13,70 @@ logger = logging.getLogger(__name__)
 
 
 class RunLog:
-    """A text file of its own for one run, written as the run goes. Lines also go to Python's logging."""
+    """The text files of one run, written as the run goes. Lines also go to Python's logging.
 
-    def __init__(self, storage: Storage, path: str):
-        self._stream = storage.create(path)
-        self._lock = threading.Lock()
-        self._started: dict[str, logging.LogRecord] = {}
-        self._formatter = logging.Formatter(log_format.LINE_FORMAT)
-        self._formatter.converter = time.gmtime
+    Collections run side by side, while readers pair a start line with what follows it. So the first collection logs
+    to ``STEM.log`` and each further one to a file ``STEM_NUMBER.log`` of its own. All get the run's closing line.
+    """
+
+    def __init__(self, storage: Storage, stem: str):
+        self._storage, self._stem, self._opened = storage, stem, ExitStack()
+        self._main = self._open(f"{stem}.log")
+        self._files: dict[str, _LogFile] = {}
 
     def __enter__(self) -> "RunLog":
         return self
 
     def __exit__(self, *_) -> None:
-        try:
-            self._write(self._started.values())
-        finally:
-            self._stream.close()
+        self._opened.close()
 
-    def info(self, message: str) -> None:
-        self._write([_record(logging.INFO, message)])
+    def info(self, message: str, collection: str | None = None) -> None:
+        """Note something about the run, or about a started collection."""
+        self._log(logging.INFO, message, collection)
 
     def not_found(self, collection: str) -> None:
-        self._write([_record(logging.WARNING, f"Collection '{collection}' not found in database")])
+        self._log(logging.WARNING, f"Collection '{collection}' not found in database")
 
     def started(self, collection: str) -> None:
-        """Note the start of a collection.
-
-        Collections run side by side, while readers of the log pair a start line with the outcome that follows
-        it. So the start line is timed now and written together with the outcome.
-        """
-        self.info(f"Processing collection: {collection}")
-        self._started[collection] = _record(logging.INFO, f"{log_format.STARTED}: {collection}")
+        earlier = len(self._files)
+        self._files[collection] = self._open(f"{self._stem}_{earlier + 1:04d}.log") if earlier else self._main
+        self.info(f"{log_format.STARTED}: {collection}", collection)
 
     def completed(self, collection: str, documents: int, rows: int, size_bytes: int) -> None:
         figures = f"{rows:,} records processed - {size_bytes / BYTES_PER_MB:.2f} MB"
-        fanout = _record(logging.INFO, f"{documents:,} documents in, {rows:,} rows out")
-        outcome = _record(logging.INFO, f"{log_format.COMPLETED}: {collection} - {figures}")
-        self._write([self._started.pop(collection), fanout, outcome])
+        self.info(f"{documents:,} documents in, {rows:,} rows out", collection)
+        self.info(f"{log_format.COMPLETED}: {collection} - {figures}", collection)
 
     def failed(self, collection: str, error: str) -> None:
-        outcome = _record(logging.ERROR, f"{log_format.FAILED}: {collection}: {error}")
-        self._write([self._started.pop(collection), outcome])
+        self._log(logging.ERROR, f"{log_format.FAILED}: {collection}: {error}", collection)
 
     def finished(self, successful: int, total: int) -> None:
-        self.info(f"{log_format.RUN_COMPLETE}: {successful}/{total} collections successful")
+        message = f"{log_format.RUN_COMPLETE}: {successful}/{total} collections successful"
+        for file in set(self._files.values()) - {self._main}:
+            file.write(logging.INFO, message)
+        self.info(message)
 
-    def _write(self, records: Iterable[logging.LogRecord]) -> None:
-        with self._lock:
-            for record in records:
-                logger.log(record.levelno, "%s", record.msg)
-                self._stream.write(f"{self._formatter.format(record)}\n".encode())
-            self._stream.flush()
-            if self._stream.hasCapability("hflush"):
-                self._stream.hflush()
+    def _open(self, path: str) -> "_LogFile":
+        stream = self._storage.create(path)
+        self._opened.callback(stream.close)
+        return _LogFile(stream)
+
+    def _log(self, level: int, message: str, collection: str | None = None) -> None:
+        logger.log(level, "%s", message)
+        self._files.get(collection, self._main).write(level, message)
 
 
-def _record(level: int, message: str) -> logging.LogRecord:
-    return logging.LogRecord(log_format.LOGGER_NAME, level, "", 0, message, None, None)
+class _LogFile:
+    """A Hadoop output stream on which every line is visible to readers as soon as it is written."""
+
+    def __init__(self, stream):
+        self._stream, self._lock = stream, threading.Lock()
+        self._flush = stream.hflush if stream.hasCapability("hflush") else stream.flush
+        self._formatter = logging.Formatter(log_format.LINE_FORMAT)
+        self._formatter.converter = time.gmtime
+
+    def write(self, level: int, message: str) -> None:
+        record = logging.LogRecord(log_format.LOGGER_NAME, level, "", 0, message, None, None)
+        with self._lock:
+            self._stream.write(f"{self._formatter.format(record)}\n".encode())
+            self._flush()

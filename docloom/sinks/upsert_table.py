@@ -41,8 +41,11 @@ class UpsertTable:
         """The number of the last upsert; -1 for a table that has had none."""
         return max((part.last for part in self._stored_parts()), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
-        """Merge rows in as ``version``, by default the next. Returns false if that version was there already."""
+    def upsert(self, rows: DataFrame, version: int | None = None, *, reduced: bool = False) -> bool:
+        """Merge rows in as ``version``, by default the next. Returns false if that version was there already.
+
+        Rows that are ``reduced`` to one per key already are spared the shuffle.
+        """
         parts = self._live_parts()
         current = parts[-1].last if parts else -1
         version = current + 1 if version is None else version
@@ -51,7 +54,7 @@ class UpsertTable:
         if folded := self._parts_to_fold(parts):
             for superseded in set(self._stored_parts()) - set(parts):
                 retire(Storage(self.spark), superseded.path)
-        merged = self._reduce([rows, *map(self._read_part, folded)])
+        merged = rows if reduced and not folded else self._reduce([rows, *map(self._read_part, folded)])
         publish_table(merged, f"{self.path}/part-{folded[0].first if folded else version:012d}-{version:012d}")
         return True
 

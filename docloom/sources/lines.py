@@ -1,56 +1,71 @@
 """Text files as numbered lines, for dump files and run logs."""
 
-from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from docloom.frames import BROADCAST_LIMIT_BYTES, aggregate, local_frame
-from docloom.sources.storage import Storage, literal_path
+from docloom.frames import aggregate, broadcast_if_small, local_frame, rewrite
+from docloom.sources.folders import list_logs
+from docloom.sources.storage import literal_path
 
 LOG_LINES = "log_id bigint, line_no bigint, line string"
 
+_SCANNED = "path string, file_bytes bigint, split_start bigint, row_id bigint, line_bytes int, line string"
+_BYTE_ORDER_MARK_BYTES = 3
 
-def read_lines(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files or folders, in order by ``split_start`` and ``row_id`` within one run of the scan.
+
+    Spark sizes its splits anew for every action, so those two can't be compared between runs.
+    """
+    if not paths:
+        return local_frame(spark, [], _SCANNED)
+    return spark.read.text(list(map(literal_path, paths)), lineSep="\n").selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size AS file_bytes",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS row_id",
+        "octet_length(value) + 1 AS line_bytes",
+        r"trim(TRAILING '\r' FROM value) AS line",
+    )
+
+
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """Every line with its ``path``, its ``line_no`` there, and its ``line_seq`` over all files in path order.
 
-    Lines aren't shuffled to be numbered. A first pass counts the lines of each file split, which gives every
-    split its starting number in a list no longer than Spark's own list of splits.
+    A line ``is_whole`` unless it ends its file without a line break. The files are scanned once into shared scratch
+    space. Lines aren't shuffled to be numbered: a count of the copy gives every split its starting number.
     """
-    lines = _split_lines(spark.read.option("pathGlobFilter", name_pattern).text(literal_path(folder)))
-    splits = aggregate(lines, ["path", "split_start"], "min(row_id)", "count(*)").collect()
-    starts, in_file, overall = [], Counter(), 0
-    for path, split_start, first_id, size in sorted(splits):
-        starts.append((path, split_start, in_file[path] + 1 - first_id, overall + 1 - first_id))
-        in_file[path] += size
-        overall += size
-    offsets = local_frame(spark, starts, "path string, split_start bigint, to_line_no bigint, to_line_seq bigint")
-    if sum(len(repr(start)) for start in starts) <= BROADCAST_LIMIT_BYTES:
-        offsets = F.broadcast(offsets)
-    return lines.join(offsets, ["path", "split_start"]).selectExpr(
-        "path", "row_id + to_line_no AS line_no", "row_id + to_line_seq AS line_seq", "line"
+    lines = rewrite(scan_lines(spark, paths))
+    measures = "min(row_id) AS first_id", "count(*) AS lines", "sum(line_bytes) AS bytes", "max(file_bytes) AS size"
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ends_in_break = f"size - sum(bytes) OVER (PARTITION BY path) IN (0, {_BYTE_ORDER_MARK_BYTES})"
+    splits = aggregate(lines, ["path", "split_start"], *measures).selectExpr(
+        "path",
+        "split_start",
+        f"coalesce(sum(lines) OVER (PARTITION BY path ORDER BY split_start {earlier}), 0) + 1 - first_id AS to_line_no",
+        f"coalesce(sum(lines) OVER (ORDER BY path, split_start {earlier}), 0) + 1 - first_id AS to_line_seq",
+        f"sum(lines) OVER (PARTITION BY path) - if({ends_in_break}, 0, 1) AS whole_lines",
+    )
+    numbered = lines.join(broadcast_if_small(splits), ["path", "split_start"])
+    return numbered.selectExpr(
+        "path",
+        "row_id + to_line_no AS line_no",
+        "row_id + to_line_seq AS line_seq",
+        "line",
+        "row_id + to_line_no <= whole_lines AS is_whole",
     )
 
 
 def read_first_lines(spark: SparkSession, path: str, limit: int) -> DataFrame:
     """Up to ``limit`` lines from the start of a file, ordered by ``line_seq``. No task reads more than that."""
-    lines = _split_lines(spark.read.text(literal_path(path))).limit(limit).collect()
+    lines = scan_lines(spark, [path]).limit(limit).collect()
     first_split = [(row.row_id, row.line) for row in lines if row.split_start == 0]
     return local_frame(spark, first_split, "line_seq bigint, line string")
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.log`` files of a folder as log lines; none if it doesn't exist. ``log_id`` is a hash of the path."""
-    if not Storage(spark).exists(folder):
-        return local_frame(spark, [], f"{LOG_LINES}, path string")
-    return read_lines(spark, folder, "*.log").selectExpr("xxhash64(path) AS log_id", "line_no", "line", "path")
-
-
-def _split_lines(text: DataFrame) -> DataFrame:
-    """Within a split, ``row_id`` counts up by one, and it is the same in every scan of the same files."""
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS row_id",
-        "value AS line",
-    )
+    lines = read_lines(spark, *(file.path for file in list_logs(spark, folder)))
+    return lines.selectExpr("xxhash64(path) AS log_id", "line_no", "line", "path", "is_whole")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from docloom.frames import local_frame, union_all
+from docloom.functions.json_walk import BASIC_TAGS, Tags
 from docloom.functions.sql_text import is_one_of, literal
 from docloom.session import run_concurrently
 from docloom.sources.lines import read_first_lines, read_lines
@@ -20,10 +21,10 @@ CHANGES = "change_id bigint, changed_at timestamp_ntz, collection_name string, d
 
 
 class DocumentStore(ABC):
-    """A source of collections. ``tagged`` says whether its JSON wraps ids, times and numbers in type tags."""
+    """A source of collections. ``tags`` are the type tags in which its JSON wraps ids, times and numbers."""
 
     spark: SparkSession
-    tagged: bool
+    tags: Tags
 
     @abstractmethod
     def collection_names(self) -> list[str]:
@@ -48,7 +49,7 @@ class FrameStore(DocumentStore):
 
     frame: DataFrame
     names: Sequence[str]
-    tagged: bool = False
+    tags: Tags = ()
     tasks: int | None = None
 
     @property
@@ -82,7 +83,7 @@ class JsonLinesDump(DocumentStore):
 
     spark: SparkSession
     folder: str
-    tagged: bool = True
+    tags: Tags = BASIC_TAGS
 
     def collection_names(self) -> list[str]:
         return [entry.name for entry in self._visible(self.folder) if entry.is_folder]
@@ -117,7 +118,7 @@ class LiveStore(DocumentStore):
     database: str
     names: Sequence[str] | None = None
     connector: str = "mongodb"
-    tagged: bool = True
+    tags: Tags = BASIC_TAGS
 
     def collection_names(self) -> list[str]:
         if self.names is not None:

@@ -7,6 +7,8 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from docloom.frames import local_frame
@@ -84,6 +86,13 @@ def random_document(rng, depth=0):
     return {key: value() for key in rng.sample(ODD_KEYS, rng.randint(0, 3))}
 
 
+def write_damaged_table(path: Path) -> None:
+    """A Parquet file with a sound footer, whose pages are overwritten for the test."""
+    pq.write_table(pa.table({"k": list(map(str, range(1000)))}), path)
+    content = path.read_bytes()
+    path.write_bytes(content[:4] + b"\xff" * 200 + content[204:])
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docloom.cli import main
-from tests.helpers import changes, store_of
+from tests.helpers import changes, store_of, write_damaged_table
 
 MEMBER = "a" * 24
 
@@ -33,7 +33,7 @@ def run(spark, work, tmp_path):
 
     def run_command(column, command, *more):
         assert main([*command.replace("~", str(work)).split(), *more, "--save", f"{tmp_path}/report"], spark) == 0
-        return sorted(pq.read_table(tmp_path / "report")[column].to_pylist())
+        return sorted(pq.read_table(tmp_path / "report")[column].to_pylist(), key=lambda cell: (cell is None, cell))
 
     return run_command
 
@@ -53,16 +53,43 @@ def test_documents_before_an_export(run):
 
 
 def test_reports_on_the_export_folder(run):
-    assert run("state", "status --dump ~/dump ~/out") == ["extra", "missing", "processed", "processed", "total"]
+    states = ["extra", "log", "log", "log", "missing", "processed", "processed", "total"]
+    assert run("state", "status --dump ~/dump ~/out") == states
     assert run("collection_name", "files ~/out ~") == ["broken", "hires", "members"]
     assert run("ok", "verify ~/out") == [False, True, True]
     assert run("consistent", "audit ~/out") == [False, True, True]
     assert run("row_count", "explore ~/out --report ~/explored") == [1, 2]
-    assert run("qty", "search ~/out/hires.parquet ^2") == ["2"]
-    assert run("complete", "logs ~/out/logs") == [True]
+    assert run("complete", "logs ~/out/logs") == [True] * 3
+    assert run("route", "logs ~/out/logs --report routes") == ["nested", "nested", "simple"]
+    assert run("line_count", "logs ~/out/logs --report files") == [5, 6, 9]
     assert run("failed", "logs ~/out/logs --report health") == [0, 0, 1]
 
 
+def test_searching(run, capsys):
+    assert run("qty", "search ~/out/hires.parquet ^2") == ["2"]
+    assert "1 rows of 2 match." in capsys.readouterr().out
+    assert run("matching_cells", "explore ~/out --report ~/searched --search ^A|pro") == [0, 0, 1, 1, 2]
+
+
+def test_comparing_and_converting(run):
+    assert run("rows_removed", "compare ~/out ~/absent --report ~/compared") == [1, 2, None]
+    assert run("column_type", "convert ~/out --target ~/typed") == ["BIGINT", *["VARCHAR"] * 4]
+
+
+def test_a_canonical_dump(work, run):
+    (work / "lines" / "c").mkdir(parents=True)
+    (work / "lines" / "c" / "1.json").write_text('{"n": {"$numberInt": "7"}, "x": {"y": {"$numberDouble": "1E-7"}}}')
+    assert run("rows_written", "export --json-lines ~/lines --canonical ~/canonical") == [1]
+    assert pq.read_table(work / "canonical" / "c.parquet").to_pylist() == [{"n": "7", "x_y": "1e-07"}]
+
+
+def test_a_table_with_damaged_pages_is_warned_of_and_left_out(work, run, caplog):
+    write_damaged_table(work / "damaged.parquet")
+    assert run("table_name", "explore ~/damaged.parquet ~/out --report ~/survived") == ["hires", "members"]
+    assert run("from_column", "relate ~/damaged.parquet ~/out --metadata ~/survivors") == ["member"]
+    assert caplog.text.count("damaged.parquet, which can't be read") == 2
+
+
 def test_relationships(run):
     assert run("from_column", "relate ~/out --metadata ~/meta") == ["member"]
     assert run("to_table", "relate ~/out --metadata ~/sampled --sample-rows 1 --both-directions") == ["members"]
@@ -75,8 +102,9 @@ def test_sql(spark, work, run, capsys):
     assert run("tier", "sql ~/out", "SELECT DISTINCT tier FROM hires JOIN members m ON member = m._id") == ["pro"]
     assert main(["sql", f"{work}/out", "--csv", f"{work}/result"], spark) == 0
     assert next((work / "result").glob("*.csv")).read_text().startswith("_id,member,qty\n")
-    assert main(["sql", f"{work}/out", "SELECT * FROM absent"], spark) == 1
-    assert "Available tables: hires, members" in capsys.readouterr().err
+    for text in "SELECT * FROM absent", "SELECT CAST(tier AS INT) FROM members":
+        assert main(["sql", f"{work}/out", text], spark) == 1
+        assert "Available tables: hires, members" in capsys.readouterr().err
 
 
 def test_streams(run):
@@ -87,9 +115,9 @@ def test_streams(run):
 
 def test_following_a_growing_text_log(spark, work, run):
     (work / "live").mkdir()
-    for line, finished in [("Starting Stage1 for collection: a", False), ("Stage1 processing complete", True)]:
+    for text, finished in [("Starting Stage1 for collection: a\nStage1 proc", False), ("essing complete\n", True)]:
         with (work / "live" / "run.log").open("a") as log:
-            print(line, file=log)
+            log.write(text)
         assert main(["ship-logs", f"{work}/live", f"{work}/inbox"], spark) == 0
         assert run("finished", "stream progress ~/inbox ~/progress") == [finished]
     assert pq.read_table(work / "inbox").num_rows == 2

@@ -9,13 +9,17 @@ import pytest
 from pyspark import TaskContext, cloudpickle
 
 from docloom.frames import local_frame
+from docloom.jobs import export
 from docloom.jobs.discover import discover, find
-from docloom.jobs.export import export_collections, export_trial, sampled_routes
+from docloom.jobs.export import export_collections, export_trial, sample_collections
 from docloom.jobs.export_run import results_table, run_summary
 from docloom.jobs.export_typed import export_typed
+from docloom.jobs.folder_reports import audit_run
+from docloom.jobs.workbench import Workbench
 from docloom.operators import logs
-from docloom.session import scratch_folder
-from docloom.sinks.export_folder import ExportFolder
+from docloom.plans.exports import export_nested_collection
+from docloom.session import scratch_folder, sibling_session
+from docloom.sinks.export_folder import ExportError, ExportFolder, raise_on_error
 from docloom.sources.lines import read_log_files
 from docloom.sources.storage import Storage
 from docloom.sources.stores import FrameStore, JsonLinesDump, LiveStore
@@ -62,8 +66,8 @@ def test_route_needs_more_than_a_tenth_of_the_first_hundred_readable_documents(s
 
 def test_routes_of_many_collections_that_follow_one_another_in_the_dump(spark):
     collections = {f"c{n}": [FLAT] * (89 + n % 2) + [NESTED] * (120 + n) for n in range(50)}
-    routes = sampled_routes(store_of(spark, collections), list(collections))
-    assert list(routes.values()) == ["nested", "simple"] * 25
+    samples = sample_collections(store_of(spark, collections), list(collections))
+    assert [sample.route for sample in samples.values()] == ["nested", "simple"] * 25
 
 
 def test_outcomes_quarantine_and_log(spark, folder):
@@ -84,7 +88,7 @@ def test_outcomes_quarantine_and_log(spark, folder):
     assert_same_rows(quarantine, [(2, "missing", None), (3, "not_object", "[]"), (5, "mixed_list", json.dumps(MIXED))])
 
     lines = read_log_files(spark, folder.log_folder)
-    assert lines.where("endswith(line, 'Stage1 processing complete: 3/5 collections successful')").count() == 1
+    assert lines.where("endswith(line, 'Stage1 processing complete: 3/5 collections successful')").count() == 4
     assert_same_rows(
         logs.collection_attempts(lines).select("collection_name", "outcome", "records"),
         [
@@ -97,11 +101,84 @@ def test_outcomes_quarantine_and_log(spark, folder):
     )
 
 
-def test_the_log_can_be_read_while_the_run_goes_on(folder):
-    with folder.start_run("now") as log:
-        log.started("a")
-        assert Path(folder.log_folder, "run_now.log").read_text().endswith(" - INFO - Processing collection: a\n")
-    assert Path(folder.log_folder, "run_now.log").read_text().endswith("Starting Stage1 for collection: a\n")
+def test_running_and_killed_collections_are_unfinished_in_the_log(spark, folder):
+    def outcomes():
+        return logs.collection_attempts(read_log_files(spark, folder.log_folder)).select("collection_name", "outcome")
+
+    with pytest.raises(Killed), folder.start_run("now") as log:
+        for name in "abc":
+            log.started(name)
+        assert_same_rows(outcomes(), [("a", "unfinished"), ("b", "unfinished"), ("c", "unfinished")])
+        log.failed("c", "no room")
+        log.completed("a", 1, 1, 1)
+        raise Killed
+    assert_same_rows(outcomes(), [("a", "completed"), ("b", "unfinished"), ("c", "failed")])
+
+
+def test_the_log_tells_each_route_and_how_the_groups_unfolded(spark, folder):
+    nested = [NESTED, {"a": [{"n": 1, "b": [{"m": 1}]}]}, FLAT, "{"]
+    collections = {"nested": nested, "objects": [{"a": {"b": 1}}], "flat": [FLAT], "bad": [MIXED], "empty": []}
+    export_collections(store_of(spark, collections), folder)
+    lines = read_log_files(spark, folder.log_folder)
+    assert lines.where("endswith(line, ' - Collection analysis: 2/3 docs have nested data (66.7%)')").count() == 1
+    assert_same_rows(
+        logs.collection_routes(lines).drop("log_id", "line_no"),
+        [
+            ("nested", "nested", 2, 3, 2, 3, 3, 7),
+            ("objects", "nested", 1, 1, None, None, None, None),
+            ("flat", "simple", 0, 1, None, None, None, None),
+            ("bad", "nested", 1, 1, None, None, None, None),
+            ("empty", "simple", None, None, None, None, None, None),
+        ],
+    )
+
+
+def test_the_audit_notices_a_table_that_was_tampered_with(spark, folder):
+    export_collections(store_of(spark, {"sound": [NESTED], "tampered": [NESTED]}), folder)
+    path = folder.table_path("tampered")
+    pq.write_table(pq.read_table(path), f"{path}/more.parquet")
+    audit = audit_run(spark, folder.path, folder.log_folder).select("logged_rows", "row_count", "consistent")
+    assert_same_rows(audit, [(2, 2, True), (2, 4, False)])
+
+
+@pytest.mark.parametrize(("step", "exported"), [("read_table", True), ("find_layouts", False)])
+def test_a_passing_error_leaves_each_bad_row_stored_once(spark, folder, monkeypatch, step, exported):
+    real, errors = getattr(export, step), [OSError("made-up hiccup")]
+
+    def fail_once(*arguments):
+        if errors:
+            raise errors.pop()
+        return real(*arguments)
+
+    monkeypatch.setattr(export, step, fail_once)
+    results = export_collections(store_of(spark, {"a": [FLAT, "{"], "b": [NESTED, None]}), folder)
+    assert [result.success for result in results] == [exported] * 2
+    assert_same_rows(spark.read.parquet(f"{folder.path}/quarantine/documents").select("doc_seq"), [(2,), (4,)])
+
+
+def test_only_a_rejected_document_may_leave_a_query_without_rows(spark, folder, data_root, monkeypatch):
+    def fail(*_):
+        raise OSError("made-up full disk")
+
+    (result,) = raise_on_error(export_collections(store_of(spark, {"a": [NESTED, MIXED]}), folder))
+    assert result.rejected_doc_seq == 2
+    monkeypatch.setattr(ExportFolder, "write_table", fail)
+    with pytest.raises(ExportError, match="rentals failed: made-up full disk"):
+        export_nested_collection(spark, str(data_root / "sf0.001"))
+
+
+def test_no_line_of_a_dump_is_lost_when_executors_join_during_the_export(spark, tmp_path):
+    class GrowingCluster(JsonLinesDump):
+        def spread(self, documents):
+            self.spark.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+            return documents
+
+    (tmp_path / "dump" / "c").mkdir(parents=True)
+    (tmp_path / "dump" / "c" / "1.json").write_text("".join(f'{{"n": {n}}}\n' for n in range(20_000)) + "{\n")
+    three_splits = {"spark.sql.leafNodeDefaultParallelism": "3", "spark.sql.files.openCostInBytes": "0"}
+    store = GrowingCluster(sibling_session(spark, three_splits), f"{tmp_path}/dump")
+    (result,) = export_collections(store, ExportFolder(store.spark, f"{tmp_path}/out"))
+    assert (result.rows_written, result.quarantined) == (20_000, 1)
 
 
 def test_simple_route_keeps_numbered_keys_and_mixed_lists(spark, folder):
@@ -111,9 +188,11 @@ def test_simple_route_keeps_numbered_keys_and_mixed_lists(spark, folder):
 
 def test_odd_collection_and_column_names(spark, folder):
     document = {"rating": "1", "Rating": "2", "a.b c": "3", "`'\\": "4", "${env:HOME}": "5", "größe (l)": "6"}
-    names = ["page layouts", "it's [a]*", "Twin", "twin", "_x", "100%25", "../out", ".hidden"]
+    names = ["page layouts", "it's [a]*", "Twin", "twin", "_x", "100%25", "../out", ".hidden", "ns:a", "ns%3Aa", ""]
     results = export_collections(store_of(spark, dict.fromkeys(names, [document])), folder)
-    assert [result.success for result in results] == [True] * 6 + [False] * 2
+    assert [result.success for result in results] == [True] * 10 + [False]
+    assert len(list(Path(folder.path).glob("[!.]*.parquet"))) == 10
+    assert audit_run(spark, folder.path, folder.log_folder).where("consistent").count() == 10
     for name, table in folder.tables(results).items():
         assert [row.asDict() for row in table.collect()] == [document], name
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
@@ -184,6 +263,8 @@ def test_a_run_that_dies_between_the_two_renames_is_completed_by_the_next(spark,
     with monkeypatch.context() as patch, pytest.raises(Killed):
         patch.setattr(Storage, "move", die_after_moving_aside)
         export_collections(store_of(spark, {"a": [{"new": 1}]}), folder)
+    assert_same_rows(folder.read("a", ["_id"]), [("1",)])
+    assert_same_rows(Workbench(spark, folder.path).sql("SELECT * FROM a"), [("1",)])
     export_collections(store_of(spark, {}), folder)
     assert written(folder, "a") == [{"new": "1"}]
 

@@ -120,7 +120,38 @@ def test_reasons_for_rejection(spark):
     ],
 )
 def test_type_tags(value, expected):
-    assert json_walk.cells(json_walk.decoder(tagged=True)(json.dumps({"v": value})), flatten=True) == expected
+    assert json_walk.cells(json_walk.decoder(json_walk.BASIC_TAGS)(json.dumps({"v": value})), True) == expected
+
+
+@pytest.mark.parametrize(
+    ("value", "expected"),
+    [
+        ({"$numberInt": "-07"}, {"v": "-7"}),
+        ({"$numberDouble": "1.5E-7"}, {"v": "1.5e-07"}),
+        ({"$numberDouble": "3"}, {"v": "3.0"}),
+        ({"a": {"$numberDouble": "NaN"}, "b": {"$numberDouble": "-Infinity"}}, {"v_a": "nan", "v_b": "-inf"}),
+        ({"$binary": {"base64": "bcKzJwo=", "subType": "00"}}, {"v": 'b"m\\xc2\\xb3\'\\n"'}),
+        ([{"$numberInt": "1"}, {"$binary": {"base64": "a20=", "subType": "00"}}], {"v": """[1, "b'km'"]"""}),
+        ({"$numberDouble": "1_0"}, {"v_$numberDouble": "1_0"}),
+        ({"$binary": {"base64": "!", "subType": "00"}}, {"v_$binary_base64": "!", "v_$binary_subType": "00"}),
+    ],
+)
+def test_the_further_tags_of_a_canonical_dump_are_an_option(value, expected):
+    text = json.dumps({"v": value})
+    assert json_walk.cells(json_walk.decoder(json_walk.CANONICAL_TAGS)(text), True) == expected
+    assert all("$" in name for name in json_walk.cells(json_walk.decoder(json_walk.BASIC_TAGS)(text), True))
+
+
+def test_integers_keep_all_their_digits(spark):
+    digits = "7" * 5000
+    for convert in flatten.flatten_documents, flatten.stringify_documents:
+        found = cells(spark, f'{{"n": -{digits}, "l": [{digits}]}}', convert)
+        assert found == [("n", f"-{digits}"), ("l", f"[{digits}]")]
+
+
+def test_a_depth_beyond_the_decoder_is_not_called_invalid(spark):
+    decoded = flatten.decode(documents(spark, '{"a":' * 500_000 + "1" + "}" * 500_000))
+    assert decoded.first().reason == "too_deep"
 
 
 def test_collisions_are_reported_even_for_equal_values(spark):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from docloom.jobs.folder_reports import folder_status, verify_folder
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, write_damaged_table
 
 
 @pytest.fixture
@@ -49,10 +49,7 @@ def test_findings_are_reported_without_failing_the_file(spark, folder, caplog):
 
 
 def test_damaged_pages_behind_a_sound_footer_fail_verification(spark, tmp_path):
-    path = tmp_path / "a.parquet"
-    pq.write_table(pa.table({"k": list(map(str, range(1000)))}), path)
-    content = path.read_bytes()
-    path.write_bytes(content[:4] + b"\xff" * 200 + content[204:])
+    write_damaged_table(tmp_path / "a.parquet")
     assert_same_rows(verify_folder(spark, str(tmp_path)).select("ok", "success_rate"), [(False, 0.0)])
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from docloom.frames import local_frame, materialize
+from docloom.jobs.run_logs import log_files
 from docloom.operators import listing, logs, ordered
 from docloom.session import sibling_session
 from docloom.sources.folders import LISTING
@@ -80,6 +81,25 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     assert [row.line_seq for row in rows] == list(range(1, len(expected) + 1))
 
 
+@pytest.mark.parametrize(
+    ("content", "whole"),
+    [(b"a\nb\n", 2), (b"a\nb", 1), (b"a\r\nb\r", 1), (b"\xef\xbb\xbfa\r\nb\r\n", 2), (b"\xef\xbb\xbfa\nb", 1)],
+)
+def test_a_last_line_is_whole_once_it_has_its_line_break(spark, tmp_path, content, whole):
+    (tmp_path / "run.log").write_bytes(content)
+    assert_same_rows(read_log_files(spark, str(tmp_path)).select("line", "is_whole"), [("a", True), ("b", whole == 2)])
+
+
+def test_the_log_files_of_a_folder(spark, tmp_path):
+    (tmp_path / "old.log").mkdir()
+    files = {"a+ 100%.log": "x" * 1018 + "\n\n é\n", "b.log": "x\n\n", "empty.log": ""}
+    for name, text in (files | {"c.LOG": "x", "old.log/d.log": "x"}).items():
+        (tmp_path / name).write_text(text)
+    expected = [("a+ 100%.log", 1.0, 3, " é"), ("b.log", 3 / 1024, 2, ""), ("empty.log", 0.0, 0, None)]
+    assert_same_rows(log_files(spark, str(tmp_path)), expected)
+    assert log_files(spark, str(tmp_path / "absent")).isEmpty()
+
+
 def test_a_missing_log_folder_has_no_lines(spark, tmp_path):
     assert logs.tail_counts(read_log_files(spark, str(tmp_path / "absent"))).isEmpty()
 

@@ -120,7 +120,9 @@ def test_distinct_estimates(spark, data_dir, value_counts):
 
 
 def test_quartile_estimates(spark, data_dir, value_counts):
-    for column, size, least, *quartiles, most in profiles.approx_numeric_quartiles(spark, data_dir).collect():
+    estimates = profiles.approx_numeric_quartiles(spark, data_dir).collect()
+    assert sorted(row.column_name for row in estimates) == ["battery", "drift", "joules", "pulses", "reading"]
+    for column, size, least, *quartiles, most in estimates:
         counts = value_counts["meter_readings", column]
         values = np.repeat(list(map(float, counts)), list(counts.values()))
         assert (size, least, most) == (len(values), values.min(), values.max())

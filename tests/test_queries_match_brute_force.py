@@ -87,6 +87,15 @@ def test_audit_of_a_run(spark, data_dir):
     assert_same_rows(exports.export_run_audit(spark, data_dir).drop("numbered_columns"), expected)
 
 
+def test_routes_in_the_log(spark, data_dir):
+    catalog, expected = list(dump_of(data_dir).numbered_group_catalog()), []
+    for name, size, sampled, nested, route, *_ in rows_of(data_dir, documents_sql.CLASSIFY_COLLECTIONS):
+        widths, rows = [group[3] for group in catalog if group[0] == name], tables_of(data_dir)[name]
+        unfolded = (len(widths), sum(widths), size, len(rows)) if route == "nested" and rows and widths else [None] * 4
+        expected.append((name, route, *((nested, sampled) if sampled else (None, None)), *unfolded))
+    assert_same_rows(exports.export_route_log(spark, data_dir), expected)
+
+
 def test_simple_and_nested_route(spark, data_dir):
     docs = dump_of(data_dir).documents
     audit, rentals = export(docs["audit-log"], "simple"), export(docs["rentals"], "nested")

@@ -10,10 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from docloom.frames import local_frame
+from docloom.frames import local_frame, materialize
 from docloom.jobs import refresh
 from docloom.jobs.export import export_collections
-from docloom.operators.changes import current_documents
+from docloom.operators.changes import check_dump, current_documents, dump_versions, latest_of_dump
 from docloom.plans import inputs, streams
 from docloom.sinks import upsert_table
 from docloom.sinks.export_folder import ExportFolder
@@ -21,7 +21,7 @@ from docloom.sinks.upsert_table import UpsertTable
 from docloom.sources.storage import Storage
 from docloom.streaming import documents, logs
 from docloom.streaming.runner import Stream
-from tests.helpers import assert_same_rows, changes, store_of
+from tests.helpers import assert_same_rows, changes, plan_of, store_of
 
 JOBS = {
     "log classes": ("run_log", lambda stream, _: logs.start_class_counts(stream), logs.class_counts),
@@ -138,3 +138,23 @@ def test_refresh_rebuilds_only_changed_collections_and_keeps_their_route(spark,
     assert_same_rows(tables["nested"], [("1", "1", ""), ("2", None, "5")])
     assert_same_rows(tables["flat"], [("1", "{'b': 1}")])
     assert sorted(Path(folder.table_path("quiet")).iterdir()) == untouched
+
+
+def test_refresh_quarantines_and_counts_what_it_drops_and_forgets_what_is_superseded(spark, tmp_path):
+    mixed = {"a": [{}, 1]}
+    docs = [{"_id": 1} | mixed, {"_id": 1, "v": "again"}, {"v": "no id"}, "{", {"_id": 2} | mixed, {"_id": 3}]
+    later = changes(spark, (1, "c", "2", "delete", None), *[(2, "c", "3", "replace", '{"v": "new"}')] * 2)
+    folder = ExportFolder(spark, str(tmp_path))
+    (result,) = refresh.refresh_exports(store_of(spark, {"c": docs}), later, folder)
+    assert (result.route, result.documents, result.quarantined) == ("nested", 2, 2)
+    assert_same_rows(folder.read("c", result.columns), [("1", "again"), (None, "new")])
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/documents").select("doc_seq", "reason")
+    assert_same_rows(quarantine, [(3, "no_key"), (4, "invalid_json")])
+
+
+def test_only_the_repeated_documents_of_a_dump_are_sorted(spark):
+    dump = materialize(dump_versions(check_dump(store_of(spark, {"c": [{"_id": 1}, {"_id": 2}, {"_id": 1}]}).frame)))
+    latest = latest_of_dump(dump)
+    unique, _, repeated = plan_of(latest).partition("SortAggregate")
+    assert "LeftAnti" in unique and "hashpartitioning" not in unique and "LeftSemi" in repeated
+    assert_same_rows(latest.select("doc_key", "dump_seq"), [("1", 3), ("2", 2)])
