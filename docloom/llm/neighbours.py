@@ -100,7 +100,7 @@ def nearest_neighbours(
     def blocked(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
         distinct = usable(table).groupBy("id", "vector").count()
         hashed = distinct.selectExpr("*", "xxhash64(id, vector) AS hash", "size(vector) AS dimensions")
-        blocks = f"CAST(pmod(hash, {own_blocks}) AS INT) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
+        blocks = f"int(pmod(hash, {own_blocks})) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
         return hashed.selectExpr("*", *blocks).repartition(tasks, *tile).groupBy(*tile)
 
     tile = "dimensions", "query_block", "row_block"
