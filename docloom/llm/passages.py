@@ -11,17 +11,16 @@ Texts come and go as rows of ``doc``, ``twin``, ``start`` (the words of the docu
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import GOLDEN, in_portions, offsets_of, owners_of, ranges, run_starts, scramble
+from docloom.llm.batches import GOLDEN, in_portions, owners_of, ranges, run_starts, scramble
 from docloom.llm.frames import store
+from docloom.llm.words import Words
 
 # The windows of a document are divided into stretches of this many, and no passage crosses their bounds.
 STRETCH = 256
@@ -67,15 +66,13 @@ def _route(texts: DataFrame, window: int, anchor_words: int, crowd: int | None,
 def _anchor_runs(window: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive windows that have the same occurrence of a shingle as their anchor."""
     for batch in in_portions(batches, "text", _PORTION_BYTES):
-        words = [text.split() for text in batch["text"].to_pylist()]
-        sizes = np.fromiter(map(len, words), np.int64)
-        windows = np.maximum(sizes - window + 1, 0)
+        words = Words.of(batch["text"])
+        windows = np.maximum(np.diff(words.offsets) - window + 1, 0)
         if not windows.any():
             continue
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
-        shingles = _shingle_hashes(hashes, anchor_words)
+        shingles = _shingle_hashes(words.hashes(), anchor_words)
         row, first = owners_of(windows), ranges(np.zeros_like(windows), windows)
-        anchor_at = _leftmost_minima(shingles, window - anchor_words + 1)[offsets_of(sizes)[row] + first]
+        anchor_at = _leftmost_minima(shingles, window - anchor_words + 1)[words.offsets[row] + first]
         begins = run_starts(anchor_at)
         doc, twin, start = (batch[name].to_numpy()[row[begins]] for name in _ADDRESS)
         stretch = scramble(scramble(doc).view(np.int64) + twin + (start + first[begins]) // STRETCH)
@@ -120,14 +117,13 @@ def _cut_passages(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         route, routed = routes.fill_null(0).to_numpy()[run], np.asarray(routes.is_valid())[run]
         begins = run_starts(row, route, routed, start // STRETCH, first - np.arange(len(first)))
         sizes = np.diff(begins, append=len(run)) + window - 1
-        words = [text.split() for text in batch["text"].to_pylist()]
-        cuts = zip(row[begins].tolist(), first[begins].tolist(), sizes.tolist())
+        words = Words.of(batch["text"])
         yield pa.record_batch(
             {
                 "doc": batch["doc"].take(row[begins]),
                 "twin": batch["twin"].take(row[begins]),
                 "start": start[begins],
-                "text": pa.array([b" ".join(words[own][at : at + size]) for own, at, size in cuts], pa.binary()),
+                "text": words.joined(words.offsets[row[begins]] + first[begins], sizes),
                 "route": routes.take(run[begins]),
                 "words": sizes,
             }

@@ -10,7 +10,6 @@
 """
 
 import math
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -23,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.automaton import Passages, SuffixAutomaton
-from docloom.llm.batches import in_portions, run_starts, utf8_texts
-from docloom.llm.frames import attach, column, shuffle_tasks, store, unused_name
+from docloom.llm.batches import in_portions, portions, run_starts
+from docloom.llm.frames import WORD, attach, column, shuffle_tasks, store, unused_name
 from docloom.llm.passages import CROWD, route_passages
+from docloom.llm.words import Words
 from docloom.sources.storage import temporary_folder
 
 MIN_WORDS = 20
@@ -87,7 +87,7 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, *, text: str = "te
     spans = unused_name(docs, "spans")
     found = repeated_spans(docs, min_words, text=text, key=key).withColumnRenamed("removed_spans", spans)
     cut = attach(docs, found, **_document_key(text, key)).withColumn(text, _without_spans(column(text), F.col(spans)))
-    return cut.where(F.isnull(spans) | column(text).rlike(r"[^\x20\x09-\x0D]")).drop(spans)
+    return cut.where(F.isnull(spans) | column(text).rlike(WORD)).drop(spans)
 
 
 def repeated_spans(
@@ -110,7 +110,7 @@ def repeated_spans(
         passages = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
         demand = store(passages.groupBy("shard").agg(F.sum("words").alias("demand")), scratch)
 
-        automata = _most_visited_automata(passages, demand, sharding, scratch)
+        automata = _busiest_automata(passages, demand, sharding, scratch)
         is_broadcast = F.col("shard").isin(*automata)
         shared = docs.sparkSession.sparkContext.broadcast(automata)
         stream = partial(_stream_through_broadcast, shared, min_words)
@@ -139,7 +139,7 @@ def _automaton(reference: pa.Table) -> SuffixAutomaton:
     return SuffixAutomaton.of(Passages.of(pa.concat_batches(in_order.to_batches())))
 
 
-def _most_visited_automata(passages: DataFrame, demand: DataFrame, sharding: Sharding, scratch: str) -> dict[int, bytes]:
+def _busiest_automata(passages: DataFrame, demand: DataFrame, sharding: Sharding, scratch: str) -> dict[int, bytes]:
     """Build the automata of the busiest shards in tasks, weigh them, and fetch those that fit the broadcast."""
 
     def build(reference: pa.Table) -> pa.Table:
@@ -173,8 +173,8 @@ def _spans_by_shard(passages: DataFrame, demand: DataFrame, min_words: int, shar
 
     def stream(reference: pa.Table, visitors: pa.Table) -> pa.Table:
         automaton = _automaton(reference)
-        portions = in_portions(visitors.to_batches(), "text", _PORTION_BYTES)
-        return pa.Table.from_batches([_matched_spans(automaton, rows, min_words) for rows in portions], _SPAN_SCHEMA)
+        batches = in_portions(visitors.to_batches(), "text", _PORTION_BYTES)
+        return pa.Table.from_batches([_matched_spans(automaton, rows, min_words) for rows in batches], _SPAN_SCHEMA)
 
     def by_lane(rows: DataFrame, lane: str):
         laned = rows.join(lanes, "shard").selectExpr("shard", "doc", "twin", "start", "text", f"{lane} AS lane")
@@ -206,15 +206,13 @@ def _merged(spans: str) -> Column:
 def _without_spans(text: Column, spans: Column) -> Column:
     """The text without the words of its spans. Texts that have none don't go to Python."""
 
-    def cut(text: bytes, spans: list[dict]) -> bytes:
-        words = re.findall(rb"\S+\s*", text)
-        bounds = [0, *(bound for span in spans for bound in (span["start"], span["end"])), len(words)]
-        kept = (b"".join(words[start:end]) for start, end in zip(bounds[0::2], bounds[1::2]))
-        return text[: len(text) - len(text.lstrip())] + b"".join(kept)
-
     def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(utf8_texts(texts), spans.to_pylist())
-        return pa.array([cut(text, own) if own else None for text, own in pairs], pa.binary())
+        kept = []
+        for rows in portions(texts, _PORTION_BYTES):
+            words = Words.of(texts[rows])
+            for row, own in enumerate(spans[rows].to_pylist()):
+                kept.append(words.without(row, [(span["start"], span["end"]) for span in own]) if own else None)
+        return pa.array(kept, pa.binary())
 
     # The results are repeatable. The flag only keeps Catalyst from computing them again for a filter.
     shortened = F.arrow_udf(cut_spans, "binary").asNondeterministic()(F.when(spans.isNotNull(), text), spans)
