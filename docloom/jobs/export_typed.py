@@ -31,7 +31,8 @@ def export_typed(rows: DataFrame, folder: ExportFolder, name: str, json_columns:
 def _denormalized(rows: DataFrame, json_columns: Sequence[str]) -> tuple[DataFrame | None, FoundLayout]:
     parsed = _parsed(rows, json_columns)
     layout = find_layouts(_as_collection(typed.flatten_rows(parsed, outline=True), "rows"))["rows"]
-    return denormalize.exact_table(_as_collection(typed.flatten_rows(parsed), "rows"), layout), layout
+    documents = typed.split_rows(parsed) if typed.has_plain_names(parsed.schema) else typed.flatten_rows(parsed)
+    return denormalize.exact_table(_as_collection(documents, "rows"), layout), layout
 
 
 def _stringified(rows: DataFrame, json_columns: Sequence[str]) -> tuple[DataFrame, FoundLayout]:
@@ -51,4 +52,4 @@ def _parsed(rows: DataFrame, json_columns: Sequence[str]) -> DataFrame:
 
 def _as_collection(cells: DataFrame, name: str) -> DataFrame:
     """Typed rows have no sequence number. Their place in the scan serves to order the columns."""
-    return cells.selectExpr("monotonically_increasing_id() AS doc_seq", f"{literal(name)} AS collection_name", "cells")
+    return cells.selectExpr("monotonically_increasing_id() AS doc_seq", f"{literal(name)} AS collection_name", "*")

@@ -21,6 +21,7 @@ FILLER_INDEX = -1
 
 _ITEM = ("digits", "group_name")
 _CELL = ("suffix", *_ITEM)
+_GROUP_HASHES = "transform(items, item -> hash(item.group_name)) AS group_hashes"
 
 
 def table_rows(documents: DataFrame, layout: Layout) -> DataFrame:
@@ -45,15 +46,17 @@ def exact_table(documents: DataFrame, layout: FoundLayout) -> DataFrame | None:
     """The all-string table of one collection, with just the columns that some row fills; ``None`` if there are none.
 
     A suffix that is always blank appears only in fillers. Only if there is one does it take a job to see which
-    groups need a filler.
+    groups need a filler. Documents that already have their ``items`` aren't searched for numbered names.
     """
     parent = f"{_in_order('cells', layout.parent_columns)} AS parent"
     if layout.groups is None:
         return _as_table(documents.selectExpr(parent), layout.parent_columns) if layout.parent_columns else None
-    rows = documents.selectExpr("collection_name", parent, f"{_children()} AS children")
-    if layout.padded:
-        rows = _without_outranked(rows, documents)
-    rows = _unfold(layout.groups.join(_with_items(rows), ["collection_name"]))
+    if "items" in documents.columns:
+        rows = documents.selectExpr("collection_name", parent, "items", _GROUP_HASHES)
+    else:
+        rows = documents.selectExpr("collection_name", parent, f"{_children()} AS children")
+        rows = _with_items(_without_outranked(rows, documents) if layout.padded else rows)
+    rows = _unfold(layout.groups.join(rows, ["collection_name"]))
     unused = set(layout.filler_only)
     if unused:
         filled = rows.where(f"item_index = {FILLER_INDEX}").selectExpr("explode(map_keys(item))").distinct()
@@ -210,8 +213,7 @@ def _with_items(rows: DataFrame) -> DataFrame:
         {index_from("winners[start].digits")} AS item_index,
         map_from_entries(transform({places}, i -> struct(winners[i].suffix, winners[i].cell))) AS item)"""
     items = let("winners", winners, let("starts", starts, f"transform(starts, (start, n) -> {item})"))
-    rows = rows.selectExpr("* EXCEPT (children)", f"{items} AS items")
-    return rows.selectExpr("*", "transform(items, item -> hash(item.group_name)) AS group_hashes")
+    return rows.selectExpr("* EXCEPT (children)", f"{items} AS items").selectExpr("*", _GROUP_HASHES)
 
 
 def _unfold(rows: DataFrame, grouped: str = "true") -> DataFrame:

@@ -12,10 +12,12 @@ from docloom.frames import by_position
 from docloom.functions.documents import read_cells
 from docloom.functions.rendering import cell_text, json_text
 from docloom.functions.sql_text import identifier, let, literal
+from docloom.functions.text import is_blank
 
 _OBJECTS = (T.StructType, T.MapType)
 _MAY_BE_BLANK = (T.StringType, T.BinaryType, T.VariantType)
 _NO_CELLS = "CAST(array() AS ARRAY<STRUCT<key: STRING, value: STRING>>)"
+_NO_ITEMS = "CAST(array() AS ARRAY<STRUCT<group_name: STRING, item_index: BIGINT, item: MAP<STRING, STRING>>>)"
 
 # The expressions for a value's flattened name and for the value, and its type.
 _Member = tuple[str, str, T.DataType]
@@ -60,6 +62,60 @@ def flatten_rows(rows: DataFrame, outline: bool = False) -> DataFrame:
     return by_position(rows).selectExpr(f"map_from_entries({entries}) AS cells")
 
 
+def has_plain_names(schema: T.StructType) -> bool:
+    """Whether only lists can number a name and no two names can collide, so that the schema alone tells the items."""
+
+    def is_plain(data_type: T.DataType) -> bool:
+        if isinstance(data_type, T.StructType):
+            return all(
+                field.name and not any(map(str.isdigit, field.name.split("_"))) and is_plain(field.dataType)
+                for field in data_type
+            )
+        return is_plain(data_type.elementType) if _lists_objects(data_type) else not isinstance(data_type, T.MapType)
+
+    return is_plain(schema) and not _names_may_collide(schema)
+
+
+def split_rows(rows: DataFrame) -> DataFrame:
+    """Each row with plain names as its parent ``cells`` and the ``items`` of its lists, without numbering any name."""
+    members = [(literal(field.name), f"c{position}", field.dataType) for position, field in enumerate(rows.schema)]
+    leaves = [leaf for member in members for leaf in _through_structs(*member)]
+    items = f"filter({_items(leaves, literal(''), 0)}, entry -> size(entry.item) > 0) AS items"
+    return by_position(rows).selectExpr(f"{_own_cells(leaves)} AS cells", items)
+
+
+def _own_cells(members: Sequence[_Member]) -> str:
+    """A map of the members' texts. It is null for a missing one, and for a list of objects unless that is empty."""
+
+    def text(value: str, data_type: T.DataType) -> str:
+        if _lists_objects(data_type):
+            return f"if(size({value}) = 0, '[]', NULL)"
+        render = json_text if isinstance(data_type, T.ArrayType) else cell_text
+        return f"if({value} IS NULL, NULL, {render(value, data_type)})"
+
+    entries = ", ".join(f"{name}, {text(value, data_type)}" for name, value, data_type in members)
+    return f"CAST(map({entries}) AS MAP<STRING, STRING>)"
+
+
+def _items(members: Sequence[_Member], prefix: str, depth: int) -> str:
+    """One item with its non-blank cells per element of the members' lists of objects, and of the lists in those."""
+    element, index, arrays = f"element_{depth}", f"index_{depth}", [_NO_ITEMS]
+    for name, value, data_type in members:
+        if _lists_objects(data_type):
+            group = f"concat({prefix}, {name})"
+            inner = [
+                leaf
+                for field in data_type.elementType
+                for leaf in _through_structs(literal(field.name), f"{element}.{identifier(field.name)}", field.dataType)
+            ]
+            cells = f"map_filter({_own_cells(inner)}, (_, cell) -> NOT {is_blank('cell')})"
+            own = f"array(struct({group} AS group_name, CAST({index} AS BIGINT) AS item_index, {cells} AS item))"
+            deeper = _items(inner, f"concat({group}, '_', CAST({index} AS STRING), '_')", depth + 1)
+            every = f"flatten(transform({value}, ({element}, {index}) -> concat({own}, {deeper})))"
+            arrays.append(f"coalesce({every}, {_NO_ITEMS})")
+    return f"concat({', '.join(arrays)})"
+
+
 def _lists_objects(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, _OBJECTS)
 

@@ -12,7 +12,9 @@ import pyarrow as pa
 from docloom.frames import local_frame
 from docloom.functions.rendering import json_text
 from docloom.operators import typed
-from tests.helpers import plan_of
+from docloom.operators.denormalize import exact_table
+from docloom.operators.layout import find_layouts
+from tests.helpers import assert_same_rows, plan_of
 
 
 def texts(spark, values, sql_type):
@@ -95,6 +97,32 @@ def test_colliding_names_keep_the_last_value_at_the_first_place(spark):
     assert cells(nested_maps) == [[("m_a_b_c", "2")]]
 
 
+def test_items_taken_from_the_schema_equal_those_of_the_numbered_names(spark):
+    rng = random.Random(9)
+
+    def some(make):
+        return rng.choice([None, [], *([rng.choice([None, make(), make()]) for _ in range(size)] for size in (1, 3))])
+
+    def task():
+        return {"id": rng.choice([None, " ", "t"]), "box": {"spares": some(lambda: {"qty": rng.choice([None, 2])})}}
+
+    schema = "id int, tasks array<struct<id string, box struct<spares array<struct<qty int>>>>>, tags array<int>"
+    rows = local_frame(spark, [(n, some(task), some(lambda: 1)) for n in range(200)], schema)
+    numbered, split = (
+        documents.selectExpr("1L AS doc_seq", "'c' AS collection_name", "*")
+        for documents in (typed.flatten_rows(rows), typed.split_rows(rows))
+    )
+    layout = find_layouts(numbered)["c"]
+    assert typed.has_plain_names(rows.schema)
+    assert "regexp_extract" not in plan_of(exact_table(split, layout))
+    assert_same_rows(exact_table(split, layout), exact_table(numbered, layout).collect())
+
+
+def test_digits_maps_and_colliding_paths_are_no_plain_names(spark):
+    for schema in "bay_2_label int", "a struct<`1` struct<b int>>", "m map<string, int>", "a struct<b int>, a_b int":
+        assert not typed.has_plain_names(local_frame(spark, [], schema).schema)
+
+
 def test_typed_rows_never_leave_the_jvm(spark):
     rows = spark.range(3).selectExpr("array(struct(id / 7 AS x, array('é') AS tags)) AS items")
     assert "Python" not in plan_of(typed.flatten_rows(rows))
