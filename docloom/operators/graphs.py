@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from docloom.frames import aggregate, materialize_and_count, rewrite, union_all
+from docloom.operators.joins import lookup_join
 
 # Spark squares its size estimate at every self-join and keeps it across checkpoints, until planning crawls.
 STEPS_PER_REWRITE = 8
@@ -38,14 +39,15 @@ def find_roots(nodes: DataFrame, key: str, parent: str) -> DataFrame:
 
     A node whose parent is null or unknown is a root. In each step a node takes over what its highest known
     ancestor has found, which doubles its reach: a chain of a million takes twenty steps. Nodes that have their
-    root stop climbing, and once a step settles none, the rest can only be in or below a loop.
+    root stop climbing, and once a step settles none, the rest can only be in or below a loop. An ancestor
+    on which many nodes converge is salted.
     """
     state = nodes.selectExpr(f"{key} AS node", f"{key} AS top", "0L AS depth", f"{parent} AS next")
     settled, climbing = [], None
     for step in count(1):
         known = union_all([*settled, state]).selectExpr("node AS next", "struct(top, depth, next) AS above")
         settled.append(state.where("next IS NULL"))
-        climbed = state.where("next IS NOT NULL").join(known, "next", "left").selectExpr(
+        climbed = lookup_join(state.where("next IS NOT NULL"), known, ["next"], "left", climbing).selectExpr(
             "node", "coalesce(above.top, top) AS top", "depth + coalesce(above.depth + 1, 0) AS depth", "above.next"
         )
         state, still_climbing = materialize_and_count(climbed, "next IS NOT NULL")

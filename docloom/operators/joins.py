@@ -15,13 +15,16 @@ from docloom.frames import aggregate, materialize, materialize_and_count, may_br
 from docloom.operators.ordered import SlicedOrder
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", total: int | None = None
+) -> DataFrame:
     """Join rows to a table that has few rows per key, salting the keys that a sample shows to be hot.
 
     Adaptive execution can't split a hot key when the table is an aggregate on that same key. The salt is the
-    row's input partition, which is the same on a retry and also spreads identical rows.
+    row's input partition, which is the same on a retry and also spreads identical rows. ``total`` is the number of
+    rows, if it is known already.
     """
-    is_hot = SlicedOrder.of(rows, keys, []).is_hot
+    is_hot = SlicedOrder.of(rows, keys, [], total=total).is_hot
     if is_hot is None:
         return rows.join(table, list(keys), how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -96,7 +99,7 @@ def _as_of_by_timeline(rows: DataFrame, versions: DataFrame, key: str, time: str
     timeline, total = materialize_and_count(timeline)
     answered = SlicedOrder.of(timeline, [key], [time], total=total).carry_forward(timeline, "_version", "_in_force")
     answers = answered.where("_asks").select(key, time, "_in_force.*")
-    return rows.join(answers, [key, time], "left")
+    return lookup_join(rows, answers, [key, time], "left")
 
 
 def count_within(rows: DataFrame, events: DataFrame, key: str, time: str, span: str, name: str) -> DataFrame:
