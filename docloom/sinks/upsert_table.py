@@ -68,6 +68,10 @@ class UpsertTable:
         merged = self._reduce([oldest.join(touched, list(self.keys), "left_semi"), newer])
         return oldest.join(touched, list(self.keys), "left_anti").unionByName(merged)
 
+    def unmerged(self) -> DataFrame:
+        """The rows of all parts as they are, of a table that has had an upsert."""
+        return union_all(map(self._read_part, self._live_parts()))
+
     def _reduce(self, frames: Sequence[DataFrame]) -> DataFrame:
         return aggregate(union_all(frames), self.keys, *self.merge)
 

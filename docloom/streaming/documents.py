@@ -13,7 +13,8 @@ from docloom.sinks.upsert_table import UpsertTable
 from docloom.sources.storage import Storage
 from docloom.sources.stores import CHANGES, DOCUMENTS
 from docloom.sources.tables import read_table
-from docloom.streaming.runner import Stream, append_batch, kept, upsert_batch
+from docloom.streaming.once import start_upserting_once
+from docloom.streaming.runner import Stream, append_batch, kept
 
 
 def start_export(stream: Stream, collection: str, layout: Layout) -> StreamingQuery:
@@ -74,12 +75,11 @@ def start_field_catalog(stream: Stream, dump: DataFrame) -> StreamingQuery:
     if table.version() < 0:
         table.upsert(_fields(dump, "0L AS changes", "CAST(NULL AS BIGINT) AS first_change_id", "true AS in_dump"), 0)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fields = _fields(batch, "1L AS changes", "change_id AS first_change_id", "false AS in_dump")
-        upsert_batch(fields, table, batch_id + 1)
+    def fields(new: DataFrame) -> DataFrame:
+        return _fields(new, "1L AS changes", "change_id AS first_change_id", "false AS in_dump")
 
     upserts = stream.read(CHANGES).where("op IN ('insert', 'replace')").select("change_id", "collection_name", "doc")
-    return stream.start(upserts.dropDuplicates(["change_id"]), write_batch)
+    return start_upserting_once(stream, upserts, ["change_id"], table, fields)
 
 
 def field_catalog(stream: Stream) -> DataFrame:

@@ -1,8 +1,7 @@
 """Live views of run logs.
 
-A repeated line counts once however late it comes, so the query remembers the two numbers of each line it has
-seen, spread evenly over the state store; the text is dropped before the shuffle. Each batch adds the counts of
-its new lines to a table.
+A repeated line counts once however late it comes, and its text is dropped before any shuffle. Each batch adds the
+counts of its new lines to a table.
 """
 
 from pyspark.sql import DataFrame
@@ -13,8 +12,10 @@ from docloom.functions.log_format import line_class, mentions
 from docloom.functions.text import is_blank
 from docloom.sinks.upsert_table import UpsertTable
 from docloom.sources.lines import LOG_LINES
-from docloom.streaming.runner import Stream, upsert_batch
+from docloom.streaming.once import start_upserting_once
+from docloom.streaming.runner import Stream
 
+_LINE = ("log_id", "line_no")
 _COUNTED_MESSAGES = {"started": log_format.STARTED, "completed": log_format.COMPLETED, "failed": log_format.FAILED}
 
 
@@ -22,7 +23,9 @@ def start_class_counts(stream: Stream) -> StreamingQuery:
     """Keep a table of the number of non-blank lines in each class."""
     lines = stream.read(LOG_LINES).where(f"NOT {is_blank('line')}")
     classed = lines.selectExpr("log_id", "line_no", f"{line_class('line')} AS line_class")
-    return _start_upserts(stream, _once(classed).selectExpr("line_class", "1L AS line_count"), _class_table(stream))
+    return start_upserting_once(
+        stream, classed, _LINE, _class_table(stream), lambda new: new.selectExpr("line_class", "1L AS line_count")
+    )
 
 
 def class_counts(stream: Stream) -> DataFrame:
@@ -39,7 +42,9 @@ def start_progress(stream: Stream) -> StreamingQuery:
         f"if({mentions('line', log_format.STARTED)}, line_no, NULL) AS last_start",
         f"if({mentions('line', log_format.RUN_COMPLETE)}, line_no, NULL) AS last_end",
     )
-    return _start_upserts(stream, _once(figures).withColumnRenamed("line_no", "last_line_no"), _progress_table(stream))
+    return start_upserting_once(
+        stream, figures, _LINE, _progress_table(stream), lambda new: new.withColumnRenamed("line_no", "last_line_no")
+    )
 
 
 def progress(stream: Stream) -> DataFrame:
@@ -48,14 +53,6 @@ def progress(stream: Stream) -> DataFrame:
     return _progress_table(stream).read().selectExpr("log_id", *_COUNTED_MESSAGES, "last_line_no", finished)
 
 
-def _once(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["log_id", "line_no"])
-
-
-def _start_upserts(stream: Stream, rows: DataFrame, table: UpsertTable) -> StreamingQuery:
-    return stream.start(rows, lambda batch, batch_id: upsert_batch(batch, table, batch_id))
-
-
 def _class_table(stream: Stream) -> UpsertTable:
     schema = "line_class string, line_count bigint"
     return UpsertTable(stream.spark, stream.table_path, schema, ["line_class"], ["sum(line_count) AS line_count"])

@@ -7,19 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.session import sibling_session
 from docloom.sinks.publish import publish_table
-from docloom.sinks.upsert_table import UpsertTable
 from docloom.sources.storage import Storage, literal_path, split_path
 
-# Keeps state off the executors' heap and checkpoints only what changed. The caller's own choice comes first.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A backlog is worked off in batches of this size, so that a stop loses little work.
 BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
@@ -48,12 +38,7 @@ class Stream:
 
     def read(self, schema: str) -> DataFrame:
         """The arriving rows."""
-        context, chosen = self.spark.sparkContext, self.spark.conf.getAll
-        defaults = dict(STATE_SETTINGS)
-        if context.master.startswith("local"):
-            # Every shuffle partition opens a state store of its own, and adaptive execution can't merge those.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        reader = sibling_session(self.spark, defaults | chosen).readStream.schema(schema)
+        context, reader = self.spark.sparkContext, self.spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
@@ -76,12 +61,6 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
         publish_table(rows, partition)
 
 
-def upsert_batch(rows: DataFrame, table: UpsertTable, version: int) -> None:
-    """Upsert a batch once. A replayed batch is still read through, or the query's state wouldn't advance."""
-    if not table.upsert(rows, version):
-        rows.write.format("noop").mode("append").save()
-
-
 @contextmanager
 def kept(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a batch that feeds several outputs. A block lost with its executor is computed again."""
