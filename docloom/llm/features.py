@@ -44,10 +44,11 @@ class SparseRows:
         entries = ranges(self.offsets[rows], sizes)
         return SparseRows(offsets_of(sizes), self.features[entries], self.values[entries])
 
-    def keep(self, entries: np.ndarray) -> "SparseRows":
-        """The same rows with only the entries that a mask marks."""
-        kept = np.flatnonzero(entries)
-        return SparseRows(np.searchsorted(kept, self.offsets), self.features[kept], self.values[kept])
+    def select(self, features: np.ndarray) -> "SparseRows":
+        """The same rows with only some sorted features, which are numbered anew from 0."""
+        kept = np.flatnonzero(np.isin(self.features, features, kind="table"))
+        renumbered = np.searchsorted(features, self.features[kept])
+        return SparseRows(np.searchsorted(kept, self.offsets), renumbered, self.values[kept])
 
     def with_values(self, values: np.ndarray) -> "SparseRows":
         return replace(self, values=values)

@@ -4,7 +4,6 @@ Document frequencies are counted over all training texts. The regression is fitt
 them, and a part of the sample that it hasn't seen sets the temperature that turns its logits into probabilities.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 from docloom.llm.features import SparseRows, featurized, ngram_counts
 from docloom.llm.frames import column, unused_name
 from docloom.llm.logistic import Ftrl, fit_temperature, logits_of, softmax
-from docloom.llm.samples import training_sample
+from docloom.llm.samples import collect_features, document_frequencies, sample_texts
+from docloom.sources.storage import temporary_folder
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -67,8 +67,9 @@ def train_language_model(
     """
     examples = docs.select(column(text).cast("string").alias("text"), column(language).cast("string").alias("label"))
     idf = inverse_document_frequencies(examples.select("text").dropna())
-    bounds = training.max_texts, training.max_bytes
-    rows, names = training_sample(examples, lambda texts: tf_idf(texts, idf), *bounds, training.seed)
+    with temporary_folder(docs.sparkSession, "languages") as scratch:
+        sample = sample_texts(examples, training.max_texts, training.max_bytes, training.seed, scratch)
+        rows, names = collect_features(sample, lambda texts: tf_idf(texts, idf))
     languages, labels = np.unique(names, return_inverse=True)
     if not len(languages):
         return LanguageModel((), idf, np.empty((0, len(idf))), 1.0)
@@ -99,22 +100,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
 
 
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """The smoothed IDF of each n-gram bucket over all rows of ``text``. A task sends at most one count per bucket."""
-    buckets = 1 << BUCKET_BITS
-
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One more bucket, which every text falls into, counts the texts.
-        counts = np.zeros(buckets + 1, np.int64)
-        for batch in batches:
-            counts[buckets] += len(batch)
-            for rows in featurized(batch["text"], _ngram_counts):
-                np.add.at(counts, rows.features, 1)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "documents": counts[counts > 0]})
-
-    totals = texts.mapInArrow(count_documents, "bucket long, documents long").groupBy("bucket").sum("documents")
-    filled, documents = (values.to_numpy() for values in totals.toArrow().columns)
-    counts = np.bincount(filled, documents, buckets + 1)
-    return (1 + np.log((1 + counts[buckets]) / (1 + counts[:buckets]))).astype(np.float32)
+    """The smoothed IDF of each n-gram bucket over all rows of ``text``."""
+    counted = document_frequencies(texts, _ngram_counts, 1 << BUCKET_BITS).toArrow()
+    counts = np.bincount(counted["bucket"].to_numpy(), counted["documents"].to_numpy(), 1 << BUCKET_BITS)
+    return (1 + np.log((1 + texts.count()) / (1 + counts))).astype(np.float32)
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> SparseRows:

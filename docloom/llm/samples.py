@@ -1,4 +1,6 @@
-"""Bounded, repeatable samples of texts to fit a classifier on."""
+"""Bounded, repeatable samples of texts to fit a classifier on, and counts of their features."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,34 +12,49 @@ from docloom.llm.features import Featurizer, SparseRows, featurized
 from docloom.llm.frames import store
 
 
-def training_sample(
-    examples: DataFrame, featurize: Featurizer, max_texts: int, max_bytes: int, seed: int = 0
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of distinct rows of ``text`` and ``label``, in a seeded random order.
+def sample_texts(examples: DataFrame, max_texts: int, max_bytes: int, seed: int, folder: str) -> DataFrame:
+    """Distinct rows of ``text`` and ``label``, with the seeded ``draw`` that chose them, stored in ``folder``.
 
     The labels take turns, so a rare one is sampled whole before a common one fills the sample. Texts are taken whole
-    while there are at most ``max_texts`` of them with at most ``max_bytes`` together; nothing else is collected.
-    Rows with a null label or a null or empty text are no examples.
+    while there are at most ``max_texts`` of them with at most ``max_bytes`` together. Rows with a null label or a null
+    or empty text are no examples.
     """
-    drawn = examples.where("label IS NOT NULL AND text != ''").withColumn(
-        "draw", F.xxhash64(F.lit(seed), "label", "text")
-    )
-    distinct = store(drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct())
+    usable = examples.where("label IS NOT NULL AND text != ''")
+    drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "label", "text"))
+    distinct = store(drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct(), folder)
     # Draws are uniform, so a draw and its label's size tell a text's turn closely enough, without ranking any label.
     turn = F.col("count") * (0.5 + F.col("draw") / 2.0**64)
     sized = distinct.join(broadcast_if_small(distinct.groupBy("label").count()), "label")
     in_turn = sized.where(turn <= 2 * max_texts).orderBy(turn, "draw").limit(max_texts)
     chosen, room = [], max_bytes
-    for row in in_turn.collect():
-        if row.size <= room:
-            chosen.append((row.draw,))
-            room -= row.size
+    for draw, size in in_turn.select("draw", "size").collect():
+        if size <= room:
+            chosen.append((draw,))
+            room -= size
+    draws = local_frame(examples.sparkSession, chosen, "draw long")
+    return store(drawn.join(F.broadcast(draws), "draw").distinct(), folder)
+
+
+def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[SparseRows, np.ndarray]:
+    """The features and labels of a sample in the order of its draws. The texts themselves stay in the tasks."""
 
     def features(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([rows.to_arrow() for rows in featurized(texts, featurize)])
 
-    spark = examples.sparkSession
-    sampled = drawn.join(F.broadcast(local_frame(spark, chosen, "draw long")), "draw").distinct()
     sparse = F.arrow_udf(features, "features array<int>, values array<float>")("text").alias("sparse")
-    table = sampled.select("draw", "label", sparse).select("draw", "label", "sparse.*").toArrow().sort_by("draw")
+    table = sample.select("draw", "label", sparse).select("draw", "label", "sparse.*").toArrow().sort_by("draw")
     return SparseRows.from_arrow(table["features"], table["values"]), table["label"].to_numpy()
+
+
+def document_frequencies(texts: DataFrame, featurize: Featurizer, buckets: int) -> DataFrame:
+    """For each ``bucket`` that occurs, how many ``documents`` have it. A task sends at most one count per bucket."""
+
+    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(buckets, np.int64)
+        for batch in batches:
+            for rows in featurized(batch["text"], featurize):
+                np.add.at(counts, rows.features, 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(counts), "documents": counts[counts > 0]})
+
+    counted = texts.select("text").mapInArrow(count_documents, "bucket long, documents long")
+    return counted.groupBy("bucket").agg(F.sum("documents").alias("documents"))

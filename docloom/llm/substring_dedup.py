@@ -153,7 +153,7 @@ def _busiest_automata(passages: DataFrame, demand: DataFrame, sharding: Sharding
     built = store(reference.groupBy("shard").applyInArrow(build, "shard long, automaton binary"), scratch)
     weights = dict(built.selectExpr("shard", "length(automaton)").collect())
     fitting = np.searchsorted(np.cumsum([weights[shard] for shard in busiest]), sharding.broadcast_bytes, "right")
-    return {shard: bytes(data) for shard, data in built.where(F.col("shard").isin(*busiest[:fitting])).collect()}
+    return dict(built.where(F.col("shard").isin(*busiest[:fitting])).toLocalIterator())
 
 
 def _stream_through_broadcast(

@@ -60,7 +60,10 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary, id_type
         if not per_worker.value:
             per_worker.value.append(_Encoder(vocabulary, id_type))
         (encoder,) = per_worker.value
-        return pa.concat_arrays([encoder.documents(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
+        ids = pa.concat_arrays([encoder.documents(texts[rows]) for rows in portions(texts, _PORTION_BYTES)])
+        # Arrow would hold on to the space of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     return F.arrow_udf(tokenize, "binary")(F.coalesce(text.cast("string"), F.lit("")))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from docloom.llm.features import SparseRows, featurized, word_counts
 from docloom.llm.frames import column
-from docloom.llm.samples import training_sample
+from docloom.llm.samples import collect_features, document_frequencies, sample_texts
+from docloom.sources.storage import temporary_folder
 
 THRESHOLD = 0.3
 BUCKET_BITS = 22
@@ -85,12 +86,13 @@ def train_toxicity(
         raise ValueError("The prior is a share between 0 and 1.")
     texts = column(text).cast("string").alias("text")
     examples = toxic.select(texts, F.lit(True).alias("label")).union(unlabelled.select(texts, F.lit(False)))
-    rows, confirmed = training_sample(examples, densities, training.max_texts, training.max_bytes, training.seed)
-    if not prior or confirmed.all() or not confirmed.any():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-    is_telling = _telling_features(rows, confirmed, prior)
-    features, rows = np.flatnonzero(is_telling), rows.keep(is_telling[rows.features])
-    rows = SparseRows(rows.offsets, np.searchsorted(features, rows.features), rows.values)
+    with temporary_folder(toxic.sparkSession, "toxicity") as scratch:
+        sample = sample_texts(examples, training.max_texts, training.max_bytes, training.seed, scratch)
+        sizes = dict(sample.groupBy("label").count().collect())
+        if not prior or len(sizes) < 2:
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
+        features = _telling_features(sample, sizes[True] / sizes[False], prior)
+        rows, confirmed = collect_features(sample, lambda texts: densities(texts).select(features))
     return ToxicityModel(features, *_minimize_risk(rows, len(features), confirmed, prior, training))
 
 
@@ -129,18 +131,21 @@ def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np.n
     return direction * scores * (1 - scores)
 
 
-def _telling_features(rows: SparseRows, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """Mark the features that clearly occur in more of the toxic texts than of the unlabelled ones.
+def _telling_features(sample: DataFrame, toxic_per_unlabelled: float, prior: float) -> np.ndarray:
+    """The sorted features that clearly occur in more of the toxic texts than of the unlabelled ones.
 
     A sure sign of toxicity is ``1 / prior`` times as common there and a neutral word equally common. A feature must
     beat the geometric middle of the two by a standard error, and occur in two toxic texts.
     """
-    in_toxic = np.bincount(rows.features[rows.per_entry(confirmed)], minlength=1 << BUCKET_BITS)
-    is_telling = in_toxic >= 2
-    in_any = np.bincount(rows.features, minlength=1 << BUCKET_BITS)[is_telling]
-    share = confirmed.sum() / (confirmed.sum() + math.sqrt(prior) * (~confirmed).sum())
-    is_telling[is_telling] = in_toxic[is_telling] > in_any * share + np.sqrt(in_any * share * (1 - share))
-    return is_telling
+    toxic, unlabelled = (
+        document_frequencies(sample.where(side), densities, 1 << BUCKET_BITS).toDF("bucket", name)
+        for side, name in (("label", "toxic"), ("NOT label", "unlabelled"))
+    )
+    counts = toxic.where("toxic >= 2").join(unlabelled, "bucket", "left").fillna(0)
+    share = toxic_per_unlabelled / (toxic_per_unlabelled + math.sqrt(prior))
+    expected = (F.col("toxic") + F.col("unlabelled")) * share
+    telling = counts.where(F.col("toxic") > expected + F.sqrt(expected * (1 - share)))
+    return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
 
 
 def _minimize_risk(

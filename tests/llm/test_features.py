@@ -9,7 +9,7 @@ import pytest
 
 from docloom.frames import local_frame
 from docloom.llm.features import ngram_counts, word_counts
-from docloom.llm.samples import training_sample
+from docloom.llm.samples import collect_features, sample_texts
 
 TEXTS = ["Abc abc, ABCDEF abcdeg!", None, "", "a", "größe—ñandú 🚜 x_1 中文", "cba abc", "!!"]
 
@@ -41,13 +41,14 @@ def test_words_count_for_themselves_and_their_stems(bits):
     assert_same_counts(rows, expected)
 
 
-def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark):
+def test_the_sample_is_bounded_keeps_rare_labels_and_ignores_partitioning(spark, tmp_path):
     rows = [(f"text {n:05}", "common") for n in range(500)] + [("rare text", "rare")] * 9
     rows += [("x" * 5000, "too long"), ("", "empty"), (None, "null"), ("unlabelled", None)]
     examples = local_frame(spark, rows, "text string, label string")
 
     def sample(frame, max_texts):
-        return training_sample(frame, lambda texts: ngram_counts(texts, 2, 16), max_texts, max_bytes=300)
+        chosen = sample_texts(frame, max_texts, max_bytes=300, seed=0, folder=str(tmp_path))
+        return collect_features(chosen, lambda texts: ngram_counts(texts, 2, 16))
 
     features, labels = sample(examples, 21)
     assert Counter(labels) == {"common": 19, "rare": 1}
