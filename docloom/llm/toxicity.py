@@ -4,8 +4,8 @@ Unlabelled text is a mixture in which a share ``prior`` is toxic. The loss on cl
 loss on unlabelled text less ``prior`` times that on toxic text. A model that memorizes its toxic examples drives this
 estimate below zero, so training clips it there and steps back (Kiryo et al., 2017: non-negative PU learning).
 
-The model is linear in how densely words and word stems occur in the whole text, so one stray word doesn't condemn a
-long document. Its weights are not negative: no harmless word can make up for an insult.
+The model is linear in how densely words and word stems occur in the whole text. Its weights are not negative, so no
+harmless word can make up for an insult.
 """
 
 import math
@@ -23,10 +23,11 @@ from docloom.sources.storage import temporary_folder
 
 THRESHOLD = 0.3
 BUCKET_BITS = 22
-STEMS = (5, 7)
+STEMS = (4, 5, 6, 7, 8)
 
-# A feature is at its full strength of 1 once it occurs this often per word.
-FULL_DENSITY = 1 / 50
+# In a text of this many words, one occurrence gives a feature its full strength of 1. In longer texts it takes more,
+# by the root of their length: a stray word then counts for little, yet a toxic passage isn't drowned by clean text.
+SHORT_TEXT_WORDS = 25
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRE
 def densities(texts: pa.Array) -> SparseRows:
     """How densely each word and stem occurs in each text, from 0 to 1."""
     counts, words = word_counts(texts, STEMS, BUCKET_BITS)
-    return counts.with_values(np.minimum(1, counts.values / counts.per_entry(words * FULL_DENSITY)))
+    return counts.with_values(np.minimum(1, counts.values / counts.per_entry(np.sqrt(words / SHORT_TEXT_WORDS))))
 
 
 def risk_slopes(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
