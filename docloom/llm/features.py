@@ -1,6 +1,6 @@
 """Hashed counts of character n-grams and of words, as sparse rows for linear models."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,6 +12,9 @@ from docloom.llm.batches import GOLDEN, list_array, offsets_of, owners_of, porti
 # Texts are counted in portions small enough for the processor's cache.
 PORTION_BYTES = 1 << 17
 
+# A very long text is counted in blocks of this many characters or words, which bounds the working memory.
+_BLOCK = 1 << 18
+
 # The multiplier of Fibonacci hashing for 32 bits.
 _GOLDEN_32 = np.uint32(0x9E3779B1)
 
@@ -84,13 +87,19 @@ def featurized(texts: pa.Array, featurize: Featurizer) -> Iterator[SparseRows]:
 def ngram_counts(texts: pa.Array, longest: int, bits: int) -> SparseRows:
     """Count the n-grams of 1 to ``longest`` characters in ``2**bits`` buckets, lower-cased and framed by spaces."""
     points, sizes = _code_points(texts)
-    rows = owners_of(sizes).astype(_key_type(len(texts), bits)) << bits
-    hashes, keys = np.zeros(len(points), np.uint32), []
-    for reach in range(min(longest, len(points))):
-        starts = len(points) - reach
-        hashes = (hashes[:starts] ^ (hashes[:starts] >> 15) ^ points[reach:]) * _GOLDEN_32
-        keys.append((rows[:starts] | hashes >> (32 - bits))[rows[:starts] == rows[reach:]])
-    return _count(np.concatenate(keys), len(texts), bits)
+    offsets, key_type = offsets_of(sizes), _key_type(len(texts), bits)
+
+    def keys_from(start: int) -> np.ndarray:
+        block = points[start : start + _BLOCK + longest - 1]
+        rows = owners_of(np.diff(offsets.clip(start, start + len(block)))).astype(key_type) << bits
+        hashes, keys = np.zeros(len(block), np.uint32), []
+        for reach in range(min(longest, len(block))):
+            count = min(_BLOCK, len(block) - reach)
+            hashes = (hashes[:count] ^ (hashes[:count] >> 15) ^ block[reach : reach + count]) * _GOLDEN_32
+            keys.append((rows[:count] | hashes >> (32 - bits))[rows[:count] == rows[reach : reach + count]])
+        return np.concatenate(keys)
+
+    return _count(map(keys_from, range(0, len(points), _BLOCK)), len(texts), bits)
 
 
 def word_counts(texts: pa.Array, stems: tuple[int, ...], bits: int) -> tuple[SparseRows, np.ndarray]:
@@ -104,18 +113,23 @@ def word_counts(texts: pa.Array, stems: tuple[int, ...], bits: int) -> tuple[Spa
     separates[alphabet] = pc.match_substring_regex(pa.array(map(chr, alphabet)), _NOT_IN_WORDS)
     in_word = ~separates[points]
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
-    text_of = np.searchsorted(offsets_of(sizes), starts, "right") - 1
+    all_starts, all_lengths = edges[0::2], edges[1::2] - edges[0::2]
+    text_of = np.searchsorted(offsets_of(sizes), all_starts, "right") - 1
+
+    def keys_from(first: int) -> np.ndarray:
+        starts, lengths, rows = (each[first : first + _BLOCK] for each in (all_starts, all_lengths, text_of))
+        places = ranges(np.zeros_like(lengths), lengths)
+        letters = scramble(points[places + np.repeat(starts, lengths)] + (places << 21))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters)])
+        firsts, keys = offsets_of(lengths)[:-1], []
+        for stem in (0, *stems):
+            words = np.flatnonzero(lengths >= stem)
+            hashes = sums[firsts[words] + (stem or lengths)] - sums[firsts[words]] + np.uint64(stem)
+            keys.append(rows[words].astype(np.uint64) << bits | hashes * GOLDEN >> (64 - bits))
+        return np.concatenate(keys).astype(_key_type(len(texts), bits))
 
-    places = ranges(np.zeros_like(lengths), lengths).astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(points[in_word] + (places << 21)))])
-    firsts, keys = offsets_of(lengths)[:-1], []
-    for stem in (0, *stems):
-        words = lengths >= stem
-        hashes = sums[firsts[words] + (stem or lengths)] - sums[firsts[words]] + np.uint64(stem)
-        keys.append(text_of[words].astype(np.uint64) << bits | hashes * GOLDEN >> (64 - bits))
-    keys = np.concatenate(keys).astype(_key_type(len(texts), bits))
-    return _count(keys, len(texts), bits), np.bincount(text_of, minlength=len(texts))
+    counts = _count(map(keys_from, range(0, len(text_of), _BLOCK)), len(texts), bits)
+    return counts, np.bincount(text_of, minlength=len(texts))
 
 
 def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,10 +142,16 @@ def _key_type(rows: int, bits: int) -> type:
     return np.uint32 if rows << bits <= 1 << 32 else np.uint64
 
 
-def _count(keys: np.ndarray, rows: int, bits: int) -> SparseRows:
-    """Count keys that hold a row above a feature of ``bits`` bits."""
-    keys.sort()
-    starts = run_starts(keys)
-    distinct = keys[starts].astype(np.int64)
+def _count(blocks: Iterable[np.ndarray], rows: int, bits: int) -> SparseRows:
+    """Count blocks of keys that hold a row above a feature of ``bits`` bits."""
+    distinct, counts = np.empty((2, 0), np.int64)
+    for keys in blocks:
+        keys.sort()
+        starts, is_first = run_starts(keys), not len(distinct)
+        distinct = np.append(distinct, keys[starts].astype(np.int64))
+        counts = np.append(counts, np.diff(starts, append=len(keys)))
+        if not is_first:
+            distinct, places = np.unique(distinct, return_inverse=True)
+            counts = np.bincount(places, counts)
     offsets = np.searchsorted(distinct, np.arange(rows + 1) << bits)
-    return SparseRows(offsets, distinct & ((1 << bits) - 1), np.diff(starts, append=len(keys)).astype(np.float32))
+    return SparseRows(offsets, distinct & ((1 << bits) - 1), counts.astype(np.float32))

@@ -24,6 +24,11 @@ def column(name: str) -> Column:
     return F.col(identifier(name))
 
 
+def as_unicode(text: Column) -> Column:
+    """The text with a replacement character for any bytes that aren't UTF-8, which Spark tolerates but Python won't."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def word_count(text: str = "text") -> Column:
     """The number of words in a text column; 0 for null."""
     return F.coalesce(F.regexp_count(column(text), F.lit(WORD)), F.lit(0)).cast("long")

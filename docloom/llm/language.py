@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.features import SparseRows, featurized, ngram_counts
-from docloom.llm.frames import column, unused_name
+from docloom.llm.frames import as_unicode, column, unused_name
 from docloom.llm.logistic import Ftrl, fit_temperature, logits_of, softmax
 from docloom.llm.samples import collect_features, document_frequencies, sample_texts
 from docloom.sources.storage import temporary_folder
@@ -65,7 +65,7 @@ def train_language_model(
     A text with a null language counts only towards document frequencies. Null and empty texts are no examples, and
     a repeated example is sampled once. Without examples the model knows no language.
     """
-    examples = docs.select(column(text).cast("string").alias("text"), column(language).cast("string").alias("label"))
+    examples = docs.select(as_unicode(column(text)).alias("text"), column(language).cast("string").alias("label"))
     idf = inverse_document_frequencies(examples.select("text").dropna())
     with temporary_folder(docs.sparkSession, "languages") as scratch:
         sample = sample_texts(examples, training.max_texts, training.max_bytes, training.seed, scratch)
@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text: str = "te
         return model.predict(texts)
 
     guess = unused_name(docs, "guess")
-    predicted = F.arrow_udf(predict, "lang_pred string, score double")(column(text).cast("string"))
+    predicted = F.arrow_udf(predict, "lang_pred string, score double")(as_unicode(column(text)))
     fields = {name: F.col(guess)[name] for name in ("lang_pred", "score")}
     return docs.withColumn(guess, predicted).withColumns(fields).drop(guess)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from docloom.llm.batches import list_array, offsets_of, portions, utf8_texts
+from docloom.llm.frames import as_unicode
 
 # A worker forgets the later half of the words it has met once there are more of them than this.
 REMEMBERED_WORDS = 1_000_000
@@ -65,7 +66,7 @@ def token_ids(spark: SparkSession, text: Column, vocabulary: Vocabulary, id_type
         pa.default_memory_pool().release_unused()
         return ids
 
-    return F.arrow_udf(tokenize, "binary")(F.coalesce(text.cast("string"), F.lit("")))
+    return F.arrow_udf(tokenize, "binary")(F.coalesce(as_unicode(text), F.lit("")))
 
 
 def binary_array(offsets: np.ndarray, ids: np.ndarray) -> pa.Array:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.features import SparseRows, featurized, word_counts
-from docloom.llm.frames import column
+from docloom.llm.frames import as_unicode, column
 from docloom.llm.samples import collect_features, document_frequencies, sample_texts
 from docloom.sources.storage import temporary_folder
 
@@ -60,7 +60,7 @@ class ToxicityModel:
             return pa.array(_sigmoid(np.concatenate(logits) + self.bias))
 
         # The scores are repeatable. The flag only keeps Catalyst from computing them again for a filter.
-        return F.arrow_udf(toxicity, "double").asNondeterministic()(text.cast("string"))
+        return F.arrow_udf(toxicity, "double").asNondeterministic()(as_unicode(text))
 
 
 def confirmed_examples(
@@ -85,7 +85,7 @@ def train_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
-    texts = column(text).cast("string").alias("text")
+    texts = as_unicode(column(text)).alias("text")
     examples = toxic.select(texts, F.lit(True).alias("label")).union(unlabelled.select(texts, F.lit(False)))
     with temporary_folder(toxic.sparkSession, "toxicity") as scratch:
         sample = sample_texts(examples, training.max_texts, training.max_bytes, training.seed, scratch)

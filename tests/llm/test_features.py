@@ -14,6 +14,12 @@ from docloom.llm.samples import collect_features, sample_texts
 TEXTS = ["Abc abc, ABCDEF abcdeg!", None, "", "a", "größe—ñandú 🚜 x_1 中文", "cba abc", "!!"]
 
 
+@pytest.fixture(params=[(24, 1000), (31, 1000), (24, 2)], ids=["narrow keys", "wide keys", "tiny blocks"])
+def bits(request, monkeypatch):
+    monkeypatch.setattr("docloom.llm.features._BLOCK", request.param[1])
+    return request.param[0]
+
+
 def assert_same_counts(rows, expected):
     """Hashing renames the features, which leaves all products of two rows as they are."""
     found = [Counter(dict(zip(row.features, row.values))) for row in map(rows.take, np.arange(len(rows))[:, None])]
@@ -25,14 +31,12 @@ def assert_same_counts(rows, expected):
     assert products(found) == products(expected)
 
 
-@pytest.mark.parametrize("bits", [24, 31])
 def test_ngrams_stay_within_their_text(bits):
     framed = [f" {(text or '').lower()} " for text in TEXTS]
     expected = [Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1)) for text in framed]
     assert_same_counts(ngram_counts(pa.array(TEXTS), 3, bits), expected)
 
 
-@pytest.mark.parametrize("bits", [24, 31])
 def test_words_count_for_themselves_and_their_stems(bits):
     words = [re.findall(r"[^\W_]+", (text or "").lower()) for text in TEXTS]
     expected = [Counter(own) + Counter((word[:n],) for word in own for n in (3, 5) if len(word) >= n) for own in words]
