@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from docloom.frames import local_frame
@@ -96,6 +97,18 @@ def test_the_last_stage_packs_odd_rows(spark, tables):
     assert_packed(corpus_pipeline.pack(spark, docs, tables).collect(), docs.collect())
 
 
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
+def test_tasks_that_die_and_run_again_change_no_result(spark, tables, stage):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    docs = spark.read.parquet(f"{tables}/documents.parquet").coalesce(2)
+    flaky = docs.mapInArrow(die_on_the_first_attempt, docs.schema)
+    assert sorted(stage(spark, flaky, tables).collect()) == sorted(stage(spark, docs, tables).collect())
+
+
 def test_empty_tables(spark, tables, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         spark.read.parquet(f"{tables}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")
