@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from docloom.frames import aggregate, rewrite
+from docloom.frames import aggregate, materialize, rewrite
 from docloom.functions.names import digits_of, group_of, index_from, numbered_cells, slot_of, suffix_of
 from docloom.functions.sql_text import let, literal, string_array
 from docloom.functions.text import is_blank
 from docloom.operators.joins import Lookup
 from docloom.operators.layout import FoundLayout, Layout, flattened_names, group_table, suffix_table, table_fields
+from docloom.session import run_together
 
 FILLER_INDEX = -1
 
@@ -55,7 +56,9 @@ def exact_table(documents: DataFrame, layout: FoundLayout) -> DataFrame | None:
         rows = documents.selectExpr("collection_name", parent, "items", _GROUP_HASHES)
     else:
         rows = documents.selectExpr("collection_name", parent, f"{_children()} AS children")
-        rows = _with_items(_without_outranked(rows, documents) if layout.padded else rows)
+        if layout.padded:
+            rows = _without_losers(rows, _verdicts(documents, flattened_names(documents)))
+        rows = _with_items(rows)
     rows = _unfold(layout.groups.join(rows, ["collection_name"]))
     unused = set(layout.filler_only)
     if unused:
@@ -133,10 +136,11 @@ def _rows_of_all_collections(documents: DataFrame, how: str = "left") -> DataFra
     The documents are stored first, so that they are decoded once.
     """
     documents = rewrite(documents)
-    groups = Lookup.of(group_table(table_fields(documents).where("group_name IS NOT NULL")))
-    rows = documents.selectExpr("*", f"{_children()} AS children")
-    if not (padded := groups.table.where("padded AND group_name IS NULL").select("collection_name")).isEmpty():
-        rows = _without_outranked(rows, groups._replace(table=padded).join(documents, ["collection_name"]))
+    names = materialize(flattened_names(documents).where(f"{slot_of('column_name')} != ''"))
+    groups, verdicts = run_together(
+        documents.sparkSession, lambda: Lookup.of(group_table(table_fields(names))), lambda: _verdicts(documents, names)
+    )
+    rows = _without_losers(documents.selectExpr("*", f"{_children()} AS children"), verdicts)
     suffixes = groups._replace(table=suffix_table(groups.table).selectExpr("*", "true AS grouped"))
     parent = f"map_filter(cells, (name, _) -> {slot_of('name')} = '') AS parent"
     rows = _with_items(rows.selectExpr("doc_seq", "collection_name", parent, "children"))
@@ -177,30 +181,32 @@ def _same(fields: Sequence[str], other: str) -> str:
     return "(" + " AND ".join(f"child.{name} <=> {other}.{name}" for name in fields) + ")"
 
 
-def _without_outranked(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Where ``children`` are rivals for one cell, keep the one whose name ``documents`` first show latest.
-
-    Documents with the same rivals share a verdict, so only the distinct lists of rivals are ranked.
-    """
+def _with_contest(rows: DataFrame) -> DataFrame:
+    """Add the ``rivals``, which are the children that compete for a cell, and a digest of their names."""
     is_rival = f"{_same(_CELL, 'get(children, i - 1)')} OR {_same(_CELL, 'get(children, i + 1)')}"
-    rivals = f"filter(children, (child, i) -> {is_rival})"
-    contest = f"sha2(to_json({rivals}.name), 256) AS contest"
-    entrants = documents.selectExpr("collection_name", f"{_children()} AS children")
-    entrants = entrants.selectExpr("collection_name", contest, f"{rivals} AS rivals")
+    rows = rows.selectExpr("*", f"filter(children, (child, i) -> {is_rival}) AS rivals")
+    return rows.selectExpr("*", "if(size(rivals) = 0, '', sha2(to_json(rivals.name), 256)) AS contest")
+
+
+def _verdicts(documents: DataFrame, names: DataFrame) -> Lookup:
+    """The ``losers`` of each distinct ``contest``: of rivals, the one that its collection shows last wins."""
+    padded = documents.where("concat_ws('', map_keys(cells)) RLIKE '_0[0-9]+_'")
+    entrants = _with_contest(padded.selectExpr("collection_name", f"{_children()} AS children"))
     entrants = entrants.selectExpr("collection_name", "contest", "inline_outer(rivals)").drop("place", "cell")
-    names = flattened_names(documents).withColumnRenamed("column_name", "name")
-    ranked = "sort_array(collect_list(struct(first_seen, name))).name"
     per_cell = aggregate(
-        entrants.distinct().join(names, ["collection_name", "name"]),
+        entrants.distinct().join(names.withColumnRenamed("column_name", "name"), ["collection_name", "name"]),
         ["collection_name", "contest", *_CELL],
-        f"slice({ranked}, 1, CAST(count(*) - 1 AS INT)) AS losers",
+        "slice(sort_array(collect_list(struct(first_seen, name))).name, 1, CAST(count(*) - 1 AS INT)) AS losers",
     )
-    verdicts = Lookup.of(aggregate(per_cell, ["collection_name", "contest"], "flatten(collect_list(losers)) AS losers"))
+    return Lookup.of(aggregate(per_cell, ["collection_name", "contest"], "flatten(collect_list(losers)) AS losers"))
+
+
+def _without_losers(rows: DataFrame, verdicts: Lookup) -> DataFrame:
     if not verdicts.weight:
         return rows
-    judged = verdicts.join(rows.selectExpr("*", contest), ["collection_name", "contest"], "left")
+    judged = verdicts.join(_with_contest(rows), ["collection_name", "contest"], "left")
     winners = "if(losers IS NULL, children, filter(children, child -> NOT array_contains(losers, child.name)))"
-    return judged.selectExpr("* EXCEPT (children, contest, losers)", f"{winners} AS children")
+    return judged.selectExpr("* EXCEPT (children, rivals, contest, losers)", f"{winners} AS children")
 
 
 def _with_items(rows: DataFrame) -> DataFrame:

@@ -112,13 +112,13 @@ def flattened_names(documents: DataFrame) -> DataFrame:
     return aggregate(sightings, ["collection_name", "column_name"], *measures)
 
 
-def table_fields(documents: DataFrame, unfold: str = "true") -> DataFrame:
-    """One row per parent column and per suffix of a group; ``group_name`` is null for a parent column.
+def table_fields(names: DataFrame, unfold: str = "true") -> DataFrame:
+    """One row per parent column and per suffix among :func:`flattened_names`; a parent's ``group_name`` is null.
 
     Indexes are aggregated away, so long lists don't make the result larger. Where the SQL condition
     ``unfold`` is false for a collection, numbered names are ordinary columns.
     """
-    names = flattened_names(documents).selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
+    names = names.selectExpr("*", f"if({unfold}, {slot_of('column_name')}, '') AS slot")
     return aggregate(
         names,
         [
@@ -157,7 +157,7 @@ def suffix_table(groups: DataFrame) -> DataFrame:
 
 def find_layouts(documents: DataFrame, unfold: str = "true") -> Mapping[str, FoundLayout]:
     """The layout of each collection, which is empty for one without cells. One row per column is collected."""
-    groups = materialize(group_table(table_fields(documents, unfold)))
+    groups = materialize(group_table(table_fields(flattened_names(documents), unfold)))
     group_weight = "if(place = 0, octet_length(collection_name) + octet_length(group_name), 0)"
     columns = aggregate(
         groups.selectExpr("*", "get(fields, 0).first_seen AS group_seen", "posexplode_outer(fields) AS (place, field)"),
