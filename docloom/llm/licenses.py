@@ -40,14 +40,17 @@ SPELLINGS = {
 # number opens a paragraph or follows the end of a clause, wherever the lines break.
 _LINE_START = r"\n[^\p{L}\p{N}\n©]*+"
 _COPYRIGHT = r"(?:©|c\) *+\d{4}|copyright[ :]*+(?:©|\(c\)|\d{4}|[<\[{]y))[^\n\f]*+"
-_CLAUSE_END = r"(?:[:.;]\s(?<=\p{L}{2}.\s)|\f)[^\p{L}\p{N}]*+"
+_CLAUSE_END = r"(?:[:.;]\s(?<=\p{L}{2}.\s)|\f)[^\p{L}\p{N}]{0,200}+"
+_GAP = r"[^\p{L}\p{N}]++"
 
-# What is rewritten, in order: blank lines, copyright lines, list numbers, one synonym, and punctuation with spaces.
+# What is rewritten, in order: blank lines, copyright lines, list numbers, a synonym for the holder, the holder's name
+# in the BSD clause on endorsement, and punctuation with spaces.
 _REWRITES = {
     r"\n[ \t]*+(?=\n)": "\f",
     rf"{_LINE_START}{_COPYRIGHT}(?:{_LINE_START}all rights reserved)?": "\n",
     rf"({_CLAUSE_END})(?:\d\d?[.)]|[a-z]\)|[ivx]++\))(?=\s)": "$1",
-    r"copyright([^\p{L}\p{N}]++)owner": "copyright$1holder",
+    f"copyright({_GAP})owner": "copyright$1holder",
+    "neither the name of (?s:.){1,120}? nor the names".replace(" ", _GAP): "neither its name nor the names",
     r"[^a-z0-9\n\f\p{L}\p{N}]++": "",
 }
 

@@ -35,6 +35,7 @@ def test_case_comment_marks_copyright_lines_list_numbers_and_spellings_do_not_ma
         f"/*\n * © Ada Quill\n{textwrap.indent(MIT, ' * ')} */": "MIT",
         MIT.replace("sublicense", "sub-licence").replace('"', "“").replace(" and ", " & "): "MIT",
         f"Copyright 2001 Ruvo\nAll rights reserved.\n\n{BSD.replace('HOLDER OR', 'OWNER OR')}": "BSD-3-Clause",
+        BSD.replace("name of the copyright holder", "name of Ruvo,\n Inc."): "BSD-3-Clause",
         "(C) 1999 Ruvo\n" + BSD.replace("1. ", " * ").replace("2. ", "(b) ").replace("3. ", "iii) "): "BSD-3-Clause",
         f"Copyright [yyyy] [name of copyright owner]\n\n{APACHE_HEADER.replace('http', 'https')}": "Apache-2.0",
     }
