@@ -25,7 +25,7 @@ from docloom.llm.frames import column, is_usable_vector, shuffle_tasks, store
 from docloom.llm.lattice import LatticeHash
 from docloom.sources.storage import temporary_folder
 
-TILE_SIDE = 1024
+TILE_SIDE = 256
 
 _VECTORS_PER_STEP = 2048
 _TILES_PER_BATCH = 256
