@@ -9,15 +9,15 @@ heaps of all blocks. Since the bounds always hold, the recall is 1.
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docloom.llm.batches import matrix_of
@@ -28,6 +28,8 @@ TILE_QUERIES, TILE_ROWS = 256, 2048
 
 _INT8_LIMIT = 127
 _PAIRS_PER_STEP = 8192
+_MOST_TASKS = 100_000
+_MEETING = ("dimensions", "query_block", "row_block")
 
 # Covers the rounding of doubles when squared distances are expanded, relative to the vectors' lengths.
 _ROUNDING_MARGIN = 1e-6
@@ -97,16 +99,21 @@ def nearest_neighbours(
     to_fill_cores = min(corpus.sparkSession.sparkContext.defaultParallelism // query_blocks, rows // TILE_ROWS)
     row_blocks = max(1, math.ceil(rows / block_rows), to_fill_cores)
 
-    def blocked(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        distinct = usable(table).groupBy("id", "vector").count()
-        hashed = distinct.selectExpr("*", "xxhash64(id, vector) AS hash", "size(vector) AS dimensions")
-        blocks = f"int(pmod(hash, {own_blocks})) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
-        return hashed.selectExpr("*", *blocks).repartition(tasks, *tile).groupBy(*tile)
+    def blocked(table: DataFrame, own_block: str, other_blocks: str) -> GroupedData:
+        tiled = table.selectExpr("*", "size(vector) AS dimensions", own_block, other_blocks)
+        return tiled.repartition(min(query_blocks * row_blocks, _MOST_TASKS), *_MEETING).groupBy(*_MEETING)
 
-    tile = "dimensions", "query_block", "row_block"
-    tasks = min(query_blocks * row_blocks, 100_000)
-    asking = blocked(queries, "query_block", query_blocks, "row_block", row_blocks)
-    answering = blocked(corpus, "row_block", row_blocks, "query_block", query_blocks)
+    asking = blocked(
+        usable(queries).distinct().withColumn("hash", F.xxhash64("id", "vector")),
+        f"int(pmod(hash, {query_blocks})) AS query_block",
+        f"explode(sequence(0, {row_blocks - 1})) AS row_block",
+    )
+    # A row's input partition is the same on a retry, and it spreads even identical rows over the blocks.
+    answering = blocked(
+        usable(corpus).withColumn("hash", F.xxhash64("id", "vector", F.spark_partition_id())),
+        f"int(pmod(hash, {row_blocks})) AS row_block",
+        f"explode(sequence(0, {query_blocks - 1})) AS query_block",
+    )
     per_block = asking.cogroup(answering).applyInArrow(partial(_search_block, k, exclude_own), _BLOCK_BEST)
     by_query = per_block.repartition("query_hash").sortWithinPartitions("query_hash", "query_id")
     merged = by_query.mapInArrow(partial(_merge_blocks, k), _BLOCK_BEST)
@@ -118,7 +125,7 @@ def _search_block(k: int, exclude_own: bool, queries: pa.Table, rows: pa.Table)
     """The best rows of one block for each query of another. A heap has its query's worst find on top."""
     if not len(queries) or not len(rows):
         return pa.table(_best_lists([], [], []))
-    query_ids, row_ids, copies = queries["id"].to_numpy(), rows["id"].to_numpy(), rows["count"].to_numpy()
+    query_ids, row_ids = queries["id"].to_numpy(), rows["id"].to_numpy()
     query_vectors, row_vectors = matrix_of(queries["vector"]), matrix_of(rows["vector"])
     query_codes, row_codes = Quantized.of(query_vectors), Quantized.of(row_vectors)
     heaps, kth_best = [[] for _ in query_ids], np.full(len(queries), np.inf)
@@ -132,8 +139,7 @@ def _search_block(k: int, exclude_own: bool, queries: pa.Table, rows: pa.Table)
             distance = _distances(query_vectors, query, row_vectors, row)
             for pair in _first_per_query(query, distance, row_ids[row], k):
                 heap, entry = heaps[query[pair]], (-float(distance[pair]), -int(row_ids[row[pair]]))
-                for _ in range(min(k, copies[row[pair]])):
-                    (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
+                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, entry)
                 if len(heap) == k:
                     kth_best[query[pair]] = -heap[0][0]
     best = [sorted((-score, -vec_id) for score, vec_id in heap) for heap in heaps]
@@ -171,12 +177,11 @@ def _merge_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for query, lists in groupby(blocks, itemgetter("query_id", "query_hash")):
             yield *query, heapq.nsmallest(k, (pair for own in lists for pair in zip(own["scores"], own["vec_ids"])))
 
-    answers = merged()
-    while some := list(islice(answers, TILE_QUERIES)):
+    for some in batched(merged(), TILE_QUERIES):
         yield _best_lists(*zip(*some))
 
 
-def _best_lists(query_ids, query_hashes, best) -> pa.RecordBatch:
+def _best_lists(query_ids: Sequence[int], query_hashes: Sequence[int], best: Sequence[list[tuple]]) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "query_id": pa.array(query_ids, pa.int64()),
