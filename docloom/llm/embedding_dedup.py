@@ -9,7 +9,7 @@
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 
@@ -19,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.frames import aggregate
 from docloom.llm.batches import list_array, matrix_of, sorted_groups
 from docloom.llm.components import connected_components, smallest_reachable
-from docloom.llm.frames import column, is_usable_vector, shuffle_tasks, store
+from docloom.llm.frames import column, is_usable_vector, salted_join, shuffle_tasks, store
 from docloom.llm.lattice import LatticeHash
 from docloom.sources.storage import temporary_folder
 
@@ -69,24 +70,33 @@ def embedding_groups(
         compare = partial(_compare_tiles, hashing, threshold)
         tiles = _tiles(nodes, hashing, tile_side, scratch)
         found = store(tiles.mapInArrow(compare, "node long, links long, root long"), scratch)
-        linked = connected_components(found.select("node", "root"), scratch).join(
-            found.groupBy("node").agg(F.sum("links").alias("links")), "node"
-        )
-        described = nodes.join(linked, "node", "left").selectExpr(
-            "digest", "first_id", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
-        described = store(described, scratch)
-        names = store(described.groupBy("component").agg(F.min("first_id").alias("component_id")), scratch)
-        answers = store(described.where("n_links > 0").join(names, "component").drop("component", "first_id"))
-
-    answered = rows.where(usable).join(answers, "digest", "left")
+        answers = store(_linked_vectors(nodes, found, scratch))
+
+    answered = salted_join(rows.where(usable).select("vec_id", "digest"), answers, ["digest"], "left")
     answered = answered.unionByName(rows.where(~usable), allowMissingColumns=True)
     return answered.selectExpr(
         "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     ).selectExpr("*", "vec_id <=> component_id AS kept")
 
 
-def _cell_namer(hashing: LatticeHash, threshold: float):
+def _linked_vectors(nodes: DataFrame, found: DataFrame, scratch: str) -> DataFrame:
+    """For each distinct vector that has links, to other vectors or its own copies: their number and its component."""
+    components = connected_components(found.select("node", "root"), scratch)
+    linked = components.join(aggregate(found, ["node"], "sum(links) AS links"), "node")
+    described = nodes.join(linked, "node", "left").selectExpr(
+        "digest",
+        "first_id",
+        "copies",
+        "coalesce(component, node) AS component",
+        "copies - 1 + coalesce(links, 0) AS n_links",
+    )
+    described = store(described.where("n_links > 0"), scratch)
+    names = store(aggregate(described, ["component"], "min(first_id) AS component_id", "count(*) AS uses"), scratch)
+    named = salted_join(described, names, ["component"])
+    return named.selectExpr("digest", "n_links", "component_id", "copies AS uses")
+
+
+def _cell_namer(hashing: LatticeHash, threshold: float) -> Callable[[pa.Array], pa.Array]:
     radius = max(math.sqrt(2 - 2 * threshold), _SMALLEST_RADIUS)
 
     def name_cells(vectors: pa.Array) -> pa.Array:
@@ -110,9 +120,9 @@ def _tiles(nodes: DataFrame, hashing: LatticeHash, side: int, scratch: str) -> D
     )
     sizes = visits.groupBy("cell").agg(F.count_if("resides").alias("residents"), F.count("*").alias("members"))
     shared = sizes.where("residents > 0 AND members > 1").selectExpr(
-        "cell", f"ceil(residents / {side}) AS rows", f"ceil(members / {side}) AS cols"
+        "cell", f"ceil(residents / {side}) AS rows", f"ceil(members / {side}) AS cols", "members AS uses"
     )
-    blocks = visits.join(store(shared, scratch), "cell").selectExpr(
+    blocks = salted_join(visits, store(shared, scratch), ["cell"]).selectExpr(
         "*", "if(resides, pmod(xxhash64(node), rows), -1) AS own_row", "pmod(xxhash64(node), cols) AS own_col"
     )
     as_member = "transform(sequence(0, rows - 1), row -> row * cols + own_col)"

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docloom.frames import localize
 from docloom.functions.sql_text import identifier
 from docloom.session import scratch_folder, unique_name
 from docloom.sources.tables import read_table
@@ -16,6 +17,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 SLICES_PER_TASK = 4
 
+# A join gives a key one salt per so many rows. Any key beyond the hottest ones has a negligible share of the rows.
+ROWS_PER_SALT = 500
+HOTTEST_KEYS = 10_000
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -88,6 +93,24 @@ def attach(rows: DataFrame, lookup: DataFrame, **keys: Column) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in added}).drop(key, found)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a stored table that has one row per key and tells in ``uses`` how many of the rows have that key.
+
+    The rows of a hot key are spread by their input partition, which is the same on a retry.
+    """
+    salts = F.least(F.ceil(F.col("uses") / ROWS_PER_SALT), F.lit(shuffle_tasks(rows))).alias("_salts")
+    hottest = table.where(F.col("uses") > ROWS_PER_SALT).orderBy(F.desc("uses")).limit(HOTTEST_KEYS)
+    hot, table = localize(hottest.select(*keys, salts)), table.drop("uses")
+    if hot.isEmpty():
+        return rows.join(table, keys, how)
+
+    def salted(frame: DataFrame, salt: str) -> DataFrame:
+        return frame.join(F.broadcast(hot), keys, "left").selectExpr("* EXCEPT (_salts)", f"{salt} AS _salt")
+
+    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted(rows, "spark_partition_id() % coalesce(_salts, 1)").join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def offsets_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add as ``name`` the total ``size`` of the rows that come before each row in its group.
 

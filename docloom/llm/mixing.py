@@ -11,8 +11,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import broadcast_if_small, local_frame
+from docloom.frames import local_frame
 from docloom.llm.frames import attach, column, offsets_in_group, store, unused_name, word_count
+from docloom.operators.joins import Lookup
 from docloom.operators.ordered import number_rows
 from docloom.sources.storage import temporary_folder
 
@@ -74,9 +75,8 @@ def plan_mixture(
         sizes = store(measured.groupBy("source", "draw").agg(F.sum("size").alias("size")), scratch)
         sources = store(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), scratch)
         weighted = store(weighting(sources).select("source", "source_size", "weight"), scratch)
-        quotas = broadcast_if_small(_quotas(sizes, fill_to_caps(weighted, max_epochs, budget_share)))
-    quota = unused_name(docs, "quota")
-    planned = attach(docs, quotas.select("source", F.struct("*").alias(quota)), source=name)
+        quota = unused_name(docs, "quota")
+        planned = _with_source(docs, name, _quotas(sizes, fill_to_caps(weighted, max_epochs, budget_share)), quota)
     once_more = F.coalesce(draw <= F.col(f"{quota}.last_draw"), F.lit(False))
     return planned.withColumns(
         {
@@ -125,12 +125,19 @@ def _quotas(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source its whole ``epochs``, and the ``last_draw`` that is taken once more to make up the fraction."""
     epochs = "coalesce(floor(try_divide(target, source_size)), 0) AS epochs"
     quotas = targets.selectExpr("source", "source_size", "target", epochs)
-    fractions = broadcast_if_small(quotas.selectExpr("source", "target - epochs * source_size AS fraction"))
     queued = offsets_in_group(sizes, ["source"], ["draw"], "size", "before")
-    chosen = attach(queued, fractions, source=F.col("source")).where("before + size / 2 < fraction")
+    queued = _with_source(queued, F.col("source"), quotas, "own")
+    chosen = queued.where("before + size / 2 < own.target - own.epochs * own.source_size")
     return attach(quotas, chosen.groupBy("source").agg(F.max("draw").alias("last_draw")), source=F.col("source"))
 
 
+def _with_source(rows: DataFrame, source: Column, sources: DataFrame, name: str) -> DataFrame:
+    """Add each row's row of ``sources`` as a struct. Those are broadcast if they are light, and else salted."""
+    key = unused_name(rows, "key")
+    lookup = Lookup.of(sources.select(F.struct("source").alias(key), F.struct("*").alias(name)))
+    return lookup.join(rows.withColumn(key, F.struct(source.alias("source"))), [key]).drop(key)
+
+
 def _check_amounts(*amounts: float) -> None:
     if not amounts or not all(0 <= amount < math.inf for amount in amounts):
         raise ValueError("Weights, epochs and budgets must be finite and not negative.")

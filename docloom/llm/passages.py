@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.llm.batches import GOLDEN, in_portions, owners_of, ranges, run_starts, scramble
-from docloom.llm.frames import store
+from docloom.llm.frames import salted_join, store
 from docloom.llm.words import Words
 
 # The windows of a document are divided into stretches of this many, and no passage crosses their bounds.
@@ -51,11 +51,11 @@ def _route(texts: DataFrame, window: int, anchor_words: int, crowd: int | None,
         partial(_anchor_runs, window, anchor_words),
         "doc long, twin long, start long, first int, windows int, anchor long, stretch long",
     )
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.min("stretch").alias("route"))
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("stretch").alias("route"))
     if crowd is not None:
-        anchors = anchors.withColumn("route", F.when(F.col("occurrences") <= crowd, F.col("route")))
-    shared = store(anchors.where("occurrences > 1").select("anchor", "route"), folder)
-    wanted = runs.join(shared, "anchor").groupBy(*_ADDRESS)
+        anchors = anchors.withColumn("route", F.when(F.col("uses") <= crowd, F.col("route")))
+    shared = store(anchors.where("uses > 1"), folder)
+    wanted = salted_join(runs.drop("stretch"), shared, ["anchor"]).groupBy(*_ADDRESS)
     wanted = wanted.agg(F.expr("sort_array(collect_set(struct(first, windows, route))) AS runs"))
     cut = texts.join(wanted, _ADDRESS).mapInArrow(
         partial(_cut_passages, window), "doc long, twin long, start long, text binary, route long, words long"

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import broadcast_if_small, local_frame
+from docloom.frames import local_frame
 from docloom.llm.features import Featurizer, SparseRows, featurized
 from docloom.llm.frames import store
+from docloom.operators.joins import Lookup
 
 
 def sample_texts(examples: DataFrame, max_texts: int, max_bytes: int, seed: int, folder: str) -> DataFrame:
@@ -24,7 +25,7 @@ def sample_texts(examples: DataFrame, max_texts: int, max_bytes: int, seed: int,
     distinct = store(drawn.selectExpr("label", "draw", "octet_length(text) AS size").distinct(), folder)
     # Draws are uniform, so a draw and its label's size tell a text's turn closely enough, without ranking any label.
     turn = F.col("count") * (0.5 + F.col("draw") / 2.0**64)
-    sized = distinct.join(broadcast_if_small(distinct.groupBy("label").count()), "label")
+    sized = Lookup.of(distinct.groupBy("label").count()).join(distinct, ["label"])
     in_turn = sized.where(turn <= 2 * max_texts).orderBy(turn, "draw").limit(max_texts)
     chosen, room = [], max_bytes
     for draw, size in in_turn.select("draw", "size").collect():

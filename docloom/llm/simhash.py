@@ -17,10 +17,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.frames import broadcast_if_small
+from docloom.frames import aggregate, broadcast_if_small
 from docloom.llm.batches import portions, utf8_texts
 from docloom.llm.components import connected_components
-from docloom.llm.frames import attach, column, store, unused_name
+from docloom.llm.frames import attach, column, salted_join, store, unused_name
 from docloom.sources.storage import temporary_folder
 
 BITS = 64
@@ -72,13 +72,15 @@ def simhash_groups(
     prints = store(docs.select(column(key).alias("doc_id"), *measures))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     with temporary_folder(docs.sparkSession, "simhash") as scratch:
-        distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first")), scratch)
+        uses = F.count("*").alias("uses")
+        distinct = store(prints.groupBy("fingerprint").agg(F.min(precedence).alias("first"), uses), scratch)
         links = near_fingerprints(distinct.select("fingerprint"), max_distance, scratch, crowd)
-        linked = distinct.join(connected_components(links, scratch).toDF("fingerprint", "component"), "fingerprint")
-        leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader")), scratch)
-        led = distinct.join(linked.join(leaders, "component").select("fingerprint", "leader"), "fingerprint", "left")
-        groups = store(led.selectExpr("fingerprint", "coalesce(leader, first) AS leader"))
-    return prints.join(groups, "fingerprint").select(
+        components = connected_components(links, scratch).toDF("fingerprint", "component")
+        linked = distinct.join(components, "fingerprint")
+        leaders = store(linked.groupBy("component").agg(F.min("first").alias("leader"), uses), scratch)
+        led = distinct.join(salted_join(components, leaders, ["component"]), "fingerprint", "left")
+        groups = store(led.selectExpr("fingerprint", "coalesce(leader, first) AS leader", "uses"))
+    return salted_join(prints, groups, ["fingerprint"]).select(
         "doc_id",
         "fingerprint",
         F.col("leader.doc_id").alias("component_id"),
@@ -113,11 +115,11 @@ def near_fingerprints(prints: DataFrame, max_distance: int, folder: str, crowd:
     segments = [range(start, end) for start, end in pairwise(BITS * part // count for part in range(count + 1))]
     values = prints.selectExpr("fingerprint", f"explode({_longs(map(_mask, segments))}) AS segment")
     values = values.selectExpr("*", "fingerprint & segment AS value")
-    crowded = store(values.groupBy("segment", "value").count().where(F.col("count") > crowd), folder)
-    dense = store(values.join(crowded, ["segment", "value"]).select("fingerprint").distinct(), folder)
+    crowded = store(aggregate(values, ["segment", "value"], "count(*) AS uses").where(F.col("uses") > crowd), folder)
     is_near = F.expr(f"bit_count(one ^ other) <= {max_distance}")
-    if dense.isEmpty():
+    if crowded.isEmpty():
         return _signature_pairs(prints.withColumn("dense", F.lit(False)), segments).where(is_near)
+    dense = store(salted_join(values, crowded, ["segment", "value"]).select("fingerprint").distinct(), folder)
     marked = prints.join(dense.withColumn("dense", F.lit(True)), "fingerprint", "left").fillna(False, "dense")
     return _signature_pairs(marked, segments).union(_midpoint_pairs(dense, max_distance)).where(is_near)
 

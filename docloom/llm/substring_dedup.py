@@ -18,9 +18,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from docloom.frames import aggregate, broadcast_if_small
 from docloom.llm.automaton import Passages, SuffixAutomaton
 from docloom.llm.batches import in_portions, portions, run_starts
 from docloom.llm.frames import WORD, attach, column, shuffle_tasks, store, unused_name
@@ -108,7 +109,7 @@ def repeated_spans(
         passages = route_passages(texts, min_words, scratch, sharding.crowd)
         shards = math.ceil((passages.agg(F.sum("words")).first()[0] or 1) / sharding.shard_words)
         passages = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards))).drop("route")
-        demand = store(passages.groupBy("shard").agg(F.sum("words").alias("demand")), scratch)
+        demand = store(aggregate(passages, ["shard"], "sum(words) AS demand"), scratch)
 
         automata = _busiest_automata(passages, demand, sharding, scratch)
         is_broadcast = F.col("shard").isin(*automata)
@@ -176,12 +177,14 @@ def _spans_by_shard(passages: DataFrame, demand: DataFrame, min_words: int, shar
         batches = in_portions(visitors.to_batches(), "text", _PORTION_BYTES)
         return pa.Table.from_batches([_matched_spans(automaton, rows, min_words) for rows in batches], _SPAN_SCHEMA)
 
-    def by_lane(rows: DataFrame, lane: str):
-        laned = rows.join(lanes, "shard").selectExpr("shard", "doc", "twin", "start", "text", f"{lane} AS lane")
+    def by_lane(rows: DataFrame, lane: str) -> GroupedData:
+        laned = rows.join(lanes, "shard", "left").fillna(1, "lanes")
+        laned = laned.selectExpr("shard", "doc", "twin", "start", "text", f"{lane} AS lane")
         # Both sides stem from one table, and Spark tells their columns apart only once they are named anew.
         return laned.toDF(*laned.columns).repartition(shuffle_tasks(rows), "shard", "lane").groupBy("shard", "lane")
 
     lanes = demand.selectExpr("shard", f"ceil(demand / {sharding.visitor_words}) AS lanes")
+    lanes = broadcast_if_small(lanes.where("lanes > 1"))
     reference = by_lane(_reference(passages), "explode(sequence(0, lanes - 1))")
     return reference.cogroup(by_lane(passages, "pmod(xxhash64(doc, twin, start), lanes)")).applyInArrow(stream, _SPANS)
 

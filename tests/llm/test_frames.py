@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docloom.frames import local_frame
 from docloom.llm.components import connected_components
-from docloom.llm.frames import attach, offsets_in_group, store
+from docloom.llm.frames import attach, offsets_in_group, salted_join, store
 from docloom.session import checkpoint_root, sibling_session
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import smallest_connected
@@ -29,6 +29,17 @@ def test_offsets_of_a_hot_group_are_exact_and_spread_over_all_tasks(spark):
     assert max(Counter(row.task for row in offsets.withColumn("task", F.spark_partition_id()).collect()).values()) < 900
 
 
+def test_a_join_spreads_a_key_that_has_a_third_of_the_rows(spark):
+    no_help = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = sibling_session(spark, no_help | {"spark.sql.shuffle.partitions": "40"})
+    rows = session.range(0, 60_000, 1, 20).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    table = store(rows.where("id != 1").groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("first")))
+    joined = salted_join(rows, table, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
+    assert {row.id: row.first for row in joined} == {n: n if n % 3 else 0 for n in range(60_000)} | {1: None}
+    assert len(joined) == 60_000
+    assert max(Counter(row.task for row in joined).values()) < 6000
+
+
 def test_attach_matches_null_keys_and_replaces_only_namesakes(spark):
     rows = local_frame(spark, [("a", 1, 1), (None, 2, 2), ("c", 3, 3)], "name string, value int, _key0 int")
     lookup = local_frame(spark, [("a", 10), (None, 20)], "wanted string, value int")
