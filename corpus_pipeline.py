@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. Its result is
 written as Parquet to shared scratch space and read again, so a lost executor never costs more than a part of one
-stage. All stages but the last return the columns that they were given.
+stage. All stages but the last return the columns that they were given, whatever their names and nulls. Every stage
+takes texts whole, however long they are, and turns an empty table into an empty one.
 
 Run it as ``spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT``.
 """
@@ -24,26 +25,36 @@ from docloom.sources.tables import read_spread, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Null and empty texts stay, and all do if no label says toxic."""
+    """Drop the rows that score as toxic, with all their repeats.
+
+    Null and empty texts get the lowest score there is. If no label says toxic, every row stays.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each SimHash group. Null and wordless texts are one group."""
+    """Keep one row of each SimHash group, even if it is repeated: that of the smallest id, with null last.
+
+    Null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 20 words that has occurred before, and update ``n_chars``.
 
-    A document that loses all its words goes. Null, empty and short texts stay as they are.
+    A document that loses all its words goes. Null, empty and short texts stay as they are, a null id counts as the
+    largest, and repeated rows are cut alike.
     """
     cut = drop_repeats(docs, min_words=20)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources, null among them, have their target shares of words."""
+    """Repeat or leave out whole documents until the sources, null among them, have their target shares of words.
+
+    Null and empty texts weigh nothing, and rows of a source that share an id, or lack one, are chosen together.
+    """
     return mix_sources(docs, cycled_weights(SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
 
 
