@@ -32,6 +32,9 @@ from docloom.sources.tables import READ_ERRORS, describe_error, read_table, spre
 
 TRIAL_COLLECTIONS = 3
 
+# The steps between staging and writing serve all collections of a pass and are safe to repeat, so they are retried.
+SHARED_STEP_ATTEMPTS = 2
+
 # Staged cells are only ever read whole, so statistics and a dictionary of their values would be wasted effort.
 STAGING_OPTIONS = {
     "parquet.column.statistics.enabled": "false",
@@ -167,13 +170,16 @@ class _Shelves:
 def _write_tables(run: ExportRun, shelves: _Shelves, quarantine_path: str) -> None:
     """Finish the collections of one pass. Nothing here reads the store, so no error makes the pass run again."""
     spark, routes = run.folder.spark, {name: run.route(name, choice) for name, choice in shelves.routes.items()}
-    try:
-        steps = shelves.layouts, shelves.tallies, partial(shelves.quarantine, quarantine_path)
-        layouts, tallies, _ = run_together(spark, *steps)
-    except READ_ERRORS as error:
-        for name, route in routes.items():
-            run.fail(ExportResult(name, FAILED, route), describe_error(error))
-        return
+    steps = shelves.layouts, shelves.tallies, partial(shelves.quarantine, quarantine_path)
+    for attempts_left in reversed(range(SHARED_STEP_ATTEMPTS)):
+        try:
+            layouts, tallies, _ = run_together(spark, *steps)
+            break
+        except READ_ERRORS as error:
+            if not attempts_left:
+                for name, route in routes.items():
+                    run.fail(ExportResult(name, FAILED, route), describe_error(error))
+                return
     tallies = {name: tallies.get(name, _Tally()) for name in routes}
 
     def write(name: str) -> None:

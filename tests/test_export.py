@@ -141,18 +141,18 @@ def test_the_audit_notices_a_table_that_was_tampered_with(spark, folder):
     assert_same_rows(audit, [(2, 2, True), (2, 4, False)])
 
 
-@pytest.mark.parametrize(("step", "exported"), [("read_table", True), ("find_layouts", False)])
-def test_a_passing_error_leaves_each_bad_row_stored_once(spark, folder, monkeypatch, step, exported):
-    real, errors = getattr(export, step), [OSError("made-up hiccup")]
+@pytest.mark.parametrize(("step", "times"), [("read_table", 1), ("find_layouts", 1), ("find_layouts", 99)])
+def test_an_error_leaves_each_bad_row_stored_once(spark, folder, monkeypatch, step, times):
+    real, errors = getattr(export, step), [OSError("made-up hiccup")] * times
 
-    def fail_once(*arguments):
+    def fail_at_first(*arguments):
         if errors:
             raise errors.pop()
         return real(*arguments)
 
-    monkeypatch.setattr(export, step, fail_once)
+    monkeypatch.setattr(export, step, fail_at_first)
     results = export_collections(store_of(spark, {"a": [FLAT, "{"], "b": [NESTED, None]}), folder)
-    assert [result.success for result in results] == [exported] * 2
+    assert [result.success for result in results] == [times == 1] * 2
     assert_same_rows(spark.read.parquet(f"{folder.path}/quarantine/documents").select("doc_seq"), [(2,), (4,)])
 
 
