@@ -4,7 +4,7 @@ Streaming every document through the automaton of every shard would be quadratic
 anchor, the shingle in it with the smallest hash (winnowing; Schleimer et al., 2003). Equal windows have equal anchors.
 A window whose anchor occurs only once is repeated nowhere and needs no route. Any other anchor is routed to one of the
 stretches of text that hold it, the same for all its occurrences. The anchors of a copied text tend to choose the same
-stretch, so their windows merge into long passages again. Hashes only route: a collision costs time, never a result.
+stretch, so their windows merge into long passages again. Anchors only route: a collision costs time, not a result.
 
 Texts come and go as rows of ``doc``, ``twin``, ``start`` (the words of the document before it) and ``text`` (bytes).
 """
@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.frames import aggregate
 from docloom.llm.batches import GOLDEN, in_portions, owners_of, ranges, run_starts, scramble
 from docloom.llm.frames import salted_join, store
 from docloom.llm.words import Words
@@ -42,7 +43,23 @@ def route_passages(texts: DataFrame, window: int, folder: str, crowd: int = CROW
     crowded = passages.where("route IS NULL")
     if crowded.isEmpty():
         return passages
-    return passages.where("route IS NOT NULL").union(_route(crowded, window, window, None, folder))
+    return passages.where("route IS NOT NULL").unionByName(_route_each_window(crowded, window, folder))
+
+
+def _route_each_window(passages: DataFrame, window: int, folder: str) -> DataFrame:
+    """Route each distinct text as a document that is named by its digest, and hand the pieces to all its copies."""
+    digested = passages.selectExpr(*_ADDRESS, "text", "struct(xxhash64(text) AS doc, xxhash64(1, text) AS twin) digest")
+    distinct = store(aggregate(digested, ["digest", "text"], "count(*) AS uses"), folder)
+    # A second copy is enough to show that all of a text's windows are repeated.
+    texts = distinct.selectExpr("digest.*", "0L AS start", "text", "explode(sequence(1, least(uses, 2)))")
+    pieces = aggregate(
+        _route(texts, window, window, None, folder),
+        ["struct(doc, twin) AS digest"],
+        "array_distinct(collect_list(struct(start AS shift, text, route, words))) AS pieces",
+    )
+    pieces = store(pieces.join(distinct.drop("text"), "digest"), folder)
+    handed = salted_join(digested.drop("text"), pieces, ["digest"]).selectExpr(*_ADDRESS, "inline(pieces)")
+    return store(handed.selectExpr("doc", "twin", "start + shift AS start", "text", "route", "words"), folder)
 
 
 def _route(texts: DataFrame, window: int, anchor_words: int, crowd: int | None, folder: str) -> DataFrame:
