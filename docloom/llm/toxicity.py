@@ -32,10 +32,15 @@ SHORT_TEXT_WORDS = 25
 
 @dataclass(frozen=True)
 class PuTraining:
-    """How to fit the model. The sample of both kinds of text is bounded by ``max_texts`` and ``max_bytes``."""
+    """How to fit the model. The sample of both kinds of text is bounded by ``max_texts`` and ``max_bytes``.
 
-    max_texts: int = 16_000
-    max_bytes: int = 64 << 20
+    The prior is raised by the share ``prior_margin``. A sample may by chance hold more toxic text than the prior says,
+    and the model would then learn to call that surplus clean; a prior that is a little high only makes the clip act.
+    """
+
+    max_texts: int = 40_000
+    max_bytes: int = 160 << 20
+    prior_margin: float = 0.07
     steps: int = 300
     learning_rate: float = 0.2
     l1: float = 0.01
@@ -153,6 +158,7 @@ def _minimize_risk(
     rows: SparseRows, width: int, confirmed: np.ndarray, prior: float, training: PuTraining
 ) -> tuple[np.ndarray, float]:
     """Projected Adam on the weights and the bias, which is the last parameter."""
+    prior = min(1, prior * (1 + training.prior_margin))
     parameters, momentum, energy = np.zeros((3, width + 1))
     parameters[-1] = math.log(prior / max(1 - prior, 1e-6))
     penalty = training.l1 * prior / confirmed.sum()
