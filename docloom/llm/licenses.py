@@ -89,8 +89,8 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame, *, text: str = "text", ke
     licences of the document and of each entire paragraph or line in it, such as a file's header or closing line.
     Of catalog entries with one digest the smallest id counts, and those without an id or wording are ignored.
 
-    A null or wordless text has a null digest and no licence. A null id is an id like any other, and rows equal in
-    id and digest give one row. Other columns are ignored, and no documents give no rows.
+    Texts count whole, however long. A null or wordless one has a null digest and no licence. A null id is an id like
+    any other, and rows equal in id and digest give one row. Other columns are ignored, and no documents give no rows.
     """
     digests = catalog.select("license_id", canonical_digest(F.col("text")).alias("part_digest")).dropna()
     known = broadcast_if_small(digests.groupBy("part_digest").agg(F.min("license_id").alias("license_id")))

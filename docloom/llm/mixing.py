@@ -58,13 +58,13 @@ def plan_mixture(
     """The documents with their source's ``source_size`` and ``target``, and their own number of ``copies``.
 
     The budget is ``budget_share`` times the total ``size``, which is by default the words of ``text``. If the caps
-    add up to less, every source stops at its cap. Documents are taken whole, so a source misses its target by at
-    most half a document, and no document is taken more than ``max_epochs`` times, rounded up. The choice depends
-    on the keys and the seed alone, not on partitioning.
+    add up to less, every source stops at its cap. Documents are taken whole, however long, so a source misses its
+    target by at most half a document, and none is taken more than ``max_epochs`` times, rounded up. The choice depends
+    on the keys, sizes and seed alone, not on partitioning.
 
-    Null is a source like any other, and a null size is 0. A source without size or weight gets no copies. Rows of
-    a source with equal keys, null among them, count each and are chosen together. The three added columns replace
-    those of the same name. No documents give no rows.
+    Null is a source like any other, and null or empty texts have size 0. A source without size or weight gets no
+    copies. Rows of a source with equal keys, null among them, count each and are chosen together. The three added
+    columns replace those of the same name. No documents give no rows.
     """
     _check_amounts(max_epochs, budget_share)
     name = column(source).cast("string")

@@ -64,9 +64,9 @@ def simhash_groups(
     Documents link if their fingerprints differ in at most ``max_distance`` bits. ``component_id`` is the smallest
     id that links lead to, and ``kept`` marks the document that has it.
 
-    Null and wordless texts share the fingerprint 0 and so form one group. A null id comes after all others and
-    names only a group without any id. Between rows with equal ids the smaller ``text_hash`` is kept, and repeated
-    rows get equal results. Other columns are ignored, and no documents give no rows.
+    Texts count whole, however long. Null and wordless ones share the fingerprint 0 and so form one group. A null id
+    comes after all others and names only a group without any id. Between rows with equal ids the smaller ``text_hash``
+    is kept, and repeated rows get equal results. Other columns are ignored, and no documents give no rows.
     """
     measures = fingerprint(column(text), shingle_words).alias("fingerprint"), _text_hash(text).alias("text_hash")
     prints = store(docs.select(column(key).alias("doc_id"), *measures))

@@ -67,9 +67,9 @@ def remove_repeats(
     a smaller integer id, or before it in its own. Words are compared exactly, whatever white space is between them.
     A removed word takes the white space after it along, and everything else stays as it is.
 
-    Null, empty and short texts are unchanged. A null id counts as the largest. Different texts with one id are
-    ordered by their hashes, while repeated rows are one document and get equal results. Other columns are kept,
-    except that the three added ones replace their namesakes. No documents give no rows.
+    Null, empty and short texts are unchanged, and very long ones are searched whole. A null id counts as the largest.
+    Different texts with one id are ordered by their hashes, while repeated rows are one document and get equal results.
+    Other columns are kept, except that the three added ones replace their namesakes. No documents give no rows.
     """
     spans = repeated_spans(docs, min_words, text=text, key=key, sharding=sharding)
     marked = attach(docs, spans, **_document_key(text, key))
