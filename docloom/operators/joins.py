@@ -88,8 +88,9 @@ def _as_of_by_search(
     for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
         step = f"if(get(_history, _passed + {stride - 1}).{fields[0]} <= {time}, _passed + {stride}, _passed)"
         searching = searching.withColumn("_passed", F.expr(step))
-    in_force = (f"get(_history, _passed - 1).{field} AS {field}" for field in fields)
-    return searching.selectExpr(key, time, f"* EXCEPT ({key}, {time}, _history, _passed)", *in_force)
+    # Spark would push a later filter through the steps, tripling it in each. It pushes none through a generator.
+    in_force = "inline_outer(array(get(_history, _passed - 1)))"
+    return searching.selectExpr(key, time, f"* EXCEPT ({key}, {time}, _history, _passed)", in_force)
 
 
 def _as_of_by_timeline(rows: DataFrame, versions: DataFrame, key: str, time: str, fields: Sequence[str]) -> DataFrame:

@@ -105,6 +105,13 @@ def test_as_of_join_equals_a_search(rows, monkeypatch, limit):
     assert_same_rows(result.select("id", "since", "price"), [(row.id, *in_force(row)) for row in rows.collect()])
 
 
+def test_a_filter_on_a_long_price_history_keeps_the_plan_small(spark):
+    versions = spark.range(100_000).selectExpr("0 AS k", "2 * id AS since", "-id AS price")
+    priced = joins.as_of_join(spark.range(9).selectExpr("0 AS k", "id AS t"), versions, "k", "t", ["since", "price"])
+    assert len(plan_of(priced.where("price = -2"))) < 10_000
+    assert_same_rows(priced.where("price = -2"), [(0, 4, 4, -2), (0, 5, 4, -2)])
+
+
 def test_count_within_includes_the_start_and_excludes_the_end(rows):
     timed = rows.dropna(subset=["k", "t"])
     events, span = timed.where("id % 2 = 0"), timedelta(microseconds=5 * 60_000_001)
