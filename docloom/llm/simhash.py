@@ -131,7 +131,8 @@ def _signature_pairs(prints: DataFrame, segments: list[range]) -> DataFrame:
     index = spread.selectExpr("*", f"posexplode({masks}) AS (wildcard, mask)")
     index = index.selectExpr("wildcard", "fingerprint & mask AS variant", "fingerprint", "dense")
     sparse = index.where("NOT dense").selectExpr("wildcard", "variant", "fingerprint AS one")
-    met = sparse.join(index.withColumnRenamed("fingerprint", "other"), ["wildcard", "variant"])
+    # Spark sizes an exploded table like its source, and would broadcast an index that is 64 times as large.
+    met = sparse.hint("merge").join(index.withColumnRenamed("fingerprint", "other"), ["wildcard", "variant"])
     # Equal segments meet under every wildcard; their first one stands for all.
     first_meeting = (F.getbit(F.expr("one ^ other"), "wildcard") == 1) | F.col("wildcard").isin(*map(min, segments))
     return met.where(first_meeting & F.expr("dense OR one < other")).select("one", "other")
@@ -143,7 +144,7 @@ def _midpoint_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     def flipped(name: str, radius: int) -> DataFrame:
         flips = _longs(_mask(bits) for size in range(radius + 1) for bits in combinations(range(BITS), size))
         variants = prints.selectExpr(f"fingerprint AS {name}", f"explode({flips}) AS flips")
-        return variants.selectExpr(name, f"{name} ^ flips AS midpoint")
+        return variants.selectExpr(name, f"{name} ^ flips AS midpoint").hint("merge")
 
     met = flipped("one", max_distance // 2).join(flipped("other", (max_distance + 1) // 2), "midpoint")
     return met.where("one < other").select("one", "other")

@@ -1,6 +1,7 @@
 """SimHash fingerprints and their search against brute force."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ import xxhash
 
 from docloom.frames import local_frame
 from docloom.llm.simhash import drop_near_duplicates, near_fingerprints, simhash_groups
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.helpers import (
     assert_clashes_kept,
     documents,
@@ -42,7 +43,9 @@ def test_the_search_finds_exactly_the_near_pairs_crowded_or_not(spark, tmp_path,
     for _ in range(300):
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 4))))
     frame = local_frame(spark, [(value - 2**63,) for value in set(prints)], "fingerprint long")
-    found = {frozenset(pair) for pair in near_fingerprints(frame, distance, str(tmp_path), crowd).collect()}
+    pairs = near_fingerprints(frame, distance, str(tmp_path), crowd)
+    assert not re.search(r"BroadcastHashJoin \[(wildcard|midpoint)", plan_of(pairs))
+    found = {frozenset(pair) for pair in pairs.collect()}
     near = [(a, b) for a, b in combinations(set(prints), 2) if (a ^ b).bit_count() <= distance]
     assert found == {frozenset((a - 2**63, b - 2**63)) for a, b in near}
 
