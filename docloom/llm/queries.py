@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.embedding_dedup import embedding_groups
-from docloom.llm.frames import WORD, store, word_count
+from docloom.llm.frames import store, word_count
 from docloom.llm.language import identify_languages, train_language_model
 from docloom.llm.licenses import known_licenses, scan_licenses
 from docloom.llm.mixing import cycled_weights, plan_mixture
@@ -70,9 +70,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of 20 words, and a digest of the words that it keeps."""
     cut = remove_repeats(_documents(spark, data_dir).select("doc_id", "text"), min_words=20)
-    kept = F.regexp_extract_all(F.coalesce("kept_text", F.lit("")), F.lit(WORD), 0)
+    kept = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s\s++|[\x09-\x0D]", " "))
+    kept_words = "if(kept = '', 0, octet_length(kept) - octet_length(replace(kept, ' ')) + 1)"
     return cut.select("doc_id", "n_removed", kept.alias("kept")).selectExpr(
-        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(array_join(kept, ' '), 256) AS kept_sha256"
+        "doc_id", f"{kept_words} + n_removed AS n_words", "n_removed", "sha2(kept, 256) AS kept_sha256"
     )
 
 
