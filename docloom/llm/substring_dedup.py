@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from docloom.frames import aggregate, broadcast_if_small
 from docloom.llm.automaton import Passages, SuffixAutomaton
 from docloom.llm.batches import in_portions, portions, run_starts
-from docloom.llm.frames import WORD, attach, column, shuffle_tasks, store, unused_name
+from docloom.llm.frames import WORD, attach, column, store, unused_name
 from docloom.llm.passages import CROWD, route_passages
 from docloom.llm.words import Words
 from docloom.sources.storage import temporary_folder
@@ -34,6 +34,8 @@ MIN_WORDS = 20
 _SPAN_SCHEMA = pa.schema(dict.fromkeys(["doc", "twin", "start", "end"], pa.int64()))
 _SPANS = ", ".join(f"{name} long" for name in _SPAN_SCHEMA.names)
 _PORTION_BYTES = 4 << 20
+_SHARDS_PER_TASK = 2
+_MOST_TASKS = 100_000
 
 # Before the automata are built and weighed, this is what one is expected to take per word of its shard.
 _EXPECTED_BYTES_PER_WORD = 24
@@ -117,7 +119,8 @@ def repeated_spans(
         stream = partial(_stream_through_broadcast, shared, min_words)
         spans = passages.where(is_broadcast).sortWithinPartitions("shard").mapInArrow(stream, _SPANS)
         if len(automata) < shards:
-            spans = spans.union(_spans_by_shard(passages.where(~is_broadcast), demand, min_words, sharding))
+            tasks = min(math.ceil(shards / _SHARDS_PER_TASK), _MOST_TASKS)
+            spans = spans.union(_spans_by_shard(passages.where(~is_broadcast), demand, min_words, sharding, tasks))
         gathered = spans.groupBy("doc", "twin").agg(F.expr("sort_array(collect_set(struct(start, end))) AS spans"))
         merged = store(gathered.select("doc", "twin", _merged("spans").alias("removed_spans")))
         shared.destroy()
@@ -169,7 +172,9 @@ def _stream_through_broadcast(
             yield _matched_spans(automaton, batch[start:end], min_words)
 
 
-def _spans_by_shard(passages: DataFrame, demand: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
+def _spans_by_shard(
+    passages: DataFrame, demand: DataFrame, min_words: int, sharding: Sharding, tasks: int
+) -> DataFrame:
     """Bring shards and their visitors together. The visitors of a busy shard are spread over several lanes."""
 
     def stream(reference: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -181,7 +186,7 @@ def _spans_by_shard(passages: DataFrame, demand: DataFrame, min_words: int, shar
         laned = rows.join(lanes, "shard", "left").fillna(1, "lanes")
         laned = laned.selectExpr("shard", "doc", "twin", "start", "text", f"{lane} AS lane")
         # Both sides stem from one table, and Spark tells their columns apart only once they are named anew.
-        return laned.toDF(*laned.columns).repartition(shuffle_tasks(rows), "shard", "lane").groupBy("shard", "lane")
+        return laned.toDF(*laned.columns).repartition(tasks, "shard", "lane").groupBy("shard", "lane")
 
     lanes = demand.selectExpr("shard", f"ceil(demand / {sharding.visitor_words}) AS lanes")
     lanes = broadcast_if_small(lanes.where("lanes > 1"))
