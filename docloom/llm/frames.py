@@ -1,7 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,11 @@ SLICES_PER_TASK = 4
 ROWS_PER_SALT = 500
 HOTTEST_KEYS = 10_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored. Whole texts make Arrow batches large, and the JVM and Python each hold several copies of one.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def column(name: str) -> Column:
@@ -64,19 +69,19 @@ def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = f"{folder}/{unique_name()}" if folder else scratch_folder(spark, "corpus")
-    with _setting(spark, _RELEASE_SHUFFLES, "true"):
+    with _settings(spark, _STEP_SETTINGS):
         frame.write.parquet(path, compression="zstd")
     return read_table(spark, path, frame.schema)
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    with ExitStack() as restore:
+        for key, value in values.items():
+            before = spark.conf.get(key, None)
+            restore.callback(partial(spark.conf.unset, key) if before is None else partial(spark.conf.set, key, before))
+            spark.conf.set(key, value)
         yield
-    finally:
-        spark.conf.set(key, before)
 
 
 def attach(rows: DataFrame, lookup: DataFrame, **keys: Column) -> DataFrame:

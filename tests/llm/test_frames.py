@@ -51,7 +51,7 @@ def test_stored_tables_lie_in_the_shared_folder_and_leave_the_session_as_it_was(
     files = store(spark.range(3)).inputFiles()
     assert files
     assert all(checkpoint_root(spark).removeprefix("file:") in path for path in files)
-    assert all(before.get(key, "false") == value for key, value in spark.conf.getAll.items())
+    assert spark.conf.getAll == before
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 150])
