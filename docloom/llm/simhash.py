@@ -95,8 +95,8 @@ def drop_near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc
     fate = unused_name(docs, "fate")
     counted = groups.groupBy("doc_id", "text_hash", "kept").count()
     special = counted.where("NOT kept OR count > 1").select("doc_id", "text_hash", F.col("kept").alias(fate))
-    special = broadcast_if_small(special)
-    judged = attach(docs, special, doc_id=column(key), text_hash=_text_hash(text))
+    special = store(special)
+    judged = attach(docs, broadcast_if_small(special), doc_id=column(key), text_hash=_text_hash(text))
     single = judged.where(F.isnull(fate))
     if special.where(fate).isEmpty():
         return single.drop(fate)
