@@ -3,15 +3,15 @@
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docloom.frames import aggregate
 from docloom.llm.batches import scramble
-from docloom.llm.frames import store
+from docloom.llm.frames import salted_join, store
 
 EDGES_PER_TASK = 500_000
 
@@ -22,25 +22,22 @@ def connected_components(edges: DataFrame, folder: str, edges_per_task: int = ED
     A component is named after one of its nodes. In each step every task merges the neighbourhoods that it holds
     under their first node in a new random order, and the roots that share a node form the next, smaller graph.
     That takes a logarithmic number of steps, also for long chains. No task holds much more than
-    ``edges_per_task`` edges, as ranges split the neighbours of a hub. Every step is stored in ``folder``.
+    ``edges_per_task`` edges, as ranges split the neighbours of a hub. The given graph is spread over tasks at every
+    size, and only a contracted rest within that bound is finished by one. Every step is stored in ``folder``.
     """
     edges = store(edges.toDF("node", "other").where("node != other").distinct(), folder)
-    steps = []
-    for seed in count():
-        tasks = math.ceil(edges.count() / edges_per_task)
-        merge = partial(_merge_locally, seed)
-        if tasks <= 1:
-            components = store(edges.coalesce(1).mapInArrow(merge, "node long, component long"), folder)
-            break
+    size, steps = edges.count(), []
+    while size > (edges_per_task if steps else 0):
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-        neighbourhoods = both_ways.repartitionByRange(2 * tasks, "node", "other")
-        stars = store(neighbourhoods.mapInArrow(merge, "node long, component long"), folder)
+        neighbourhoods = both_ways.repartitionByRange(2 * math.ceil(size / edges_per_task), "node", "other")
+        stars = store(_stars(neighbourhoods, len(steps)), folder)
         steps.append(store(stars.groupBy("node").agg(F.min("component").alias("root")), folder))
         meetings = stars.join(steps[-1], "node").where("component != root")
         edges = store(meetings.selectExpr("component AS node", "root AS other").distinct(), folder)
+        size = edges.count()
+    components = _stars(edges.coalesce(1), len(steps)) if size else edges.toDF("node", "component")
     for roots in reversed(steps):
-        merged = roots.join(components.withColumnRenamed("node", "root"), "root", "left")
-        components = store(merged.selectExpr("node", "coalesce(component, root) AS component"), folder)
+        components = _inherit(roots, components, folder)
     return components
 
 
@@ -57,6 +54,19 @@ def smallest_reachable(nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return root
 
 
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node of each partition, with the ``component`` that the edges of that partition put it in."""
+    return edges.mapInArrow(partial(_merge_locally, seed), "node long, component long")
+
+
+def _inherit(roots: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """Give each node the component of its root. In a large component one root may stand for most of the nodes."""
+    followers = aggregate(roots, ["root"], "count(*) AS uses")
+    merged = store(components.withColumnRenamed("node", "root").join(followers, "root"), folder)
+    inherited = salted_join(roots, merged, ["root"], "left")
+    return store(inherited.selectExpr("node", "coalesce(component, root) AS component"), folder)
+
+
 def _merge_locally(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["node"], batch["other"]]).ravel() for batch in batches]
     if ends:

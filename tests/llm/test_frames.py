@@ -65,3 +65,14 @@ def test_components_of_a_chain_a_hub_and_random_edges(spark, tmp_path, edges_per
     expected = smallest_connected({node for edge in edges for node in edge}, edges)
     assert smallest_connected(found, found.items()) == expected
     assert len(set(found.values())) == len(set(expected.values()))
+
+
+@pytest.mark.parametrize(
+    ("edges", "expected"),
+    [([], []), ([(4, 4), (None, 1)], []), ([(1, 2)], [{1, 2}]), ([(1, 2), (2, 1), (8, 9)], [{1, 2}, {8, 9}])],
+)
+def test_components_of_graphs_that_leave_nothing_to_contract(spark, tmp_path, edges, expected):
+    found = connected_components(local_frame(spark, edges, "a long, b long"), str(tmp_path))
+    groups = found.groupBy("component").agg(F.collect_list("node").alias("nodes")).collect()
+    assert sorted(sorted(row.nodes) for row in groups) == list(map(sorted, expected))
+    assert all(row.component in row.nodes for row in groups)
