@@ -19,7 +19,7 @@ from docloom.operators.columns import (
     session_of,
     stack,
 )
-from docloom.operators.quantiles import exact_quantiles
+from docloom.operators.quantiles import exact_quantiles, quantiles_of_counts
 from docloom.session import in_session
 
 PREVIEW_ROWS = 100
@@ -32,8 +32,9 @@ TOP_VALUES = 10
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# The inverse of the rank error of the estimates that bracket the exact quartiles.
+# The inverse of the rank error of the estimates that bracket the exact quartiles, and how far to each side they aim.
 BRACKET_ACCURACY = 2000
+BRACKET_MARGIN = 3 / BRACKET_ACCURACY
 
 
 def schema_listing(tables: Tables) -> DataFrame:
@@ -169,11 +170,11 @@ def numeric_statistics(tables: Tables) -> DataFrame:
 
     The first pass also brackets each quartile between two estimates. The second moves every value outside the
     brackets onto the nearest bracket end below it. That changes no rank inside a bracket, and leaves well under
-    one percent of the distinct values to be shuffled and sorted.
+    one percent of the distinct values to be shuffled and sorted. It also counts the values before and in each bracket,
+    and a column whose bracket missed its quartile is ranked whole instead.
     """
     columns, cells = numeric_cells(tables)
-    margin = 3 / BRACKET_ACCURACY
-    shares = ", ".join(f"{share - margin}D, {share + margin}D" for share in QUARTILES.values())
+    shares = ", ".join(f"{share - BRACKET_MARGIN}D, {share + BRACKET_MARGIN}D" for share in QUARTILES.values())
     moments = aggregate(
         cells,
         ["column_id"],
@@ -185,12 +186,31 @@ def numeric_statistics(tables: Tables) -> DataFrame:
         f"percentile_approx(cell, array({shares}), {BRACKET_ACCURACY}) AS ends",
     )
     moments = materialize(moments)
-    brackets = " ".join(f"WHEN cell >= ends[{low}] THEN least(cell, ends[{low + 1}])" for low in (4, 2, 0))
-    coarse = f"CASE WHEN value_count < {2 * BRACKET_ACCURACY} THEN cell {brackets} ELSE ends[0] END"
-    quartiles = exact_quantiles(cells.join(F.broadcast(moments), "column_id"), ["column_id"], coarse, **QUARTILES)
+    quartiles = _bracketed_quartiles(cells.join(F.broadcast(moments), "column_id"))
     return for_every_column(columns, quartiles.join(F.broadcast(moments), "column_id")).selectExpr(
         "table_name",
         "column_name",
         "coalesce(value_count, 0) AS value_count",
         *("mean", "std", "min_value", *QUARTILES, "max_value"),
     )
+
+
+def _bracketed_quartiles(cells: DataFrame) -> DataFrame:
+    """The exact quartiles of cells that carry their column's ``value_count`` and the ``ends`` of its brackets."""
+    brackets = " ".join(f"WHEN cell >= ends[{low}] THEN least(cell, ends[{low + 1}])" for low in (4, 2, 0))
+    is_bracketed = f"value_count >= {2 * BRACKET_ACCURACY}"
+    coarse = cells.selectExpr("*", f"CASE WHEN NOT {is_bracketed} THEN cell {brackets} ELSE ends[0] END AS value")
+    tallies, misses = [], []
+    for place, (name, share) in enumerate(QUARTILES.items()):
+        position = f"{share}BD * (value_count - 1)"
+        tallies.append(f"count_if(cell < ends[{2 * place}]) AS before_{name}")
+        tallies.append(f"count_if(cell <= ends[{2 * place + 1}]) AS upto_{name}")
+        misses.append(f"floor({position}) < sum(before_{name}) OR ceil({position}) >= sum(upto_{name})")
+    tallied = materialize(aggregate(coarse, ["column_id", "value_count", "value"], "count(*) AS copies", *tallies))
+    judged = aggregate(tallied.where(is_bracketed), ["column_id", "value_count"], f"{' OR '.join(misses)} AS missed")
+    counts = tallied.select("column_id", "value", "copies")
+    quartiles = quantiles_of_counts(counts, ["column_id"], "value", "copies", **QUARTILES)
+    if missed := [row.column_id for row in judged.where("missed").collect()]:
+        again = F.col("column_id").isin(missed)
+        return quartiles.where(~again).union(exact_quantiles(cells.where(again), ["column_id"], "cell", **QUARTILES))
+    return quartiles

@@ -47,8 +47,11 @@ def test_top_values_stop_at_twenty_distinct_values_and_five_columns(spark):
     assert ranked == list(enumerate(sorted(map(str, range(20)))[:10], 1))
 
 
-@pytest.mark.parametrize("size", [1, 2, 4001, 150_002])
-def test_quartiles_are_exact(spark, size):
+@pytest.mark.parametrize(
+    ("size", "margin"), [*((size, profile.BRACKET_MARGIN) for size in (1, 2, 4001, 150_002)), (50_002, 0), (4001, -0.1)]
+)
+def test_quartiles_are_exact_even_where_a_bracket_misses(spark, monkeypatch, size, margin):
+    monkeypatch.setattr(profile, "BRACKET_MARGIN", margin)
     rng = np.random.default_rng(size)
     columns = {
         "smooth": rng.lognormal(0, 3, size),
