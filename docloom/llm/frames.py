@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docloom.frames import localize
+from docloom.frames import localize, materialize
 from docloom.functions.sql_text import identifier
 from docloom.session import scratch_folder, unique_name
 from docloom.sources.tables import read_table
@@ -104,8 +104,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     The rows of a hot key are spread by their input partition, which is the same on a retry.
     """
     salts = F.least(F.ceil(F.col("uses") / ROWS_PER_SALT), F.lit(shuffle_tasks(rows))).alias("_salts")
-    hottest = table.where(F.col("uses") > ROWS_PER_SALT).orderBy(F.desc("uses")).limit(HOTTEST_KEYS)
-    hot, table = localize(hottest.select(*keys, salts)), table.drop("uses")
+    hot, table = localize(_hottest(table, keys).select(*keys, salts)), table.drop("uses")
     if hot.isEmpty():
         return rows.join(table, keys, how)
 
@@ -116,6 +115,10 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "
     return salted(rows, "spark_partition_id() % coalesce(_salts, 1)").join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hottest(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return table.where(F.col("uses") > ROWS_PER_SALT).orderBy(F.desc("uses"), *keys).limit(HOTTEST_KEYS)
+
+
 def offsets_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: str, name: str) -> DataFrame:
     """Add as ``name`` the total ``size`` of the rows that come before each row in its group.
 
@@ -138,3 +141,19 @@ def offsets_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .where("NOT _leads")
         .drop("_slice", "_leads")
     )
+
+
+def split_ties(rows: DataFrame, draw: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Give new hashes to the rows of any very frequent hash ``draw``, which would otherwise fill a single slice.
+
+    Tied rows that agree in ``keys`` are interchangeable, and the hashes that they share out depend only on their
+    number, not on partitioning. All other rows stay as they are.
+    """
+    hot = localize(_hottest(rows.groupBy(draw).agg(F.count("*").alias("uses")), [draw]).select(draw))
+    if hot.isEmpty():
+        return rows
+    lots = {"_lot": F.xxhash64(F.monotonically_increasing_id()), "_one": F.lit(1).cast("long")}
+    tied = materialize(rows.join(F.broadcast(hot), draw, "semi").withColumns(lots))
+    ranked = offsets_in_group(tied, [draw, *keys], ["_lot"], "_one", "_rank")
+    redrawn = materialize(ranked.withColumn(draw, F.xxhash64(draw, "_rank")).drop(*lots, "_rank"))
+    return rows.join(F.broadcast(hot), draw, "anti").unionByName(redrawn)

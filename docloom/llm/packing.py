@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docloom.llm.batches import in_portions, list_array, offsets_of, run_starts
-from docloom.llm.frames import column, offsets_in_group, store
+from docloom.llm.frames import column, offsets_in_group, split_ties, store
 from docloom.llm.round_robin import Turns
 from docloom.llm.tokens import Vocabulary, binary_array, token_ids
 
@@ -56,7 +56,8 @@ def pack_documents(
 
     A null or empty text is just the end id, a long one spans many sequences, and null is a source like any other.
     Every row is packed, even if its keys are null or repeated; rows equal in keys, source and text follow each other
-    in their queue. Other columns are ignored. No documents give no pieces. Partitioning doesn't affect the result.
+    in their queue, unless there are so many that they are scattered over it. Other columns are ignored. No documents
+    give no pieces. Partitioning doesn't affect the result.
     """
     if window < 1 or not all(0 < weight < math.inf for weight in (*(weights or {}).values(), other_weight)):
         raise ValueError("The window and all weights must be positive.")
@@ -75,6 +76,7 @@ def pack_documents(
     lengths = [totals.get(queue, 0) for queue in range(len(names) + 1)]
     turns = Turns.of(lengths, lengths if weights is None else [*weights.values(), other_weight], window)
 
+    tokens = split_ties(tokens, "draw", ["source"])
     queued = offsets_in_group(tokens, ["queue"], ["draw", "key", "source"], "doc_tokens", "position")
     schema = StructType([*queued.select("key", "source").schema, *StructType.fromDDL(_PIECE)])
     pieces = queued.mapInArrow(partial(_cut_batches, turns, window, id_type), schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.sql_text import identifier
-from docloom.llm.frames import column, offsets_in_group
+from docloom.llm.frames import column, offsets_in_group, split_ties
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -39,9 +39,9 @@ def shard_of(key: str, weights: Mapping[int, float], seed: int = 0) -> Column:
 def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "doc_id", seed: int = 0) -> DataFrame:
     """The records with their ``shard`` and their ``slot`` in it, which counts from 0 in a seeded random order.
 
-    Records with equal keys, null among them, share a shard and take consecutive slots in no particular order.
+    Records with equal keys, null among them, share a shard and take their slots in no particular order.
     Other columns may hold anything and are kept, except that ``shard`` and ``slot`` are replaced. No records give
-    no rows. A shard is numbered in slices, so none passes through one task.
+    no rows. A shard is numbered in slices, over which a hot key is scattered, so neither passes through one task.
     """
     placed = records.select(
         F.struct("*").alias("record"),
@@ -50,7 +50,7 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
         column(key).cast("string").alias("key"),
         F.lit(1).cast("long").alias("size"),
     )
-    numbered = offsets_in_group(placed, ["shard"], ["draw", "key"], "size", "slot")
+    numbered = offsets_in_group(split_ties(placed, "draw"), ["shard"], ["draw", "key"], "size", "slot")
     kept = records.drop("shard", "slot").columns
     return numbered.select(*(F.col("record")[name].alias(name) for name in kept), "shard", "slot")
 
