@@ -22,6 +22,9 @@ SLICES_PER_TASK = 4
 ROWS_PER_SALT = 500
 HOTTEST_KEYS = 10_000
 
+# The size of the bitmap that tells which rows may have a match. It is broadcast as at most one row per 64 bits.
+SIEVE_BITS = 1 << 24
+
 # While a step is stored. Whole texts make Arrow batches large, and the JVM and Python each hold several copies of one.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -98,6 +101,28 @@ def attach(rows: DataFrame, lookup: DataFrame, **keys: Column) -> DataFrame:
     return joined.withColumns({name: F.col(found)[name] for name in added}).drop(key, found)
 
 
+def attach_sparse(rows: DataFrame, lookup: DataFrame, **keys: Column) -> DataFrame:
+    """:func:`attach` a stored table to wide rows, many of which have no match and are spared the shuffle.
+
+    The table's keys are hashed into a bitmap of fixed size, and only the rows whose bit is set are joined. A full
+    bitmap costs the saving, not a result. The rows are read twice and must not change between.
+    """
+
+    def slot(*values: Column | str) -> tuple[Column, Column]:
+        position = F.pmod(F.xxhash64(*values), F.lit(SIEVE_BITS)).cast("int")
+        return F.shiftright(position, 6), position % 64
+
+    block, bits = unused_name(rows, "block"), unused_name(rows, "bits")
+    set_block, set_bit = slot(*keys)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), set_bit)
+    sieve = F.broadcast(lookup.groupBy(set_block.alias(block)).agg(F.bit_or(mask).alias(bits)))
+    own_block, own_bit = slot(*(value.cast(lookup.schema[name].dataType) for name, value in keys.items()))
+    may_match = (own_block == F.col(block)) & (F.getbit(bits, own_bit) == 1)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lookup.schema if field.name not in keys}
+    unmatched = rows.join(sieve, may_match, "anti").withColumns(nulls)
+    return attach(rows.join(sieve, may_match, "semi"), lookup, **keys).union(unmatched)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a stored table that has one row per key and tells in ``uses`` how many of the rows have that key.
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.frames import aggregate
@@ -74,12 +74,26 @@ def _route(texts: DataFrame, window: int, anchor_words: int, crowd: int | None,
     shared = store(anchors.where("uses > 1"), folder)
     wanted = salted_join(runs.drop("stretch"), shared, ["anchor"]).groupBy(*_ADDRESS)
     wanted = wanted.agg(F.expr("sort_array(collect_set(struct(first, windows, route))) AS runs"))
+    # A step of its own, so that the shuffles of the runs have left the disk before the texts are shuffled.
+    wanted = store(wanted.select(*_ADDRESS, _merged_runs("runs").alias("runs")), folder)
     cut = texts.join(wanted, _ADDRESS).mapInArrow(
         partial(_cut_passages, window), "doc long, twin long, start long, text binary, route long, words long"
     )
     return store(cut, folder)
 
 
+def _merged_runs(runs: str) -> Column:
+    """Sorted runs of windows, with those that adjoin and share a route made one."""
+
+    def apart(run: str, following: str) -> str:
+        return f"NOT ({run}.first + {run}.windows <=> {following}.first AND {run}.route <=> {following}.route)"
+
+    opening = f"filter({runs}, (run, i) -> {apart(f'get({runs}, i - 1)', 'run')})"
+    closing = f"filter({runs}, (run, i) -> {apart('run', f'get({runs}, i + 1)')})"
+    merged = "struct(head.first AS first, tail.first + tail.windows - head.first AS windows, head.route AS route)"
+    return F.expr(f"zip_with({opening}, {closing}, (head, tail) -> {merged})")
+
+
 def _anchor_runs(window: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive windows that have the same occurrence of a shingle as their anchor."""
     for batch in in_portions(batches, "text", _PORTION_BYTES):

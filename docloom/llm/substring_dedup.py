@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from docloom.frames import aggregate, broadcast_if_small
 from docloom.llm.automaton import Passages, SuffixAutomaton
 from docloom.llm.batches import in_portions, portions, run_starts
-from docloom.llm.frames import WORD, attach, column, store, unused_name
+from docloom.llm.frames import WORD, attach_sparse, column, store, unused_name
 from docloom.llm.passages import CROWD, route_passages
 from docloom.llm.words import Words
 from docloom.sources.storage import temporary_folder
@@ -74,7 +74,7 @@ def remove_repeats(
     Other columns are kept, except that the three added ones replace their namesakes. No documents give no rows.
     """
     spans = repeated_spans(docs, min_words, text=text, key=key, sharding=sharding)
-    marked = attach(docs, spans, **_document_key(text, key))
+    marked = attach_sparse(docs, spans, **_document_key(text, key))
     removed = F.coalesce("removed_spans", F.array())
     return marked.withColumns(
         {
@@ -89,7 +89,8 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS, *, text: str = "te
     """The documents with ``text`` replaced by what :func:`remove_repeats` keeps, less those that lose every word."""
     spans = unused_name(docs, "spans")
     found = repeated_spans(docs, min_words, text=text, key=key).withColumnRenamed("removed_spans", spans)
-    cut = attach(docs, found, **_document_key(text, key)).withColumn(text, _without_spans(column(text), F.col(spans)))
+    marked = attach_sparse(docs, found, **_document_key(text, key))
+    cut = marked.withColumn(text, _without_spans(column(text), F.col(spans)))
     return cut.where(F.isnull(spans) | column(text).rlike(WORD)).drop(spans)
 
 
@@ -138,9 +139,12 @@ def _reference(passages: DataFrame) -> DataFrame:
     return passages.groupBy("shard", "text").agg(first).select("shard", "text", "first.*")
 
 
-def _automaton(reference: pa.Table) -> SuffixAutomaton:
-    in_order = reference.sort_by([(name, "ascending") for name in ("doc", "twin", "start")])
-    return SuffixAutomaton.of(Passages.of(pa.concat_batches(in_order.to_batches())))
+def _automaton(passages: pa.Table) -> SuffixAutomaton:
+    """The automaton of each distinct passage at its first place."""
+    in_order = passages.sort_by([(name, "ascending") for name in ("doc", "twin", "start")])
+    rows = pa.concat_batches(in_order.to_batches())
+    _, firsts = np.unique(rows["text"].dictionary_encode().indices.to_numpy(), return_index=True)
+    return SuffixAutomaton.of(Passages.of(rows.take(np.sort(firsts))))
 
 
 def _busiest_automata(passages: DataFrame, demand: DataFrame, sharding: Sharding, scratch: str) -> dict[int, bytes]:
@@ -175,10 +179,13 @@ def _stream_through_broadcast(
 def _spans_by_shard(
     passages: DataFrame, demand: DataFrame, min_words: int, sharding: Sharding, tasks: int
 ) -> DataFrame:
-    """Bring shards and their visitors together. The visitors of a busy shard are spread over several lanes."""
+    """Bring shards and their visitors together. The visitors of a busy shard are spread over several lanes.
+
+    Only those lanes are sent a reference. A single lane has all passages of its shard anyway, so they travel once.
+    """
 
     def stream(reference: pa.Table, visitors: pa.Table) -> pa.Table:
-        automaton = _automaton(reference)
+        automaton = _automaton(reference if reference.num_rows else visitors)
         batches = in_portions(visitors.to_batches(), "text", _PORTION_BYTES)
         return pa.Table.from_batches([_matched_spans(automaton, rows, min_words) for rows in batches], _SPAN_SCHEMA)
 
@@ -190,7 +197,7 @@ def _spans_by_shard(
 
     lanes = demand.selectExpr("shard", f"ceil(demand / {sharding.visitor_words}) AS lanes")
     lanes = broadcast_if_small(lanes.where("lanes > 1"))
-    reference = by_lane(_reference(passages), "explode(sequence(0, lanes - 1))")
+    reference = by_lane(_reference(passages.join(lanes, "shard", "semi")), "explode(sequence(0, lanes - 1))")
     return reference.cogroup(by_lane(passages, "pmod(xxhash64(doc, twin, start), lanes)")).applyInArrow(stream, _SPANS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docloom.frames import local_frame
 from docloom.llm.components import connected_components
-from docloom.llm.frames import attach, offsets_in_group, salted_join, store
+from docloom.llm.frames import attach, attach_sparse, offsets_in_group, salted_join, store
 from docloom.session import checkpoint_root, sibling_session
 from tests.helpers import assert_same_rows
 from tests.llm.helpers import smallest_connected
@@ -46,6 +46,15 @@ def test_attach_matches_null_keys_and_replaces_only_namesakes(spark):
     assert_same_rows(attach(rows, lookup, wanted=F.col("name")), [("a", 10, 1), (None, 20, 2), ("c", None, 3)])
 
 
+@pytest.mark.parametrize("bits", [1, 256, 1 << 24], ids=["full", "crowded", "sparse"])
+def test_sparse_attach_gives_every_row_once_however_full_its_bitmap(spark, monkeypatch, bits):
+    monkeypatch.setattr("docloom.llm.frames.SIEVE_BITS", bits)
+    numbers, values = [None, 3, 4, *range(-200, 200)], {None: 7} | {n: 10 * n for n in range(-300, 300, 3)}
+    rows = local_frame(spark, [(n, 1, 2, 3) for n in numbers], "number int, value int, _block0 int, _bits0 int")
+    attached = attach_sparse(rows, local_frame(spark, values.items(), "wanted long, value int"), wanted=F.col("number"))
+    assert_same_rows(attached, [(n, values.get(n), 2, 3) for n in numbers])
+
+
 def test_stored_tables_lie_in_the_shared_folder_and_leave_the_session_as_it_was(spark):
     before = spark.conf.getAll
     files = store(spark.range(3)).inputFiles()
